@@ -56,8 +56,8 @@ class MatchModel:
 
 def match_newcomers(incoming: DataFrame, people: DataFrame) -> tuple[DataFrame, MatchModel]:
     """For each incoming person whose id is not stored, the likeliest stored twin if any; and the model learned."""
-    newcomers = materialize(_profiles(incoming.join(people, "api_id", "left_anti")))
-    pairs = materialize(compare(newcomers, _profiles(people)))
+    newcomers = materialize(profiles(incoming.join(people, "api_id", "left_anti")))
+    pairs = materialize(compare(newcomers, profiles(people)))
     model = fit_model(pairs)
     log.info("learned %s for %s", model, COMPARED)
 
@@ -128,7 +128,7 @@ def fit_model(pairs: DataFrame, iterations: int = 200) -> MatchModel:
     return model
 
 
-def _profiles(people: DataFrame) -> DataFrame:
+def profiles(people: DataFrame) -> DataFrame:
     """People in the form in which they are compared. A missing value agrees with nothing."""
     bands = {name: log_band(name, _MEASURE_BAND) for name in ("height", "mass")}
     texts = {name: known_or_null(name) for name in TRAITS if name not in ("homeworld_id", *bands)}

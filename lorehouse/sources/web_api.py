@@ -57,8 +57,9 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
     if not url.lower().startswith(("http://", "https://")):
         return None, None
     try:
+        request = urllib.request.Request(url, headers={"Accept": "application/json"})
         try:
-            response = urllib.request.urlopen(urllib.request.Request(url, headers={"Accept": "application/json"}), None, timeout)
+            response = urllib.request.urlopen(request, timeout=timeout)
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
