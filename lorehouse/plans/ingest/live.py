@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lorehouse.functions.times import moment
 from lorehouse.operators.joins import lookup
-from lorehouse.operators.upsert import assign_ids
-from lorehouse.schema import API_PAGES, TableSpec, fields
+from lorehouse.operators.upsert import assign_ids, highest_id
+from lorehouse.schema import API_PAGES, EXTRACT_RUNS, TableSpec, fields
 from lorehouse.sources.scratch import materialize_measured
 from lorehouse.sources.table import Store
 from lorehouse.sources.web_api import CrawlPolicy, Transport, fetch_listings, http_get
@@ -22,6 +25,17 @@ _REQUEST = ["run_id", "url"]
 _LAST_FETCH = "last_fetch_id"
 
 
+def register_runs(store: Store, start_urls: Sequence[str], run_time: datetime, entity: str = "people") -> DataFrame:
+    """Record a crawl of each listing, started at ``run_time``, and return them. A retry returns the same crawls."""
+    table, started_at = store.table(EXTRACT_RUNS), moment(run_time)
+    is_this_run = (F.col("entity_type") == entity) & (F.col("started_at") == started_at)
+    listed = store.spark.createDataFrame(sorted(set(start_urls)), "string").toDF("start_url")
+    new = listed.join(table.read().where(is_this_run), "start_url", "left_anti")
+    numbered = assign_ids(new, ["start_url"], after=highest_id(table.read().selectExpr("run_id AS id")))
+    table.append(numbered.withColumns({"run_id": F.col("id"), "entity_type": F.lit(entity), "started_at": started_at}))
+    return table.read().where(is_this_run)
+
+
 def crawl(runs: DataFrame, store: Store, transport: Transport = http_get, policy: CrawlPolicy = CrawlPolicy()) -> int:
     """Fetch the listing of every run to its end, and return the number of responses saved.
 
