@@ -22,11 +22,13 @@ from lorehouse.plans.loading import from_lake
 from lorehouse.plans.loading import queries as loading_queries
 from lorehouse.plans.loading.backlog import load_backlog
 from lorehouse.plans.loading.etl import run_people_etl
+from lorehouse.plans.loading.relational import copy_to_database
 from lorehouse.plans.marts import queries as mart_queries
 from lorehouse.plans.marts.refresh import refresh_marts
 from lorehouse.plans.quality import queries as quality_queries
 from lorehouse.schema import API_PAGES, EXTRACT_RUNS, PEOPLE, PEOPLE_FEED
 from lorehouse.session import build_session
+from lorehouse.sources.database import Database
 from lorehouse.sources.dataset import Dataset
 from lorehouse.sources.lake import Lake, read_documents
 from lorehouse.sources.warehouse import Warehouse
@@ -122,6 +124,11 @@ def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
     Lake(spark, given.lake).compact()
 
 
+def _to_database(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Copy people, planets and the marts to the database that the spark.lorehouse.jdbc settings name."""
+    copy_to_database(Warehouse(spark, given.warehouse), Database.from_settings(spark))
+
+
 def _sql(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run SQL over the warehouse's tables."""
     _emit(Warehouse(spark, given.warehouse).sql(given.statement), given)
@@ -174,6 +181,7 @@ _COMMANDS = {
     "stage": (_stage, "--lake --warehouse --run-time"),
     "import": (_import, "path --lake --per-line"),
     "compact": (_compact, "--lake"),
+    "to-database": (_to_database, "--warehouse"),
     "sql": (_sql, "statement --warehouse --output --show"),
     "query": (_query, "query path --output --show"),
     "stream": (_stream, "job path --warehouse --every"),

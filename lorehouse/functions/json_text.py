@@ -48,7 +48,8 @@ def element_texts(document: Column, key: str, elements: Column) -> Column:
     Such a parse drops the quotes of string elements and turns ``null`` into a missing value. Both are rare, so the
     document is read a second time only if it may hold something other than objects.
     """
-    only_objects = F.forall(elements, lambda text: text.startswith("{")) & ~document.rlike(r'"(\{|\\u007[bB])')
+    string_may_look_like_object = document.contains('"{') | document.contains(r'"\u007')
+    only_objects = F.forall(elements, lambda text: text.startswith("{")) & ~string_may_look_like_object
     shapes = F.from_json(_blank_strings(document), f"{key} array<string>")[key]
 
     def restore(text: Column, shape: Column) -> Column:
@@ -68,20 +69,39 @@ def unescape_supplementary(text: Column) -> Column:
     return F.when(text.contains(r"\uD"), F.array_join(F.transform(pieces, unescape), "")).otherwise(text)
 
 
-def with_key_types(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
-    """Add an array of ``(json_key, json_type)`` for an object's top-level keys; it is null for other JSON.
+def typed_keys(text: ColumnOrName) -> Column:
+    """A map from each top-level key of a valid JSON object to a variant of its value's type. Null for other JSON.
 
-    A key that occurs several times counts once, by its last value.
+    A key that occurs several times counts once, by its last value. The fast parser refuses such documents, so they
+    take a slower way.
     """
-    parsed = with_computed(rows, name, F.from_json(_blank_strings(text), "map<string,string>"))
-    keys, entries = F.map_keys(name), F.map_entries(name)
-    last_entries = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.key))
-    unique = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_entries)
+    blanked = F.map_entries(F.from_json(_blank_strings(text), "map<string,string>"))
 
-    def describe(entry: Column) -> Column:
-        return F.struct(entry.key.alias("json_key"), _type_name(entry.value).alias("json_type"))
+    def last_values(entries: Column) -> Column:
+        def is_last(entry: Column, at: Column) -> Column:
+            return ~F.array_contains(F.slice(entries.key, at + 2, F.size(entries)), entry.key)
 
-    return parsed.withColumn(name, F.transform(unique, describe))
+        return F.map_from_entries(F.filter(entries, is_last))
+
+    def stand_in(_: Column, value: Column) -> Column:
+        return F.parse_json(
+            F.when(value == "", '""')
+            .when(value.isNull(), "null")
+            .when(value.startswith("["), "[]")
+            .when(value.startswith("{"), "{}")
+            .when(value.isin("true", "false"), value)
+            .otherwise("0")
+        )
+
+    without_repeats = F.transform_values(F.get(F.transform(F.array(blanked), last_values), 0), stand_in)
+    return F.coalesce(F.try_parse_json(text), F.to_variant_object(without_repeats)).try_cast("map<string,variant>")
+
+
+def type_name(value: ColumnOrName) -> Column:
+    """The JSON type of a variant: ``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
+    by_prefix = F.expr("map('STR', 'string', 'ARR', 'array', 'BOO', 'boolean', 'VOI', 'null', 'OBJ', 'object')")
+    spark_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return F.coalesce(F.try_element_at(by_prefix, F.substring(spark_type, 1, 3)), F.lit("number"))
 
 
 def _blank_strings(text: ColumnOrName) -> Column:
@@ -89,16 +109,5 @@ def _blank_strings(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, rf'("{_STRING_CONTENT}"\s*:)|("){_STRING_CONTENT}(")', "$1$2$3")
 
 
-def _type_name(blanked: Column) -> Column:
-    return (
-        F.when(blanked == "", "string")
-        .when(blanked.isNull(), "null")
-        .when(blanked.startswith("["), "array")
-        .when(blanked.startswith("{"), "object")
-        .when(blanked.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
-
-
 def _quote(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

@@ -21,22 +21,22 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     if hot is None:
         return facts.join(dimension, list(keys), how)
     salts = F.when(hot.is_hot, hot.slices).otherwise(1).cast("bigint")
-    # A salt made from the row's content is the same when a lost task is run again.
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    # Unlike a random salt, the number of a row's partition is the same when a lost task is run again.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a few ``rows`` to a table that may be far larger. Both have one row per key.
+def narrow_to(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those rows of a large table that have a key in ``wanted``, for use as the right side of a left join.
 
-    Spark cannot broadcast the left side of a left join and would shuffle the whole table. If the keys are within the
-    session's broadcast limit, they pick out the matching rows during the scan instead.
+    Spark cannot broadcast the left side of such a join and would shuffle the whole table. If the wanted keys are
+    within the session's broadcast limit, they pick out the matching rows during the scan instead.
     """
-    wanted = rows.select(*keys)
-    if not _fits_broadcast(stored) and _fits_broadcast(wanted):
-        stored = stored.join(wanted, list(keys), "left_semi")
-    return rows.join(stored, list(keys), "left")
+    wanted = wanted.select(*keys)
+    if _fits_broadcast(stored) or not _fits_broadcast(wanted):
+        return stored
+    return stored.join(wanted, list(keys), "left_semi").select(*stored.columns)
 
 
 def as_of_join(

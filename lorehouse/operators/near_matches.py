@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lorehouse.operators.joins import lookup
+from lorehouse.sources.scratch import materialize
+
 
 def one_edit_pairs(left: DataFrame, right: DataFrame, groups: Sequence[str], text: str) -> DataFrame:
     """Pair each ``left`` row with the ``right`` rows of its group whose ``text`` is exactly one edit away.
@@ -28,6 +31,22 @@ def one_edit_pairs(left: DataFrame, right: DataFrame, groups: Sequence[str], tex
     return close.select(*groups, "a", "b").distinct()
 
 
+def drop_isolated(rows: DataFrame, groups: Sequence[str], text: str) -> DataFrame:
+    """``rows`` without texts that provably have no neighbour among them, at four signatures each whatever their length.
+
+    One edit leaves either the first or the second half of the shorter text intact. So a text is isolated if it shares
+    neither half with another, neither as the shorter of two nor as the one that is a character longer.
+    """
+    halves = [
+        f"xxhash64({', '.join([*groups, shorter])}, '{side}', {side}({text}, int(({shorter} + {extra}) div 2)))"
+        for shorter in (f"length({text})", f"length({text}) - 1")
+        for side, extra in (("left", 0), ("right", 1))
+    ]
+    signed = rows.withColumn("_half", F.expr(f"explode(array({', '.join(halves)}))"))
+    shared = materialize(signed.groupBy("_half").count().where("count > 1").select("_half"))
+    return lookup(signed, shared, ["_half"], "left_semi").drop("_half").distinct()
+
+
 def _deletions(rows: DataFrame, groups: Sequence[str], text: str, name: str) -> DataFrame:
     position = f"{name}_position"
     rest = F.expr(f"concat(left({text}, {position} - 1), substr({text}, {position} + 1))")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lorehouse.functions.columns import ColumnOrName, as_column
-from lorehouse.operators.skew import find_hot_keys
+from lorehouse.operators.skew import HotKeys, find_hot_keys
 
 _SLICE = "_slice"
 
@@ -26,7 +26,7 @@ class Frames:
     """The window frames around a row, among the rows with equal ``keys`` in ascending ``order``."""
 
     keys: Sequence[str]
-    order: Sequence[ColumnOrName]
+    order: Sequence[str]
 
     def ordered(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
@@ -64,8 +64,8 @@ class Sequenced:
 
     sliced: DataFrame
     keys: Sequence[str]
-    order: Sequence[ColumnOrName]
-    has_slices: bool
+    order: Sequence[str]
+    hot: HotKeys | None
 
     @property
     def rows(self) -> DataFrame:
@@ -76,12 +76,12 @@ class Sequenced:
 
     def scan(self, **folds: Fold) -> Sequenced:
         """Add one column per fold."""
-        within = Frames([*self.keys, _SLICE] if self.has_slices else self.keys, self.order)
+        within = Frames([*self.keys, _SLICE] if self.hot else self.keys, self.order)
         rows = self.sliced.withColumns({name: fold.along(fold.value, within) for name, fold in folds.items()})
-        if self.has_slices:
+        if self.hot:
             rows = rows.join(F.broadcast(self._other_slices(folds)), F.struct(*within.keys) == F.col("_of"), "left")
         merged = {
-            name: fold.merge(F.col(name), F.col(f"_others.{name}") if self.has_slices else F.lit(None))
+            name: fold.merge(F.col(name), F.col(f"_others.{name}") if self.hot else F.lit(None))
             for name, fold in folds.items()
         }
         return replace(self, sliced=rows.withColumns(merged).drop("_of", "_others"))
@@ -89,7 +89,7 @@ class Sequenced:
     def _other_slices(self, folds: dict[str, Fold]) -> DataFrame:
         place = F.struct(*self.order)
         summaries = (
-            self.sliced.where(f"{_SLICE} IS NOT NULL")
+            self.sliced.where(self.hot.is_hot)
             .groupBy(*self.keys, _SLICE)
             .agg(*[fold.summarize(fold.value, place).alias(name) for name, fold in folds.items()])
         )
@@ -98,13 +98,13 @@ class Sequenced:
         return summaries.select(F.struct(*self.keys, _SLICE).alias("_of"), others.alias("_others"))
 
 
-def sequenced(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Sequenced:
+def sequenced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Sequenced:
     """Order ``rows`` within each key, ascending with nulls first. ``order`` must have no ties within a key.
 
     The key and order columns are read a few times, so materialize input that is costly to compute.
     """
-    hot = find_hot_keys(rows, keys, order)
-    return Sequenced(rows.withColumn(_SLICE, hot.slice_number) if hot else rows, keys, order, hot is not None)
+    hot = find_hot_keys(rows, keys, order, row_count)
+    return Sequenced(hot.with_slice_number(rows, _SLICE) if hot else rows, keys, order, hot)
 
 
 def row_number() -> Fold:

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.functions.columns import ColumnOrName, as_column, with_computed
 from lorehouse.functions.times import JSON_TIME_OPTIONS
 
+# Dividing an input of up to this many rows takes longer than one task needs for all of it.
+MAX_UNDIVIDED_ROWS = 10_000
 ROWS_PER_SLICE = 2_000_000
 SLICES_PER_CORE = 4
 MAX_SLICES = 16_384
@@ -23,58 +24,62 @@ SAMPLES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Expressions over the rows of keys that fill more than one slice of the input."""
+    """The keys that fill more than one slice of an input.
 
-    is_hot: Column
-    slice_number: Column
-    slices: int
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = ()) -> HotKeys | None:
-    """The hot keys of ``rows``, or None if there are none. Without ``keys`` all rows belong to one hot key.
+    A row's ``point`` is the hash of its key followed by its order columns. ``cuts`` are sorted points, as JSON.
+    """
 
-    ``slice_number`` never decreases along a hot key's rows in ascending ``order``, and is null for other keys.
+    is_hot: Column
+    point: Column
+    point_type: str
+    cuts: list[str]
+
+    @property
+    def slices(self) -> int:
+        return len(self.cuts) + 1
+
+    def with_slice_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a number that never decreases along a hot key's rows in ascending order, and is null for other keys.
+
+        It counts the cuts up to the row by binary search. Each level of the search is a projection with its own cuts
+        as a literal, which keeps it in generated code.
+        """
+        rows = rows.withColumns({"_point": self.point, name: F.when(self.is_hot, 0)})
+        for level in reversed(range(len(self.cuts).bit_length())):
+            listed = ",".join(self.cuts[2**level - 1 :: 2 ** (level + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{listed}]"), f"array<{self.point_type}>", JSON_TIME_OPTIONS), name)
+            rows = rows.withColumn(name, F.expr(f"2 * {name}") + F.when(cut <= F.col("_point"), 1).otherwise(0))
+        return rows.drop("_point")
+
+
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None
+) -> HotKeys | None:
+    """The hot keys of ``rows``, or None if there are none. Without ``keys`` all rows belong to one key.
+
+    Passing a known ``row_count`` saves counting.
     """
-    total = rows.count()
-    if total == 0:
+    total = rows.count() if row_count is None else row_count
+    if total <= MAX_UNDIVIDED_ROWS:
         return None
     cores = rows.sparkSession.sparkContext.defaultParallelism
     slices = min(max(math.ceil(total / ROWS_PER_SLICE), SLICES_PER_CORE * cores), MAX_SLICES)
 
-    key = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-    point = F.struct(key.alias("key"), *[as_column(item).alias(f"order_{at}") for at, item in enumerate(order)])
+    key = f"xxhash64({', '.join(keys)})" if keys else "0L"
+    point = F.struct(F.expr(f"{key} AS _key"), *order)
     points = rows.select(point.alias("point"))
-    found = _pick_cuts(points.sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=0)).first()
-    if not found.cut_count:
+    hot_keys, cuts = _pick_cuts(points.sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=0)).first()
+    if not cuts:
         return None
-
-    # Catalyst folds this into one literal, which tasks share instead of attaching a copy to each row.
-    cuts = F.from_json(F.lit(found.cuts), f"array<{points.dtypes[0][1]}>", JSON_TIME_OPTIONS)
-    is_hot = key.isin(found.hot_keys)
-    return HotKeys(is_hot, F.when(is_hot, _count_up_to(point, cuts, found.cut_count)), found.cut_count + 1)
+    return HotKeys(F.expr(f"{key} IN ({', '.join(map(str, hot_keys))})"), point, points.dtypes[0][1], cuts)
 
 
 def _pick_cuts(sample: DataFrame) -> DataFrame:
-    """One row that lists the last point of each stretch of the sorted sample that lies wholly within one key."""
-    points = F.col("points")
-    stretch = F.least(F.size(points), F.lit(SAMPLES_PER_SLICE))
-
-    def ends_a_stretch(point: Column, at: Column) -> Column:
-        return ((at + 1) % stretch == 0) & (F.get(points, at + 1 - stretch).key == point.key)
-
-    ordered = sample.agg(F.sort_array(F.collect_list("point")).alias("points"))
-    return with_computed(ordered, "cuts", F.filter(points, ends_a_stretch)).select(
-        F.size("cuts").alias("cut_count"),
-        F.array_distinct("cuts.key").alias("hot_keys"),
-        F.to_json("cuts", JSON_TIME_OPTIONS).alias("cuts"),
+    """One row with the hot keys and the cuts: the end of each stretch of the sorted sample that lies within one key."""
+    ordered = sample.selectExpr(
+        "sort_array(collect_list(point)) AS points", f"int(least(count(*), {SAMPLES_PER_SLICE})) AS stretch"
     )
-
-
-def _count_up_to(point: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted ``cuts`` are not above ``point``, by binary search."""
-    strides = F.lit([1 << power for power in reversed(range(cut_count.bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(cuts, count + stride) <= point, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    cuts = ordered.selectExpr(
+        "filter(points, (point, i) -> (i + 1) % stretch = 0 AND points[i + 1 - stretch]._key = point._key) AS cuts"
+    )
+    return cuts.select(F.array_distinct("cuts._key"), F.transform("cuts", lambda cut: F.to_json(cut, JSON_TIME_OPTIONS)))

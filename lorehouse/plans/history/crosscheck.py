@@ -19,10 +19,10 @@ from lorehouse.plans.crosscheck import (
 STAGED_PEOPLE = f"(FROM {with_person('raw_records', 'raw_json')} WHERE entity_type = 'people' AND name IS NOT NULL)"
 _OBSERVED = f"(FROM {STAGED_PEOPLE} WHERE loaded_at IS NOT NULL)"
 
+# Without the staging id, which depends on how the objects are spread over tasks.
 STAGED_OBJECTS_SQL = rf"""
 WITH appended AS (
-    SELECT object_key, (SELECT coalesce(max(id), 0) FROM raw_records) + row_number() OVER (ORDER BY object_key) AS id,
-           split_part(object_key, '/', 1) AS entity_type,
+    SELECT object_key, split_part(object_key, '/', 1) AS entity_type,
            TRY_CAST(regexp_extract(object_key, '[0-9]+') AS BIGINT) AS api_id, body AS raw_json, {RUN_TIME} AS loaded_at
     FROM lake_objects
     WHERE regexp_full_match(object_key, '[a-z]{{1,50}}/[0-9]{{1,18}}\.json') AND {json_object("body")} IS NOT NULL

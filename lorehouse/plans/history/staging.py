@@ -12,7 +12,7 @@ from lorehouse.functions.columns import first_that_holds
 from lorehouse.functions.times import moment
 from lorehouse.operators.keyed import latest_per_key
 from lorehouse.operators.sequences import following, previous, row_number, sequenced
-from lorehouse.operators.upsert import assign_ids, highest_id
+from lorehouse.operators.upsert import assign_ids, highest_id, ids_from_places
 from lorehouse.plans.ingest.quarantine import quarantine_spec, screen
 from lorehouse.plans.ingest.records import URL_DEFECTS, person_defect, with_person, with_values
 from lorehouse.schema import LAKE_OBJECTS, PEOPLE, PERSON_ATTRIBUTES, RAW_RECORDS, TIME, TableSpec, fields, names
@@ -38,16 +38,17 @@ def stage_objects(objects: DataFrame, warehouse: Warehouse, run_time: datetime)
     """Append the lake's records of every entity as unparsed JSON, and return the new rows with their ``object_key``.
 
     Objects under other keys, or that are no JSON object, are listed in ``UNSTAGED_OBJECTS``. The run time is published
-    with the rows, so a retry of the run appends nothing.
+    with the rows, so a retry of the run appends, and returns, nothing. The payloads are never shuffled.
     """
-    staging, mark = warehouse.table(RAW_RECORDS), f"ids_before/{run_time.isoformat()}"
+    staging, receipt = warehouse.table(RAW_RECORDS), {f"staged/{run_time.isoformat()}": True}
+    if staging.carries(receipt):
+        return staging.read().selectExpr("string(NULL) AS object_key", "*").where("false")
+
     key = F.col("object_key")
     reason = first_that_holds({"bad_key": ~key.rlike(_RECORD_KEY_PATTERN), "not_object": ~F.col("is_object")})
-    screened = screen(with_values(objects, "body", ["url"]).select(*LAKE_OBJECTS.columns, reason.alias("reason")))
-
-    is_retry = staging.mark(mark) is not None
-    ids_before = staging.mark(mark) if is_retry else highest_id(staging.read())
-    rows = assign_ids(screened.accepted, ["object_key"], after=ids_before).select(
+    checked = with_values(objects, "body", ["url"]).select(*LAKE_OBJECTS.columns, reason.alias("reason"))
+    screened = screen(checked.withColumn("place", F.monotonically_increasing_id()))
+    rows = ids_from_places(screened.accepted, "place", after=highest_id(staging.read())).select(
         "object_key",
         "id",
         F.substring_index(key, "/", 1).alias("entity_type"),
@@ -55,10 +56,9 @@ def stage_objects(objects: DataFrame, warehouse: Warehouse, run_time: datetime)
         F.col("body").alias("raw_json"),
         moment(run_time).alias("loaded_at"),
     )
-    if not is_retry:
-        warehouse.table(UNSTAGED_OBJECTS).replace(screened.rejected)
-        staging.append(rows, {mark: ids_before})
-        log.info("staged %d objects and left out %d", screened.accepted_count, screened.rejected_count)
+    warehouse.table(UNSTAGED_OBJECTS).replace(screened.rejected)
+    staging.append(rows, receipt)
+    log.info("staged %d objects and left out %d", screened.accepted_count, screened.rejected_count)
     return rows
 
 

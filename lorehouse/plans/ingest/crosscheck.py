@@ -60,17 +60,22 @@ SELECT run_id, step AS position, url, fetch_id, records,
        CAST(sum(records) OVER (PARTITION BY run_id ORDER BY step) - records AS BIGINT) AS records_before
 FROM chain"""
 
-LAKE_AFTER_EXTRACT_SQL = f"""{WITH_CHAIN},
+
+def lake_after_extract(entity: str) -> str:
+    return f"""{WITH_CHAIN},
 landed AS (
-    SELECT 'people/' || {last_segment("url")} || '.json' AS object_key, run_id, name, record AS body
+    SELECT '{entity}/' || {last_segment("url")} || '.json' AS object_key, run_id, name, record AS body
     FROM {with_values("crawled", "record", ["url", "name"])}
-    WHERE entity_type = 'people' AND url IS NOT NULL
+    WHERE entity_type = '{entity}' AND url IS NOT NULL
     {last_per("object_key", "run_id, step, position")}
 )
 SELECT * FROM landed
 UNION ALL
 SELECT object_key, NULL, NULL, body FROM lake_objects ANTI JOIN landed USING (object_key)"""
 
+
+LAKE_AFTER_EXTRACT_SQL = lake_after_extract("people")
+
 FLAT_PEOPLE_SQL = f"""
 SELECT object_key, url_id AS api_id, {ATTRIBUTE_LIST} FROM {with_person("lake_objects", "body")}
 WHERE starts_with(object_key, 'people/') AND {IS_TRANSFORMABLE}"""

@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.functions.columns import first_that_holds
+from lorehouse.functions.columns import first_that_holds, with_computed
 from lorehouse.functions.json_text import text_fields, with_object
 from lorehouse.functions.urls import is_broken_link, url_id
 from lorehouse.operators.constraints import is_too_long
@@ -35,7 +35,8 @@ def person_defect(tolerated: Collection[str] = ()) -> Column:
 
 def normalize_people(documents: DataFrame, text: str = "body", tolerated: Collection[str] = ()) -> DataFrame:
     """Add a person's ten warehouse columns, with ``api_id`` from the record's URL, and the ``reason`` to reject it."""
-    return with_person(documents, text).withColumns({"api_id": url_id("url"), "reason": person_defect(tolerated)})
+    people = with_person(documents, text).withColumn("api_id", url_id("url"))
+    return with_computed(people, "reason", person_defect(tolerated))
 
 
 def normalize_planets(documents: DataFrame, text: str = "body") -> DataFrame:

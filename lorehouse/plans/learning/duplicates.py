@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lorehouse.functions.text import spelling
 from lorehouse.operators.components import connected_components
 from lorehouse.operators.joins import lookup
-from lorehouse.operators.near_matches import one_edit_pairs
+from lorehouse.operators.near_matches import drop_isolated, one_edit_pairs
 from lorehouse.sources.scratch import materialize
 
 _SPELLING = ["homeworld_id", "spelling"]
@@ -19,14 +19,14 @@ _SPELLING = ["homeworld_id", "spelling"]
 
 def similar_names(people: DataFrame) -> DataFrame:
     """Each pair of spellings on a homeworld that differ by one character, with the number of people who have each."""
-    return _close_pairs(_spellings(people).drop("node")).selectExpr(
+    return _close_pairs(_spellings(people)).selectExpr(
         "homeworld_id", "a.spelling AS spelling_a", "b.spelling AS spelling_b", "a.people AS people_a", "b.people AS people_b"
     )
 
 
 def duplicate_clusters(people: DataFrame) -> DataFrame:
     """Each person's cluster: everyone linked to them by a chain of such names. Its id is its least ``api_id``."""
-    spellings = materialize(_spellings(people))
+    spellings = _spellings(people)
     roots = connected_components(_close_pairs(spellings).selectExpr("a.node AS a", "b.node AS b"))
     labelled = spellings.join(roots, "node", "left").withColumn("cluster_id", F.coalesce("root", "node"))
     sizes = labelled.groupBy("cluster_id").agg(F.sum("people").alias("cluster_size"))
@@ -36,7 +36,7 @@ def duplicate_clusters(people: DataFrame) -> DataFrame:
 
 
 def _spellings(people: DataFrame) -> DataFrame:
-    return (
+    return materialize(
         people.where("homeworld_id IS NOT NULL")
         .groupBy("homeworld_id", spelling("name").alias("spelling"))
         .agg(F.count("*").alias("people"), F.min("api_id").alias("node"))
@@ -44,4 +44,5 @@ def _spellings(people: DataFrame) -> DataFrame:
 
 
 def _close_pairs(spellings: DataFrame) -> DataFrame:
-    return one_edit_pairs(spellings, spellings, ["homeworld_id"], "spelling").where("a.spelling < b.spelling")
+    crowded = materialize(drop_isolated(spellings, ["homeworld_id"], "spelling"))
+    return one_edit_pairs(crowded, crowded, ["homeworld_id"], "spelling").where("a.spelling < b.spelling")

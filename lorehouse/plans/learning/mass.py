@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.measures import with_measures
 from lorehouse.plans.learning.features import is_held_out, log_band
+from lorehouse.sources.scratch import materialize_measured
 
 _CATEGORIES = ["height_band", "gender", "hair_color", "skin_color", "eye_color"]
 # Hashing keeps the model this small however many different colours there are.
@@ -36,13 +37,19 @@ def mass_examples(people: DataFrame) -> DataFrame:
 
 
 def train_mass_model(examples: DataFrame) -> LinearRegressionModel | None:
-    """Fit the model in one pass over the labelled people outside the holdout. None if there are none."""
+    """Fit the model to the labelled people outside the holdout. None if there are none.
+
+    People with equal inputs are averaged into one weighted row first, which gives the same least-squares fit.
+    """
     training = examples.where("mass IS NOT NULL AND NOT holdout")
-    size = training.count()
-    if not size:
+    averaged = training.groupBy("height", *_CATEGORIES).agg(F.avg(F.ln("mass")).alias("label"), F.count("*").alias("people"))
+    rows, found = materialize_measured(averaged, people=F.sum("people"))
+    if not found["people"]:
         return None
-    ridge = LinearRegression(regParam=_SHRINKAGE_PEOPLE / size, standardization=False, solver="normal")
-    return ridge.fit(_with_features(training).withColumn("label", F.ln("mass")))
+    ridge = LinearRegression(
+        regParam=_SHRINKAGE_PEOPLE / found["people"], standardization=False, solver="normal", weightCol="people"
+    )
+    return ridge.fit(_with_features(rows))
 
 
 def predict_mass(examples: DataFrame, model: LinearRegressionModel | None) -> DataFrame:

@@ -15,7 +15,7 @@ from lorehouse.plans.crosscheck import (
     with_values,
     within,
 )
-from lorehouse.plans.ingest.crosscheck import LAKE_AFTER_EXTRACT_SQL
+from lorehouse.plans.ingest.crosscheck import LAKE_AFTER_EXTRACT_SQL, lake_after_extract
 from lorehouse.plans.marts.crosscheck import EYE_COLOR_STATS_SQL, GENDER_STATS_SQL, TOP_CHARACTERS_SQL, stacked_marts
 
 _PLANET_LIMITS = {
@@ -61,14 +61,21 @@ FROM (SELECT batch_id, if(bad_rows > 0, 'refused', 'committed') AS status, row_c
              count(*) FILTER (is_new) AS inserted, count(*) FILTER (NOT is_new) AS updated
       FROM batch LEFT JOIN touched USING (batch_id) GROUP BY ALL)"""
 
-PLANETS_AFTER_LOAD_SQL = f"""
+
+def _planets_loaded_from(objects: str) -> str:
+    return f"""
 WITH incoming AS (
-    SELECT {url_id("url")} AS api_id, * FROM {with_values("lake_objects", "body", ["url", *_PLANET_LIMITS])}
+    SELECT {url_id("url")} AS api_id, * FROM {with_values(objects, "body", ["url", *_PLANET_LIMITS])}
     WHERE starts_with(object_key, 'planets/') AND name IS NOT NULL AND api_id IS NOT NULL AND {within(_PLANET_LIMITS)}
     {last_per("api_id", "object_key")}
 )
 SELECT * FROM {upserted("incoming", "planets", _PLANET_LIMITS)}"""
 
+
+PLANETS_AFTER_LOAD_SQL = _planets_loaded_from("lake_objects")
+
+PLANETS_AFTER_ETL_SQL = _planets_loaded_from(f"(SELECT object_key, body FROM ({lake_after_extract('planets')}))")
+
 NEWLY_WRITTEN_PEOPLE_SQL = f"""
 WITH incoming AS (
     FROM {with_person("lake_objects", "body")}

@@ -12,7 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lorehouse.operators.upsert import plan_upsert
+from lorehouse.operators.upsert import Changes, upsert
 from lorehouse.plans.ingest.extract import already_extracted, extract
 from lorehouse.plans.ingest.transform import transform_people
 from lorehouse.plans.loading.from_lake import last_listed
@@ -20,6 +20,7 @@ from lorehouse.plans.marts.refresh import refresh_marts
 from lorehouse.schema import API_PAGES, EXTRACT_RUNS, PEOPLE
 from lorehouse.sources.dataset import Dataset
 from lorehouse.sources.lake import Lake
+from lorehouse.sources.table import Marks
 from lorehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,10 +53,12 @@ def run_people_etl(
     if extracted is None:
         extracted = extract(runs, responses, lake, run_time)
     flat = transform_people(lake, strict)
-    changes = plan_upsert(people.read(), last_listed(flat.accepted), PEOPLE.key, run_time)
 
-    counts = EtlCounts(extracted, flat.accepted_count, changes.count)
-    people.upsert(changes.rows, {_RUN: run_time.isoformat(), _COUNTS: asdict(counts)}, expected_rows=changes.count)
+    def finished(changes: Changes) -> Marks:
+        return {_RUN: run_time.isoformat(), _COUNTS: asdict(EtlCounts(extracted, flat.accepted_count, changes.count))}
+
+    upsert(people, last_listed(flat.accepted), run_time, finished)
+    counts = EtlCounts(**people.mark(_COUNTS))
     log.info("people are up to date: %s", counts)
     return counts
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lorehouse.plans.ingest.extract import extract
 from lorehouse.plans.loading import backlog, export, from_lake
 from lorehouse.plans.loading.etl import run_etl_then_marts, run_people_etl
 from lorehouse.plans.loading.feed import last_handed_over, load_feed, loadable_rows
@@ -71,6 +72,15 @@ def load_planets(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(PLANETS)
 
 
+def planets_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest job for planets: land the crawled ones in the lake and upsert the lake. Returns the planets table."""
+    data = Dataset(spark, data_dir)
+    lake, warehouse = data.lake("planets"), data.warehouse(PLANETS)
+    extract(data.read(EXTRACT_RUNS), data.read(API_PAGES), lake, RUN_TIME, "planets")
+    from_lake.load_planets(lake, warehouse, RUN_TIME)
+    return warehouse.read(PLANETS)
+
+
 def incremental_lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the person objects written since the last load. Returns the people inserted or updated."""
     data = Dataset(spark, data_dir)

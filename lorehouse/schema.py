@@ -34,6 +34,11 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def casts(self) -> list[str]:
+        """Expressions that select exactly the declared columns, in their declared types."""
+        return [f"CAST({field.name} AS {field.type}) AS {field.name}" for field in self.fields]
+
 
 def fields(**types: str) -> tuple[Field, ...]:
     """Columns without constraints, given as ``name="type"``."""
@@ -110,13 +115,27 @@ RAW_RECORDS = TableSpec(
 GENDER_FIGURES = fields(
     total_count="bigint", avg_height=MEASURE, avg_mass=MEASURE, min_height=MEASURE, max_height=MEASURE
 )
-GENDER_STATS = TableSpec("dm_gender_stats", (Field("gender", "string"), *GENDER_FIGURES, Field("updated_at", TIME)))
+GENDER_STATS = TableSpec(
+    "dm_gender_stats",
+    (Field("gender", "string", required=True, max_length=20), *GENDER_FIGURES, Field("updated_at", TIME)),
+)
 TOP_CHARACTERS = TableSpec(
     "dm_top_characters",
-    fields(category="string", rank="int", name="string", value=MEASURE, gender="string", updated_at=TIME),
+    (
+        Field("category", "string", required=True, max_length=50),
+        Field("rank", "int", required=True),
+        Field("name", "string", max_length=255),
+        Field("value", MEASURE),
+        Field("gender", "string", max_length=20),
+        Field("updated_at", TIME),
+    ),
 )
 EYE_COLOR_STATS = TableSpec(
-    "dm_eye_color_stats", fields(eye_color="string", total_count="bigint", percentage=PERCENTAGE, updated_at=TIME)
+    "dm_eye_color_stats",
+    (
+        Field("eye_color", "string", required=True, max_length=50),
+        *fields(total_count="bigint", percentage=PERCENTAGE, updated_at=TIME),
+    ),
 )
 
 WAREHOUSE_TABLES = (PEOPLE, PLANETS, RAW_RECORDS, GENDER_STATS, TOP_CHARACTERS, EYE_COLOR_STATS)

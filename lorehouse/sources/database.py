@@ -1,7 +1,7 @@
 """Warehouse tables in a relational database, over JDBC.
 
-Spark can only append to such a table, one transaction per task. So rows go to a staging table in parallel, and a single
-standard ``MERGE`` makes them take effect all at once.
+Spark can only append to such a table, one transaction per task. So rows go to a staging table in parallel, and one
+transaction of standard SQL makes them take effect.
 """
 
 from __future__ import annotations
@@ -58,10 +58,17 @@ class Database:
         # Derby counts UTF-16 units, of which a code point may take two.
         return f"VARCHAR({item.max_length * (2 if self.is_derby else 1)})"
 
-    def execute(self, statement: str) -> None:
-        """Run one statement as its own transaction."""
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
         with self._connect() as connection, closing(connection.createStatement()) as runner:
-            runner.execute(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    runner.execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     def first_row(self, query: str) -> list[Any]:
         """The values of the one row that an aggregate query returns."""
@@ -85,44 +92,57 @@ class Database:
 
 
 class DatabaseTable:
-    """A keyed table with a surrogate ``id`` in a database."""
+    """A table in a database. Each write takes effect at once or not at all, and doing it again changes nothing."""
 
     def __init__(self, database: Database, spec: TableSpec) -> None:
         self.database = database
         self.spec = spec
 
+    def id_range(self) -> tuple[int, int]:
+        """The least and the greatest surrogate id, both 0 in an empty table."""
+        low, high = (self.database.first_row(f"SELECT {end}(id) FROM {self.spec.name}")[0] for end in ("MIN", "MAX"))
+        return low or 0, high or 0
+
     def read(self) -> DataFrame:
-        """The table's rows, fetched in parallel by ranges of ``id``."""
-        low, high = self.database.first_row(f"SELECT MIN(id), MAX(id) FROM {self.spec.name}")
+        """The table's rows, fetched in parallel by ranges of the surrogate ``id`` if it has one."""
         reader = self.database.spark.read.format("jdbc").options(**self.database.options)
-        rows = reader.load(dbtable=self.spec.name, partitionColumn="id", lowerBound=low or 0, upperBound=high or 0)
-        return rows.selectExpr(*[f"CAST({item.name} AS {item.type}) AS {item.name}" for item in self.spec.fields])
+        if "id" in self.spec.columns:
+            low, high = self.id_range()
+            reader = reader.options(partitionColumn="id", lowerBound=low, upperBound=high)
+        return reader.load(dbtable=self.spec.name).selectExpr(*self.spec.casts)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole content with distinct ``rows``."""
+        with self._staged(rows) as staged:
+            self.database.execute(f"DELETE FROM {self.spec.name}", self._copy(staged, self.spec.name))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace whole rows, one per key, in one transaction. Doing it again changes nothing."""
+        """Insert or replace whole rows, one per key."""
         (key,) = self.spec.key
-        with self._staging_table() as staged:
-            writer = rows.select(*self.spec.columns).write.format("jdbc").options(**self.database.options)
-            writer.save(mode="append", dbtable=staged)
+        with self._staged(rows) as staged:
             if self.database.first_row(f"SELECT COUNT(*) - COUNT(DISTINCT {key}) FROM {staged}") == [0]:
-                self._merge(staged)
+                self.database.execute(self._merge(staged))
                 return
-            # A task was lost after it had committed, and its second attempt staged the same rows again.
             with self._staging_table() as distinct:
-                self.database.execute(f"INSERT INTO {distinct} SELECT DISTINCT {', '.join(self._values())} FROM {staged} s")
-                self._merge(distinct)
+                self.database.execute(self._copy(staged, distinct), self._merge(distinct))
+
+    def _copy(self, staged: str, target: str) -> str:
+        """The digest keeps rows apart that a database takes for equal, such as texts that differ in trailing spaces."""
+        columns, values = ", ".join(self.spec.columns), ", ".join(self._values())
+        distinct = f"(SELECT DISTINCT {values}, row_digest FROM {staged} s) d ({columns}, row_digest)"
+        return f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {distinct}"
 
-    def _merge(self, staged: str) -> None:
+    def _merge(self, staged: str) -> str:
         (key,), columns, values = self.spec.key, self.spec.columns, self._values()
         assignments = [f"{name} = {value}" for name, value in zip(columns, values) if name not in ("id", key)]
-        self.database.execute(
+        return (
             f"MERGE INTO {self.spec.name} t USING {staged} s ON t.{key} = s.{key}"
             f" WHEN MATCHED THEN UPDATE SET {', '.join(assignments)}"
             f" WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({', '.join(values)})"
         )
 
     def _values(self) -> list[str]:
-        """A cast to the column's own length would cut overlong text silently; one more makes the database refuse it."""
+        """Text is cast with room to spare: a cast to the limit would cut it silently instead of being refused."""
 
         def value(item: Field) -> str:
             if item.max_length is None:
@@ -132,12 +152,20 @@ class DatabaseTable:
 
         return [value(item) for item in self.spec.fields]
 
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """A staging table with ``rows``. Those of a task that was lost after it had committed are there twice."""
+        with self._staging_table() as name:
+            digested = rows.selectExpr(*self.spec.casts).selectExpr("*", "xxhash64(*) AS row_digest")
+            digested.write.format("jdbc").options(**self.database.options).save(mode="append", dbtable=name)
+            yield name
+
     @contextmanager
     def _staging_table(self) -> Iterator[str]:
         """A new table with the same columns but no limits, dropped after use."""
         name = f"{self.spec.name}_staging_{uuid.uuid4().hex}"
         columns = [f"{item.name} {self.database.column_type(Field(item.name, item.type))}" for item in self.spec.fields]
-        self.database.execute(f"CREATE TABLE {name} ({', '.join(columns)})")
+        self.database.execute(f"CREATE TABLE {name} ({', '.join(columns)}, row_digest BIGINT)")
         try:
             yield name
         finally:

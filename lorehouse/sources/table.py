@@ -19,15 +19,19 @@ from pyspark.sql import functions as F
 
 from lorehouse.errors import TableError
 from lorehouse.functions.times import JSON_TIME_OPTIONS
+from lorehouse.operators.joins import narrow_to
 from lorehouse.operators.keyed import overlay
 from lorehouse.schema import TableSpec
 from lorehouse.sources.files import Folder
+from lorehouse.sources.scratch import materialize
 
 Marks = Mapping[str, Any]
 
 # Upserts are stored beside the table's files until there are this many, or they amount to this share of its rows.
 MAX_PENDING_UPSERTS = 8
 MAX_PENDING_SHARE = 0.5
+# How many appended folders a table may gather before it is worth merging the small ones.
+MAX_FOLDERS = 64
 
 _READ_OPTIONS = {"json": {**JSON_TIME_OPTIONS, "mode": "FAILFAST"}}
 _WRITE_OPTIONS = {"json": JSON_TIME_OPTIONS}
@@ -49,7 +53,7 @@ class Version:
 
 
 class Table:
-    """A stored table, created empty if it is absent. Each write returns the number of rows that it wrote."""
+    """A stored table, created empty if it is absent."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
@@ -76,16 +80,28 @@ class Table:
         """Whether all of ``marks`` are published, which tells a restarted job that its write went through."""
         return marks.items() <= self.version().marks.items()
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the current or the given version. Later writes do not affect the returned DataFrame."""
-        version = version or self.version()
-        rows = self._scan(*version.base)
-        return overlay(rows, self._newest_upserts(version), self.spec.key) if version.upserts else rows
+    def read(self, version: Version | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of the current or the given version. Later writes do not affect the returned DataFrame.
+
+        Rows whose key is not among the ``wanted`` may be left out, where that saves shuffling them.
+        """
+        version, keys = version or self.version(), list(self.spec.key)
+
+        def scan(*folders: str) -> DataFrame:
+            return self._scan(*folders) if wanted is None else narrow_to(self._scan(*folders), wanted, keys)
+
+        if not version.upserts:
+            return scan(*version.base)
+        untouched = scan(*version.base).join(scan(*version.upserts).select(*keys), keys, "left_anti")
+        return _newest_layer_per_key([scan(folder) for folder in version.upserts], keys).unionByName(untouched)
 
     def replace(
         self, rows: DataFrame, marks: Marks | None = None, check: Callable[[DataFrame], None] | None = None
     ) -> int:
-        """Replace the whole content. ``check`` sees the written files first and can raise to keep the old ones."""
+        """Replace the whole content and return its row count.
+
+        ``check`` sees the written files first, and can raise to keep the old ones.
+        """
         version = self.version()
         written = self._write(rows)
         if check:
@@ -94,27 +110,43 @@ class Table:
         return sum(written.values())
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Add rows without touching stored ones. If the table has a key, theirs must be new."""
+        """Add rows without touching stored ones, and return their count. In a keyed table their keys must be new."""
         version = self.version()
         written = self._write(rows)
         self._publish(replace(version, base=version.base | written), marks)
         return sum(written.values())
 
-    def upsert(self, rows: DataFrame, marks: Marks | None = None, expected_rows: int = 0) -> int:
+    def upsert(self, rows: DataFrame, marks: Marks | None = None, row_count: int | None = None) -> None:
         """Let ``rows`` replace all stored rows that have one of their keys.
 
-        A small upsert writes only its own rows, and reads apply it. Once upserts pile up, or ``expected_rows`` says
-        that this one is large, the table is rewritten instead, so the cost of writing follows the size of the changes.
+        A small upsert writes only its own rows, and reads apply it. Once upserts pile up, or the ``row_count`` of
+        materialized rows says that this one is large, the table is rewritten instead. So the cost of writing follows
+        the size of the changes.
         """
         version = self.version()
+        pending_rows = sum(version.upserts.values()) + (row_count or 0)
+        is_large = pending_rows > MAX_PENDING_SHARE * sum(version.base.values())
         if not version.base:
-            return self.replace(rows, marks)
-        pending_rows = sum(version.upserts.values()) + expected_rows
-        if len(version.upserts) >= MAX_PENDING_UPSERTS or pending_rows > MAX_PENDING_SHARE * sum(version.base.values()):
-            return self.replace(overlay(self.read(version), self._conform(rows), self.spec.key), marks)
-        written = self._write(rows)
-        self._publish(replace(version, upserts=version.upserts | written), marks)
-        return sum(written.values())
+            changed = replace(version, base=self._write(rows))
+        elif is_large or len(version.upserts) >= MAX_PENDING_UPSERTS:
+            changes = self._conform(materialize(rows) if row_count is None else rows)
+            changed = replace(version, base=self._write(overlay(self.read(version), changes, self.spec.key)), upserts={})
+        else:
+            changed = replace(version, upserts=version.upserts | self._write(rows))
+        self._publish(changed, marks)
+
+    def merge_small_folders(self) -> None:
+        """Rewrite the smaller half of the folders as one, if frequent appends have left too many."""
+        version = self.version()
+        if len(version.base) > MAX_FOLDERS:
+            small = sorted(version.base, key=version.base.get)[: len(version.base) // 2 + 1]
+            kept = {folder: rows for folder, rows in version.base.items() if folder not in small}
+            self._publish(replace(version, base=kept | self._write(self._scan(*small))), None)
+
+    def folders_in_use(self) -> list[str]:
+        """The folders of the current version. Others under ``data/`` may go once no running job reads or writes them."""
+        version = self.version()
+        return [self._folder.resolve(folder) for folder in (*version.base, *version.upserts)]
 
     def adopt(self, path: str) -> None:
         """Make the existing files at ``path`` the content of an unpartitioned table. They are only ever read."""
@@ -124,7 +156,7 @@ class Table:
         self._publish(replace(self.version(), base={location: self._scan(location).count()}, upserts={}), None)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*[f"CAST({item.name} AS {item.type}) AS {item.name}" for item in self.spec.fields])
+        return rows.selectExpr(*self.spec.casts)
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         folder = f"data/write=w{uuid.uuid4().hex}"
@@ -148,13 +180,6 @@ class Table:
         # Spark reads the folder of the empty string back as null.
         return rows.select(*spec.columns).fillna("", spec.partition_by)
 
-    def _newest_upserts(self, version: Version) -> DataFrame:
-        if len(version.upserts) == 1:
-            return self._scan(*version.upserts)
-        layers = [self._scan(folder).withColumn("_layer", F.lit(at)) for at, folder in enumerate(version.upserts)]
-        age = F.rank().over(Window.partitionBy(*self.spec.key).orderBy(F.desc("_layer")))
-        return reduce(DataFrame.union, layers).withColumn("_age", age).where("_age = 1").drop("_age", "_layer")
-
     def _publish(self, changed: Version, marks: Marks | None) -> None:
         following = replace(changed, number=changed.number + 1, marks={**changed.marks, **(marks or {})})
         if not self._folder.write_new(_version_file(following.number), json.dumps(asdict(following))):
@@ -193,5 +218,13 @@ class Store:
         return table.read()
 
 
+def _newest_layer_per_key(layers: list[DataFrame], keys: list[str]) -> DataFrame:
+    if len(layers) == 1:
+        return layers[0]
+    stacked = reduce(DataFrame.union, [rows.withColumn("_layer", F.lit(at)) for at, rows in enumerate(layers)])
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
+    return stacked.withColumn("_age", age).where("_age = 1").drop("_age", "_layer")
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"

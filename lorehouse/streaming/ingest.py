@@ -13,7 +13,7 @@ from lorehouse.functions.columns import first_that_holds
 from lorehouse.functions.times import moment
 from lorehouse.functions.urls import url_id
 from lorehouse.operators.constraints import breaks_a_rule
-from lorehouse.operators.joins import lookup, with_stored
+from lorehouse.operators.joins import lookup, narrow_to
 from lorehouse.operators.upsert import upsert
 from lorehouse.plans.ingest.extract import key_records
 from lorehouse.plans.ingest.pages import page_records, with_page, with_record_values
@@ -141,9 +141,9 @@ class EnrichFeed(StreamJob):
         output = self.target.table(ENRICHED_FEED)
         delivered, ids = materialize_measured(rows.dropDuplicates(["row_id"]), low=F.min("row_id"), high=F.max("row_id"))
         # The output is its own memory. Row ids mostly rise, so this range lets the scan skip the older files.
-        passed_on = output.read().where(F.col("row_id").between(ids["low"], ids["high"])).selectExpr("row_id", "true AS seen")
-        new = with_stored(delivered, passed_on, ["row_id"]).where("seen IS NULL")
-        output.append(with_homeworld(new, self.target.read(PLANETS), "climate"))
+        passed_on = output.read().where(F.col("row_id").between(ids["low"], ids["high"])).select("row_id")
+        new = delivered.join(narrow_to(passed_on, delivered, ["row_id"]), "row_id", "left_anti")
+        append_once(output, with_homeworld(new, self.target.read(PLANETS), "climate"), receipt)
 
     def result(self) -> DataFrame:
         return self.target.read(ENRICHED_FEED)

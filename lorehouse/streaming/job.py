@@ -87,3 +87,4 @@ def append_once(table: Table, rows: DataFrame, receipt: Marks) -> None:
     """Append a delivery's rows unless an earlier attempt already has."""
     if not table.carries(receipt):
         table.append(rows, receipt)
+        table.merge_small_folders()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lorehouse.functions.times import hour_of
-from lorehouse.operators.joins import as_of_join, lookup, with_stored
+from lorehouse.operators.joins import as_of_join, lookup, narrow_to
 from lorehouse.schema import API_PAGES, RAW_RECORDS, TIME, TableSpec, fields
 from lorehouse.sources.scratch import materialize, materialize_measured
 from lorehouse.sources.table import Marks
@@ -52,8 +52,8 @@ class IngestCounts(StreamJob):
         )
         # Files that hold only other hours are skipped by their statistics.
         in_range = F.col("hour_start").between(F.lit(hours["first"]).cast(TIME), F.lit(hours["last"]).cast(TIME))
-        known = seen.read().where(in_range).withColumn("records", F.lit(0))
-        additions = with_stored(records, known, self._SEEN.columns).fillna(1, "records")
+        known = narrow_to(seen.read().where(in_range), records, self._SEEN.columns).withColumn("records", F.lit(0))
+        additions = records.join(known, self._SEEN.columns, "left").fillna(1, "records")
         if not counts.carries(receipt):
             hour = list(HOURLY_COUNTS.key)
             touched = counts.read().where(in_range).join(records.select(*hour).distinct(), hour, "left_semi")
@@ -112,7 +112,7 @@ class StagingBursts(StreamJob):
         slots = rows.groupBy(*record, hour_of("loaded_at"), F.expr(f"minute(loaded_at) div {self._GAP_MINUTES}")).agg(
             F.min("loaded_at").alias("first_at"), F.max("loaded_at").alias("last_at"), F.count("*").alias("row_count")
         )
-        stored = bursts.read().join(rows.select(*record).distinct(), record, "left_semi")
+        stored = bursts.read(wanted=rows).join(rows.select(*record).distinct(), record, "left_semi")
         bursts.upsert(self._merge(stored.unionByName(slots.select(*stored.columns))), receipt)
 
     def result(self) -> DataFrame:

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.operators.joins import with_stored
 from lorehouse.operators.keyed import latest_per_key
 from lorehouse.sources.scratch import materialize_measured
 from lorehouse.sources.table import Table
@@ -32,13 +31,13 @@ class NewestRows:
 
     def compare(self, rows: DataFrame) -> Advance:
         """What a delivery changes. Late and repeated rows drop out here."""
-        keys, stored = self.table.spec.key, self.table.read()
+        keys, stored = list(self.table.spec.key), self.table.read(wanted=rows)
         remembered = stored.select(*keys, F.struct(*stored.drop(*keys).columns).alias("_old"))
-        paired = with_stored(latest_per_key(rows, keys, self.order), remembered, keys)
+        paired = latest_per_key(rows, keys, self.order).join(remembered, keys, "left")
         is_newer = F.isnull("_old") | (F.struct(*self.order) > F.struct(*[f"_old.{name}" for name in self.order]))
         newer, found = materialize_measured(paired.where(is_newer), count=F.count("*"))
         return Advance(newer.where("_old IS NOT NULL").select(*keys, "_old.*"), newer.drop("_old"), found["count"])
 
     def remember(self, advance: Advance) -> None:
         """Store the change. Do this last: a delivery that comes again afterwards changes nothing."""
-        self.table.upsert(advance.after, expected_rows=advance.count)
+        self.table.upsert(advance.after, row_count=advance.count)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from lorehouse.operators import skew
 from lorehouse.session import build_session
 from lorehouse.sources.lake import Lake
 from lorehouse.sources.warehouse import Warehouse
@@ -34,8 +35,9 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def large_cluster(spark):
-    """Settings under which nothing is small enough to broadcast, in a time zone with clock changes."""
+def large_cluster(spark, monkeypatch):
+    """Make small tables take the paths of large ones: no broadcasts, and hot keys divided. The zone is not UTC."""
+    monkeypatch.setattr(skew, "MAX_UNDIVIDED_ROWS", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/St_Johns"}
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():

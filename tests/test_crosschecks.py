@@ -16,7 +16,7 @@ from lorehouse.plans.quality import crosscheck as quality_sql
 from lorehouse.plans.quality import queries as quality
 from lorehouse.streaming import crosscheck as streaming_sql
 from lorehouse.streaming import queries as streaming
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, rows_of, run_sql
 
 EXPECTED = {
     ingest.flatten_pages: ingest_sql.FLATTENED_PAGES_SQL,
@@ -33,6 +33,7 @@ EXPECTED = {
     loading.load_people: loading_sql.PEOPLE_AFTER_BATCHES_SQL,
     loading.resume_people_load: loading_sql.LOAD_LEDGER_SQL,
     loading.load_planets: loading_sql.PLANETS_AFTER_LOAD_SQL,
+    loading.planets_etl: loading_sql.PLANETS_AFTER_ETL_SQL,
     loading.incremental_lake_load: loading_sql.NEWLY_WRITTEN_PEOPLE_SQL,
     loading.database_people_upsert: loading_sql.PEOPLE_AFTER_ROWS_SQL,
     loading.export_people_json: loading_sql.EXPORTED_PEOPLE_SQL,
@@ -56,7 +57,6 @@ EXPECTED = {
     marts.measure_percentiles: marts_sql.MEASURE_PERCENTILES_SQL,
     marts.measure_outliers: marts_sql.MEASURE_OUTLIERS_SQL,
     marts.birth_cohort_stats: marts_sql.BIRTH_COHORTS_SQL,
-    history.stage_lake_objects: history_sql.STAGED_OBJECTS_SQL,
     history.latest_staged_records: history_sql.LATEST_RECORDS_SQL,
     history.prune_staging: history_sql.PRUNED_RECORDS_SQL,
     history.rebuild_people_from_staging: history_sql.REBUILT_PEOPLE_SQL,
@@ -114,3 +114,12 @@ def test_awkward_tables_without_broadcasts(spark, awkward_dir, large_cluster, qu
 @every_query
 def test_empty_tables(spark, empty_dir, query):
     check(spark, query, empty_dir)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_staged_objects_with_unique_ids_above_the_old_ones(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    appended = history.stage_lake_objects(spark, data_dir)
+    assert_matches_sql(appended.drop("id"), data_dir, history_sql.STAGED_OBJECTS_SQL)
+    ids = run_sql(data_dir, "SELECT coalesce(max(id), 0) FROM raw_records")[1] + rows_of(appended, "id")
+    assert ids == sorted(set(ids))

@@ -79,11 +79,12 @@ def test_an_object_is_parsed_once_however_it_is_used(spark):
     assert used._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
-def test_key_types(spark):
-    payload = r'{"a": 1, "s": "3", "q\":": "\\", "n": null, "t": "true", "b": false, "o": {"x": 1, "x": 2}, "a": ["{"]}'
-    found = dict(json_text.with_key_types(texts(spark, [payload, "{}", "[{}]", '"x"']), "types", "text").collect())
-    types = {"s": "string", 'q":': "string", "n": "null", "t": "string", "b": "boolean", "o": "object", "a": "array"}
-    assert found == {payload: list(types.items()), "{}": [], "[{}]": None, '"x"': None}
+@pytest.mark.parametrize("repeats", ["", '"a": 1, "o": {"x": 1, "x": 2}, '])
+def test_key_types(spark, repeats):
+    payload = "{" + repeats + r'"s": "3", "q\":": "\\", "n": null, "i": -1e3, "b": false, "o": {"x": 1}, "a": ["{"]}'
+    typed = F.transform_values(json_text.typed_keys("text"), lambda _, value: json_text.type_name(value))
+    types = {"s": "string", 'q":': "string", "n": "null", "i": "number", "b": "boolean", "o": "object", "a": "array"}
+    assert_maps(spark, lambda _: typed, {payload: types, "{}": {}, f"[{payload}]": None, '"{}"': None, "null": None})
 
 
 def test_records_keep_their_json_and_leave_non_ascii_text_unescaped(spark):

@@ -159,10 +159,10 @@ def test_the_incremental_mark_moves_only_with_a_published_load(spark, lake, ware
 def test_staging_appends_once_per_run_and_lists_what_it_leaves_out(spark, warehouse):
     listed = [lake_object("people/01.json", {}), lake_object("people/1.json.bak", {}), lake_object("people/2.json", [])]
     objects, table = frame(spark, LAKE_OBJECTS, listed), warehouse.table(RAW_RECORDS)
-    first = rows_of(staging.stage_objects(objects, warehouse, JULY))
+    assert staging.stage_objects(objects, warehouse, JULY).count() == 1
     first_files = set(table.read().inputFiles())
     staging.stage_objects(objects, warehouse, AUGUST)
-    assert rows_of(staging.stage_objects(objects, warehouse, JULY)) == first
+    assert staging.stage_objects(objects, warehouse, JULY).count() == 0
     assert rows_of(table.read(), "id", "api_id", "loaded_at") == [(1, 1, JULY), (2, 1, AUGUST)]
     assert first_files < set(table.read().inputFiles())
     assert rows_of(warehouse.read(staging.UNSTAGED_OBJECTS), "reason") == [("bad_key",), ("not_object",)]

@@ -9,11 +9,13 @@ import pytest
 
 from lorehouse.errors import DataQualityError
 from lorehouse.plans.history.backfill import backfill_gender_stats, read_snapshots
+from lorehouse.plans.loading.relational import copy_to_database
 from lorehouse.plans.marts import core, serving
 from lorehouse.plans.marts.incremental import MaintainedMart, load_and_maintain
 from lorehouse.plans.marts.refresh import MALFORMED_MEASURES, refresh_marts
 from lorehouse.plans.marts.summaries import EyeColorTally, GenderTally, Shortlists
 from lorehouse.schema import EYE_COLOR_STATS, GENDER_STATS, PEOPLE, RAW_RECORDS, TOP_CHARACTERS
+from lorehouse.sources.database import trial_database
 from tests.catalogue import AUGUST, JULY, frame, person
 from tests.comparing import crash_before_publishing, rows_of
 
@@ -52,6 +54,16 @@ def test_the_marts_hold_the_expected_figures(refreshed):
         assert [row.name for row in serving.read_ranking(refreshed, category).collect()] == expected.split()
 
 
+def test_the_marts_reach_a_database_unchanged(spark, refreshed):
+    database = trial_database(spark)
+    copy_to_database(refreshed, database)
+    refreshed.table(PEOPLE).replace(frame(spark, PEOPLE, [CAST[0], person(9, eye_color="blue ")]))
+    refresh_marts(refreshed, AUGUST)
+    copy_to_database(refreshed, database)
+    for spec in (PEOPLE, *MARTS):
+        assert rows_of(database.table(spec).read()) == rows_of(refreshed.read(spec))
+
+
 def test_a_second_refresh_leaves_no_old_rows(spark, refreshed):
     refreshed.table(PEOPLE).replace(frame(spark, PEOPLE, CAST[:1]))
     refresh_marts(refreshed, JULY)

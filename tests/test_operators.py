@@ -13,14 +13,14 @@ from lorehouse.operators.chains import follow_links
 from lorehouse.operators.components import connected_components
 from lorehouse.operators.constraints import check_constraints
 from lorehouse.operators.joins import as_of_join, lookup
-from lorehouse.operators.near_matches import one_edit_pairs
+from lorehouse.operators.near_matches import drop_isolated, one_edit_pairs
 from lorehouse.operators.skew import find_hot_keys
-from lorehouse.operators.upsert import assign_ids
+from lorehouse.operators.upsert import assign_ids, ids_from_places
 from lorehouse.schema import PEOPLE
 from tests.catalogue import frame, person
 from tests.comparing import rows_of
 
-SKEWED_ROWS = 6_000
+SKEWED_ROWS = 30_000
 
 
 @pytest.fixture(scope="module")
@@ -54,28 +54,34 @@ def test_sliced_scans_equal_plain_windows(skewed, keys):
 
 def test_a_second_scan_bridges_slices_that_a_filter_emptied(skewed):
     first = sequences.sequenced(skewed, ["key"], ["id"]).scan(number=sequences.row_number())
-    second = first.where("number % 700 = 0").scan(before=sequences.previous("number")).rows
+    second = first.where("number % 4000 = 0").scan(before=sequences.previous("number")).rows
     assert rows_of(second, "key", "number", "before.number") == [
-        (None, 700, None),
-        (None, 1400, 700),
-        (0, 700, None),
-        (0, 1400, 700),
+        (None, 4000, None),
+        (None, 8000, 4000),
+        (0, 4000, None),
+        (0, 8000, 4000),
     ]
 
 
 def test_hot_keys_are_cut_into_small_slices_and_others_not_at_all(skewed):
-    sizes = skewed.groupBy("key", find_hot_keys(skewed, ["key"], ["time", "id"]).slice_number.alias("slice")).count()
+    sliced = find_hot_keys(skewed, ["key"], ["time", "id"]).with_slice_number(skewed, "slice")
+    sizes = sliced.groupBy("key", "slice").count()
     assert sizes.agg(F.max("count")).first()[0] < SKEWED_ROWS / 6
     assert rows_of(sizes.where("slice IS NOT NULL").select("key").distinct()) == [(None,), (0,)]
 
 
 def test_ids_do_not_depend_on_partitioning(spark):
-    keys = spark.range(1_000).selectExpr("id * 7 AS api_id")
-    expected = [(at * 7, at + 101) for at in range(1_000)]
+    keys = spark.range(SKEWED_ROWS).selectExpr("id * 7 AS api_id")
+    expected = [(at * 7, at + 101) for at in range(SKEWED_ROWS)]
     for layout in (keys.coalesce(1), keys.repartition(13)):
         assert rows_of(assign_ids(layout, ["api_id"], after=100)) == expected
 
 
+def test_ids_from_places_are_unique_and_close_together(spark):
+    placed = spark.range(0, 10, 1, 3).withColumn("place", F.monotonically_increasing_id())
+    assert [id_ for (id_,) in rows_of(ids_from_places(placed, "place", after=0), "id")] == [1, 2, 3, 5, 6, 7, 9, 10, 11, 12]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, large_cluster, how):
     dimension = spark.range(0, 500, 2).selectExpr("id AS key", "id * 2 AS doubled")
@@ -154,6 +160,14 @@ def test_one_edit_pairs_finds_exactly_the_neighbours(spark):
     assert rows_of(one_edit_pairs(rows, rows, ["world"], "word"), "world", "a.word", "b.word") == expected
 
 
+def test_only_texts_without_a_neighbour_are_dropped_as_isolated(spark):
+    words = ["abcdefg"[:length] for length in range(8)]
+    edited = [(word, word[:at] + "🌙" + word[at + cut :]) for word in words for at in range(len(word) + 1) for cut in (0, 1)]
+    pairs = [(world, word) for world, pair in enumerate(edited) for word in pair]
+    rows = spark.createDataFrame([*pairs, (-1, "abcdef"), (-1, "xbcdey"), (-2, "abcdef")], "world long, word string")
+    assert rows_of(drop_isolated(rows, ["world"], "word")) == sorted(pairs)
+
+
 def test_constraints_name_every_broken_rule(spark):
     check_constraints(frame(spark, PEOPLE, [person(1, "🌙" * 255), person(2, "")]), PEOPLE)
     broken = [person(1, None), person(2, gender="g" * 21), person(3), person(3) | {"id": 4}]

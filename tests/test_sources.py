@@ -76,6 +76,28 @@ def test_small_upserts_leave_the_stored_files_alone_until_they_pile_up(spark, wa
     assert table.version().upserts == {}
 
 
+def test_reading_wanted_keys_skips_the_others_only_if_the_table_is_too_large_to_broadcast(spark, warehouse, large_cluster):
+    table = warehouse.table(PAIRS)
+    table.replace(pairs(spark, 0, 50_000, "base"))
+    table.upsert(pairs(spark, 1, 2, "changed"))
+    wanted = pairs(spark, 0, 2, "")
+    assert table.read(wanted=wanted).count() == 50_000
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    assert rows_of(table.read(wanted=wanted)) == [(0, "base"), (1, "changed")]
+
+
+def test_small_appended_folders_are_merged_and_large_ones_left(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("lorehouse.sources.table.MAX_FOLDERS", 3)
+    table = warehouse.table(PAIRS)
+    table.replace(pairs(spark, 0, 100, "a"))
+    (large,) = table.folders_in_use()
+    for key in range(100, 106):
+        table.append(pairs(spark, key, key + 1, "a"))
+        table.merge_small_folders()
+        assert large in table.folders_in_use() and len(table.folders_in_use()) <= 3
+    assert rows_of(table.read()) == [(key, "a") for key in range(106)]
+
+
 def test_a_table_with_other_columns_is_refused(warehouse):
     warehouse.table(PAIRS)
     with pytest.raises(TableError, match="has the columns"):
