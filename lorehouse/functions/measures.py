@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.numbers import exact_sum, quotient, strip_commas, to_measure
 
+MEASURES = ("height", "mass")
+
 
 def measure_texts() -> dict[str, Column]:
     """The text to read each measure from. Only mass is written with thousands separators."""
@@ -20,7 +22,7 @@ def with_measures(people: DataFrame) -> DataFrame:
 
 def measure_rows(people: DataFrame, *kept: str) -> DataFrame:
     """One row per person and known measure: the ``kept`` columns, ``measure`` (its name) and ``value``."""
-    both = [F.struct(F.lit(name).alias("measure"), F.col(name).alias("value")) for name in ("height", "mass")]
+    both = [F.struct(F.lit(name).alias("measure"), F.col(name).alias("value")) for name in MEASURES]
     return with_measures(people).select(*kept, F.inline(F.array(*both))).where("value IS NOT NULL")
 
 

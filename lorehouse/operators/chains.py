@@ -17,9 +17,9 @@ MAX_LINKS_IN_TASK = 2_048
 def follow_links(links: DataFrame, starts: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK) -> DataFrame:
     """The nodes that each list reaches from its start, until a link is null, leads nowhere or closes a cycle.
 
-    ``links`` has one row per ``list_id`` and ``address``, with a ``node`` id that is unique over all lists, the ``next``
-    address and a ``weight``. ``starts`` has the first ``address`` of each ``list_id``. The result has ``list_id``,
-    ``node``, ``position`` from 1 and ``weight_before``, the total weight at earlier positions.
+    ``links`` has one row per ``list_id`` and ``address``, with a ``node`` id that is unique over all lists, the
+    ``next`` address and a ``weight``. ``starts`` has the first ``address`` of each ``list_id``. The result has
+    ``list_id``, ``node``, ``position`` from 1 and ``weight_before``, the total weight at earlier positions.
 
     ``links`` is read several times, so materialize it if it is costly to compute.
     """
@@ -80,7 +80,8 @@ def _double(reached: DataFrame, jumps: DataFrame, length: int) -> list:
         .agg(F.min("position").alias("position"), F.min_by("weight_before", "position").alias("weight_before"))
     )
     onward = jumps.selectExpr("node AS target", "target AS beyond", "weight AS more")
-    longer = lookup(jumps, onward, ["target"], "inner").selectExpr("node", "beyond AS target", "weight + more AS weight")
+    joined = lookup(jumps, onward, ["target"], "inner")
+    longer = joined.selectExpr("node", "beyond AS target", "weight + more AS weight")
     return run_together(
         reached.sparkSession,
         lambda: materialize_measured(extended, farthest=F.max("position")),

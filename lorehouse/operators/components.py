@@ -12,13 +12,14 @@ from lorehouse.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to its ``root``, the least node connected to it by the undirected edges ``(a, b)``.
 
-    Roots themselves get no row. The number of edges never grows, long chains shrink geometrically, and neighbourhoods
-    are aggregated rather than gathered, so a hub costs no more than other nodes.
+    The number of edges never grows, long chains shrink geometrically, and neighbourhoods are aggregated rather than
+    gathered, so a hub costs no more than other nodes. A node whose only edge is to itself gets no row.
     """
     edges = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    return edges.selectExpr("node", "other AS root")
+    roots = edges.selectExpr("other AS node", "other AS root").distinct()
+    return edges.selectExpr("node", "other AS root").union(roots)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -31,7 +32,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    return lookup(edges, least, ["node"]).selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()
+    moved = lookup(edges, least, ["node"])
+    return moved.selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -28,10 +28,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 
 
 def narrow_to(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least those rows of a large table that have a key in ``wanted``, for use as the right side of a left join.
+    """At least those rows of a large table that have a key in ``wanted``, without a shuffle.
 
-    Spark cannot broadcast the left side of such a join and would shuffle the whole table. If the wanted keys are
-    within the session's broadcast limit, they pick out the matching rows during the scan instead.
+    If the wanted keys are within the session's broadcast limit, they pick out the matching rows during the scan.
+    That matters before a left join, where Spark cannot broadcast the small left side and would shuffle the whole table.
     """
     wanted = wanted.select(*keys)
     if _fits_broadcast(stored) or not _fits_broadcast(wanted):

@@ -37,7 +37,7 @@ def k_means(rows: DataFrame, x: str, y: str, k: int, tolerance: float = 0.005) -
 def nearest_centre(x: str, y: str, centres: list[Point]) -> Column:
     """A struct of the squared ``distance`` to the nearest centre, its ``index`` and its ``x`` and ``y``."""
     options = [
-        f"struct(pow({x} - {cx!r}D, 2) + pow({y} - {cy!r}D, 2) AS distance, {index} AS index, {cx!r}D AS x, {cy!r}D AS y)"
+        f"struct(pow({x} - {cx!r}D, 2) + pow({y} - {cy!r}D, 2), {index}, {cx!r}D, {cy!r}D)"
         for index, (cx, cy) in enumerate(centres)
     ]
     return F.expr(f"array_min(array({', '.join(options)}))").cast("struct<distance:double,index:int,x:double,y:double>")
@@ -61,7 +61,7 @@ def _settle(points: DataFrame, centres: list[Point], k: int, tolerance: float) -
         if len(means) < k and distance > 0:
             centres = [*means, tuple(farthest)]
             continue
-        centres = [centre if math.dist(centre, mean) <= tolerance else _rounded(*mean) for centre, mean in means.items()]
+        centres = [old if math.dist(old, mean) <= tolerance else _rounded(*mean) for old, mean in means.items()]
         if set(centres) == set(means):
             return sorted(centres)
 

@@ -1,8 +1,8 @@
 """Window functions for keys of any size, including a whole table in one order.
 
-A plain window sorts all rows of a key in one task. Here a hot key is cut into consecutive slices. The window runs within
-each slice, and what it misses from the other slices comes from one summary row per slice. The rows are shuffled once;
-the summaries, of which there are at most twice ``skew.MAX_SLICES``, are broadcast::
+A plain window sorts all rows of a key in one task. Here a hot key is cut into consecutive slices. The window runs
+within each slice, and what it misses from the other slices comes from one summary row per slice. The rows are shuffled
+once; the summaries, of which there are at most twice ``skew.MAX_SLICES``, are broadcast::
 
     sequenced(rows, ["api_id"], ["loaded_at", "id"]).scan(number=row_number(), before=previous("name")).rows
 """

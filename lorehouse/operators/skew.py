@@ -82,4 +82,5 @@ def _pick_cuts(sample: DataFrame) -> DataFrame:
     cuts = ordered.selectExpr(
         "filter(points, (point, i) -> (i + 1) % stretch = 0 AND points[i + 1 - stretch]._key = point._key) AS cuts"
     )
-    return cuts.select(F.array_distinct("cuts._key"), F.transform("cuts", lambda cut: F.to_json(cut, JSON_TIME_OPTIONS)))
+    as_json = F.transform("cuts", lambda cut: F.to_json(cut, JSON_TIME_OPTIONS))
+    return cuts.select(F.array_distinct("cuts._key"), as_json)

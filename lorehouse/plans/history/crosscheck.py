@@ -62,8 +62,8 @@ WITH changed AS (
     WINDOW person AS (PARTITION BY api_id ORDER BY loaded_at)
     QUALIFY {each("{} IS DISTINCT FROM lag({}) OVER person", ATTRIBUTES, " OR ")}
 )
-SELECT api_id, row_number() OVER timeline AS version, loaded_at AS valid_from, lead(loaded_at) OVER timeline AS valid_to,
-       {ATTRIBUTE_LIST}
+SELECT api_id, row_number() OVER timeline AS version, loaded_at AS valid_from,
+       lead(loaded_at) OVER timeline AS valid_to, {ATTRIBUTE_LIST}
 FROM changed WINDOW timeline AS (PARTITION BY api_id ORDER BY loaded_at)"""
 
 PEOPLE_AS_OF_SQL = f"""

@@ -28,9 +28,10 @@ def latest_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the staging history without payloads that repeat the previous one. Returns what each kept row stands for."""
+    """Store the staging history without payloads that repeat the previous one. Returns what each row stands for."""
     data = Dataset(spark, data_dir)
-    return data.warehouse().refresh(staging.PRUNED_RECORDS, staging.drop_repeats(data.read(RAW_RECORDS))).drop("raw_json")
+    pruned = data.warehouse().refresh(staging.PRUNED_RECORDS, staging.drop_repeats(data.read(RAW_RECORDS)))
+    return pruned.drop("raw_json")
 
 
 def rebuild_people_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:

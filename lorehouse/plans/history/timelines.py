@@ -26,7 +26,7 @@ PEOPLE_HISTORY = TableSpec(
 
 
 def observations(staged: DataFrame, entity: str, keys: Sequence[str]) -> DataFrame:
-    """``api_id``, ``loaded_at``, ``id`` and the values under ``keys`` of an entity's dated payloads that have a name."""
+    """``api_id``, ``loaded_at``, ``id`` and the values under ``keys`` of an entity's dated payloads with a name."""
     dated = staged.where((F.col("entity_type") == entity) & F.isnotnull("loaded_at"))
     parsed = with_values(dated, "raw_json", list(dict.fromkeys(["name", *keys])))
     return parsed.where("name IS NOT NULL").select("api_id", *STAGING_ORDER, *keys)
@@ -48,7 +48,8 @@ def people_history(staged: DataFrame) -> DataFrame:
         .where(~F.equal_null("before", F.struct(*attributes)))
         .scan(version=row_number(), after=following("loaded_at"))
     )
-    return versions.rows.selectExpr("api_id", "version", "loaded_at AS valid_from", "after.loaded_at AS valid_to", *attributes)
+    period = ["loaded_at AS valid_from", "after.loaded_at AS valid_to"]
+    return versions.rows.selectExpr("api_id", "version", *period, *attributes)
 
 
 def people_as_of(staged: DataFrame, time: datetime) -> DataFrame:
@@ -59,7 +60,7 @@ def people_as_of(staged: DataFrame, time: datetime) -> DataFrame:
 
 
 def attribute_changes(staged: DataFrame) -> DataFrame:
-    """Per attribute, how often it was filled in, lost, revised or left alone from one payload of a person to the next."""
+    """Per attribute, how often it was filled in, lost, revised or left alone between two payloads of a person."""
     attributes = names(PERSON_TEXTS)
     seen = observations(staged, "people", attributes).withColumns({name: known_or_null(name) for name in attributes})
     steps = sequenced(materialize(seen), ["api_id"], STAGING_ORDER).scan(old=previous(*attributes)).rows
@@ -83,9 +84,8 @@ def attribute_changes(staged: DataFrame) -> DataFrame:
             f" count_if({changes} > 0) AS people_changed)"
         )
 
-    return per_person.agg(F.array(*[F.expr(totals(name)) for name in attributes]).alias("totals")).select(
-        F.inline("totals")
-    ).fillna(0)
+    overall = per_person.agg(F.array(*[F.expr(totals(name)) for name in attributes]).alias("totals"))
+    return overall.select(F.inline("totals")).fillna(0)
 
 
 def homeworld_at_extraction(feed: DataFrame, staged: DataFrame) -> DataFrame:

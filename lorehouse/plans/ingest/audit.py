@@ -53,7 +53,8 @@ def diff_runs(crawls: Crawls) -> DataFrame:
         .groupBy("later", "earlier", "api_id")
         .agg(F.expr("bool_or(change = 'added') AS in_later"), F.expr("bool_or(change = 'removed') AS in_earlier"))
         .where("in_later != in_earlier")
-        .selectExpr("later AS run_id", "api_id", "earlier AS previous_run_id", "if(in_later, 'added', 'removed') AS change")
+        .withColumn("change", F.expr("if(in_later, 'added', 'removed')"))
+        .selectExpr("later AS run_id", "api_id", "earlier AS previous_run_id", "change")
     )
 
 

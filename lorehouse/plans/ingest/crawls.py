@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorehouse.operators.chains import follow_links
+from lorehouse.operators.joins import narrow_to
 from lorehouse.plans.ingest.pages import page_records, with_page
 from lorehouse.sources.scratch import materialize
 
@@ -24,7 +25,8 @@ class Crawls:
     @classmethod
     def of_entity(cls, entity: str, runs: DataFrame, responses: DataFrame) -> Crawls:
         """Only the crawls of one entity's listings."""
-        return cls(runs.where(F.col("entity_type") == entity), responses)
+        runs = runs.where(F.col("entity_type") == entity)
+        return cls(runs, narrow_to(responses, runs, ["run_id"]))
 
     def pages(self) -> DataFrame:
         """The page that counts for each run and URL: the last one fetched."""

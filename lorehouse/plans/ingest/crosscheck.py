@@ -46,7 +46,7 @@ ending AS (
     SELECT r.*, CASE WHEN l.url IS NULL THEN r.start_url ELSE l.next END AS stop_url
     FROM extract_runs r LEFT JOIN (SELECT * FROM chain {last_per("run_id", "step")}) l USING (run_id)
 ),
-judged AS (
+ended AS (
     SELECT e.*, CASE WHEN stop_url IS NULL THEN 'complete' WHEN c.url IS NULL THEN 'broken' ELSE 'cycle' END AS outcome
     FROM ending e LEFT JOIN chain c ON c.run_id = e.run_id AND c.url = e.stop_url
 )"""
@@ -104,12 +104,12 @@ SELECT run_id, outcome, CASE WHEN outcome = 'broken' THEN stop_url END AS resume
        (SELECT count(*) FROM page ANTI JOIN chain USING (fetch_id) WHERE run_id = j.run_id) AS unreached_pages,
        (SELECT count(DISTINCT fetch_id) FROM api_pages ANTI JOIN {GOOD_RESPONSES} USING (fetch_id)
         WHERE run_id = j.run_id) AS failed_fetches
-FROM judged j"""
+FROM ended j"""
 
 RUN_DIFF_SQL = f"""{_WITH_OUTCOME},
 pair AS (
     SELECT run_id, lag(run_id) OVER (PARTITION BY start_url ORDER BY started_at, run_id) AS previous_run_id
-    FROM judged WHERE outcome = 'complete' QUALIFY previous_run_id IS NOT NULL
+    FROM ended WHERE outcome = 'complete' QUALIFY previous_run_id IS NOT NULL
 ),
 member AS (
     SELECT run_id, {url_id("url")} AS api_id FROM {with_values("crawled", "record", ["url"])} WHERE api_id IS NOT NULL

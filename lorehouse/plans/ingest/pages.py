@@ -20,7 +20,8 @@ def page_records(pages: DataFrame, *kept: str) -> DataFrame:
     """One row per element of each ``page``: the ``kept`` columns, ``position`` from 1 and its JSON as ``record``."""
     elements = element_texts(F.col("body"), "results", F.col("page.results"))
     listed = pages.where("page IS NOT NULL").select(*kept, F.posexplode(elements).alias("index", "element"))
-    return listed.select(*kept, F.expr("index + 1 AS position"), unescape_supplementary(F.col("element")).alias("record"))
+    record = unescape_supplementary(F.col("element"))
+    return listed.select(*kept, F.expr("index + 1 AS position"), record.alias("record"))
 
 
 def with_record_values(records: DataFrame, *keys: str) -> DataFrame:

@@ -44,8 +44,8 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = data.empty_lake()
     lake.compact(data.read(LAKE_OBJECTS))
-    compacted = lake.objects.read()
-    return compacted.selectExpr("object_key", "folder", "body", "bigint(octet_length(body)) AS body_bytes", "written_at")
+    compacted = lake.objects.read().withColumn("body_bytes", F.octet_length("body").cast("bigint"))
+    return compacted.select("object_key", "folder", "body", "body_bytes", "written_at")
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ nearby AS MATERIALIZED (
 pair AS (
     FROM nearby
     WHERE s <> t AND list_bool_or(list_transform(range(length(s) + 1), lambda i: left(s, i) = left(t, i) AND (
-        substr(s, i + 2) = substr(t, i + 2) OR substr(s, i + 2) = substr(t, i + 1) OR substr(s, i + 1) = substr(t, i + 2)
+        substr(s, i + 2) IN (substr(t, i + 2), substr(t, i + 1)) OR substr(s, i + 1) = substr(t, i + 2)
     )))
 )"""
 

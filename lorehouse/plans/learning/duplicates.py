@@ -20,7 +20,11 @@ _SPELLING = ["homeworld_id", "spelling"]
 def similar_names(people: DataFrame) -> DataFrame:
     """Each pair of spellings on a homeworld that differ by one character, with the number of people who have each."""
     return _close_pairs(_spellings(people)).selectExpr(
-        "homeworld_id", "a.spelling AS spelling_a", "b.spelling AS spelling_b", "a.people AS people_a", "b.people AS people_b"
+        "homeworld_id",
+        "a.spelling AS spelling_a",
+        "b.spelling AS spelling_b",
+        "a.people AS people_a",
+        "b.people AS people_b",
     )
 
 
@@ -28,11 +32,12 @@ def duplicate_clusters(people: DataFrame) -> DataFrame:
     """Each person's cluster: everyone linked to them by a chain of such names. Its id is its least ``api_id``."""
     spellings = _spellings(people)
     roots = connected_components(_close_pairs(spellings).selectExpr("a.node AS a", "b.node AS b"))
-    labelled = spellings.join(roots, "node", "left").withColumn("cluster_id", F.coalesce("root", "node"))
-    sizes = labelled.groupBy("cluster_id").agg(F.sum("people").alias("cluster_size"))
-    clusters = lookup(labelled.select(*_SPELLING, "cluster_id"), sizes, ["cluster_id"])
-    members = lookup(people.select("api_id", "homeworld_id", spelling("name").alias("spelling")), clusters, _SPELLING)
-    return members.selectExpr("api_id", "coalesce(cluster_id, api_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size")
+    # Most people are a cluster of their own, and need no row here.
+    shared = spellings.join(roots, "node", "left").where("root IS NOT NULL OR people > 1")
+    labelled = materialize(shared.select(*_SPELLING, "people", F.coalesce("root", "node").alias("root")))
+    clusters = lookup(labelled, labelled.groupBy("root").agg(F.sum("people").alias("members")), ["root"])
+    found = lookup(people.select("api_id", "homeworld_id", spelling("name").alias("spelling")), clusters, _SPELLING)
+    return found.selectExpr("api_id", "coalesce(root, api_id) AS cluster_id", "coalesce(members, 1) AS cluster_size")
 
 
 def _spellings(people: DataFrame) -> DataFrame:

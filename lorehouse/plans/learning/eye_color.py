@@ -15,7 +15,7 @@ from lorehouse.functions.measures import with_measures
 from lorehouse.functions.text import known_or_null
 from lorehouse.operators.joins import lookup
 from lorehouse.operators.ranking import commonest
-from lorehouse.plans.learning.features import is_held_out, log_band
+from lorehouse.plans.learning.features import HEIGHT_BAND, is_held_out, log_band
 from lorehouse.schema import TableSpec, fields
 from lorehouse.sources.scratch import materialize
 
@@ -28,7 +28,8 @@ _SMOOTHING_PEOPLE = 30
 
 def eye_color_examples(people: DataFrame) -> DataFrame:
     """Everyone, with their ``eye_color`` if known, the ``holdout`` flag and their two contexts."""
-    known = with_measures(people).withColumns({"eye_color": known_or_null("eye_color"), "height_band": log_band("height", 0.2)})
+    banded = with_measures(people).withColumn("height_band", log_band("height", HEIGHT_BAND))
+    known = banded.withColumn("eye_color", known_or_null("eye_color"))
     return known.select(
         "api_id",
         "eye_color",
@@ -55,12 +56,14 @@ def train_eye_color_model(examples: DataFrame) -> DataFrame:
 
     broad = likeliest(F.col("broad"))
     in_broad = colors(F.col("broad")).selectExpr("context AS broad", "eye_color", "people AS in_broad")
-    cells = lookup(lookup(counts, in_broad, ["broad", "eye_color"]), broad.withColumnRenamed("context", "broad"), ["broad"])
+    cells = lookup(counts, in_broad, ["broad", "eye_color"])
+    cells = lookup(cells, broad.withColumnRenamed("context", "broad"), ["broad"])
     smoothed = cells.withColumn("weight", F.expr(f"people + {_SMOOTHING_PEOPLE} * in_broad / everyone"))
     # A colour that nobody in the context has can still win there, but only the one that wins for the skin colour.
     inherited = F.first("confidence") * _SMOOTHING_PEOPLE
+    winner = F.when(F.max("weight") > inherited, commonest("eye_color", "weight")).otherwise(F.first("color"))
     narrow = smoothed.groupBy(F.col("narrow").alias("context")).agg(
-        F.when(F.max("weight") > inherited, commonest("eye_color", "weight")).otherwise(F.first("color")).alias("color"),
+        winner.alias("color"),
         (F.greatest(F.max("weight"), inherited) / (F.sum("people") + _SMOOTHING_PEOPLE)).alias("confidence"),
     )
     return narrow.unionByName(broad.union(likeliest(F.lit(_EVERYONE))).drop("everyone"))

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOLDOUT_SHARE = 0.2
+# Heights within about a fifth of each other tend to belong to the same kind of being.
+HEIGHT_BAND = 0.2
 
 
 def log_band(measure: str, width: float) -> Column:

@@ -13,8 +13,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.functions.measures import with_measures
-from lorehouse.plans.learning.features import is_held_out, log_band
+from lorehouse.functions.measures import MEASURES, with_measures
+from lorehouse.plans.learning.features import HEIGHT_BAND, is_held_out, log_band
 from lorehouse.sources.scratch import materialize_measured
 
 _CATEGORIES = ["height_band", "gender", "hair_color", "skin_color", "eye_color"]
@@ -31,8 +31,8 @@ _LOG_MASS_RANGE = (math.log(1e-10), math.log(1e7))
 def mass_examples(people: DataFrame) -> DataFrame:
     """People with a positive ``height``, their ``mass`` if positive, the ``holdout`` flag and the model's inputs."""
     measured = with_measures(people).where("height > 0")
-    numbers = measured.withColumns({"height": F.expr("double(height)"), "mass": F.expr("double(if(mass > 0, mass, NULL))")})
-    marked = numbers.withColumns({"holdout": is_held_out("mass"), "height_band": log_band("height", 0.2)})
+    numbers = measured.withColumns({name: F.expr(f"double(if({name} > 0, {name}, NULL))") for name in MEASURES})
+    marked = numbers.withColumns({"holdout": is_held_out("mass"), "height_band": log_band("height", HEIGHT_BAND)})
     return marked.select("api_id", "height", "mass", "holdout", *_CATEGORIES)
 
 
@@ -42,7 +42,9 @@ def train_mass_model(examples: DataFrame) -> LinearRegressionModel | None:
     People with equal inputs are averaged into one weighted row first, which gives the same least-squares fit.
     """
     training = examples.where("mass IS NOT NULL AND NOT holdout")
-    averaged = training.groupBy("height", *_CATEGORIES).agg(F.avg(F.ln("mass")).alias("label"), F.count("*").alias("people"))
+    averaged = training.groupBy("height", *_CATEGORIES).agg(
+        F.avg(F.ln("mass")).alias("label"), F.count("*").alias("people")
+    )
     rows, found = materialize_measured(averaged, people=F.sum("people"))
     if not found["people"]:
         return None
@@ -68,6 +70,8 @@ def holdout_error(predictions: DataFrame) -> float | None:
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="kinds")
+    hasher = FeatureHasher(
+        numFeatures=_HASHED_FEATURES, inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="kinds"
+    )
     hashed = hasher.transform(examples.withColumn("log_height", F.ln("height") * _HEIGHT_SCALE))
     return VectorAssembler(inputCols=["log_height", "kinds"], outputCol="features").transform(hashed)

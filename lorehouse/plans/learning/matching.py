@@ -45,7 +45,8 @@ class MatchModel:
     def log_odds(self) -> tuple[float, np.ndarray]:
         """The log odds of being the same person when nothing agrees, and what each agreement adds to them."""
         same, namesake = np.array(self.agreement_if_same), np.array(self.agreement_if_namesake)
-        return float(_logit(self.share_same) + np.log((1 - same) / (1 - namesake)).sum()), _logit(same) - _logit(namesake)
+        base = _logit(self.share_same) + np.log((1 - same) / (1 - namesake)).sum()
+        return float(base), _logit(same) - _logit(namesake)
 
     def probability(self, agreements: str) -> Column:
         """The probability that a pair with this array of 0/1 agreements is one person."""
@@ -94,7 +95,8 @@ def compare(newcomers: DataFrame, stored: DataFrame, direct_limit: int = _TRAIT_
     probes = _with_signature(probes.select("new", F.inline("neighbours")), "new")
 
     needed = links.select("spelling", "is_common").distinct()
-    namesakes = _with_signature(lookup(stored.selectExpr("spelling", "struct(*) AS old"), needed, ["spelling"], "inner"), "old")
+    namesakes = lookup(stored.selectExpr("spelling", "struct(*) AS old"), needed, ["spelling"], "inner")
+    namesakes = _with_signature(namesakes, "old")
     buckets = namesakes.groupBy("spelling", "is_common", "signature").agg(
         F.expr("if(is_common, array(min(old)), collect_list(old) FILTER (WHERE NOT is_common)) AS candidates")
     )
@@ -102,7 +104,8 @@ def compare(newcomers: DataFrame, stored: DataFrame, direct_limit: int = _TRAIT_
     agreements = ", ".join(f"int((new.{name} = old.{name}) IS TRUE)" for name in COMPARED)
     return (
         pairs.select("new", F.explode("candidates").alias("old"))
-        .selectExpr("new.api_id", "old.api_id AS stored_api_id", "old.name AS stored_name", f"array({agreements}) AS agreements")
+        .withColumn("agreements", F.expr(f"array({agreements})"))
+        .selectExpr("new.api_id", "old.api_id AS stored_api_id", "old.name AS stored_name", "agreements")
         .distinct()
     )
 

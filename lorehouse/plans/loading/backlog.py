@@ -69,7 +69,9 @@ def read_ledger(warehouse: Warehouse) -> DataFrame:
 def _check_batches(feed: DataFrame) -> DataFrame:
     rows = feed.select("batch_id", "row_id", "api_id", breaks_a_rule(PERSON_TEXTS).alias("is_bad")).distinct()
     return rows.groupBy("batch_id").agg(
-        F.count("*").alias("row_count"), F.count_if("is_bad").alias("bad_rows"), F.count_distinct("api_id").alias("people")
+        F.count("*").alias("row_count"),
+        F.count_if("is_bad").alias("bad_rows"),
+        F.count_distinct("api_id").alias("people"),
     )
 
 

@@ -14,7 +14,16 @@ from lorehouse.plans.loading.feed import last_handed_over, load_feed, loadable_r
 from lorehouse.plans.loading.inventory import describe_warehouse
 from lorehouse.plans.loading.relational import upsert_into_database
 from lorehouse.plans.marts.serving import stacked_marts
-from lorehouse.schema import API_PAGES, EXTRACT_RUNS, PEOPLE, PEOPLE_FEED, PERSON_ATTRIBUTES, PLANETS, RAW_RECORDS, names
+from lorehouse.schema import (
+    API_PAGES,
+    EXTRACT_RUNS,
+    PEOPLE,
+    PEOPLE_FEED,
+    PERSON_ATTRIBUTES,
+    PLANETS,
+    RAW_RECORDS,
+    names,
+)
 from lorehouse.session import run_together
 from lorehouse.sources.database import trial_database
 from lorehouse.sources.dataset import RUN_TIME, Dataset

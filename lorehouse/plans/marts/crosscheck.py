@@ -117,7 +117,8 @@ FROM planets w LEFT JOIN {measured("people")} p ON p.homeworld_id = w.api_id
 GROUP BY w.api_id, w.name"""
 
 CLIMATE_STATS_SQL = f"""
-SELECT item AS climate, count(*) AS planet_count, CAST(sum({_whole("population")}) AS DECIMAL(38, 0)) AS total_population,
+SELECT item AS climate, count(*) AS planet_count,
+       CAST(sum({_whole("population")}) AS DECIMAL(38, 0)) AS total_population,
        CAST(sum(residents) AS BIGINT) AS residents
 FROM (SELECT *, unnest({_items("climate")}) AS item FROM {_INHABITED})
 GROUP BY item"""

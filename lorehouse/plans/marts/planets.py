@@ -39,7 +39,8 @@ TOP_PLANETS = TableSpec(
 
 def with_homeworld(rows: DataFrame, planets: DataFrame, *attributes: str) -> DataFrame:
     """Add ``planet_name`` and other ``attributes`` of each row's homeworld, null if it is not among ``planets``."""
-    return lookup(rows, planets.selectExpr("api_id AS homeworld_id", "name AS planet_name", *attributes), ["homeworld_id"])
+    homeworlds = planets.selectExpr("api_id AS homeworld_id", "name AS planet_name", *attributes)
+    return lookup(rows, homeworlds, ["homeworld_id"])
 
 
 def wide_people(people: DataFrame, planets: DataFrame) -> DataFrame:
@@ -82,7 +83,8 @@ def climate_stats(people: DataFrame, planets: DataFrame) -> DataFrame:
 
 def top_planets(people: DataFrame, planets: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The ``k`` largest and most populous planets, and those that are most often a homeworld."""
-    stated = planets.select("api_id", "name", *[to_whole_number(name).alias(name) for name in ("diameter", "population")])
+    sizes = [to_whole_number(name).alias(name) for name in ("diameter", "population")]
+    stated = planets.select("api_id", "name", *sizes)
     by_size = top_k(stated, [Ranking("largest", "diameter"), Ranking("most_populous", "population")], k, "api_id")
     inhabited = _with_residents(planets.select("api_id", "name"), people)
     by_residents = top_k(inhabited, [Ranking("most_residents", "residents")], k, "api_id")

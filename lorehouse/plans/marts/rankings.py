@@ -27,5 +27,6 @@ def rank_everyone(people: DataFrame) -> DataFrame:
 def top_per_homeworld(people: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The ``k`` tallest, heaviest and shortest people of every homeworld."""
     residents = people.where("homeworld_id IS NOT NULL").select("homeworld_id", "api_id", "name", "height", "mass")
-    ranked = top_k_per_group(ranking_entries(with_measures(residents), CHARACTER_RANKINGS), ["homeworld_id"], k, "api_id")
+    entries = ranking_entries(with_measures(residents), CHARACTER_RANKINGS)
+    ranked = top_k_per_group(entries, ["homeworld_id"], k, "api_id")
     return ranked.select("homeworld_id", "category", "rank", "api_id", "name", two_places("value").alias("value"))

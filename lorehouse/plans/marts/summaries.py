@@ -56,7 +56,8 @@ class Tally(Summary):
         return [name for name in self.spec.columns if name not in self.spec.key]
 
     def _add_up(self, amounts: DataFrame) -> DataFrame:
-        return amounts.groupBy(*self.spec.key).agg(*[F.sum(name).alias(name) for name in self._sums]).where("people > 0")
+        sums = [F.sum(name).alias(name) for name in self._sums]
+        return amounts.groupBy(*self.spec.key).agg(*sums).where("people > 0")
 
 
 class GenderTally(Tally):

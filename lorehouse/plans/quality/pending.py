@@ -47,5 +47,6 @@ def stale_rows(feed: DataFrame) -> DataFrame:
     """Rows handed over after a fresher row of the same person. If one ``is_last``, its old data would stay."""
     rows = materialize(feed.select("api_id", *HANDOVER_ORDER, "extracted_at").distinct())
     in_order = sequenced(rows, ["api_id"], HANDOVER_ORDER)
-    stale = in_order.scan(freshest_at=max_before("extracted_at"), after=following("row_id")).where("freshest_at > extracted_at")
+    compared = in_order.scan(freshest_at=max_before("extracted_at"), after=following("row_id"))
+    stale = compared.where("freshest_at > extracted_at")
     return stale.rows.selectExpr("row_id", "api_id", "extracted_at", "freshest_at", "after IS NULL AS is_last")

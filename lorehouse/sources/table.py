@@ -2,7 +2,7 @@
 
 Spark's overwrite mode deletes the old files before the new ones exist. Here every write goes to a new folder under
 ``data/`` and takes effect only when a small numbered file under ``_versions/`` lists it. Readers therefore see the old
-table or the new one, a failed job leaves the old one in place, and nothing is deleted. A table has one writer at a time.
+table or the new one, a failed job leaves the old one in place, and nothing is deleted. Each table has a single writer.
 """
 
 from __future__ import annotations
@@ -130,7 +130,8 @@ class Table:
             changed = replace(version, base=self._write(rows))
         elif is_large or len(version.upserts) >= MAX_PENDING_UPSERTS:
             changes = self._conform(materialize(rows) if row_count is None else rows)
-            changed = replace(version, base=self._write(overlay(self.read(version), changes, self.spec.key)), upserts={})
+            merged = overlay(self.read(version), changes, self.spec.key)
+            changed = replace(version, base=self._write(merged), upserts={})
         else:
             changed = replace(version, upserts=version.upserts | self._write(rows))
         self._publish(changed, marks)
@@ -144,7 +145,7 @@ class Table:
             self._publish(replace(version, base=kept | self._write(self._scan(*small))), None)
 
     def folders_in_use(self) -> list[str]:
-        """The folders of the current version. Others under ``data/`` may go once no running job reads or writes them."""
+        """The folders of the current version. Others under ``data/`` may go once no running job uses them."""
         version = self.version()
         return [self._folder.resolve(folder) for folder in (*version.base, *version.upserts)]
 

@@ -53,9 +53,14 @@ class LandPages(StreamJob):
 
     def apply(self, rows: DataFrame, receipt: Marks) -> None:
         reason = first_that_holds(
-            {"failed": F.expr("NOT status <=> 200"), "unknown_run": F.isnull("entity_type"), "no_page": F.isnull("page")}
+            {
+                "failed": F.expr("status IS DISTINCT FROM 200"),
+                "unknown_run": F.isnull("entity_type"),
+                "no_page": F.isnull("page"),
+            }
         )
-        responses = with_page(lookup(rows.dropDuplicates(["fetch_id"]), self._runs, ["run_id"])).withColumn("reason", reason)
+        with_entity = lookup(rows.dropDuplicates(["fetch_id"]), self._runs, ["run_id"])
+        responses = with_page(with_entity).withColumn("reason", reason)
         run_together(
             self.spark,
             lambda: self._land(responses.where("reason IS NULL")),
@@ -96,10 +101,10 @@ class ValidateStaging(StreamJob):
     def apply(self, rows: DataFrame, receipt: Marks) -> None:
         checked = materialize(rows)
         routes = {ACCEPTED_RECORDS: "outcome = 'accepted'", DEAD_LETTERS: "outcome != 'accepted'"}
-        run_together(
-            self.spark,
-            *[partial(append_once, self.target.table(spec), checked.where(rule), receipt) for spec, rule in routes.items()],
-        )
+        writes = [
+            partial(append_once, self.target.table(spec), checked.where(rule), receipt) for spec, rule in routes.items()
+        ]
+        run_together(self.spark, *writes)
 
     def result(self) -> DataFrame:
         accepted = self.target.read(ACCEPTED_RECORDS).withColumn("outcome", F.lit("accepted"))
@@ -139,7 +144,8 @@ class EnrichFeed(StreamJob):
 
     def apply(self, rows: DataFrame, receipt: Marks) -> None:
         output = self.target.table(ENRICHED_FEED)
-        delivered, ids = materialize_measured(rows.dropDuplicates(["row_id"]), low=F.min("row_id"), high=F.max("row_id"))
+        distinct = rows.dropDuplicates(["row_id"])
+        delivered, ids = materialize_measured(distinct, low=F.min("row_id"), high=F.max("row_id"))
         # The output is its own memory. Row ids mostly rise, so this range lets the scan skip the older files.
         passed_on = output.read().where(F.col("row_id").between(ids["low"], ids["high"])).select("row_id")
         new = delivered.join(narrow_to(passed_on, delivered, ["row_id"]), "row_id", "left_anti")

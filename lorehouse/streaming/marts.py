@@ -47,9 +47,17 @@ class LiveMart(StreamJob):
     def seed(self, people: DataFrame) -> None:
         """Start from stored people, whom any arriving row replaces. Does nothing once the job has a state."""
         newest, summary = self._newest().table, self.state.table(self.summary.spec)
-        if summary.version().number == 0:
-            newest.replace(people.withColumns({name: F.lit(None) for name in names(self.order)}))
-            summary.replace(self.summary.build(people))
+
+        def remember_people() -> None:
+            if newest.version().number == 0:
+                newest.replace(people.withColumns({name: F.lit(None) for name in names(self.order)}))
+
+        def summarize_people() -> None:
+            if summary.version().number == 0:
+                summary.replace(self.summary.build(people))
+            self._publish()
+
+        run_together(self.spark, remember_people, summarize_people)
 
     def apply(self, rows: DataFrame, receipt: Marks) -> None:
         newest, summary = self._newest(), self.state.table(self.summary.spec)
@@ -60,7 +68,6 @@ class LiveMart(StreamJob):
         run_together(self.spark, self._publish, lambda: newest.remember(advance))
 
     def result(self) -> DataFrame:
-        self._publish()
         return self.target.read(self.mart).drop("updated_at")
 
     def _publish(self) -> None:

@@ -45,8 +45,9 @@ class IngestCounts(StreamJob):
 
     def apply(self, rows: DataFrame, receipt: Marks) -> None:
         counts, seen = self.target.table(HOURLY_COUNTS), self.state.table(self._SEEN)
+        per_record = rows.groupBy(*self._SEEN.columns)
         records, hours = materialize_measured(
-            rows.groupBy(*self._SEEN.columns).agg(F.count("*").alias("row_count"), F.sum("bytes").alias("payload_bytes")),
+            per_record.agg(F.count("*").alias("row_count"), F.sum("bytes").alias("payload_bytes")),
             first=F.min("hour_start").cast("string"),
             last=F.max("hour_start").cast("string"),
         )
@@ -79,7 +80,7 @@ class FetchRecovery(StreamJob):
     def apply(self, rows: DataFrame, receipt: Marks) -> None:
         fetches, request, order = self.state.table(self._FETCHES), ["run_id", "url"], ("fetched_at", "fetch_id")
         append_once(fetches, rows.distinct(), receipt)
-        # A failure and its recovery can arrive in either order, so all tries of the delivered requests are matched anew.
+        # A failure and its recovery can arrive in either order, so all tries of a delivered request are matched anew.
         tries = materialize(lookup(fetches.read(), rows.select(*request).distinct(), request, "left_semi").distinct())
         succeeded = F.expr("status <=> 200")
         matched = as_of_join(tries.where(~succeeded), tries.where(succeeded), request, order, order, forward=True)
@@ -124,5 +125,7 @@ class StagingBursts(StreamJob):
         opens = F.col("first_at") > reach + F.expr(f"INTERVAL {self._GAP_MINUTES} MINUTES")
         numbered = stretches.withColumn("opens", opens).withColumn("burst", F.count_if("opens").over(in_time))
         return numbered.groupBy(*STAGING_BURSTS.key, "burst").agg(
-            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("row_count").alias("row_count")
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("row_count").alias("row_count"),
         )

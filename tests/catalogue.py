@@ -1,8 +1,7 @@
-"""Small catalogues for the tests. Every name, URL and corrupted text here is made up."""
+"""Small catalogues for the tests. Every name and URL here is made up."""
 
 import json
-import random
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -57,113 +56,3 @@ def crawl_run(run_id, start_url="page-1", entity_type="people"):
 def page(fetch_id, run_id, url, results, next_url=None):
     body = json.dumps({"count": len(results), "next": next_url, "results": results})
     return {"fetch_id": fetch_id, "run_id": run_id, "url": url, "fetched_at": JUNE, "status": 200, "body": body}
-
-
-_NAMES = ["Aro", "aro ", "Arro", "Ar", "Aor", "Ara", "Bex", "Béx", "Be🌙", "", "x", 'Cé "a"\t\\\n', "unknown", "🌙" * 255]
-_MEASURES = ["172", "172.0", " 96 ", "+7.125", "-3.005", "0", "1,358", "9999999.9999999999", "0.004999", "172.0000000001"]
-_NO_MEASURES = [None, "unknown", "Unknown", " unknown", "un,known", "", "NaN", "1e3", "12345678", "172\n", "１７２", ".5"]
-_COLORS = [None, "unknown", "Unknown", "", "blue", "blue", "Blue ", "red, blue", "blue,red,RED", "teal, ", "écru", "*"]
-_GENDERS = [None, "male", "male", "female", "Female", "", "unknown", "n/a", "*"]
-_YEARS = [None, "unknown", "0BF", "0.5BF", "10BF", "10.000001BF", "9.999999AF", "999999AF", "3af", " 3AF", "3AF\n", "BF"]
-_COUNTS = [None, "unknown", "0", "1,000", " 12 ", "999999999999999999", "1000000000000000000", "3 million", "-4"]
-_NOT_OBJECTS = [None, 3, True, "try later", '{"url": "9", "name": "In A String"}', [], [{"url": "9", "name": "Listed"}]]
-_MALFORMED = ["", " ", "<html>", '{"url": "1", "name": "Cut', "{'url': '1'}", '{"url": "1", "name": "A"} {"b": 1}']
-_BIG_ID = 999_999_999_999_999_999
-
-
-def awkward_tables(seed=0):
-    """Tables in which nearly every value is an edge case, times tie often and one key holds a third of the rows."""
-    chance = random.Random(seed)
-    pick = chance.choice
-
-    def some_id():
-        return 1 if chance.random() < 0.33 else pick([*range(2, 130), _BIG_ID])
-
-    def some_time():
-        day = pick([datetime(2026, 1, 31, 23), datetime(2026, 3, 8, 2), datetime(2026, 4, 1), datetime(2026, 6, 30)])
-        return day + timedelta(minutes=pick([0, 0, 10, 30, 60, 90]), microseconds=pick([0, 0, 1]))
-
-    def attributes():
-        return {
-            "name": pick(_NAMES),
-            **{name: pick([pick(_MEASURES), pick(_NO_MEASURES), str(chance.randint(150, 190))]) for name in ("height", "mass")},
-            **{name: pick(_COLORS) for name in ("hair_color", "skin_color", "eye_color")},
-            "birth_year": pick(_YEARS),
-            "gender": pick(_GENDERS),
-        }
-
-    def unchecked():
-        return attributes() | pick([{}] * 20 + [{"name": None}, {"name": "n" * 256}, {"gender": "g" * 21, "mass": " " * 21}])
-
-    def homeworld():
-        return pick([None, 1, 1, 1, 2, 3, 40, _BIG_ID])
-
-    def planet():
-        values = {name: pick(_COUNTS) for name in ("diameter", "population", "rotation_period")}
-        return {"name": pick(_NAMES), "climate": pick(_COLORS), "terrain": pick(_COLORS), **values}
-
-    def payload(api_id):
-        if chance.random() < 0.08:
-            return pick([*_NOT_OBJECTS, {}, {"detail": "No such record"}])
-        odd_urls = [None, "", "/", api_id, f"{API}/00{api_id}//", f"{API}/draft/", f"{API}/{_BIG_ID}9/", f"{api_id}\n"]
-        values = {
-            **planet(),
-            **unchecked(),
-            "url": pick([f"{API}/people/{api_id}/"] * 20 + odd_urls),
-            "homeworld": pick([f"{API}/planets/{homeworld()}/"] * 8 + [None, "", "unknown", 2]),
-            **pick([{}, {}, {"height": 172}, {"mass": 77.0}, {"Name": "x"}, {"origin": {"name": 'a":🌙', "url": "7"}}]),
-            **pick([{}, {}, {"gender": True}, {"eye_color": ["red", 1]}, {"notes": "\\uD83C\\uDF19 {"}, {"": "3"}]),
-        }
-        return {key: value for key, value in values.items() if value is not None or chance.random() < 0.5}
-
-    def text(value):
-        return json.dumps(value, ensure_ascii=chance.random() < 0.3, indent=pick([None, None, 2]))
-
-    def object_key(api_id):
-        usual = [f"people/{api_id}.json"] * 6 + [f"planets/{api_id}.json"] * 2
-        return pick([*usual, f"people/0{api_id}.json", f"people/{api_id}.json.bak", f"People/{api_id}.json", f"people{api_id}"])
-
-    runs, responses = [], []
-    for run_id in range(1, 41):
-        urls = [f"{API}/?shelf={run_id % 4}&page={number}" for number in range(90 if run_id == 1 else pick([1, 2, 4]))]
-        runs.append(crawl_run(run_id, urls[0], pick(["people"] * 4 + ["planets"])) | {"started_at": some_time()})
-        ending = pick([None, None, None, "", "", urls[0], urls[-1], "nowhere"])
-        for url, next_url in [*zip(urls, [*urls[1:], ending]), ("unlinked", urls[0])]:
-            for attempt in range(pick([1, 1, 1, 2, 3])):
-                results = [payload(some_id()) for _ in range(pick([0, 1, 3, 5]))]
-                body = text({"count": pick([7, 7, "7", 7.0, None]), "next": next_url, "results": results})
-                failures = [(None, None), (500, body), (200, None), (200, body[:-2]), (200, '{"results": "[]"}')]
-                status, body = pick([(200, body)] * 16 + (failures if run_id > 1 or attempt else []))
-                responses.append({"run_id": run_id, "url": url, "fetched_at": some_time(), "status": status, "body": body})
-    runs[-1]["run_id"] = 99
-    chance.shuffle(responses)
-    responses = [{"fetch_id": fetch_id, **response} for fetch_id, response in enumerate(responses, start=1)]
-
-    objects = {}
-    for _ in range(300):
-        key = object_key(api_id := some_id())
-        objects[key] = lake_object(key, pick(_MALFORMED) if chance.random() < 0.08 else text(payload(api_id)), some_time())
-
-    staged, payloads = [], {}
-    for row_id in range(1, 1800, 3):
-        known = payloads.setdefault(api_id := some_id(), [text(payload(api_id)) for _ in range(4)])
-        entity = pick(["people"] * 12 + ["planets"] * 4 + ["People", "", "a/b:ç"])
-        loaded_at = pick([None] + [some_time()] * 9)
-        staged.append({"id": row_id, "entity_type": entity, "api_id": api_id, "raw_json": pick(known), "loaded_at": loaded_at})
-
-    def audit(surrogate_id):
-        return {"id": surrogate_id, "created_at": pick([None, some_time()]), "updated_at": pick([None, datetime(2026, 4, 1)])}
-
-    feed = [
-        feed_row(row_id, pick([0, *range(60)]), some_id(), extracted_at=some_time(), homeworld_id=homeworld(), **unchecked())
-        for row_id in range(300)
-    ]
-    return {
-        "extract_runs": runs,
-        "api_pages": responses + chance.sample(responses, 30),
-        "lake_objects": objects.values(),
-        "raw_records": staged,
-        "people": [person(api_id, homeworld_id=homeworld(), **attributes(), **audit(500 - api_id)) for api_id in range(1, 110)],
-        "planets": [{"api_id": api_id, **planet(), **audit(50 - api_id)} for api_id in range(1, 13)],
-        "people_feed": feed + chance.sample(feed, 20) + [feed[0]] * 150,
-    }

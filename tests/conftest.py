@@ -8,7 +8,8 @@ from lorehouse.operators import skew
 from lorehouse.session import build_session
 from lorehouse.sources.lake import Lake
 from lorehouse.sources.warehouse import Warehouse
-from tests.catalogue import awkward_tables, write_tables
+from tests.awkward import AwkwardCatalogue
+from tests.catalogue import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +27,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardCatalogue(0).tables())
 
 
 @pytest.fixture(scope="session")

@@ -38,9 +38,10 @@ def listing(name, pages, last=None):
 
 
 def test_crawls_end_at_the_last_page_a_cycle_or_a_lasting_failure(spark, lake):
-    links = listing("long", 7) | listing("ring", 5, "ring2") | listing("self", 1, "self1") | listing("gone", 2, "nowhere")
+    links = listing("long", 7) | listing("ring", 5, "ring2") | listing("self", 1, "self1") | listing("gone", 2, "x")
     failures = {"long2": [(None, None), (429, ""), (200, '{"results": [')], "down1": [(503, "")] * 9}
-    runs = frame(spark, EXTRACT_RUNS, [crawl_run(at, f"{name}1") for at, name in enumerate("long ring self gone down".split())])
+    starts = ["long1", "ring1", "self1", "gone1", "down1"]
+    runs = frame(spark, EXTRACT_RUNS, [crawl_run(at, url) for at, url in enumerate(starts)])
     saved = crawl(runs, lake, made_up_api(links, failures), POLICY)
 
     responses = lake.read(SAVED_RESPONSES)
@@ -52,7 +53,8 @@ def test_crawls_end_at_the_last_page_a_cycle_or_a_lasting_failure(spark, lake):
         (3, "broken", 2, 1),
         (4, "broken", 0, 4),
     ]
-    assert [status for _, status in rows_of(responses.where("url = 'long2'"), "fetch_id", "status")] == [None, 429, 200, 200]
+    tries = rows_of(responses.where("url = 'long2'"), "fetch_id", "status")
+    assert [status for _, status in tries] == [None, 429, 200, 200]
 
 
 def test_stopped_and_broken_crawls_resume_without_fetching_a_page_again(spark, lake):

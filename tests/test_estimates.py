@@ -27,7 +27,7 @@ def test_distinct_records(spark, data_dir):
 
 
 def test_quantiles(spark, data_dir):
-    values = f"SELECT homeworld_id, unnest(['height', 'mass']) AS measure, unnest([h, m]) AS v FROM {measured('people')}"
+    values = f"SELECT *, unnest(['height', 'mass']) AS measure, unnest([h, m]) AS v FROM {measured('people')}"
     sql = f"SELECT homeworld_id, measure, list({two_places('v')} ORDER BY v) FROM ({values})"
     _, exact = run_sql(data_dir, f"{sql} WHERE v IS NOT NULL AND homeworld_id IS NOT NULL GROUP BY ALL ORDER BY 1, 2")
     for (*group, numbers), row in zip(exact, rows_of(queries.approx_measure_quantiles(spark, data_dir)), strict=True):
@@ -52,7 +52,8 @@ def test_frequent_records(spark, data_dir):
 
 def test_frequent_records_among_far_more_records_than_counters(spark):
     staged = spark.range(0, 300_000, 1, 3).selectExpr(
-        "'a:b' AS entity_type", "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 480 = 1 THEN -2 WHEN id % 1200 = 2 THEN -3 ELSE id END AS api_id"
+        "'a:b' AS entity_type",
+        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 480 = 1 THEN -2 WHEN id % 1200 = 2 THEN -3 ELSE id END AS api_id",
     )
     assert_heavy_hitters(sketches.frequent_records(staged), Counter(map(tuple, staged.collect())))
 

@@ -61,14 +61,22 @@ def test_quotient_rounds_once_and_away_from_zero(spark, total, count, expected):
 def test_times_ignore_the_session_zone(spark, large_cluster):
     skipped_by_the_clock_change = datetime(2026, 3, 8, 2, 45, 0, 1)
     elsewhere = datetime(2026, 1, 1, tzinfo=timezone(timedelta(hours=2)))
-    row = spark.range(1).select(times.hour_of(times.moment(skipped_by_the_clock_change)), times.moment(elsewhere)).first()
+    hour = times.hour_of(times.moment(skipped_by_the_clock_change))
+    row = spark.range(1).select(hour, times.moment(elsewhere)).first()
     assert tuple(row) == (datetime(2026, 3, 8, 2), datetime(2025, 12, 31, 22))
 
 
 def test_only_one_whole_object_is_parsed(spark):
-    objects = {'{"a": "x"}': "x", ' {"a": 1, "a": 2.5}\n': "2.5", '{"A": "x", "b": {"a": 1}}': None, '{"a": [true]}': "[true]"}
-    others = [None, "", "null", '"x"', '[{"a": 1}]', '{"a": 1', '{"a": 1}}', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]}']
-    others += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"b": "\t"}']
+    objects = {
+        '{"a": "x"}': "x",
+        ' {"a": 1, "a": 2.5}\n': "2.5",
+        '{"A": "x", "b": {"a": 1}}': None,
+        '{"a": [true]}': "[true]",
+    }
+    other_json = [None, "null", '"x"', '[{"a": 1}]']
+    malformed = ["", '{"a": 1', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"b": "\t"}']
+    with_a_tail = ['{"a": 1}}', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]}']
+    others = other_json + malformed + with_a_tail
     parsed = json_text.with_object(texts(spark, [*objects, *others]), "object", "text", "a string")
     assert dict(parsed.where("object IS NOT NULL").select("text", "object.a").collect()) == objects
 
@@ -88,7 +96,8 @@ def test_key_types(spark, repeats):
 
 
 def test_records_keep_their_json_and_leave_non_ascii_text_unescaped(spark):
-    results = [{"motto": "sé 🌙", "raw": "\\uD83C\\uDF19", "mass": 77.0, "none": None}, '{"name": "x"}', "", 3, None, [[]]]
+    rich = {"motto": "sé 🌙", "raw": "\\uD83C\\uDF19", "mass": 77.0, "none": None}
+    results = [rich, '{"name": "x"}', "", 3, None, [[]]]
     records = flatten(frame(spark, API_PAGES, [page(1, 1, "a", results), page(2, 1, "b", [results[1]])]))
     rows = records.orderBy("fetch_id", "position").collect()
     assert [row.record for row in rows] == [

@@ -1,4 +1,4 @@
-"""The learning jobs, judged on held-out people and on planted duplicates."""
+"""The learning jobs, measured on held-out people and on planted duplicates."""
 
 import random
 import string
@@ -47,7 +47,8 @@ def test_everyone_gets_a_usable_prediction_from_awkward_tables(spark, awkward_di
 
 
 @pytest.mark.parametrize(
-    "query, label, prediction", [(queries.impute_mass, "mass", "predicted_mass"), (queries.impute_eye_color, "eye_color", "predicted_color")]
+    "query, label, prediction",
+    [(queries.impute_mass, "mass", "predicted_mass"), (queries.impute_eye_color, "eye_color", "predicted_color")],
 )
 def test_held_out_labels_do_not_reach_the_model(spark, tmp_path_factory, query, label, prediction):
     def predict(people):
@@ -69,7 +70,7 @@ def test_imputation_with_no_or_one_training_row(spark, tmp_path, known, mass, co
 
 def assert_settled(assigned, clusters):
     rows = assigned.toPandas()
-    centres = rows[["cluster", "center_log_height", "center_log_mass"]].drop_duplicates().sort_values("cluster").to_numpy()
+    centres = np.unique(rows[["cluster", "center_log_height", "center_log_mass"]].to_numpy(), axis=0)
     assert centres[:, 0].tolist() == list(range(1, clusters + 1))
     assert centres[:, 1:].tolist() == sorted(centres[:, 1:].tolist())
     assert np.abs(rows.groupby("cluster")[["log_height", "log_mass"]].mean().to_numpy() - centres[:, 1:]).max() <= 0.01
@@ -95,14 +96,16 @@ def test_body_types_of_few_or_nearly_equal_points(spark, heights, clusters):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.impute_mass, queries.impute_eye_color, queries.body_type_clusters, queries.learned_person_matching]
+    "query",
+    [queries.impute_mass, queries.impute_eye_color, queries.body_type_clusters, queries.learned_person_matching],
 )
 def test_nothing_is_learned_from_empty_tables(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
 def random_traits(chance):
-    colors = {name: chance.choice(["unknown", *"abcdef"]) for name in ("hair_color", "skin_color", "eye_color", "gender")}
+    texts = ("hair_color", "skin_color", "eye_color", "gender")
+    colors = {name: chance.choice(["unknown", *"abcdef"]) for name in texts}
     numbers = {name: str(chance.randint(20, 250)) for name in ("height", "mass", "birth_year")}
     return {**colors, **numbers, "homeworld_id": chance.choice([None, *range(30)])}
 
@@ -132,10 +135,8 @@ def test_matching_tells_planted_twins_from_namesakes(spark, tmp_path):
 
 def test_searching_a_common_name_by_subsets_finds_the_best_match(spark):
     chance = random.Random(5)
-    newcomers, stored = (
-        matching.profiles(frame(spark, PEOPLE, [person(at, chance.choice(["Aro", "Arr"]), **random_traits(chance)) for at in ids]))
-        for ids in (range(1_000, 1_030), range(200))
-    )
+    people = [person(at, chance.choice(["Aro", "Arr"]), **random_traits(chance)) for at in range(230)]
+    newcomers, stored = (matching.profiles(frame(spark, PEOPLE, rows)) for rows in (people[:30], people[30:]))
     model = matching.MatchModel(0.1, tuple(0.5 + at / 20 for at in range(9)), (0.2,) * 9)
 
     def best_scores(direct_limit):

@@ -89,7 +89,8 @@ def test_etl_gives_the_same_table_after_a_crash_in_every_stage(crawls, lake, war
 
 
 def test_a_restart_between_the_jobs_runs_only_the_marts(spark, tmp_path, lake, warehouse, people):
-    arguments = (spark, write_tables(tmp_path, extract_runs=[crawl_run(1)], api_pages=PAGES), lake.root, warehouse.root, JULY)
+    source = write_tables(tmp_path, extract_runs=[crawl_run(1)], api_pages=PAGES)
+    arguments = (spark, source, lake.root, warehouse.root, JULY)
     with crash_before_publishing(GENDER_STATS.name):
         etl.run_etl_then_marts(*arguments)
     with mock.patch.multiple(etl, extract=None, transform_people=None):
@@ -109,7 +110,8 @@ def test_a_bad_row_sets_its_whole_batch_aside_and_a_reload_changes_nothing(spark
     for _ in range(2):
         assert load_feed(frame(spark, PEOPLE_FEED, rows * 2), warehouse, JULY).count == 2
         assert rows_of(people.read(), *AUDITED) == [*AFTER_ETL[:2], (21, 7, "Gil", None, JULY, JULY)]
-        assert rows_of(warehouse.read(REFUSED_ROWS), "row_id", "violations") == [(3, []), (4, [("name", "too_long", 256)])]
+        refused = rows_of(warehouse.read(REFUSED_ROWS), "row_id", "violations")
+        assert refused == [(3, []), (4, [("name", "too_long", 256)])]
 
 
 def test_the_first_load_creates_the_table(spark, warehouse):

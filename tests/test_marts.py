@@ -48,7 +48,8 @@ def test_the_marts_hold_the_expected_figures(refreshed):
         ("n/a", 1, 175, 1358, 175, 175),
         ("unknown", 1, None, None, None, None),
     ]
-    assert rows_of(refreshed.read(EYE_COLOR_STATS).drop("updated_at")) == [("blue", 2, 50), ("brown", 1, 25), ("red, blue", 1, 25)]
+    colors = rows_of(refreshed.read(EYE_COLOR_STATS).drop("updated_at"))
+    assert colors == [("blue", 2, 50), ("brown", 1, 25), ("red, blue", 1, 25)]
     lists = {"tallest": "Fen Dov Aro Bex Céa", "heaviest": "Dov Bex Aro Fen", "shortest": "Céa Aro Bex Dov Fen"}
     for category, expected in lists.items():
         assert [row.name for row in serving.read_ranking(refreshed, category).collect()] == expected.split()
@@ -91,7 +92,8 @@ def test_maintained_marts_equal_a_rebuild_after_repeats_and_crashes(spark, refre
     marts = [MaintainedMart(refreshed, spec, summary) for spec, summary in kinds]
     for mart in marts:
         mart.catch_up(JULY)
-    first = frame(spark, PEOPLE, [person(3, height="180", gender="male", eye_color="brown"), person(8, mass="5", gender="n/a")])
+    moved, added = person(3, height="180", gender="male", eye_color="brown"), person(8, mass="5", gender="n/a")
+    first = frame(spark, PEOPLE, [moved, added])
     second = frame(spark, PEOPLE, [person(3, gender="male"), person(6, height="1")])
 
     def load_and_compare(incoming):
@@ -126,14 +128,12 @@ def test_shortlists_read_all_people_only_when_they_run_short(spark, fallen, read
 def test_rebuilding_one_month_leaves_the_other_snapshots(spark, warehouse):
     def history(gender):
         payload = json.dumps({"name": "Aro", "gender": gender})
-        rows = [
-            {"id": month, "entity_type": "people", "api_id": month, "raw_json": payload, "loaded_at": datetime(2026, month, 9)}
-            for month in (1, 3, 4)
-        ]
+        common = {"entity_type": "people", "raw_json": payload}
+        rows = [{"id": month, "api_id": month, "loaded_at": datetime(2026, month, 9), **common} for month in (1, 3, 4)]
         return frame(spark, RAW_RECORDS, rows)
 
     def snapshots():
-        return [(month.month, *rest) for month, *rest in rows_of(read_snapshots(warehouse), "month", "gender", "total_count")]
+        return rows_of(read_snapshots(warehouse).selectExpr("month(month)", "gender", "total_count"))
 
     backfill_gender_stats(history("male"), warehouse)
     backfill_gender_stats(history("female"), warehouse, date(2026, 3, 15))

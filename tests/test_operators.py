@@ -79,7 +79,8 @@ def test_ids_do_not_depend_on_partitioning(spark):
 
 def test_ids_from_places_are_unique_and_close_together(spark):
     placed = spark.range(0, 10, 1, 3).withColumn("place", F.monotonically_increasing_id())
-    assert [id_ for (id_,) in rows_of(ids_from_places(placed, "place", after=0), "id")] == [1, 2, 3, 5, 6, 7, 9, 10, 11, 12]
+    numbered = ids_from_places(placed, "place", after=0)
+    assert sorted(row.id for row in numbered.collect()) == [1, 2, 3, 5, 6, 7, 9, 10, 11, 12]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -98,7 +99,8 @@ def test_as_of_join(spark, forward):
     )
 
     def expected(key, time):
-        reachable = [(t, at) for k, t, at in versions if key is not None and k == key and (t >= time if forward else t <= time)]
+        of_key = [(t, at) for k, t, at in versions if key is not None and k == key]
+        reachable = [(t, at) for t, at in of_key if (t >= time if forward else t <= time)]
         return (min if forward else max)(reachable, default=(None, None))[1]
 
     left, right = (spark.createDataFrame(rows, "key long, time long, id long") for rows in (probes, versions))
@@ -120,7 +122,8 @@ def test_follow_links_by_walking_and_by_jumping(spark, max_links_in_task):
     }
     links, expected = [], []
     for number, successors in lists.items():
-        links += [(number, str(at), number * 1_000 + at, None if to is None else str(to), at) for at, to in successors.items()]
+        for at, to in successors.items():
+            links.append((number, str(at), number * 1_000 + at, None if to is None else str(to), at))
         at, path = 0, []
         while at in successors and at not in path:
             expected.append((number, number * 1_000 + at, len(path) + 1, sum(path)))
@@ -143,7 +146,7 @@ def test_connected_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     for a, b in edges:
         merged = groups.get(a, {a}) | groups.get(b, {b})
         groups.update(dict.fromkeys(merged, merged))
-    expected = sorted((node, min(group)) for node, group in groups.items() if node != min(group))
+    expected = sorted((node, min(group)) for node, group in groups.items() if len(group) > 1)
     assert rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"))) == expected
 
 
@@ -162,7 +165,8 @@ def test_one_edit_pairs_finds_exactly_the_neighbours(spark):
 
 def test_only_texts_without_a_neighbour_are_dropped_as_isolated(spark):
     words = ["abcdefg"[:length] for length in range(8)]
-    edited = [(word, word[:at] + "🌙" + word[at + cut :]) for word in words for at in range(len(word) + 1) for cut in (0, 1)]
+    edits = [(word, at, cut) for word in words for at in range(len(word) + 1) for cut in (0, 1)]
+    edited = [(word, word[:at] + "🌙" + word[at + cut :]) for word, at, cut in edits]
     pairs = [(world, word) for world, pair in enumerate(edited) for word in pair]
     rows = spark.createDataFrame([*pairs, (-1, "abcdef"), (-1, "xbcdey"), (-2, "abcdef")], "world long, word string")
     assert rows_of(drop_isolated(rows, ["world"], "word")) == sorted(pairs)

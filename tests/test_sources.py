@@ -38,7 +38,8 @@ def test_a_failed_write_leaves_the_old_rows(spark, warehouse):
     table = warehouse.table(PAIRS)
     table.replace(pairs(spark, 0, 1, "old"), {"run": 1})
     with pytest.raises(Exception, match="lost task"):
-        table.replace(spark.range(0, 8, 1, 4).selectExpr("id AS key", "if(id = 7, raise_error('lost task'), 'new') AS value"))
+        failing = F.expr("if(id = 7, raise_error('lost task'), 'new') AS value")
+        table.replace(spark.range(0, 8, 1, 4).select(F.col("id").alias("key"), failing))
     with crash_before_publishing("pairs"):
         table.replace(pairs(spark, 0, 5, "new"), {"run": 2})
     with pytest.raises(ZeroDivisionError):
@@ -76,7 +77,7 @@ def test_small_upserts_leave_the_stored_files_alone_until_they_pile_up(spark, wa
     assert table.version().upserts == {}
 
 
-def test_reading_wanted_keys_skips_the_others_only_if_the_table_is_too_large_to_broadcast(spark, warehouse, large_cluster):
+def test_a_read_skips_unwanted_keys_only_if_the_wanted_ones_can_be_broadcast(spark, warehouse, large_cluster):
     table = warehouse.table(PAIRS)
     table.replace(pairs(spark, 0, 50_000, "base"))
     table.upsert(pairs(spark, 1, 2, "changed"))
@@ -123,7 +124,8 @@ def test_filling_checks_constraints_and_sql_sees_the_tables(spark, warehouse):
 def test_the_lake_is_utf8_json_in_a_folder_per_entity(spark, lake):
     body = json.dumps(record(1, "Céa 🌙"), ensure_ascii=False, indent=2)
     written_at = datetime(2026, 6, 1, 1, 2, 3, 456789)
-    lake.put(frame(spark, LAKE_OBJECTS, [lake_object("people/1.json", body, written_at), lake_object("planets/1.json", "")]))
+    objects = [lake_object("people/1.json", body, written_at), lake_object("planets/1.json", "")]
+    lake.put(frame(spark, LAKE_OBJECTS, objects))
     (file,) = Path(lake.root).glob("objects/data/*/folder=people/*.json")
     assert "Céa 🌙" in file.read_text("utf-8")
     assert rows_of(lake.entity("people"), *LAKE_OBJECTS.columns) == [("people/1.json", body, written_at)]
@@ -140,7 +142,11 @@ def test_compaction_merges_files_and_keeps_every_object(spark, lake):
 
 def test_documents_are_read_one_per_file_or_one_per_line(spark, tmp_path):
     root = tmp_path / "odd + 100% näme"
-    files = {"people/1.json": '{\n  "name": "Céa"\n}\n', "people/a b+c.json": "<html>", "planets/all.jsonl": "{}\n\n[]\n{}\n"}
+    files = {
+        "people/1.json": '{\n  "name": "Céa"\n}\n',
+        "people/a b+c.json": "<html>",
+        "planets/all.jsonl": "{}\n\n[]\n{}\n",
+    }
     for name, content in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text(content, "utf-8")

@@ -115,8 +115,10 @@ def test_a_running_stream_publishes_each_delivery_and_keeps_ids(tmp_path, wareho
 
 def test_landing_quarantines_unusable_responses_and_records(spark, lake):
     good = page(1, 1, "a", [record(1), {"name": "No Url"}])
-    responses = [good, good | {"fetch_id": 2, "status": 503}, good | {"fetch_id": 3, "run_id": 2}, good | {"fetch_id": 4, "body": "{}"}]
+    flaws = [{}, {"fetch_id": 2, "status": 503}, {"fetch_id": 3, "run_id": 2}, {"fetch_id": 4, "body": "{}"}]
+    responses = [good | flaw for flaw in flaws]
     job = ingest.LandPages(lake, frame(spark, EXTRACT_RUNS, [crawl_run(1)]), RUN_TIME)
     assert rows_of(job.replay(frame(spark, API_PAGES, responses * 2)), "object_key") == [("people/1.json",)]
-    assert rows_of(lake.read(ingest.UNUSABLE_RESPONSES), "fetch_id", "reason") == [(2, "failed"), (3, "unknown_run"), (4, "no_page")]
+    unusable = rows_of(lake.read(ingest.UNUSABLE_RESPONSES), "fetch_id", "reason")
+    assert unusable == [(2, "failed"), (3, "unknown_run"), (4, "no_page")]
     assert rows_of(lake.read(RECORDS_WITHOUT_URL), "fetch_id", "position") == [(1, 2)]
