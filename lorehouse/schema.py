@@ -58,6 +58,7 @@ SURROGATE_ID = Field("id", "bigint", required=True, unique=True)
 API_ID = Field("api_id", "bigint", required=True, unique=True)
 AUDIT_TIMES = fields(created_at=TIME, updated_at=TIME)
 
+# The text attributes of the API's records, with the longest value that the warehouse accepts for each.
 PERSON_TEXTS = (
     Field("name", "string", required=True, max_length=255),
     Field("height", "string", max_length=20),
