@@ -94,7 +94,7 @@ def _marts(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _load_feed(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Load the batches of flat person rows that are not in the ledger yet."""
+    """Load the batches of flat person rows that come after the last one in the ledger."""
     feed = spark.read.schema(PEOPLE_FEED.ddl).parquet(given.path)
     load_backlog(feed, Warehouse(spark, given.warehouse), given.run_time)
 
@@ -148,6 +148,12 @@ def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
     job.start(given.path, given.every).awaitTermination()
 
 
+def _land_pages(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Land the records of API responses in the lake as the responses arrive in a folder."""
+    runs = spark.read.schema(EXTRACT_RUNS.ddl).parquet(given.runs)
+    ingest.LandPages(Lake(spark, given.lake), runs).start(given.path, given.every).awaitTermination()
+
+
 def _emit(result: DataFrame, given: argparse.Namespace) -> None:
     if given.output:
         result.write.parquet(given.output)
@@ -164,6 +170,7 @@ _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
     "--url": {"action": "append", "help": "the first page of a listing to crawl; may be repeated"},
     "--crawls": {"help": "a folder with extract_runs.parquet and api_pages.parquet"},
+    "--runs": {"required": True, "help": "the Parquet table of crawls that the responses belong to"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC, default now; give a stopped run's time to resume it"},
     "--strict": {"action": "store_true", "help": "fail on bad data instead of setting it aside"},
     "--per-line": {"action": "store_true", "help": "each line is a document, not each file"},
@@ -185,6 +192,7 @@ _COMMANDS = {
     "sql": (_sql, "statement --warehouse --output --show"),
     "query": (_query, "query path --output --show"),
     "stream": (_stream, "job path --warehouse --every"),
+    "land-pages": (_land_pages, "path --runs --lake --every"),
 }
 
 

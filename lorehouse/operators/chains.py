@@ -1,17 +1,20 @@
-"""Putting linked lists in order, such as pages that each name the next one."""
+"""Putting linked lists in order, such as pages that each name the next one.
+
+The method is pointer jumping (Wyllie, 1979): each step doubles both the known start of a list and the length of a jump,
+so a list of ``n`` links takes ``log2(n)`` steps.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lorehouse.functions.columns import with_computed
 from lorehouse.operators.joins import lookup
 from lorehouse.session import run_together
 from lorehouse.sources.scratch import materialize, materialize_measured
 
 # The most links that one task gathers into an array. Larger lists are ordered by joins instead.
-MAX_LINKS_IN_TASK = 2_048
+MAX_LINKS_IN_TASK = 50_000
 
 
 def follow_links(links: DataFrame, starts: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK) -> DataFrame:
@@ -25,38 +28,50 @@ def follow_links(links: DataFrame, starts: DataFrame, max_links_in_task: int = M
     """
     large = links.groupBy("list_id").count().where(F.col("count") > max_links_in_task).select("list_id")
     if large.isEmpty():
-        return _walk(links, starts)
+        return _jump_in_arrays(links, starts)
     large = materialize(large)
-    walked = _walk(lookup(links, large, ["list_id"], "left_anti"), starts)
-    return walked.unionByName(_jump(lookup(links, large, ["list_id"], "left_semi"), starts))
+    short = _jump_in_arrays(lookup(links, large, ["list_id"], "left_anti"), starts)
+    return short.unionByName(_jump_by_joins(lookup(links, large, ["list_id"], "left_semi"), starts))
+
 
+def _jump_in_arrays(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Gather each small list into an array and jump through that, at the cost of one shuffle."""
+    link = F.struct("index", "successor", "address", "node", "weight")
+    lists = _with_indexes(links).groupBy("list_id").agg(F.sort_array(F.collect_list(link)).alias("links"))
 
-def _walk(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """Gather each small list into an array and step through it, at the cost of one shuffle."""
-    lists = links.groupBy("list_id").agg(F.collect_list(F.struct("address", "node", "next", "weight")).alias("links"))
-    lists = with_computed(lists.join(starts, "list_id"), "addresses", F.col("links.address"))
+    def double(state: Column, _: Column) -> Column:
+        def ahead(index: Column) -> Column:
+            return F.try_element_at(state.jumps, index)
 
-    def index_of(address: Column) -> Column:
-        return F.nullifzero(F.array_position("addresses", address)).cast("int")
+        path = F.concat(state.path, F.transform(state.path, ahead))
+        return F.struct(path.alias("path"), F.transform(state.jumps, ahead).alias("jumps"))
 
-    def step(path: Column, _: Column) -> Column:
-        ahead = F.try_element_at("successors", F.element_at(path, -1))
-        return F.when(~F.array_contains(path, ahead), F.concat(path, F.array(ahead))).otherwise(path)
+    first = "int(nullif(array_position(links.address, address), 0))"
+    initial = F.expr(f"struct(array({first}) AS path, links.successor AS jumps)")
+    doubled = F.aggregate(F.expr("sequence(0, int(log2(size(links))))"), initial, double)
+    # A cycle brings a node up again; its first visit counts.
+    in_order = F.transform(F.array_distinct(F.array_compact(doubled.path)), lambda index: F.element_at("links", index))
 
-    lists = with_computed(lists, "successors", F.transform("links.next", index_of))
-    path = F.aggregate("successors", F.array(index_of(F.col("address"))), step)
-    in_order = F.transform(F.array_compact(path), lambda index: F.element_at("links", index))
-    earlier = Window.partitionBy("list_id").orderBy("index").rowsBetween(Window.unboundedPreceding, -1)
-    return lists.select("list_id", F.posexplode(in_order).alias("index", "link")).select(
+    reached = lists.join(starts, "list_id").select("list_id", F.posexplode(in_order).alias("steps", "link"))
+    earlier = Window.partitionBy("list_id").orderBy("steps").rowsBetween(Window.unboundedPreceding, -1)
+    return reached.select(
         "list_id",
         "link.node",
-        (F.col("index") + 1).cast("bigint").alias("position"),
+        F.expr("steps + 1L AS position"),
         F.zeroifnull(F.sum("link.weight").over(earlier)).alias("weight_before"),
     )
 
 
-def _jump(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """Pointer jumping (Wyllie, 1979): each pass doubles both the known start of a list and the length of a jump."""
+def _with_indexes(links: DataFrame) -> DataFrame:
+    """Number the links of each list from 1, and give each its ``successor``'s number, without leaving the partition."""
+    indexed = links.withColumn("index", F.row_number().over(Window.partitionBy("list_id").orderBy("node")))
+    ends = indexed.selectExpr("*", "stack(2, address, index, next, NULL) AS (meeting_point, offered)")
+    met = ends.withColumn("successor", F.max("offered").over(Window.partitionBy("list_id", "meeting_point")))
+    return met.where("offered IS NULL")
+
+
+def _jump_by_joins(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Jump through lists of any size with one pass over their links per doubling."""
     targets = links.selectExpr("list_id", "address AS next", "node AS target")
     jumps = materialize(lookup(links, targets, ["list_id", "next"], "inner").select("node", "target", "weight"))
     first = links.join(starts, ["list_id", "address"])
@@ -73,7 +88,6 @@ def _double(reached: DataFrame, jumps: DataFrame, length: int) -> list:
     ahead = reached.join(jumps, "node").selectExpr(
         "list_id", "target AS node", f"position + {length} AS position", "weight_before + weight AS weight_before"
     )
-    # A cycle brings a node up again; its first visit counts.
     extended = (
         reached.unionByName(ahead)
         .groupBy("list_id", "node")

@@ -13,7 +13,7 @@ from lorehouse.sources.scratch import materialize_measured
 
 Point = tuple[float, float]
 
-_POINTS_PER_TASK = 250_000
+_POINTS_PER_TASK = 50_000
 # Centres are rounded, so that the order in which tasks add up floating-point numbers does not show in the result.
 _DECIMALS = 6
 

@@ -1,15 +1,17 @@
-"""All pairs of texts that are one edit apart, found through their one-character deletions.
+"""Texts that are one edit apart, found through their one-character deletions.
 
-Two texts differ by a replacement if deleting the same position from both leaves the same rest, and by an insertion if
-one is a deletion of the other. So an equi-join on the rest finds every pair, and texts that merely share a group, a
-prefix or a length never meet.
+An edit inserts, deletes or replaces one code point. Two texts differ by a replacement if deleting the same position
+from both leaves the same rest, and by an insertion if one is a deletion of the other. So a shuffle by the rest brings
+all neighbours together, and texts that merely share a group, a prefix or a length never meet.
+
+Every input here has one row per group and text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lorehouse.operators.joins import lookup
@@ -19,18 +21,38 @@ from lorehouse.sources.scratch import materialize
 def one_edit_pairs(left: DataFrame, right: DataFrame, groups: Sequence[str], text: str) -> DataFrame:
     """Pair each ``left`` row with the ``right`` rows of its group whose ``text`` is exactly one edit away.
 
-    An edit inserts, deletes or replaces one code point. Each side has one row per group and text. The result has the
-    ``groups`` columns, and the other columns of the two rows as the structs ``a`` and ``b``.
+    The result has the ``groups`` columns, and the other columns of the two rows as the structs ``a`` and ``b``.
     """
-    sides = [_deletions(rows, groups, text, name) for rows, name in ((left, "a"), (right, "b"))]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        others = F.struct(*rows.drop(*groups).columns).alias(name)
+        position = F.col("_position").alias(f"{name}_position")
+        return _with_deletions(rows, text).select(*groups, F.xxhash64("_rest").alias("rest"), position, others)
+
     # The optimizer takes the deletions to be as small as their source, and must not broadcast them on that guess.
-    met = sides[0].join(sides[1].hint("merge"), ["rest", *groups])
-    # Position 0 deletes nothing. The distance rules out equal texts and collisions of the hashed rests.
+    met = side(left, "a").join(side(right, "b").hint("merge"), ["rest", *groups])
     same_edit = met.where("a_position = b_position OR a_position = 0 OR b_position = 0")
+    # The distance rules out collisions of the hashed rests.
     close = same_edit.where(f"a.{text} != b.{text} AND levenshtein(a.{text}, b.{text}, 1) = 1")
     return close.select(*groups, "a", "b").distinct()
 
 
+def one_edit_links(rows: DataFrame, groups: Sequence[str], text: str, node: str) -> DataFrame:
+    """Edges ``(a, b)`` between ``node`` ids that connect the same rows as all one-edit pairs do.
+
+    Texts that differ only at one position are linked to the least of them rather than to each other, so the number of
+    edges is linear in the input.
+    """
+    same_rest = Window.partitionBy("_rest", *groups)
+    same_position = Window.partitionBy("_rest", *groups, "_position")
+    linked = _with_deletions(rows, text).select(
+        F.col(node).alias("a"),
+        F.min(F.when(F.col("_position") == 0, F.col(node))).over(same_rest).alias("shorter"),
+        F.min(node).over(same_position).alias("replaced"),
+    )
+    return linked.selectExpr("a", "explode(array(shorter, replaced)) AS b").where("a != b")
+
+
 def drop_isolated(rows: DataFrame, groups: Sequence[str], text: str) -> DataFrame:
     """``rows`` without texts that provably have no neighbour among them, at four signatures each whatever their length.
 
@@ -47,9 +69,7 @@ def drop_isolated(rows: DataFrame, groups: Sequence[str], text: str) -> DataFram
     return lookup(signed, shared, ["_half"], "left_semi").drop("_half").distinct()
 
 
-def _deletions(rows: DataFrame, groups: Sequence[str], text: str, name: str) -> DataFrame:
-    position = f"{name}_position"
-    rest = F.expr(f"concat(left({text}, {position} - 1), substr({text}, {position} + 1))")
-    return rows.withColumn(position, F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        *groups, position, F.xxhash64(rest).alias("rest"), F.struct(*rows.drop(*groups).columns).alias(name)
-    )
+def _with_deletions(rows: DataFrame, text: str) -> DataFrame:
+    """One row per ``_position`` of the text with the ``_rest`` after deleting it. Position 0 deletes nothing."""
+    positions = rows.withColumn("_position", F.expr(f"explode(sequence(0, length({text})))"))
+    return positions.withColumn("_rest", F.expr(f"concat(left({text}, _position - 1), substr({text}, _position + 1))"))

@@ -14,7 +14,7 @@ from lorehouse.operators.keyed import latest_per_key
 from lorehouse.plans.history.staging import STAGING_ORDER
 from lorehouse.plans.history.timelines import observations
 from lorehouse.schema import GENDER_FIGURES, TableSpec, fields
-from lorehouse.sources.scratch import materialize_measured
+from lorehouse.sources.scratch import materialize_measured, scratch_scope
 from lorehouse.sources.warehouse import Warehouse
 
 # People without a gender are stored too, so that no month is empty and a rebuilt month always replaces the old one.
@@ -26,6 +26,7 @@ GENDER_SNAPSHOTS = TableSpec(
 )
 
 
+@scratch_scope()
 def backfill_gender_stats(staged: DataFrame, warehouse: Warehouse, month: date | None = None) -> None:
     """Store a snapshot for every month in which people were staged, or rebuild only the month of the given day."""
     if month is None:

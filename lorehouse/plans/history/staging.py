@@ -17,7 +17,7 @@ from lorehouse.plans.ingest.quarantine import quarantine_spec, screen
 from lorehouse.plans.ingest.records import URL_DEFECTS, person_defect, with_person, with_values
 from lorehouse.schema import LAKE_OBJECTS, PEOPLE, PERSON_ATTRIBUTES, RAW_RECORDS, TIME, TableSpec, fields, names
 from lorehouse.session import run_together
-from lorehouse.sources.scratch import materialize
+from lorehouse.sources.scratch import materialize, scratch_scope
 from lorehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -91,6 +91,7 @@ def drop_repeats(staged: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def rebuild_people(staged: DataFrame, warehouse: Warehouse) -> int:
     """Replace ``people`` with what the staging history alone knows, and return the number of people.
 

@@ -16,6 +16,7 @@ from lorehouse.plans.ingest.pages import with_record_values
 from lorehouse.plans.ingest.quarantine import Screened, quarantine_spec, screen
 from lorehouse.schema import fields
 from lorehouse.sources.lake import Lake
+from lorehouse.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,7 @@ def key_records(records: DataFrame, entity: Column, lake: Lake) -> Screened:
     return screened
 
 
+@scratch_scope()
 def extract(runs: DataFrame, responses: DataFrame, lake: Lake, run_time: datetime, entity: str = "people") -> int:
     """Land the records that the entity's crawls reach, and return how many there were.
 

@@ -13,7 +13,7 @@ from lorehouse.functions.times import moment
 from lorehouse.operators.joins import lookup
 from lorehouse.operators.upsert import assign_ids, highest_id
 from lorehouse.schema import API_PAGES, EXTRACT_RUNS, TableSpec, fields
-from lorehouse.sources.scratch import materialize_measured
+from lorehouse.sources.scratch import materialize_measured, scratch_scope
 from lorehouse.sources.table import Store
 from lorehouse.sources.web_api import CrawlPolicy, Transport, fetch_listings, http_get
 
@@ -36,6 +36,7 @@ def register_runs(store: Store, start_urls: Sequence[str], run_time: datetime, e
     return table.read().where(is_this_run)
 
 
+@scratch_scope()
 def crawl(runs: DataFrame, store: Store, transport: Transport = http_get, policy: CrawlPolicy = CrawlPolicy()) -> int:
     """Fetch the listing of every run to its end, and return the number of responses saved.
 

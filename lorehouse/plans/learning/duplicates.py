@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lorehouse.functions.text import spelling
 from lorehouse.operators.components import connected_components
 from lorehouse.operators.joins import lookup
-from lorehouse.operators.near_matches import drop_isolated, one_edit_pairs
+from lorehouse.operators.near_matches import drop_isolated, one_edit_links, one_edit_pairs
 from lorehouse.sources.scratch import materialize
 
 _SPELLING = ["homeworld_id", "spelling"]
@@ -19,7 +19,9 @@ _SPELLING = ["homeworld_id", "spelling"]
 
 def similar_names(people: DataFrame) -> DataFrame:
     """Each pair of spellings on a homeworld that differ by one character, with the number of people who have each."""
-    return _close_pairs(_spellings(people)).selectExpr(
+    crowded = _crowded(_spellings(people))
+    pairs = one_edit_pairs(crowded, crowded, ["homeworld_id"], "spelling")
+    return pairs.where("a.spelling < b.spelling").selectExpr(
         "homeworld_id",
         "a.spelling AS spelling_a",
         "b.spelling AS spelling_b",
@@ -31,7 +33,7 @@ def similar_names(people: DataFrame) -> DataFrame:
 def duplicate_clusters(people: DataFrame) -> DataFrame:
     """Each person's cluster: everyone linked to them by a chain of such names. Its id is its least ``api_id``."""
     spellings = _spellings(people)
-    roots = connected_components(_close_pairs(spellings).selectExpr("a.node AS a", "b.node AS b"))
+    roots = connected_components(one_edit_links(_crowded(spellings), ["homeworld_id"], "spelling", "node"))
     # Most people are a cluster of their own, and need no row here.
     shared = spellings.join(roots, "node", "left").where("root IS NOT NULL OR people > 1")
     labelled = materialize(shared.select(*_SPELLING, "people", F.coalesce("root", "node").alias("root")))
@@ -48,6 +50,5 @@ def _spellings(people: DataFrame) -> DataFrame:
     )
 
 
-def _close_pairs(spellings: DataFrame) -> DataFrame:
-    crowded = materialize(drop_isolated(spellings, ["homeworld_id"], "spelling"))
-    return one_edit_pairs(crowded, crowded, ["homeworld_id"], "spelling").where("a.spelling < b.spelling")
+def _crowded(spellings: DataFrame) -> DataFrame:
+    return materialize(drop_isolated(spellings, ["homeworld_id"], "spelling"))

@@ -21,7 +21,7 @@ _CATEGORIES = ["height_band", "gender", "hair_color", "skin_color", "eye_color"]
 # Hashing keeps the model this small however many different colours there are.
 _HASHED_FEATURES = 512
 # An offset is held back as if this many more people had shown none.
-_SHRINKAGE_PEOPLE = 10.0
+_SHRINKAGE_PEOPLE = 30.0
 # Stretching log height exempts its slope from that shrinkage.
 _HEIGHT_SCALE = 1_000.0
 # The range of the positive measures that the catalogue can state.

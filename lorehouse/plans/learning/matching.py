@@ -20,7 +20,7 @@ from lorehouse.operators.joins import lookup
 from lorehouse.operators.keyed import latest_per_key
 from lorehouse.operators.near_matches import one_edit_pairs
 from lorehouse.plans.learning.features import log_band
-from lorehouse.sources.scratch import materialize
+from lorehouse.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -48,24 +48,26 @@ class MatchModel:
         base = _logit(self.share_same) + np.log((1 - same) / (1 - namesake)).sum()
         return float(base), _logit(same) - _logit(namesake)
 
-    def probability(self, agreements: str) -> Column:
-        """The probability that a pair with this array of 0/1 agreements is one person."""
+    def probability(self) -> Column:
+        """The probability that a pair from :func:`compare` is one person. A name says less the more people have it."""
         base, weights = self.log_odds()
-        evidence = " + ".join(f"{agreements}[{at}] * {float(weight)!r}D" for at, weight in enumerate(weights))
-        return F.expr(f"1 / (1 + exp(-({base!r}D + {evidence})))")
+        evidence = " + ".join(f"agreements[{at}] * {float(weight)!r}D" for at, weight in enumerate(weights))
+        return F.expr(f"1 / (1 + namesakes * exp(-({base!r}D + {evidence})))")
 
 
 def match_newcomers(incoming: DataFrame, people: DataFrame) -> tuple[DataFrame, MatchModel]:
     """For each incoming person whose id is not stored, the likeliest stored twin if any; and the model learned."""
     newcomers = materialize(profiles(incoming.join(people, "api_id", "left_anti")))
     pairs = materialize(compare(newcomers, profiles(people)))
-    model = fit_model(pairs)
+    # The pairs for a common name are picked for agreeing, so they are no fair sample to learn from.
+    model = fit_model(pairs.where(F.col("namesakes") <= _TRAIT_SUBSETS))
     log.info("learned %s for %s", model, COMPARED)
 
-    scored = pairs.withColumn("match_probability", model.probability("agreements"))
+    scored = pairs.withColumn("match_probability", model.probability())
     best = latest_per_key(scored, ["api_id"], ["match_probability", F.bitwise_not("stored_api_id")])
     agreeing = F.filter(F.lit(["name", *TRAITS]), lambda _, at: F.get("agreements", at) == 1)
-    matches = newcomers.select("api_id", "name").join(best, "api_id", "left").select(
+    everyone = newcomers.select("api_id", "name").join(best, "api_id", "left")
+    matches = everyone.select(
         "api_id",
         "name",
         "stored_api_id",
@@ -78,35 +80,36 @@ def match_newcomers(incoming: DataFrame, people: DataFrame) -> tuple[DataFrame,
 
 
 def compare(newcomers: DataFrame, stored: DataFrame, direct_limit: int = _TRAIT_SUBSETS) -> DataFrame:
-    """Pairs of a newcomer and a stored person with a close name, with their ``agreements``.
+    """Pairs of a newcomer and a stored person with a close name, with their 0/1 ``agreements``.
 
-    Up to ``direct_limit`` stored namesakes are all compared. A name shared by more people is searched by subset of
-    traits instead: for each subset, one stored person who agrees on all of it is enough, as no other who agrees on just
-    that subset can score higher. So the best match is always found, at a bounded cost per person.
+    If up to ``direct_limit`` stored ``namesakes`` have that name, all are compared. A commoner name is searched by
+    subsets of traits instead, which still finds the best match, at a bounded cost per person.
     """
-    wanted, known = newcomers.select("spelling").distinct(), materialize(stored.groupBy("spelling").count())
-    equal = wanted.join(known, "spelling").selectExpr("spelling AS wanted", "spelling", "count")
-    close = one_edit_pairs(wanted, known, [], "spelling").selectExpr("a.spelling AS wanted", "b.spelling", "b.count")
-    links = materialize(equal.union(close).withColumn("is_common", F.col("count") > direct_limit))
+    wanted = newcomers.select("spelling").distinct()
+    known = materialize(stored.groupBy("spelling").agg(F.count("*").alias("namesakes")))
+    equal = wanted.join(known, "spelling").selectExpr("spelling AS wanted", "spelling", "namesakes")
+    close = one_edit_pairs(wanted, known, [], "spelling").selectExpr("a.spelling AS wanted", "b.*")
+    is_common = F.col("namesakes") > direct_limit
+    links, found = materialize_measured(equal.unionByName(close), common=F.count_if(is_common))
 
     # A spelling has no more neighbours than there are single edits of it.
-    neighbours = links.groupBy("wanted").agg(F.collect_list(F.struct("spelling", "is_common")).alias("neighbours"))
+    neighbours = links.groupBy("wanted").agg(F.collect_list(F.struct("spelling", "namesakes")).alias("neighbours"))
     probes = lookup(newcomers.selectExpr("spelling AS wanted", "struct(*) AS new"), neighbours, ["wanted"], "inner")
-    probes = _with_signature(probes.select("new", F.inline("neighbours")), "new")
+    probes = probes.select("new", F.inline("neighbours"))
 
-    needed = links.select("spelling", "is_common").distinct()
-    namesakes = lookup(stored.selectExpr("spelling", "struct(*) AS old"), needed, ["spelling"], "inner")
-    namesakes = _with_signature(namesakes, "old")
-    buckets = namesakes.groupBy("spelling", "is_common", "signature").agg(
-        F.expr("if(is_common, array(min(old)), collect_list(old) FILTER (WHERE NOT is_common)) AS candidates")
-    )
-    pairs = lookup(probes, buckets.drop("is_common"), ["spelling", "signature"], "inner")
+    def stored_with(names: DataFrame) -> DataFrame:
+        return lookup(stored, names.select("spelling").distinct(), ["spelling"], "left_semi")
+
+    pairs = _with_every_namesake(probes, stored_with(links.where(~is_common)))
+    if found["common"]:
+        pairs = pairs.unionByName(_with_best_namesakes(probes.where(is_common), stored_with(links.where(is_common))))
     agreements = ", ".join(f"int((new.{name} = old.{name}) IS TRUE)" for name in COMPARED)
-    return (
-        pairs.select("new", F.explode("candidates").alias("old"))
-        .withColumn("agreements", F.expr(f"array({agreements})"))
-        .selectExpr("new.api_id", "old.api_id AS stored_api_id", "old.name AS stored_name", "agreements")
-        .distinct()
+    return pairs.selectExpr(
+        "new.api_id",
+        "old.api_id AS stored_api_id",
+        "old.name AS stored_name",
+        "namesakes",
+        f"array({agreements}) AS agreements",
     )
 
 
@@ -139,12 +142,27 @@ def profiles(people: DataFrame) -> DataFrame:
     return comparable.select("api_id", "name", *COMPARED)
 
 
-def _with_signature(rows: DataFrame, person: str) -> DataFrame:
-    """One row per subset of the person's known traits for a common name, and only the empty subset for a rare one."""
+def _with_every_namesake(probes: DataFrame, stored: DataFrame) -> DataFrame:
+    by_name = stored.groupBy("spelling").agg(F.collect_list(F.struct(*stored.columns)).alias("people"))
+    return lookup(probes, by_name, ["spelling"], "inner").select("new", "namesakes", F.explode("people").alias("old"))
+
+
+def _with_best_namesakes(probes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per subset of traits, one namesake who agrees on all of it. Nobody who agrees on just these scores higher."""
+    old = stored.selectExpr("spelling", "api_id", "struct(*) AS old")
+    first = _with_signatures(old, "old").groupBy("signature").agg(F.min("api_id").alias("api_id"))
+    found = lookup(_with_signatures(probes, "new"), materialize(first), ["signature"], "inner")
+    picked = materialize(found.select("new", "namesakes", "api_id").distinct())
+    return lookup(picked, old, ["api_id"], "inner").select("new", "namesakes", "old")
+
+
+def _with_signatures(rows: DataFrame, person: str) -> DataFrame:
+    """One row per subset of the person's known traits, with a hash of their values and the row's ``spelling``."""
     known = " + ".join(f"nvl2({person}.{name}, {1 << at}, 0)" for at, name in enumerate(TRAITS))
     chosen = ", ".join(f"if(subset & {1 << at} > 0, {person}.{name}, NULL)" for at, name in enumerate(TRAITS))
-    subsets = rows.withColumn("subset", F.expr(f"explode(sequence(0, if(is_common, {_TRAIT_SUBSETS - 1}, 0)))"))
-    return subsets.where(f"subset & ({known}) = subset").withColumn("signature", F.expr(f"xxhash64(subset, {chosen})"))
+    subsets = rows.withColumn("subset", F.expr(f"explode(sequence(0, {_TRAIT_SUBSETS - 1}))"))
+    signature = F.expr(f"xxhash64(spelling, subset, {chosen})")
+    return subsets.where(f"subset & ({known}) = subset").withColumn("signature", signature)
 
 
 def _logit(probability: float | np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from lorehouse.operators.upsert import upsert
 from lorehouse.plans.loading.feed import last_handed_over, set_aside
 from lorehouse.schema import PEOPLE, PERSON_TEXTS, TableSpec, fields
 from lorehouse.session import run_together
-from lorehouse.sources.scratch import materialize, materialize_measured
+from lorehouse.sources.scratch import materialize, materialize_measured, scratch_scope
 from lorehouse.sources.warehouse import Warehouse
 
 LEDGER = TableSpec(
@@ -38,6 +38,7 @@ LEDGER = TableSpec(
 _LAST_BATCH = "backlog/last_batch"
 
 
+@scratch_scope()
 def load_backlog(feed: DataFrame, warehouse: Warehouse, run_time: datetime, through_batch: int | None = None) -> int:
     """Load the batches after the last one dealt with, up to ``through_batch`` if given. Returns how many there were."""
     people = warehouse.table(PEOPLE)

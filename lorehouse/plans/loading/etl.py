@@ -20,6 +20,7 @@ from lorehouse.plans.marts.refresh import refresh_marts
 from lorehouse.schema import API_PAGES, EXTRACT_RUNS, PEOPLE
 from lorehouse.sources.dataset import Dataset
 from lorehouse.sources.lake import Lake
+from lorehouse.sources.scratch import scratch_scope
 from lorehouse.sources.table import Marks
 from lorehouse.sources.warehouse import Warehouse
 
@@ -38,6 +39,7 @@ class EtlCounts:
     loaded: int
 
 
+@scratch_scope()
 def run_people_etl(
     runs: DataFrame, responses: DataFrame, lake: Lake, warehouse: Warehouse, run_time: datetime, strict: bool = False
 ) -> EtlCounts:

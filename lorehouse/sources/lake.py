@@ -6,6 +6,8 @@ entity, one line per object. A line carries the body as a string, which keeps ev
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from lorehouse.schema import LAKE_OBJECTS, TIME, Field, TableSpec, fields
 from lorehouse.sources.files import Folder
 from lorehouse.sources.table import Marks, Store, Table
 
+_MIN_BYTES_PER_TASK = 16 * 2**20
+_MAX_BYTES_PER_TASK = 512 * 2**20
+
 # The API response that an object came from; null for imported objects.
 _ORIGIN = fields(run_id="bigint", fetch_id="bigint", position="int", fetched_at=TIME)
 
@@ -45,17 +50,18 @@ class Lake(Store):
     def compact(self, objects: DataFrame | None = None) -> int:
         """Make the lake hold ``objects``, by default its own, in as few files as their size calls for.
 
-        The new files are read back and counted before they replace the old ones.
+        Nothing is shuffled. The new files are read back and counted before they replace the old ones.
         """
         objects = self.objects.read() if objects is None else objects
-        expected = objects.count()
+        expected, size = objects.selectExpr("count(*)", "sum(octet_length(object_key) + octet_length(body))").first()
+        tasks = _writing_tasks(size or 0, self.spark.sparkContext.defaultParallelism)
 
         def check_count(written: DataFrame) -> None:
             found = written.where("object_key IS NOT NULL").count()
             if found != expected:
                 raise TableError(f"compaction wrote {found} of {expected} objects; the lake is unchanged")
 
-        return self.objects.replace(_as_lines(objects).hint("rebalance", "folder"), check=check_count)
+        return self.objects.replace(_as_lines(objects).coalesce(tasks), check=check_count)
 
 
 def read_documents(spark: SparkSession, root: str, entity: str = "", per_line: bool = False) -> DataFrame:
@@ -79,6 +85,11 @@ def read_documents(spark: SparkSession, root: str, entity: str = "", per_line: b
     return objects.dropDuplicates(["object_key"]) if per_line else objects
 
 
+def _writing_tasks(size: int, cores: int) -> int:
+    """Enough tasks to keep the cores busy, as long as each writes between the least and the most bytes."""
+    return max(math.ceil(size / _MAX_BYTES_PER_TASK), min(cores, size // _MIN_BYTES_PER_TASK), 1)
+
+
 def _as_lines(objects: DataFrame) -> DataFrame:
     absent = {item.name: F.lit(None) for item in _ORIGIN if item.name not in objects.columns}
     return objects.withColumns({**absent, "folder": key_folder("object_key")})

@@ -43,7 +43,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, so that a long-lived job does not pile them up."""
+    """Remove the scratch folders made in a block, or in a decorated function, as soon as it ends.
+
+    No DataFrame that reads them may leave the scope.
+    """
     made: list[TemporaryFolder] = []
     token = _scope.set(made)
     try:

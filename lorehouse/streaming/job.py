@@ -60,6 +60,7 @@ class StreamJob(ABC):
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.state.root}/checkpoint")
 
+    @scratch_scope()
     def replay(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
         """Feed a stored table to the job and return its result.
 
@@ -76,11 +77,11 @@ class StreamJob(ABC):
                 self.start(folder.resolve("inbox")).awaitTermination()
         return self.result()
 
+    @scratch_scope()
     def _deliver(self, rows: DataFrame, batch_id: int) -> None:
         # Batches are numbered per checkpoint, and so is this id.
         stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope():
-            self.apply(rows, {f"stream/{self.name}": f"{stream_id}/{batch_id}"})
+        self.apply(rows, {f"stream/{self.name}": f"{stream_id}/{batch_id}"})
 
 
 def append_once(table: Table, rows: DataFrame, receipt: Marks) -> None:

@@ -56,6 +56,13 @@ def test_a_stream_starts_from_the_loaded_people(tmp_path, warehouse):
     assert rows_of(warehouse.read(LiveGenderStats.mart), "gender", "total_count") == [("n/a", 2)]
 
 
+def test_arriving_pages_are_landed(tmp_path, lake):
+    tables = write_tables(tmp_path, extract_runs=[crawl_run(1)], api_pages=[page(1, 1, "page-1", [record(4)])])
+    runs = f"{tables}/extract_runs.parquet"
+    assert main(["land-pages", f"{tables}/api_*.parquet", "--runs", runs, "--lake", lake.root]) == 0
+    assert rows_of(lake.entity("people"), "object_key") == [("people/4.json",)]
+
+
 def test_a_query_writes_its_result(spark, tmp_path):
     data_dir, output = write_tables(tmp_path, people=[person(1, height="tall")]), str(tmp_path / "result")
     assert main(["query", "measure_cast_errors", data_dir, "--output", output]) == 0

@@ -141,6 +141,6 @@ def test_searching_a_common_name_by_subsets_finds_the_best_match(spark):
 
     def best_scores(direct_limit):
         pairs = matching.compare(newcomers, stored, direct_limit)
-        return rows_of(pairs.withColumn("score", model.probability("agreements")).groupBy("api_id").max("score"))
+        return rows_of(pairs.withColumn("score", model.probability()).groupBy("api_id").max("score"))
 
     assert best_scores(direct_limit=0) == best_scores(direct_limit=1_000)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from lorehouse.errors import DataQualityError
 from lorehouse.operators import sequences
-from lorehouse.operators.chains import follow_links
+from lorehouse.operators.chains import MAX_LINKS_IN_TASK, follow_links
 from lorehouse.operators.components import connected_components
 from lorehouse.operators.constraints import check_constraints
 from lorehouse.operators.joins import as_of_join, lookup
-from lorehouse.operators.near_matches import drop_isolated, one_edit_pairs
+from lorehouse.operators.near_matches import drop_isolated, one_edit_links, one_edit_pairs
 from lorehouse.operators.skew import find_hot_keys
 from lorehouse.operators.upsert import assign_ids, ids_from_places
 from lorehouse.schema import PEOPLE
@@ -108,8 +108,8 @@ def test_as_of_join(spark, forward):
     assert rows_of(joined, "id", "match.id") == [(at, expected(key, time)) for key, time, at in probes]
 
 
-@pytest.mark.parametrize("max_links_in_task", [0, 20, 2_048])
-def test_follow_links_by_walking_and_by_jumping(spark, max_links_in_task):
+@pytest.mark.parametrize("max_links_in_task", [0, 20, MAX_LINKS_IN_TASK])
+def test_follow_links_in_arrays_and_by_joins(spark, max_links_in_task):
     chance = random.Random(2)
     lists = {
         1: {at: at + 1 for at in range(150)},
@@ -137,6 +137,15 @@ def test_follow_links_by_walking_and_by_jumping(spark, max_links_in_task):
     assert rows_of(reached) == sorted(expected)
 
 
+def test_the_longest_list_that_one_task_takes(spark):
+    size = MAX_LINKS_IN_TASK
+    links = spark.range(size).selectExpr(
+        "1L AS list_id", "string(id) AS address", "xxhash64(id) AS node", "string(id + 1) AS next", "2L AS weight"
+    )
+    reached = follow_links(links, links.where("address = '0'").select("list_id", "address"))
+    assert reached.where("node = xxhash64(position - 1) AND weight_before = 2 * (position - 1)").count() == size
+
+
 def test_connected_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     chance = random.Random(3)
     chain = chance.sample(range(300), 300)
@@ -163,6 +172,13 @@ def test_one_edit_pairs_finds_exactly_the_neighbours(spark):
     assert rows_of(one_edit_pairs(rows, rows, ["world"], "word"), "world", "a.word", "b.word") == expected
 
 
+def test_texts_that_differ_at_one_position_are_linked_without_pairing_them_all(spark):
+    variants = [(at, f"a{chr(0x4E00 + at)}z") for at in range(1_000)]
+    rows = spark.createDataFrame([*variants, (1_000, "az"), (1_001, "za")], "id long, word string")
+    expected = [(at, 0) for at in range(1, 1_000)] + [(at, 1_000) for at in range(1_000)]
+    assert rows_of(one_edit_links(rows, [], "word", "id")) == sorted(expected)
+
+
 def test_only_texts_without_a_neighbour_are_dropped_as_isolated(spark):
     words = ["abcdefg"[:length] for length in range(8)]
     edits = [(word, at, cut) for word in words for at in range(len(word) + 1) for cut in (0, 1)]
