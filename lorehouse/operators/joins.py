@@ -20,7 +20,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     hot = None if _fits_broadcast(dimension) else find_hot_keys(facts, keys)
     if hot is None:
         return facts.join(dimension, list(keys), how)
-    salts = F.when(hot.is_hot, hot.slices).otherwise(1).cast("bigint")
+    salts = F.when(hot.is_hot, hot.most_slices).otherwise(1).cast("bigint")
     # Unlike a random salt, the number of a row's partition is the same when a lost task is run again.
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

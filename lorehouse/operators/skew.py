@@ -6,6 +6,7 @@ A sample of bounded size decides only how work is divided. Results never depend
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,16 +28,14 @@ class HotKeys:
     """The keys that fill more than one slice of an input.
 
     A row's ``point`` is the hash of its key followed by its order columns. ``cuts`` are sorted points, as JSON.
+    ``most_slices`` is the number of slices that they cut the hottest key into.
     """
 
     is_hot: Column
     point: Column
     point_type: str
     cuts: list[str]
-
-    @property
-    def slices(self) -> int:
-        return len(self.cuts) + 1
+    most_slices: int
 
     def with_slice_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a number that never decreases along a hot key's rows in ascending order, and is null for other keys.
@@ -68,14 +67,16 @@ def find_hot_keys(
     key = f"xxhash64({', '.join(keys)})" if keys else "0L"
     point = F.struct(F.expr(f"{key} AS _key"), *order)
     points = rows.select(point.alias("point"))
-    hot_keys, cuts = _pick_cuts(points.sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=0)).first()
+    cut_keys, cuts = _pick_cuts(points.sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=0)).first()
     if not cuts:
         return None
-    return HotKeys(F.expr(f"{key} IN ({', '.join(map(str, hot_keys))})"), point, points.dtypes[0][1], cuts)
+    cuts_per_key = Counter(cut_keys)
+    is_hot = F.expr(f"{key} IN ({', '.join(map(str, cuts_per_key))})")
+    return HotKeys(is_hot, point, points.dtypes[0][1], cuts, max(cuts_per_key.values()) + 1)
 
 
 def _pick_cuts(sample: DataFrame) -> DataFrame:
-    """One row with the hot keys and the cuts: the end of each stretch of the sorted sample that lies within one key."""
+    """One row with the keys and JSON of the cuts: the end of each stretch of the sorted sample within one key."""
     ordered = sample.selectExpr(
         "sort_array(collect_list(point)) AS points", f"int(least(count(*), {SAMPLES_PER_SLICE})) AS stretch"
     )
@@ -83,4 +84,4 @@ def _pick_cuts(sample: DataFrame) -> DataFrame:
         "filter(points, (point, i) -> (i + 1) % stretch = 0 AND points[i + 1 - stretch]._key = point._key) AS cuts"
     )
     as_json = F.transform("cuts", lambda cut: F.to_json(cut, JSON_TIME_OPTIONS))
-    return cuts.select(F.array_distinct("cuts._key"), as_json)
+    return cuts.select("cuts._key", as_json)

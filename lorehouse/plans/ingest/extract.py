@@ -25,15 +25,12 @@ RECORDS_WITHOUT_URL = quarantine_spec(
 )
 
 
-def key_records(records: DataFrame, entity: Column, lake: Lake) -> Screened:
-    """Give each record its ``object_key`` and ``body``. Records without a URL have no key and are quarantined."""
+def key_records(records: DataFrame, entity: Column) -> Screened:
+    """Give each record its ``object_key`` and ``body``. Records without a URL have no key and are rejected."""
     keyed = with_record_values(records, "url").withColumns(
         {"object_key": object_key(entity, last_segment("url")), "reason": F.expr("if(url IS NULL, 'no_url', NULL)")}
     )
-    screened = screen(keyed.drop("url").withColumnRenamed("record", "body"))
-    if screened.rejected_count:
-        lake.table(RECORDS_WITHOUT_URL).upsert(screened.rejected)
-    return screened
+    return screen(keyed.drop("url").withColumnRenamed("record", "body"))
 
 
 @scratch_scope()
@@ -43,7 +40,9 @@ def extract(runs: DataFrame, responses: DataFrame, lake: Lake, run_time: datetim
     Of the records that share a key, the one that comes last in the latest crawl is kept. Objects that no crawl has seen
     stay in the lake. Landing the same pages at the same run time again changes nothing.
     """
-    records = key_records(Crawls.of_entity(entity, runs, responses).records(), F.lit(entity), lake)
+    records = key_records(Crawls.of_entity(entity, runs, responses).records(), F.lit(entity))
+    if records.rejected_count:
+        lake.table(RECORDS_WITHOUT_URL).upsert(records.rejected)
     extracted = records.accepted_count + records.rejected_count
     latest = latest_per_key(records.accepted, ["object_key"], ["run_id", "page_position", "position"])
     lake.put(latest.withColumn("written_at", moment(run_time)), {_mark(entity): [run_time.isoformat(), extracted]})

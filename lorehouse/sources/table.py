@@ -27,9 +27,10 @@ from lorehouse.sources.scratch import materialize
 
 Marks = Mapping[str, Any]
 
-# Upserts are stored beside the table's files until there are this many, or they amount to this share of its rows.
-MAX_PENDING_UPSERTS = 8
+# Upserts are stored beside the table's files until they amount to this share of its rows.
 MAX_PENDING_SHARE = 0.5
+# With this many of them, the recent ones are merged with each other.
+MAX_PENDING_UPSERTS = 8
 # How many appended folders a table may gather before it is worth merging the small ones.
 MAX_FOLDERS = 64
 
@@ -53,20 +54,27 @@ class Version:
 
 
 class Table:
-    """A stored table, created empty if it is absent."""
+    """A stored table. While it is absent it reads as empty, and the first write creates it."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, path)
-        self._seen: Version | None = None
-        if not self._folder.exists(_version_file(0)):
-            self._folder.write_new(_version_file(0), json.dumps(asdict(Version(0, spec.ddl))))
+        self._seen = Version(0, spec.ddl)
+
+    def exists(self) -> bool:
+        return self.version().number > 0
+
+    def create(self) -> Table:
+        """Store the table, empty and with its schema, unless it exists."""
+        if not self.exists():
+            self._publish(self.version(), None)
+        return self
 
     def version(self) -> Version:
-        """The current version."""
+        """The current version; its number is 0 while the table is absent."""
         number = self._newest_number()
-        if self._seen is None or self._seen.number != number:
+        if self._seen.number != number:
             self._seen = Version(**json.loads(self._folder.read_text(_version_file(number))))
         if self._seen.schema != self.spec.ddl:
             raise TableError(f"{self._folder.path} has the columns ({self._seen.schema}), not ({self.spec.ddl})")
@@ -119,21 +127,20 @@ class Table:
     def upsert(self, rows: DataFrame, marks: Marks | None = None, row_count: int | None = None) -> None:
         """Let ``rows`` replace all stored rows that have one of their keys.
 
-        A small upsert writes only its own rows, and reads apply it. Once upserts pile up, or the ``row_count`` of
-        materialized rows says that this one is large, the table is rewritten instead. So the cost of writing follows
-        the size of the changes.
+        A small upsert writes only its own rows, and reads apply it. The table is rewritten once the upserts are a large
+        share of it, counting these rows if they are materialized and their ``row_count`` is given. So the cost of
+        writing follows the size of the changes.
         """
         version = self.version()
         pending_rows = sum(version.upserts.values()) + (row_count or 0)
-        is_large = pending_rows > MAX_PENDING_SHARE * sum(version.base.values())
         if not version.base:
             changed = replace(version, base=self._write(rows))
-        elif is_large or len(version.upserts) >= MAX_PENDING_UPSERTS:
+        elif pending_rows > MAX_PENDING_SHARE * sum(version.base.values()):
             changes = self._conform(materialize(rows) if row_count is None else rows)
             merged = overlay(self.read(version), changes, self.spec.key)
             changed = replace(version, base=self._write(merged), upserts={})
         else:
-            changed = replace(version, upserts=version.upserts | self._write(rows))
+            changed = replace(version, upserts=self._with_room(version.upserts) | self._write(rows))
         self._publish(changed, marks)
 
     def merge_small_folders(self) -> None:
@@ -156,6 +163,17 @@ class Table:
         location = Folder(self.spark, path).resolve(".")
         self._publish(replace(self.version(), base={location: self._scan(location).count()}, upserts={}), None)
 
+    def _with_room(self, upserts: dict[str, int]) -> dict[str, int]:
+        """If there are too many upserts, merge the last two and each older one that is no larger than all after it."""
+        if len(upserts) < MAX_PENDING_UPSERTS:
+            return upserts
+        folders, sizes = list(upserts), list(upserts.values())
+        first = len(folders) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        merged = _newest_layer_per_key([self._scan(folder) for folder in folders[first:]], list(self.spec.key))
+        return dict(zip(folders[:first], sizes)) | self._write(merged)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.spec.casts)
 
@@ -188,7 +206,7 @@ class Table:
 
     def _newest_number(self) -> int:
         """Versions have no gaps, so strides that double and then halve find the last one without a listing."""
-        number, stride = self._seen.number if self._seen else 0, 1
+        number, stride = self._seen.number, 1
         while stride:
             if self._folder.exists(_version_file(number + stride)):
                 number, stride = number + stride, stride * 2
@@ -205,7 +223,7 @@ class Store:
         self.root = root.rstrip("/")
 
     def table(self, spec: TableSpec) -> Table:
-        """The table that ``spec`` declares, created empty if it is absent."""
+        """The table that ``spec`` declares."""
         return Table(self.spark, f"{self.root}/{spec.name}", spec)
 
     def read(self, spec: TableSpec) -> DataFrame:

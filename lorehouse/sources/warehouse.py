@@ -15,7 +15,7 @@ class Warehouse(Store):
     def create_tables(self) -> None:
         """Create each standard table that is absent. Tables that exist keep their rows."""
         for spec in WAREHOUSE_TABLES:
-            self.table(spec)
+            self.table(spec).create()
 
     def fill(self, spec: TableSpec, rows: DataFrame) -> int:
         """Replace a table's content with rows from elsewhere, provided that they meet its constraints."""
@@ -24,8 +24,11 @@ class Warehouse(Store):
 
     def register(self, *specs: TableSpec) -> None:
         """Offer the current state of tables, by default the standard ones, to this session's SQL by name."""
-        for spec in specs or WAREHOUSE_TABLES:
-            self.read(spec).createOrReplaceTempView(spec.name)
+        for table in map(self.table, specs or WAREHOUSE_TABLES):
+            if table.exists():
+                table.read().createOrReplaceTempView(table.spec.name)
+            else:
+                self.spark.catalog.dropTempView(table.spec.name)
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run ad-hoc SQL over the standard tables. ``:name`` in the statement stands for a parameter."""

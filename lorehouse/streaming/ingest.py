@@ -15,7 +15,7 @@ from lorehouse.functions.urls import url_id
 from lorehouse.operators.constraints import breaks_a_rule
 from lorehouse.operators.joins import lookup, narrow_to
 from lorehouse.operators.upsert import upsert
-from lorehouse.plans.ingest.extract import key_records
+from lorehouse.plans.ingest.extract import RECORDS_WITHOUT_URL, key_records
 from lorehouse.plans.ingest.pages import page_records, with_page, with_record_values
 from lorehouse.plans.ingest.quarantine import quarantine_spec
 from lorehouse.plans.ingest.records import with_values
@@ -59,22 +59,26 @@ class LandPages(StreamJob):
                 "no_page": F.isnull("page"),
             }
         )
-        with_entity = lookup(rows.dropDuplicates(["fetch_id"]), self._runs, ["run_id"])
-        responses = with_page(with_entity).withColumn("reason", reason)
+        responses = with_page(lookup(rows, self._runs, ["run_id"])).withColumn("reason", reason)
+        listed = page_records(responses.where("reason IS NULL"), "entity_type", "run_id", "fetch_id", "fetched_at")
+        records = key_records(listed, F.col("entity_type"))
         run_together(
             self.spark,
-            lambda: self._land(responses.where("reason IS NULL")),
-            lambda: self._lake.table(UNUSABLE_RESPONSES).upsert(responses.where("reason IS NOT NULL")),
+            lambda: self._land(records.accepted),
+            lambda: self._quarantine(RECORDS_WITHOUT_URL, records.rejected),
+            lambda: self._quarantine(UNUSABLE_RESPONSES, responses.where("reason IS NOT NULL")),
         )
 
     def result(self) -> DataFrame:
         objects = with_record_values(self._lake.objects.read().withColumnRenamed("body", "record"), "name")
         return objects.selectExpr("object_key", "fetch_id", "position", "fetched_at", "name", "record AS body")
 
-    def _land(self, pages: DataFrame) -> None:
-        records = page_records(pages, "entity_type", "run_id", "fetch_id", "fetched_at")
+    def _quarantine(self, spec: TableSpec, rows: DataFrame) -> None:
+        self._lake.table(spec).upsert(rows.dropDuplicates(list(spec.key)))
+
+    def _land(self, records: DataFrame) -> None:
         newest = NewestRows(self.state.table(self._ORIGINS), ["fetched_at", "fetch_id", "position"])
-        advance = newest.compare(key_records(records, F.col("entity_type"), self._lake).accepted)
+        advance = newest.compare(records)
         self._lake.put(advance.after.withColumn("written_at", moment(self.now())))
         newest.remember(advance)
 

@@ -49,11 +49,11 @@ class LiveMart(StreamJob):
         newest, summary = self._newest().table, self.state.table(self.summary.spec)
 
         def remember_people() -> None:
-            if newest.version().number == 0:
+            if not newest.exists():
                 newest.replace(people.withColumns({name: F.lit(None) for name in names(self.order)}))
 
         def summarize_people() -> None:
-            if summary.version().number == 0:
+            if not summary.exists():
                 summary.replace(self.summary.build(people))
             self._publish()
 

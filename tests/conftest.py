@@ -27,7 +27,9 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardCatalogue(0).tables())
+    """Edge-case tables. Set ``AWKWARD_SEED`` to try other ones."""
+    tables = AwkwardCatalogue(int(os.environ.get("AWKWARD_SEED", "0"))).tables()
+    return write_tables(tmp_path_factory.mktemp("awkward"), **tables)
 
 
 @pytest.fixture(scope="session")

@@ -26,11 +26,12 @@ def pairs(spark, start, end, value):
     return spark.range(start, end, 1, 1).select(F.col("id").alias("key"), F.lit(value).alias("value"))
 
 
-def test_a_new_table_is_empty_and_opening_it_again_keeps_its_rows(spark, warehouse):
+def test_an_absent_table_reads_as_empty_and_creating_it_again_keeps_its_rows(spark, warehouse):
     assert warehouse.read(PAIRS).dtypes == [("key", "bigint"), ("value", "string")]
-    assert warehouse.read(PAIRS).isEmpty()
+    assert warehouse.read(PAIRS).isEmpty() and not Path(warehouse.root).exists()
+    assert warehouse.table(PAIRS).create().exists()
     assert warehouse.table(PAIRS).replace(pairs(spark, 0, 3, "a")) == 3
-    assert warehouse.table(PAIRS).append(pairs(spark, 3, 4, "b")) == 1
+    assert warehouse.table(PAIRS).create().append(pairs(spark, 3, 4, "b")) == 1
     assert rows_of(warehouse.read(PAIRS)) == [(0, "a"), (1, "a"), (2, "a"), (3, "b")]
 
 
@@ -64,17 +65,21 @@ def test_the_second_of_two_writers_fails(spark, warehouse):
     assert rows_of(warehouse.read(PAIRS)) == [(0, "first")]
 
 
-def test_small_upserts_leave_the_stored_files_alone_until_they_pile_up(spark, warehouse):
+def test_upserts_leave_the_stored_files_alone_until_they_are_half_the_table(spark, warehouse):
     table = warehouse.table(PAIRS)
-    table.replace(pairs(spark, 0, 100, "base"))
-    base, expected = table.version().base, dict.fromkeys(range(100), "base")
+    table.replace(pairs(spark, 0, 200, "base"))
+    table.upsert(pairs(spark, 160, 200, "large"))
+    untouched, expected = table.folders_in_use(), {key: "base" if key < 160 else "large" for key in range(200)}
     for step in range(MAX_PENDING_UPSERTS + 1):
-        assert table.version().base == base
         value = None if step % 2 else str(step)
-        table.upsert(pairs(spark, 95 + step, 98 + step, value))
-        expected |= dict.fromkeys(range(95 + step, 98 + step), value)
+        table.upsert(pairs(spark, 195 + step, 198 + step, value))
+        expected |= dict.fromkeys(range(195 + step, 198 + step), value)
         assert rows_of(table.read()) == sorted(expected.items())
-    assert table.version().upserts == {}
+        assert table.folders_in_use()[:2] == untouched and len(table.version().upserts) <= MAX_PENDING_UPSERTS
+
+    table.upsert(pairs(spark, 0, 60, "last"), row_count=60)
+    assert rows_of(table.read()) == sorted((expected | dict.fromkeys(range(60), "last")).items())
+    assert len(table.folders_in_use()) == 1
 
 
 def test_a_read_skips_unwanted_keys_only_if_the_wanted_ones_can_be_broadcast(spark, warehouse, large_cluster):
@@ -100,7 +105,7 @@ def test_small_appended_folders_are_merged_and_large_ones_left(spark, warehouse,
 
 
 def test_a_table_with_other_columns_is_refused(warehouse):
-    warehouse.table(PAIRS)
+    warehouse.table(PAIRS).create()
     with pytest.raises(TableError, match="has the columns"):
         warehouse.read(replace(PAIRS, fields=fields(key="string")))
 
@@ -118,6 +123,9 @@ def test_filling_checks_constraints_and_sql_sees_the_tables(spark, warehouse):
     with pytest.raises(DataQualityError):
         warehouse.fill(PEOPLE, frame(spark, PEOPLE, [person(3), person(3)]))
     assert rows_of(warehouse.sql("SELECT api_id FROM people WHERE name = :name", name="Bex")) == [(2,)]
+    with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
+        warehouse.sql("SELECT * FROM dm_gender_stats")
+    warehouse.create_tables()
     assert warehouse.sql("SELECT * FROM dm_gender_stats").isEmpty()
 
 

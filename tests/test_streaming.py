@@ -12,7 +12,7 @@ from lorehouse.plans.ingest.extract import RECORDS_WITHOUT_URL
 from lorehouse.plans.loading.feed import REFUSED_ROWS
 from lorehouse.schema import API_PAGES, EXTRACT_RUNS, PEOPLE, PEOPLE_FEED
 from lorehouse.sources.dataset import RUN_TIME, Dataset
-from lorehouse.sources.table import Table
+from lorehouse.sources.table import Store, Table
 from lorehouse.streaming import crosscheck, ingest, queries
 from lorehouse.streaming.job import StreamJob
 from tests.catalogue import JUNE, arrow_table, crawl_run, feed_row, frame, page, record
@@ -113,6 +113,17 @@ def test_a_running_stream_publishes_each_delivery_and_keeps_ids(tmp_path, wareho
     assert rows_of(warehouse.read(REFUSED_ROWS), "row_id") == [(2,)]
 
 
+def test_deliveries_are_bounded_in_size_and_a_new_checkpoint_gives_new_receipts(spark, tmp_path, warehouse):
+    inbox = str(tmp_path / "inbox")
+    for row_id in range(3):
+        frame(spark, PEOPLE_FEED, [feed_row(row_id, 1, 1)]).coalesce(1).write.parquet(inbox, "append")
+    with mock.patch.object(ingest.EnrichFeed, "apply") as apply:
+        for target in (warehouse, warehouse, Store(spark, str(tmp_path / "elsewhere"))):
+            ingest.EnrichFeed(target).start(inbox, max_delivery_bytes=1).awaitTermination()
+    receipts = [str(call.args[1]) for call in apply.call_args_list]
+    assert len(receipts) == len(set(receipts)) == 6
+
+
 def test_landing_quarantines_unusable_responses_and_records(spark, lake):
     good = page(1, 1, "a", [record(1), {"name": "No Url"}])
     flaws = [{}, {"fetch_id": 2, "status": 503}, {"fetch_id": 3, "run_id": 2}, {"fetch_id": 4, "body": "{}"}]
