@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.urls import url_id
 from lorehouse.operators.joins import lookup
+from lorehouse.operators.keyed import latest_per_key
 from lorehouse.operators.sequences import following, previous, sequenced
 from lorehouse.plans.ingest.crawls import Crawls
 from lorehouse.plans.ingest.pages import with_record_values
@@ -35,15 +36,8 @@ def audit_runs(crawls: Crawls) -> DataFrame:
 def diff_runs(crawls: Crawls) -> DataFrame:
     """The ids that each complete crawl added to or removed from the previous complete crawl of its listing."""
     reached = materialize(crawls.reached_pages())
-    complete = _outcomes(crawls, reached).where("outcome = 'complete'").select("run_id", "start_url", "started_at")
-    in_order = sequenced(materialize(complete), ["start_url"], ["started_at", "run_id"])
-    neighbours = (
-        in_order.scan(before=previous("run_id"), after=following("run_id"))
-        .rows.selectExpr("run_id", "before.run_id AS run_before", "after.run_id AS run_after")
-        .where("run_before IS NOT NULL OR run_after IS NOT NULL")
-    )
-    compared = lookup(reached.select("run_id", "fetch_id"), neighbours, ["run_id"], "inner")
-    members = with_record_values(crawls.records(compared), "url").withColumn("api_id", url_id("url"))
+    compared = _complete_runs(crawls, reached).where("run_before IS NOT NULL OR run_after IS NOT NULL")
+    members = _members(crawls, reached, compared)
     # A record is on the later side of one comparison and on the earlier side of the next.
     sides = members.selectExpr(
         "api_id", "stack(2, run_id, run_before, 'added', run_after, run_id, 'removed') AS (later, earlier, change)"
@@ -58,6 +52,15 @@ def diff_runs(crawls: Crawls) -> DataFrame:
     )
 
 
+def delisted_records(crawls: Crawls) -> DataFrame:
+    """The ids that some complete crawl had but no listing's latest complete crawl has, and when each was last seen."""
+    reached = materialize(crawls.reached_pages())
+    runs = _complete_runs(crawls, reached).selectExpr("run_id", "started_at", "run_after IS NULL AS is_latest")
+    sightings = _members(crawls, reached, runs).select("api_id", *runs.columns).where("api_id IS NOT NULL")
+    last_seen = latest_per_key(sightings, ["api_id"], ["is_latest", "started_at", "run_id"])
+    return last_seen.where("NOT is_latest").selectExpr("api_id", "run_id AS last_run_id", "started_at AS last_seen_at")
+
+
 def count_stages(crawls: Crawls) -> DataFrame:
     """Per crawl of people: the records extracted, transformed and loadable, and the people among the loadable."""
     records = normalize_people(crawls.records().select("run_id", "record"), "record")
@@ -70,6 +73,20 @@ def count_stages(crawls: Crawls) -> DataFrame:
     return crawls.runs.select("run_id").join(counts, "run_id", "left").fillna(0)
 
 
+def _complete_runs(crawls: Crawls, reached: DataFrame) -> DataFrame:
+    """Each complete run, with the complete runs of its listing just before and after it."""
+    complete = _outcomes(crawls, reached).where("outcome = 'complete'").select("run_id", "start_url", "started_at")
+    in_order = sequenced(materialize(complete), ["start_url"], ["started_at", "run_id"])
+    neighbours = in_order.scan(before=previous("run_id"), after=following("run_id")).rows
+    return neighbours.selectExpr("run_id", "started_at", "before.run_id AS run_before", "after.run_id AS run_after")
+
+
+def _members(crawls: Crawls, reached: DataFrame, runs: DataFrame) -> DataFrame:
+    """The records that ``runs`` reached, each with its ``api_id`` and its run's columns."""
+    pages = lookup(reached.select("run_id", "fetch_id"), runs, ["run_id"], "inner")
+    return with_record_values(crawls.records(pages), "url").withColumn("api_id", url_id("url"))
+
+
 def _outcomes(crawls: Crawls, reached: DataFrame) -> DataFrame:
     """Each run with the totals of its chain, the ``url`` at which the chain stops and the ``outcome``."""
     chains = reached.groupBy("run_id").agg(

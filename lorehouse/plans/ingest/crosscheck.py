@@ -41,7 +41,7 @@ crawled AS (
     FROM {PAGE_RECORDS} r JOIN chain c USING (fetch_id) JOIN extract_runs e ON e.run_id = c.run_id
 )"""
 
-_WITH_OUTCOME = f"""{WITH_CHAIN},
+WITH_OUTCOME = f"""{WITH_CHAIN},
 ending AS (
     SELECT r.*, CASE WHEN l.url IS NULL THEN r.start_url ELSE l.next END AS stop_url
     FROM extract_runs r LEFT JOIN (SELECT * FROM chain {last_per("run_id", "step")}) l USING (run_id)
@@ -95,7 +95,7 @@ FROM extract_runs r LEFT JOIN {with_person("crawled", "record")} USING (run_id)
 WHERE r.entity_type = 'people'
 GROUP BY run_id"""
 
-RUN_AUDIT_SQL = f"""{_WITH_OUTCOME}
+RUN_AUDIT_SQL = f"""{WITH_OUTCOME}
 SELECT run_id, outcome, CASE WHEN outcome = 'broken' THEN stop_url END AS resume_url,
        (SELECT count(*) FROM chain WHERE run_id = j.run_id) AS pages,
        (SELECT count(*) FROM crawled WHERE run_id = j.run_id) AS records,
@@ -106,7 +106,7 @@ SELECT run_id, outcome, CASE WHEN outcome = 'broken' THEN stop_url END AS resume
         WHERE run_id = j.run_id) AS failed_fetches
 FROM ended j"""
 
-RUN_DIFF_SQL = f"""{_WITH_OUTCOME},
+RUN_DIFF_SQL = f"""{WITH_OUTCOME},
 pair AS (
     SELECT run_id, lag(run_id) OVER (PARTITION BY start_url ORDER BY started_at, run_id) AS previous_run_id
     FROM ended WHERE outcome = 'complete' QUALIFY previous_run_id IS NOT NULL

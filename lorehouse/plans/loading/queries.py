@@ -1,4 +1,7 @@
-"""The loading jobs, run on a folder of Parquet tables."""
+"""The loading jobs, run on a folder of Parquet tables.
+
+With ``strict``, bad data fails a job instead of being set aside.
+"""
 
 from __future__ import annotations
 
@@ -29,19 +32,19 @@ from lorehouse.sources.database import trial_database
 from lorehouse.sources.dataset import RUN_TIME, Dataset
 
 
-def people_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+def people_etl(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The whole ingest job, from API pages through the lake to the warehouse. Returns the people table."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(PEOPLE)
-    run_people_etl(data.read(EXTRACT_RUNS), data.read(API_PAGES), data.lake(), warehouse, RUN_TIME)
+    run_people_etl(data.read(EXTRACT_RUNS), data.read(API_PAGES), data.lake(), warehouse, RUN_TIME, strict)
     return warehouse.read(PEOPLE)
 
 
-def etl_then_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_then_marts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The ingest job and then the mart job. Returns the three marts, stacked."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(PEOPLE)
-    run_etl_then_marts(spark, data_dir, data.lake().root, warehouse.root, RUN_TIME)
+    run_etl_then_marts(spark, data_dir, data.lake().root, warehouse.root, RUN_TIME, strict)
     return stacked_marts(warehouse)
 
 

@@ -1,4 +1,7 @@
-"""The marts and statistics, run on a folder of Parquet tables."""
+"""The marts and statistics, run on a folder of Parquet tables.
+
+With ``strict``, a height or mass that is no number fails a refresh instead of counting as missing.
+"""
 
 from __future__ import annotations
 
@@ -15,19 +18,19 @@ from lorehouse.sources.dataset import RUN_TIME, Dataset
 from lorehouse.sources.warehouse import Warehouse
 
 
-def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_marts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The whole mart job. Returns the three marts as read back, stacked."""
-    return serving.stacked_marts(_refreshed(spark, data_dir, *refresh.STANDARD_MARTS))
+    return serving.stacked_marts(_refreshed(spark, data_dir, *refresh.STANDARD_MARTS, strict=strict))
 
 
-def gender_stats_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_stats_mart(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Rebuild the mart of head count, mean height and mass, and height range per gender."""
-    return _refreshed(spark, data_dir, refresh.GENDER_MART).read(GENDER_STATS)
+    return _refreshed(spark, data_dir, refresh.GENDER_MART, strict=strict).read(GENDER_STATS)
 
 
-def top_characters_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_characters_mart(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Rebuild the mart of the five tallest, heaviest and shortest people."""
-    return _refreshed(spark, data_dir, refresh.TOP_MART).read(TOP_CHARACTERS)
+    return _refreshed(spark, data_dir, refresh.TOP_MART, strict=strict).read(TOP_CHARACTERS)
 
 
 def eye_color_stats_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +124,9 @@ def birth_cohort_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.birth_cohorts(Dataset(spark, data_dir).read(PEOPLE))
 
 
-def _refreshed(spark: SparkSession, data_dir: str, *marts: refresh.Mart) -> Warehouse:
+def _refreshed(spark: SparkSession, data_dir: str, *marts: refresh.Mart, strict: bool = False) -> Warehouse:
     warehouse = Dataset(spark, data_dir).warehouse(PEOPLE)
-    refresh.refresh_marts(warehouse, RUN_TIME, marts)
+    refresh.refresh_marts(warehouse, RUN_TIME, marts, strict)
     return warehouse
 
 

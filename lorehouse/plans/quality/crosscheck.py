@@ -9,9 +9,13 @@ from lorehouse.plans.crosscheck import (
     MASS,
     PERSON_LIMITS,
     each,
+    last_per,
     percentage,
+    url_id,
     with_person,
+    with_values,
 )
+from lorehouse.plans.ingest.crosscheck import WITH_OUTCOME
 
 _CHANGED_COLUMNS = "concat_ws(',', " + each("if(i.{} IS DISTINCT FROM p.{}, '{}', NULL)", ATTRIBUTES) + ")"
 _TEXT_ROWS = f"unnest({list(PERSON_LIMITS)}) AS column_name, unnest([{each('{}', PERSON_LIMITS)}]) AS content"
@@ -75,6 +79,17 @@ SELECT entity_type, json_key,
        min(loaded_at) AS first_seen, max(loaded_at) AS last_seen
 FROM entry GROUP BY 1, 2, 3"""
 
+VANISHED_PEOPLE_SQL = f"""{WITH_OUTCOME},
+complete AS (FROM ended WHERE outcome = 'complete' AND entity_type = 'people'),
+member AS (
+    SELECT run_id, started_at, {url_id("url")} AS api_id
+    FROM {with_values("crawled", "record", ["url"])} JOIN complete USING (run_id)
+),
+listed AS (FROM member SEMI JOIN (FROM complete {last_per("start_url", "started_at, run_id")}) USING (run_id))
+SELECT api_id, name, run_id AS last_run_id, started_at AS last_seen_at
+FROM people JOIN member USING (api_id) ANTI JOIN listed USING (api_id)
+{last_per("api_id", "started_at, run_id")}"""
+
 MALFORMED_MEASURES_SQL = f"""
 SELECT api_id, 'height' AS column_name, name, height AS raw_value FROM people
 WHERE height <> 'unknown' AND {HEIGHT} IS NULL

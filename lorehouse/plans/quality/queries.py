@@ -4,9 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lorehouse.plans.ingest.audit import delisted_records
+from lorehouse.plans.ingest.crawls import Crawls
 from lorehouse.plans.ingest.quarantine import rejected_objects
 from lorehouse.plans.quality import pending, raw, stored
-from lorehouse.schema import LAKE_OBJECTS, PEOPLE, PEOPLE_FEED, PERSON_TEXTS, PLANETS, RAW_RECORDS, names
+from lorehouse.schema import (
+    API_PAGES,
+    EXTRACT_RUNS,
+    LAKE_OBJECTS,
+    PEOPLE,
+    PEOPLE_FEED,
+    PERSON_TEXTS,
+    PLANETS,
+    RAW_RECORDS,
+    names,
+)
 from lorehouse.sources.dataset import Dataset
 
 
@@ -44,6 +56,13 @@ def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.schema_drift(Dataset(spark, data_dir).read(RAW_RECORDS))
 
 
+def vanished_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored people whom the API used to list and no longer does. Loads never delete, so the marts count them."""
+    data = Dataset(spark, data_dir)
+    delisted = delisted_records(Crawls.of_entity("people", data.read(EXTRACT_RUNS), data.read(API_PAGES)))
+    return data.read(PEOPLE).select("api_id", "name").join(delisted, "api_id")
+
+
 def measure_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored heights and masses that would make a strict mart refresh fail."""
     return stored.malformed_measures(Dataset(spark, data_dir).read(PEOPLE))

@@ -1,4 +1,4 @@
-"""Comparing results with DuckDB, and making a job stop at a chosen point."""
+"""Comparing results with DuckDB, and the conditions that jobs are tested under."""
 
 import json
 from collections import Counter
@@ -8,6 +8,7 @@ from unittest import mock
 import duckdb
 import pytest
 
+from lorehouse.operators import skew
 from lorehouse.sources.table import Table
 from tests.catalogue import INPUT_TABLES
 
@@ -45,6 +46,21 @@ def rows_of(result, *columns):
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def as_on_a_large_cluster(spark):
+    """Make small tables take the paths of large ones: no broadcasts, and hot keys divided. The zone is not UTC."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/St_Johns"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        with mock.patch.object(skew, "MAX_UNDIVIDED_ROWS", 0):
+            yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def crash_before_publishing(table_name, after=0):
     """Fail the enclosed job when it has written a table's files but not yet published them, ``after`` good writes."""

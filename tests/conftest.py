@@ -4,17 +4,22 @@ import os
 
 import pytest
 
-from lorehouse.operators import skew
 from lorehouse.session import build_session
 from lorehouse.sources.lake import Lake
 from lorehouse.sources.warehouse import Warehouse
 from tests.awkward import AwkwardCatalogue
 from tests.catalogue import write_tables
+from tests.comparing import as_on_a_large_cluster
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # Some tests lose shuffle output during every job, which can hit one stage more often than Spark allows.
+        "spark.stage.maxConsecutiveAttempts": "100",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -38,16 +43,9 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def large_cluster(spark, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, and hot keys divided. The zone is not UTC."""
-    monkeypatch.setattr(skew, "MAX_UNDIVIDED_ROWS", 0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/St_Johns"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+def large_cluster(spark):
+    with as_on_a_large_cluster(spark):
+        yield
 
 
 @pytest.fixture

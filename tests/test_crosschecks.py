@@ -1,5 +1,8 @@
 """Every query that SQL can state, compared with DuckDB on the sample, on awkward tables and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from lorehouse.plans.history import crosscheck as history_sql
@@ -16,7 +19,7 @@ from lorehouse.plans.quality import crosscheck as quality_sql
 from lorehouse.plans.quality import queries as quality
 from lorehouse.streaming import crosscheck as streaming_sql
 from lorehouse.streaming import queries as streaming
-from tests.comparing import assert_matches_sql, rows_of, run_sql
+from tests.comparing import as_on_a_large_cluster, assert_matches_sql, rows_of, run_sql
 
 EXPECTED = {
     ingest.flatten_pages: ingest_sql.FLATTENED_PAGES_SQL,
@@ -71,6 +74,7 @@ EXPECTED = {
     quality.rejected_lake_objects: quality_sql.REJECTED_OBJECTS_SQL,
     quality.lake_warehouse_reconcile: quality_sql.RECONCILIATION_SQL,
     quality.raw_schema_drift: quality_sql.SCHEMA_DRIFT_SQL,
+    quality.vanished_people: quality_sql.VANISHED_PEOPLE_SQL,
     quality.measure_cast_errors: quality_sql.MALFORMED_MEASURES_SQL,
     quality.people_column_profile: quality_sql.COLUMN_PROFILE_SQL,
     quality.orphan_homeworlds: quality_sql.ORPHAN_HOMEWORLDS_SQL,
@@ -94,26 +98,25 @@ JSON_COLUMNS = {
     streaming.stream_land_pages: ["body"],
 }
 
-every_query = pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-
-
-def check(spark, query, data_dir):
-    assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query], JSON_COLUMNS.get(query, ()))
-
 
-@every_query
-def test_sample_tables(spark, sample_dir, query):
-    check(spark, query, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The finished comparison of each selected query. They run side by side, as small tables leave most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query], JSON_COLUMNS.get(query, ()))
 
-@every_query
-def test_awkward_tables_without_broadcasts(spark, awkward_dir, large_cluster, query):
-    check(spark, query, awkward_dir)
+    conditions = as_on_a_large_cluster(spark) if request.param == "awkward_dir" else nullcontext()
+    with conditions, ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
 
 
-@every_query
-def test_empty_tables(spark, empty_dir, query):
-    check(spark, query, empty_dir)
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
