@@ -163,7 +163,7 @@ def _emit(result: DataFrame, given: argparse.Namespace) -> None:
 
 _ARGUMENTS = {
     "statement": {"help": "a Spark SQL statement"},
-    "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": QUERIES, "metavar": "query", "help": "a name that the list command prints"},
     "job": {"choices": STREAMS, "metavar": "job", "help": "one of: %(choices)s"},
     "path": {"help": "the input"},
     "--lake": {"required": True, "help": "the lake's folder"},
@@ -205,7 +205,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for argument in accepted.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.set_defaults(run=run, run_time=utc_now())
+    commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     given = parser.parse_args(arguments)
+    if given.run is None:
+        print("\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items()))
+        return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lorehouse").setLevel(logging.INFO)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.times import JSON_TIME_OPTIONS
 
-# Dividing an input of up to this many rows takes longer than one task needs for all of it.
-MAX_UNDIVIDED_ROWS = 10_000
+# In an input of up to this many rows, no key is worth cutting.
+MAX_UNDIVIDED_ROWS = 2_000
 ROWS_PER_SLICE = 2_000_000
 SLICES_PER_CORE = 4
 MAX_SLICES = 16_384
@@ -54,12 +54,12 @@ class HotKeys:
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None
 ) -> HotKeys | None:
-    """The hot keys of ``rows``, or None if there are none. Without ``keys`` all rows belong to one key.
+    """The hot keys of ``rows``, or None if there are none. Without ``keys`` all rows form one hot key.
 
     Passing a known ``row_count`` saves counting.
     """
     total = rows.count() if row_count is None else row_count
-    if total <= MAX_UNDIVIDED_ROWS:
+    if total <= (MAX_UNDIVIDED_ROWS if keys else 0):
         return None
     cores = rows.sparkSession.sparkContext.defaultParallelism
     slices = min(max(math.ceil(total / ROWS_PER_SLICE), SLICES_PER_CORE * cores), MAX_SLICES)

@@ -13,7 +13,7 @@ from lorehouse.functions.times import month_of
 from lorehouse.operators.keyed import latest_per_key
 from lorehouse.plans.history.staging import STAGING_ORDER
 from lorehouse.plans.history.timelines import observations
-from lorehouse.schema import GENDER_FIGURES, TableSpec, fields
+from lorehouse.schema import GENDER_FIGURES, TIME, TableSpec, fields
 from lorehouse.sources.scratch import materialize_measured, scratch_scope
 from lorehouse.sources.warehouse import Warehouse
 
@@ -33,7 +33,8 @@ def backfill_gender_stats(staged: DataFrame, warehouse: Warehouse, month: date |
         snapshots = monthly_gender_stats(staged)
     else:
         wanted = month_of(F.lit(month))
-        snapshots = monthly_gender_stats(staged.where(month_of("loaded_at") <= wanted)).where(F.col("month") == wanted)
+        known_by_then = staged.where(F.col("loaded_at") < F.add_months(wanted, 1).cast(TIME))
+        snapshots = monthly_gender_stats(known_by_then).where(F.col("month") == wanted)
     warehouse.table(GENDER_SNAPSHOTS).upsert(snapshots)
 
 

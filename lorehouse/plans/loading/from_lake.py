@@ -18,6 +18,7 @@ from lorehouse.sources.table import Table
 from lorehouse.sources.warehouse import Warehouse
 
 _LOADED_UNTIL = "lake/loaded_until"
+_LOADED_FOLDERS = "lake/loaded_folders"
 
 
 def last_listed(flat: DataFrame) -> DataFrame:
@@ -34,11 +35,12 @@ def load_new_people(lake: Lake, warehouse: Warehouse, run_time: datetime, strict
     """Upsert the person objects written since the last such load, the most recent one per person.
 
     The first run starts from the table's latest ``updated_at``. The mark for the next run is published together with
-    the rows, so a failed run skips nothing.
+    the rows, so a failed run skips nothing. Files that the last run has read are not opened again.
     """
     people = warehouse.table(PEOPLE)
     since = _loaded_until(people)
-    objects = lake.entity("people")
+    lake_version = lake.objects.version()
+    objects = lake.entity("people", lake_version.without(people.mark(_LOADED_FOLDERS) or []))
     screened = screen_people(objects.where(F.col("written_at") > moment(since)) if since else objects)
     if strict:
         screened.require_all("objects under people/")
@@ -48,7 +50,8 @@ def load_new_people(lake: Lake, warehouse: Warehouse, run_time: datetime, strict
     taken = screened.accepted.select("written_at").union(screened.rejected.select("written_at"))
     until = taken.agg(F.max("written_at")).first()[0] or since
     latest = latest_per_key(screened.accepted, ["api_id"], ["written_at", "object_key"])
-    return upsert(people, latest, run_time, {_LOADED_UNTIL: until and until.isoformat()})
+    marks = {_LOADED_UNTIL: until and until.isoformat(), _LOADED_FOLDERS: lake_version.folders}
+    return upsert(people, latest, run_time, marks)
 
 
 def _loaded_until(people: Table) -> datetime | None:

@@ -15,7 +15,7 @@ from lorehouse.errors import TableError
 from lorehouse.functions.urls import key_folder
 from lorehouse.schema import LAKE_OBJECTS, TIME, Field, TableSpec, fields
 from lorehouse.sources.files import Folder
-from lorehouse.sources.table import Marks, Store, Table
+from lorehouse.sources.table import Marks, Store, Table, Version
 
 _MIN_BYTES_PER_TASK = 16 * 2**20
 _MAX_BYTES_PER_TASK = 512 * 2**20
@@ -39,9 +39,9 @@ class Lake(Store):
     def objects(self) -> Table:
         return self.table(OBJECTS)
 
-    def entity(self, name: str) -> DataFrame:
+    def entity(self, name: str, version: Version | None = None) -> DataFrame:
         """The objects whose key starts with ``<name>/``. Other entities' files are not opened."""
-        return self.objects.read().where(F.col("folder") == name)
+        return self.objects.read(version).where(F.col("folder") == name)
 
     def put(self, objects: DataFrame, marks: Marks | None = None) -> None:
         """Store objects with distinct keys. They replace objects with the same key, and all others stay."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -52,6 +52,18 @@ class Version:
     upserts: dict[str, int] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> list[str]:
+        return [*self.base, *self.upserts]
+
+    def without(self, seen: Collection[str]) -> Version:
+        """Leave out an earlier version's folders. What remains holds every row that has been written since."""
+
+        def unseen(folders: dict[str, int]) -> dict[str, int]:
+            return {folder: rows for folder, rows in folders.items() if folder not in seen}
+
+        return replace(self, base=unseen(self.base), upserts=unseen(self.upserts))
+
 
 class Table:
     """A stored table. While it is absent it reads as empty, and the first write creates it."""
@@ -153,8 +165,7 @@ class Table:
 
     def folders_in_use(self) -> list[str]:
         """The folders of the current version. Others under ``data/`` may go once no running job uses them."""
-        version = self.version()
-        return [self._folder.resolve(folder) for folder in (*version.base, *version.upserts)]
+        return [self._folder.resolve(folder) for folder in self.version().folders]
 
     def adopt(self, path: str) -> None:
         """Make the existing files at ``path`` the content of an unpartitioned table. They are only ever read."""

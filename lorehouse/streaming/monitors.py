@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lorehouse.functions.times import hour_of
+from lorehouse.functions.times import hour_of, moment
 from lorehouse.operators.joins import as_of_join, lookup, narrow_to
 from lorehouse.schema import API_PAGES, RAW_RECORDS, TIME, TableSpec, fields
 from lorehouse.sources.scratch import materialize, materialize_measured
@@ -80,11 +80,17 @@ class FetchRecovery(StreamJob):
     def apply(self, rows: DataFrame, receipt: Marks) -> None:
         fetches, request, order = self.state.table(self._FETCHES), ["run_id", "url"], ("fetched_at", "fetch_id")
         append_once(fetches, rows.distinct(), receipt)
-        # A failure and its recovery can arrive in either order, so all tries of a delivered request are matched anew.
-        tries = materialize(lookup(fetches.read(), rows.select(*request).distinct(), request, "left_semi").distinct())
+        first, last = rows.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+        if first is None:
+            return
+        # A failure and its recovery can arrive in either order, so a delivered request's nearby tries are matched anew.
+        patience, fetched_at = F.expr(self._PATIENCE), F.col("fetched_at")
+        nearby = fetches.read().where(fetched_at.between(moment(first) - patience, moment(last) + patience))
+        tries = materialize(lookup(nearby, rows.select(*request).distinct(), request, "left_semi").distinct())
         succeeded = F.expr("status <=> 200")
-        matched = as_of_join(tries.where(~succeeded), tries.where(succeeded), request, order, order, forward=True)
-        recovery = F.expr(f"if(match.fetched_at <= fetched_at + {self._PATIENCE}, match, NULL)")
+        failures = tries.where(~succeeded & (fetched_at <= moment(last)))
+        matched = as_of_join(failures, tries.where(succeeded), request, order, order, forward=True)
+        recovery = F.when(F.col("match.fetched_at") <= fetched_at + patience, F.col("match"))
         recovered = matched.withColumns({"recovery_id": recovery.fetch_id, "recovered_at": recovery.fetched_at})
         self.target.table(FAILED_FETCHES).upsert(recovered)
 

@@ -6,7 +6,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 
-from lorehouse.cli import main
+from lorehouse.cli import QUERIES, main
 from lorehouse.plans.ingest import live
 from lorehouse.schema import EXTRACT_RUNS, PEOPLE, PEOPLE_FEED, PLANETS, RAW_RECORDS
 from lorehouse.streaming.marts import LiveGenderStats
@@ -67,3 +67,9 @@ def test_a_query_writes_its_result(spark, tmp_path):
     data_dir, output = write_tables(tmp_path, people=[person(1, height="tall")]), str(tmp_path / "result")
     assert main(["query", "measure_cast_errors", data_dir, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output)) == [(1, "height", "Aro", "tall")]
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert main(["list"]) == 0
+    purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert purposes.keys() == QUERIES.keys() and "None" not in purposes.values()

@@ -4,6 +4,7 @@ The corrupted objects here are made up for the tests.
 """
 
 from datetime import datetime
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -145,13 +146,15 @@ def test_the_incremental_mark_moves_only_with_a_published_load(spark, lake, ware
     def loaded():
         return rows_of(load_new_people(lake, warehouse, JULY).rows, "api_id", "action")
 
-    write(1, record(1), day=1)
+    lake.put(frame(spark, LAKE_OBJECTS, [lake_object(f"people/{at}.json", record(at), JANUARY) for at in range(20)]))
     write(2, record(2), day=2)
     write(3, "<html>", day=5)
     with crash_before_publishing("people"):
         loaded()
     assert loaded() == [(2, "update")]
     assert loaded() == []
+    for file in lake.objects.read().inputFiles():
+        Path(file.removeprefix("file://")).write_text("would fail the load if it were opened again")
     write(4, record(4), day=5)
     write(5, record(5), day=6)
     assert loaded() == [(5, "insert")]

@@ -1,6 +1,6 @@
 """Streaming jobs under crashes, and the one whose ids SQL cannot state."""
 
-import time
+import uuid
 from datetime import timedelta
 from unittest import mock
 
@@ -10,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from lorehouse.plans.ingest.extract import RECORDS_WITHOUT_URL
 from lorehouse.plans.loading.feed import REFUSED_ROWS
-from lorehouse.schema import API_PAGES, EXTRACT_RUNS, PEOPLE, PEOPLE_FEED
+from lorehouse.schema import API_PAGES, EXTRACT_RUNS, PEOPLE, PEOPLE_FEED, RAW_RECORDS
 from lorehouse.sources.dataset import RUN_TIME, Dataset
 from lorehouse.sources.table import Store, Table
-from lorehouse.streaming import crosscheck, ingest, queries
+from lorehouse.streaming import crosscheck, ingest, monitors, queries
 from lorehouse.streaming.job import StreamJob
 from tests.catalogue import JUNE, arrow_table, crawl_run, feed_row, frame, page, record
 from tests.comparing import assert_matches_sql, rows_of
@@ -98,7 +98,7 @@ def test_a_running_stream_publishes_each_delivery_and_keeps_ids(tmp_path, wareho
     query = job.start(str(inbox), every="100 milliseconds")
 
     def deliver(*rows):
-        draft = tmp_path / f"{time.monotonic_ns()}.parquet"
+        draft = tmp_path / f"{uuid.uuid4()}.parquet"
         pq.write_table(arrow_table(PEOPLE_FEED, rows), draft)
         draft.rename(inbox / draft.name)
         query.processAllAvailable()
@@ -124,6 +124,24 @@ def test_deliveries_are_bounded_in_size_and_a_new_checkpoint_gives_new_receipts(
     assert len(receipts) == len(set(receipts)) == 6
 
 
+@pytest.mark.parametrize("arrival", [(0, 1, 2, 3), (3, 2, 1, 0)])
+def test_recoveries_do_not_depend_on_the_order_of_single_deliveries(spark, warehouse, arrival):
+    tries = [(0, 500), (10, 200), (15, None), (25, 200)]
+    rows = [
+        page(at, 1, "a", []) | {"fetched_at": JUNE + timedelta(minutes=tries[at][0]), "status": tries[at][1]}
+        for at in arrival
+    ]
+    result = monitors.FetchRecovery(warehouse).replay(frame(spark, API_PAGES, rows).coalesce(1), deliveries=4)
+    assert rows_of(result, "fetch_id", "recovery_id") == [(0, 1), (2, 3)]
+
+
+def test_a_late_row_joins_two_bursts(spark, warehouse):
+    times = [JUNE + timedelta(minutes=minutes) for minutes in (0, 60, 30, 91)]
+    rows = [{"id": at, "entity_type": "people", "api_id": 1, "loaded_at": time} for at, time in enumerate(times)]
+    result = monitors.StagingBursts(warehouse).replay(frame(spark, RAW_RECORDS, rows).coalesce(1))
+    assert rows_of(result, "first_at", "last_at", "row_count") == [(times[0], times[1], 3)]
+
+
 def test_landing_quarantines_unusable_responses_and_records(spark, lake):
     good = page(1, 1, "a", [record(1), {"name": "No Url"}])
     flaws = [{}, {"fetch_id": 2, "status": 503}, {"fetch_id": 3, "run_id": 2}, {"fetch_id": 4, "body": "{}"}]
