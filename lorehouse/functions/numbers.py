@@ -57,7 +57,7 @@ def exact_sum(measure: ColumnOrName) -> Column:
 def quotient(total: ColumnOrName, count: ColumnOrName) -> Column:
     """``total / count`` to two places, or null if ``count`` is zero.
 
-    Decimal division rounds its own result first, which can carry a value that is just below a half over it.
+    The result of a decimal division is already rounded, which can carry a value just below a half over it.
     Cutting off after the third place cannot.
     """
     thousandths = F.call_function("div", as_column(total).cast(EXACT_SUM) * 1000, F.nullifzero(count))

@@ -176,10 +176,11 @@ def trial_database(spark: SparkSession) -> Database:
     """The configured database or, in a local session without one, a new Derby database that only this process sees."""
     if _settings(spark) or not is_local(spark):
         return Database.from_settings(spark)
-    folder = Folder(spark, scratch_folder(spark, "database")).resolve(".").removeprefix("file:")
-    # Derby would otherwise leave its log in the working directory.
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return Database(spark, {"url": f"jdbc:derby:{folder}/catalogue;create=true"})
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    scheme, _, path = Folder(spark, scratch_folder(spark, "database")).resolve("catalogue").partition(":")
+    storage = "directory" if scheme == "file" else "memory"
+    return Database(spark, {"url": f"jdbc:derby:{storage}:{path};create=true"})
 
 
 def _settings(spark: SparkSession) -> dict[str, str]:
