@@ -106,7 +106,8 @@ def _load_new(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _load_planets(spark: SparkSession, given: argparse.Namespace) -> None:
     """Load the lake's planet objects."""
-    from_lake.load_planets(Lake(spark, given.lake), Warehouse(spark, given.warehouse), given.run_time, given.strict)
+    lake, warehouse = Lake(spark, given.lake), Warehouse(spark, given.warehouse)
+    from_lake.load_planets(lake.entity("planets"), lake, warehouse, given.run_time, given.strict)
 
 
 def _stage(spark: SparkSession, given: argparse.Namespace) -> None:

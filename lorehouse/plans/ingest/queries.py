@@ -35,7 +35,8 @@ def extract_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_people(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Flatten the lake's person objects to the warehouse's columns, leaving length limits to the load."""
-    screened = transform.transform_people(Dataset(spark, data_dir).lake(), strict, tolerated=["too_long"])
+    lake = Dataset(spark, data_dir).lake()
+    screened = transform.transform_people(lake.entity("people"), lake, strict, tolerated=["too_long"])
     return screened.accepted.select("object_key", "api_id", *names(PERSON_ATTRIBUTES))
 
 

@@ -21,14 +21,14 @@ def screen_people(objects: DataFrame, tolerated: Collection[str] = ()) -> Screen
     return screen(flat.select(*LAKE_OBJECTS.columns, "api_id", *names(PERSON_ATTRIBUTES), "reason"), "body")
 
 
-def transform_people(lake: Lake, strict: bool = False, tolerated: Collection[str] = ()) -> Screened:
-    """Flatten all person objects in the lake. Rejected ones replace the last quarantine, or fail a ``strict`` run."""
-    return _settle(screen_people(lake.entity("people"), tolerated), lake, "people", strict)
+def transform_people(objects: DataFrame, lake: Lake, strict: bool = False, tolerated: Collection[str] = ()) -> Screened:
+    """Flatten all person objects. Rejected ones replace the lake's last quarantine, or fail a ``strict`` run."""
+    return _settle(screen_people(objects, tolerated), lake, "people", strict)
 
 
-def transform_planets(lake: Lake, strict: bool = False) -> Screened:
-    """Flatten all planet objects in the lake, by the same rules as people."""
-    flat = normalize_planets(lake.entity("planets"))
+def transform_planets(objects: DataFrame, lake: Lake, strict: bool = False) -> Screened:
+    """Flatten all planet objects, by the same rules as people."""
+    flat = normalize_planets(objects)
     screened = screen(flat.select(*LAKE_OBJECTS.columns, "api_id", *names(PLANET_TEXTS), "reason"), "body")
     return _settle(screened, lake, "planets", strict)
 

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorehouse.operators.constraints import breaks_a_rule
-from lorehouse.operators.joins import lookup
 from lorehouse.operators.sequences import sequenced, sum_before
 from lorehouse.operators.upsert import upsert
-from lorehouse.plans.loading.feed import last_handed_over, set_aside
+from lorehouse.plans.loading.feed import last_handed_over, part_batches, set_aside
 from lorehouse.schema import PEOPLE, PERSON_TEXTS, TableSpec, fields
 from lorehouse.session import run_together
 from lorehouse.sources.scratch import materialize, materialize_measured, scratch_scope
@@ -50,11 +49,10 @@ def load_backlog(feed: DataFrame, warehouse: Warehouse, run_time: datetime, thro
     batches, found = materialize_measured(_check_batches(feed), count=F.count("*"), last=F.max("batch_id"))
     if not found["count"]:
         return 0
-    refused = batches.where("bad_rows > 0").select("batch_id")
-    accepted = lookup(feed, refused, ["batch_id"], "left_anti")
+    accepted, refused = part_batches(feed, batches.where("bad_rows > 0"))
     run_together(
         warehouse.spark,
-        lambda: set_aside(lookup(feed, refused, ["batch_id"], "left_semi"), warehouse),
+        lambda: set_aside(refused, warehouse),
         lambda: warehouse.table(LEDGER).upsert(_ledger_entries(batches, accepted, people.read())),
     )
     upsert(people, last_handed_over(accepted), run_time, {_LAST_BATCH: found["last"]})

@@ -54,7 +54,7 @@ def run_people_etl(
     extracted = already_extracted(lake, run_time)
     if extracted is None:
         extracted = extract(runs, responses, lake, run_time)
-    flat = transform_people(lake, strict)
+    flat = transform_people(lake.entity("people"), lake, strict)
 
     def finished(changes: Changes) -> Marks:
         return {_RUN: run_time.isoformat(), _COUNTS: asdict(EtlCounts(extracted, flat.accepted_count, changes.count))}

@@ -14,7 +14,7 @@ from lorehouse.plans.ingest.quarantine import rejected_objects
 from lorehouse.plans.ingest.transform import screen_people, transform_planets
 from lorehouse.schema import PEOPLE, PLANETS
 from lorehouse.sources.lake import Lake
-from lorehouse.sources.table import Table
+from lorehouse.sources.table import Marks, Table
 from lorehouse.sources.warehouse import Warehouse
 
 _LOADED_UNTIL = "lake/loaded_until"
@@ -26,21 +26,35 @@ def last_listed(flat: DataFrame) -> DataFrame:
     return latest_per_key(flat, ["api_id"], ["object_key"])
 
 
-def load_planets(lake: Lake, warehouse: Warehouse, run_time: datetime, strict: bool = False) -> Changes:
-    """Upsert all planet objects in the lake into ``planets``."""
-    return upsert(warehouse.table(PLANETS), last_listed(transform_planets(lake, strict).accepted), run_time)
+def load_planets(
+    objects: DataFrame, lake: Lake, warehouse: Warehouse, run_time: datetime, strict: bool = False
+) -> Changes:
+    """Upsert planet objects into ``planets``. Invalid ones go to the lake's quarantine."""
+    return upsert(warehouse.table(PLANETS), last_listed(transform_planets(objects, lake, strict).accepted), run_time)
 
 
 def load_new_people(lake: Lake, warehouse: Warehouse, run_time: datetime, strict: bool = False) -> Changes:
+    """:func:`load_recent_objects` from the lake, without opening the files that the last run has read."""
+    version = lake.objects.version()
+    unread = lake.entity("people", version.without(warehouse.table(PEOPLE).mark(_LOADED_FOLDERS) or []))
+    return load_recent_objects(unread, lake, warehouse, run_time, strict, {_LOADED_FOLDERS: version.folders})
+
+
+def load_recent_objects(
+    objects: DataFrame,
+    lake: Lake,
+    warehouse: Warehouse,
+    run_time: datetime,
+    strict: bool = False,
+    marks: Marks | None = None,
+) -> Changes:
     """Upsert the person objects written since the last such load, the most recent one per person.
 
-    The first run starts from the table's latest ``updated_at``. The mark for the next run is published together with
-    the rows, so a failed run skips nothing. Files that the last run has read are not opened again.
+    The first run starts from the table's latest ``updated_at``. The time for the next run to start from is published
+    together with the rows, so a failed run skips nothing. Invalid objects go to the lake's quarantine.
     """
     people = warehouse.table(PEOPLE)
     since = _loaded_until(people)
-    lake_version = lake.objects.version()
-    objects = lake.entity("people", lake_version.without(people.mark(_LOADED_FOLDERS) or []))
     screened = screen_people(objects.where(F.col("written_at") > moment(since)) if since else objects)
     if strict:
         screened.require_all("objects under people/")
@@ -50,8 +64,7 @@ def load_new_people(lake: Lake, warehouse: Warehouse, run_time: datetime, strict
     taken = screened.accepted.select("written_at").union(screened.rejected.select("written_at"))
     until = taken.agg(F.max("written_at")).first()[0] or since
     latest = latest_per_key(screened.accepted, ["api_id"], ["written_at", "object_key"])
-    marks = {_LOADED_UNTIL: until and until.isoformat(), _LOADED_FOLDERS: lake_version.folders}
-    return upsert(people, latest, run_time, marks)
+    return upsert(people, latest, run_time, {**(marks or {}), _LOADED_UNTIL: until and until.isoformat()})
 
 
 def _loaded_until(people: Table) -> datetime | None:

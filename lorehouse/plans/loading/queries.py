@@ -80,7 +80,7 @@ def load_planets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the lake's planet objects. Returns the planets table."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(PLANETS)
-    from_lake.load_planets(data.lake("planets"), warehouse, RUN_TIME)
+    from_lake.load_planets(data.objects("planets"), data.empty_lake(), warehouse, RUN_TIME)
     return warehouse.read(PLANETS)
 
 
@@ -89,14 +89,14 @@ def planets_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake, warehouse = data.lake("planets"), data.warehouse(PLANETS)
     extract(data.read(EXTRACT_RUNS), data.read(API_PAGES), lake, RUN_TIME, "planets")
-    from_lake.load_planets(lake, warehouse, RUN_TIME)
+    from_lake.load_planets(lake.entity("planets"), lake, warehouse, RUN_TIME)
     return warehouse.read(PLANETS)
 
 
 def incremental_lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the person objects written since the last load. Returns the people inserted or updated."""
     data = Dataset(spark, data_dir)
-    changes = from_lake.load_new_people(data.lake("people"), data.warehouse(PEOPLE), RUN_TIME)
+    changes = from_lake.load_recent_objects(data.objects("people"), data.empty_lake(), data.warehouse(PEOPLE), RUN_TIME)
     return changes.rows.select("api_id", "action", *names(PERSON_ATTRIBUTES), "created_at", "updated_at")
 
 

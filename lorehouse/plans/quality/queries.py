@@ -41,7 +41,7 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_lake_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine each person object that would abort a strict ingest, and name it with the reason."""
     data = Dataset(spark, data_dir)
-    quarantined = data.empty_lake().refresh(rejected_objects("people"), raw.rejected_people(data.read(LAKE_OBJECTS)))
+    quarantined = data.empty_lake().refresh(rejected_objects("people"), raw.rejected_people(data.objects("people")))
     return quarantined.select("object_key", "reason", "written_at")
 
 

@@ -26,6 +26,11 @@ class Dataset:
         """One of the tables, with its declared schema."""
         return self.spark.read.schema(spec.ddl).parquet(self._path(spec))
 
+    def objects(self, entity: str) -> DataFrame:
+        """The lake objects whose key starts with ``<entity>/``."""
+        objects = self.read(LAKE_OBJECTS)
+        return objects.where(objects.object_key.startswith(f"{entity}/"))
+
     def warehouse(self, *specs: TableSpec) -> Warehouse:
         """A new warehouse in scratch space that starts with the given tables. Only partitioned ones are copied."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
@@ -42,8 +47,8 @@ class Dataset:
 
     def lake(self, entity: str | None = None) -> Lake:
         """A new lake in scratch space that starts with the dataset's objects, or with those of one entity."""
-        lake, objects = self.empty_lake(), self.read(LAKE_OBJECTS)
-        lake.put(objects.where(objects.object_key.startswith(f"{entity}/")) if entity else objects)
+        lake = self.empty_lake()
+        lake.put(self.objects(entity) if entity else self.read(LAKE_OBJECTS))
         return lake
 
     def _path(self, spec: TableSpec) -> str:
