@@ -14,7 +14,7 @@ from lorehouse.operators.joins import lookup
 from lorehouse.operators.upsert import assign_ids, highest_id
 from lorehouse.schema import API_PAGES, EXTRACT_RUNS, TableSpec, fields
 from lorehouse.sources.scratch import materialize_measured, scratch_scope
-from lorehouse.sources.table import Store
+from lorehouse.sources.table import Store, Table
 from lorehouse.sources.web_api import CrawlPolicy, Transport, fetch_listings, http_get
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,6 @@ def register_runs(store: Store, start_urls: Sequence[str], run_time: datetime, e
     return table.read().where(is_this_run)
 
 
-@scratch_scope()
 def crawl(runs: DataFrame, store: Store, transport: Transport = http_get, policy: CrawlPolicy = CrawlPolicy()) -> int:
     """Fetch the listing of every run to its end, and return the number of responses saved.
 
@@ -47,18 +46,26 @@ def crawl(runs: DataFrame, store: Store, transport: Transport = http_get, policy
     saved_links = lookup(_links(table.read()), runs.select("run_id"), ["run_id"], "left_semi")
     wanted = runs.selectExpr("run_id", "start_url AS url").union(saved_links)
     first_id = last_id = table.mark(_LAST_FETCH) or 0
-    while True:
-        missing = wanted.distinct().join(table.read().where("is_page"), _REQUEST, "left_anti")
-        frontier, found = materialize_measured(missing, listings=F.count("*"))
-        if not found["listings"]:
-            return last_id - first_id
-        leg, fetched = materialize_measured(fetch_listings(frontier, transport, policy), responses=F.count("*"))
-        numbered = assign_ids(leg, ["run_id", "fetched_at", "step"], after=last_id).withColumnRenamed("id", "fetch_id")
-        last_id += fetched["responses"]
-        table.append(numbered, {_LAST_FETCH: last_id})
-        table.merge_small_folders()
-        log.info("saved %d responses from %d listings", fetched["responses"], found["listings"])
+    while saved := _save_leg(wanted, table, last_id, transport, policy):
+        leg = table.read().where(F.col("fetch_id") > last_id)
         wanted = _links(leg).join(leg, _REQUEST, "left_anti")
+        last_id += saved
+    return last_id - first_id
+
+
+@scratch_scope()
+def _save_leg(wanted: DataFrame, table: Table, last_id: int, transport: Transport, policy: CrawlPolicy) -> int:
+    """Crawl on from each wanted URL that has no page yet, and return the number of responses saved."""
+    missing = wanted.distinct().join(table.read().where("is_page"), _REQUEST, "left_anti")
+    frontier, found = materialize_measured(missing, listings=F.count("*"))
+    if not found["listings"]:
+        return 0
+    responses, fetched = materialize_measured(fetch_listings(frontier, transport, policy), count=F.count("*"))
+    numbered = assign_ids(responses, ["run_id", "fetched_at", "step"], last_id, fetched["count"])
+    table.append(numbered.withColumnRenamed("id", "fetch_id"), {_LAST_FETCH: last_id + fetched["count"]})
+    table.merge_small_folders()
+    log.info("saved %d responses from %d listings", fetched["count"], found["listings"])
+    return fetched["count"]
 
 
 def _links(responses: DataFrame) -> DataFrame:

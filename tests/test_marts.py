@@ -71,6 +71,16 @@ def test_a_second_refresh_leaves_no_old_rows(spark, refreshed):
     assert [refreshed.read(spec).count() for spec in MARTS] == [1, 3, 1]
 
 
+@pytest.mark.parametrize("applied_per_mart", [0, 10])
+def test_the_marts_see_upserts_that_are_still_stored_beside_the_table(spark, refreshed, applied_per_mart):
+    people = refreshed.table(PEOPLE)
+    people.upsert(frame(spark, PEOPLE, [person(6, "Fen", height="1")]))
+    assert people.version().upserts
+    with mock.patch("lorehouse.plans.marts.refresh._MAX_UPSERTS_APPLIED_PER_MART", applied_per_mart):
+        refresh_marts(refreshed, AUGUST)
+    assert [serving.read_ranking(refreshed, name).first().name for name in ("tallest", "shortest")] == ["Dov", "Fen"]
+
+
 def test_a_strict_refresh_keeps_the_marts_that_read_a_malformed_measure(spark, refreshed):
     refreshed.table(PEOPLE).append(frame(spark, PEOPLE, [person(7, "Gil", height="1,000", mass="1,000")]))
     with pytest.raises(DataQualityError, match="1 heights and masses"):
