@@ -36,12 +36,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_new(self, name: str, text: str) -> bool:
+    def write_new(self, name: str, content: str | bytes) -> bool:
         """Make a file appear with its whole content at once. Returns False if the name is taken."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         return self.move(draft, name)
