@@ -5,7 +5,6 @@ A word is a run of anything but ASCII white space.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# Array operations need about twenty times the memory of their text, so batches are cut down to this many bytes.
-BATCH_BYTES = 2 << 20
-
 
 @dataclass(frozen=True)
 class Words:
@@ -30,16 +26,16 @@ class Words:
         """Split ``texts``. A null text has no words."""
         if isinstance(texts, pa.ChunkedArray):
             texts = texts.combine_chunks()
-        lists = pc.ascii_split_whitespace(texts.fill_null(""))
-        encoded = lists.flatten().dictionary_encode()
-        words = cls(encoded.dictionary, encoded.indices.to_numpy(), lists.value_lengths().to_numpy().astype(np.int64))
-        return words.respelt(words.vocabulary)
+        words, counts = _flatten(pc.ascii_split_whitespace(texts.fill_null("")))
+        encoded = words.dictionary_encode()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
-    def respelt(self, vocabulary: pa.Array) -> Words:
-        """The same texts with a new spelling for each entry of the vocabulary. Words that become empty are left out."""
-        kept = (pc.binary_length(vocabulary).to_numpy() > 0)[self.codes]
-        lost = np.bincount(self.text_at(np.flatnonzero(~kept)), minlength=len(self.counts))
-        return Words(vocabulary, self.codes[kept], self.counts - lost)
+    def respelt(self, spellings: pa.ListArray) -> Words:
+        """The same texts with each entry of the vocabulary replaced by its list of ``spellings``."""
+        vocabulary, lengths = _flatten(spellings)
+        per_word = lengths[self.codes]
+        codes = ranges((np.cumsum(lengths) - lengths)[self.codes], per_word)
+        return Words(vocabulary, codes, np.diff(np.concatenate(([0], np.cumsum(per_word)))[self.offsets]))
 
     @property
     def offsets(self) -> np.ndarray:
@@ -88,10 +84,22 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with at most ``BATCH_BYTES`` of ``column`` besides their first row. No text is cut."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy())
-        _, starts, lengths = np.unique(ends // BATCH_BYTES, return_index=True, return_counts=True)
-        for start, length in zip(starts, lengths):
-            yield batch.slice(start, length)
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row of ``columns`` differs from the row before. The first row does."""
+    starts = np.ones(len(columns[0]), bool)
+    starts[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return starts
+
+
+def stretches(costs: np.ndarray, limit: int) -> list[slice]:
+    """Cut a sequence into stretches whose ``costs``, besides that of their first item, add up to under ``limit``."""
+    starts = np.flatnonzero(run_starts(np.cumsum(costs) // limit)).tolist()
+    return [slice(start, end) for start, end in zip(starts, [*starts[1:], len(costs)])]
+
+
+def _flatten(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """The strings of ``lists`` that are not empty, end to end, and how many each list has."""
+    strings = lists.flatten()
+    filled = pc.binary_length(strings).to_numpy() > 0
+    ends = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+    return strings.filter(filled), np.diff(ends - np.searchsorted(np.flatnonzero(~filled), ends))
