@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.functions.columns import ColumnOrName, with_computed
+from lorehouse.functions.columns import ColumnOrName, as_column, with_computed
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# No document can hold this name, because it is drawn anew in every process. It appears in no result.
+_SECRET = f"_{secrets.token_hex(8)}"
+# From the end of the last match, all up to the next value that is a number but no plain integer; and that number.
+_UP_TO_FRAGILE_NUMBER = (
+    rf'\G((?:[^"0-9-]++|"{_STRING_CONTENT}"|(?:0|-?[1-9][0-9]*+)(?![.eE0-9]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
+)
+_END_OF_FRAGILE_NUMBER = r"[.eE+-][0-9]++\s*+[,\]}]"
 _ESCAPED_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 
 
@@ -23,13 +32,18 @@ def text_fields(keys: Iterable[str]) -> str:
 def with_object(rows: DataFrame, name: str, text: ColumnOrName, schema: str) -> DataFrame:
     """Add the struct column ``name`` with the top-level values of a JSON object, parsed once per row.
 
-    The struct is null unless the whole text is exactly one well-formed object. Spark stops reading after the first
-    value and would overlook whatever follows, so the text is parsed inside an envelope whose end must be reached.
+    ``schema`` lists the keys, each as ``string``, ``array<string>`` or ``variant``. Text keeps numbers as they are
+    written. The struct is null unless the whole text is exactly one well-formed object. Spark stops reading after the
+    first value and would overlook whatever follows, so the text is parsed as the first element of an array whose
+    second element must be the one put there.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values array<struct<{schema}>>, closed boolean, corrupt string", _STRICT)
-    is_whole = f"{name}.closed AND {name}.corrupt IS NULL AND size({name}.values) = 1"
-    return with_computed(rows, name, parsed).withColumn(name, F.expr(f"if({is_whole}, get({name}.values, 0), NULL)"))
+    envelope = F.concat(F.lit(f'{{"{_SECRET}":['), _shield_numbers(text), F.lit(f',{{"{_SECRET}":true}}]}}'))
+    parsed = F.from_json(envelope, f"{_SECRET} array<struct<{schema}, {_SECRET} boolean>>, corrupt string", _STRICT)
+    first, second = (f"get({name}.{_SECRET}, {at})" for at in (0, 1))
+    declared = (item.split() for item in schema.split(","))
+    values = ", ".join(f"{_unshield(f'{first}.{key}', type_)} AS {key}" for key, type_ in declared)
+    is_whole = f"{second}.{_SECRET} AND {name}.corrupt IS NULL AND {first} IS NOT NULL"
+    return with_computed(rows, name, parsed).withColumn(name, F.expr(f"if({is_whole}, struct({values}), NULL)"))
 
 
 def encode_object(*columns: ColumnOrName) -> Column:
@@ -58,6 +72,14 @@ def element_texts(document: Column, key: str, elements: Column) -> Column:
     return F.when(only_objects, elements).otherwise(F.zip_with(elements, shapes, restore))
 
 
+def string_elements(document: Column, key: str, elements: Column) -> Column:
+    """The array under ``key``, given as parsed to ``array<string>``, with null for each element that is no string."""
+    shapes = F.from_json(_blank_strings(document), f"{key} array<string>")[key]
+    may_be_other = F.exists(elements, lambda text: text.rlike(r"^([-0-9\[{]|true|false)"))
+    strings = F.zip_with(elements, shapes, lambda text, shape: F.when(shape == "", text))
+    return F.when(may_be_other, strings).otherwise(elements)
+
+
 def unescape_supplementary(text: Column) -> Column:
     """Write out the characters above U+FFFF, such as emoji, that Spark escapes when it copies nested JSON."""
     pieces = F.regexp_extract_all(text, F.lit(rf"{_ESCAPED_PAIR}|\\.|[^\\]+"), 0)
@@ -104,6 +126,20 @@ def type_name(value: ColumnOrName) -> Column:
     return F.coalesce(F.try_element_at(by_prefix, F.substring(spark_type, 1, 3)), F.lit("number"))
 
 
+def _shield_numbers(text: ColumnOrName) -> Column:
+    """Turn the numbers that Spark would pass through a double into marked strings. Malformed JSON stays malformed."""
+    shielded = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_SECRET}$2"')
+    return F.when(as_column(text).rlike(_END_OF_FRAGILE_NUMBER), shielded).otherwise(as_column(text))
+
+
+def _unshield(value: str, type_: str) -> str:
+    """SQL that restores the numbers in a parsed value, be it one itself or JSON text with some inside."""
+    if type_ == "array<string>":
+        return f"transform({value}, element -> {_unshield('element', 'string')})"
+    restored = f"""regexp_replace({value}, '"?{_SECRET}([^"]*)"?', '$1')"""
+    return f"if(contains({value}, '{_SECRET}'), {restored}, {value})" if type_ == "string" else value
+
+
 def _blank_strings(text: ColumnOrName) -> Column:
     """Valid JSON with every string value emptied and keys kept, so that a value's text shows its type."""
     return F.regexp_replace(text, rf'("{_STRING_CONTENT}"\s*:)|("){_STRING_CONTENT}(")', "$1$2$3")

@@ -76,7 +76,9 @@ def test_only_one_whole_object_is_parsed(spark):
     other_json = [None, "null", '"x"', '[{"a": 1}]']
     malformed = ["", '{"a": 1', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"b": "\t"}']
     with_a_tail = ['{"a": 1}}', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]}']
-    others = other_json + malformed + with_a_tail
+    forged = ['{"a": 1}],"closed":true} <html>', '{"a": 1}],"values":[{"a": 2}', '{"a": 1}],"b":[1', "{},null]} x"]
+    bad_numbers = ["{1.5: 2.5}", '{"a": 01.5}', '{"a": +1.5}', '{"a": 1.5.5}', '{"a": .5}', '{"a": --1.5}']
+    others = other_json + malformed + with_a_tail + forged + bad_numbers
     parsed = json_text.with_object(texts(spark, [*objects, *others]), "object", "text", "a string")
     assert dict(parsed.where("object IS NOT NULL").select("text", "object.a").collect()) == objects
 

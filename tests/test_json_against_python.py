@@ -3,16 +3,22 @@
 import json
 import random
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from lorehouse.functions import json_text
+from lorehouse.plans.ingest import queries as ingest
 from lorehouse.plans.ingest.pages import flatten
+from lorehouse.plans.loading.queries import load_planets
 from lorehouse.schema import API_PAGES
-from tests.catalogue import frame, page
+from lorehouse.streaming.queries import stream_land_pages
+from tests.catalogue import crawl_run, frame, lake_object, page, write_tables
+from tests.comparing import rows_of
 
 PIECES = ['"', "\\", ":", ",", "{", "}", "[", "]", " ", "\n", "\x00", "\u2028", "a", "é", "🌙", "\\uD83C\\uDF19", "null"]
+NUMBERS = [*"-7 0 -0 2.5 172.50 0.0005 9999999.9999999999 1e400 -1.0E-2".split(), "0." + "123" * 9, str(10**30)]
 TYPE_NAMES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
 
 
@@ -32,12 +38,12 @@ class Documents(random.Random):
     def value(self, depth=2):
         if depth > 0 and self.random() < 0.6:
             return self.choice([self.object, self.object, self.array])(depth)
-        return self.choice([self.string(), self.string(), "null", "true", "false", "-7", "2.5", str(10**30)])
+        return self.choice([self.string(), self.string(), "null", "true", "false", self.choice(NUMBERS)])
 
     def damaged(self):
         text = self.object()
         at = self.randrange(len(text) + 1)
-        return text[:at] + self.choice(["", *PIECES]) + text[at + self.randrange(2) :]
+        return text[:at] + self.choice(["", "1.5", *PIECES]) + text[at + self.randrange(2) :]
 
 
 @pytest.fixture
@@ -72,7 +78,7 @@ def test_page_elements_keep_their_values(spark, documents):
     arrays = [documents.array(3) for _ in range(2_000)]
     pages = [page(at, 1, "a", []) | {"body": f'{{"results": {text}}}'} for at, text in enumerate(arrays)]
     found = {(row.fetch_id, row.position): row.record for row in flatten(frame(spark, API_PAGES, pages)).collect()}
-    with_repeated_keys = json.JSONDecoder(object_pairs_hook=tuple).decode
+    with_repeated_keys = json.JSONDecoder(object_pairs_hook=tuple, parse_float=Decimal, parse_int=Decimal).decode
     assert {place: repr(with_repeated_keys(record)) for place, record in found.items()} == {
         (at, position): repr(element)
         for at, text in enumerate(arrays)
@@ -80,3 +86,18 @@ def test_page_elements_keep_their_values(spark, documents):
     }
     escapes = {escape for record in found.values() for escape in re.findall(r"\\u....|\\.", record)}
     assert escapes == {r'\"', r"\\", r"\n", r"\u0000"}
+
+
+def test_numbers_keep_their_text_from_page_to_lake_to_warehouse(spark, tmp_path):
+    records = [f'{{"url":"{at}","name":"{n}, 1.50]","height":{n},"diameter":{n}}}' for at, n in enumerate(NUMBERS)]
+    data_dir = write_tables(
+        tmp_path,
+        extract_runs=[crawl_run(1)],
+        api_pages=[page(1, 1, "page-1", []) | {"body": f'{{"results": [{", ".join(records)}]}}'}],
+        lake_objects=[lake_object(f"{kind}/{body}", body) for kind in ("people", "planets") for body in records],
+    )
+    assert rows_of(ingest.transform_people(spark, data_dir), "api_id", "height") == list(enumerate(NUMBERS))
+    within_limit = [(at, number) for at, number in enumerate(NUMBERS) if len(number) <= 20]
+    assert rows_of(load_planets(spark, data_dir), "api_id", "diameter") == within_limit
+    for landed in (ingest.extract_people(spark, data_dir).where("run_id = 1"), stream_land_pages(spark, data_dir)):
+        assert rows_of(landed, "body") == [(body,) for body in sorted(records)]
