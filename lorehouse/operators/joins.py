@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lorehouse.operators.key_filter import KeyFilter
 from lorehouse.operators.sequences import nearest_after, nearest_before, sequenced
 from lorehouse.operators.skew import find_hot_keys
 
+MAX_LISTED_VALUES = 200
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``facts`` to at most one ``dimension`` row each. The key columns have the same names and types.
@@ -28,15 +31,46 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 
 
 def narrow_to(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least those rows of a large table that have a key in ``wanted``, without a shuffle.
+    """At least those rows of a large table that have a key in ``wanted``, picked out during its scan.
 
-    If the wanted keys are within the session's broadcast limit, they pick out the matching rows during the scan.
-    That matters before a left join, where Spark cannot broadcast the small left side and would shuffle the whole table.
+    The wanted keys are broadcast if they are within the session's limit, and a Bloom filter of them otherwise. That
+    matters before a left join, where Spark cannot broadcast the small left side and would shuffle the whole table.
     """
     wanted = wanted.select(*keys)
-    if _fits_broadcast(stored) or not _fits_broadcast(wanted):
+    if _fits_broadcast(stored):
+        return stored
+    if _fits_broadcast(wanted):
+        return stored.join(wanted, list(keys), "left_semi").select(*stored.columns)
+    return KeyFilter.of(wanted, keys).possible(stored)
+
+
+def skip_files(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least those rows that have a ``wanted`` value in ``column``, by a condition that Parquet's statistics decide.
+
+    Up to ``MAX_LISTED_VALUES`` values are asked for one by one, and more than that by their range.
+    """
+    if _fits_broadcast(stored):
         return stored
-    return stored.join(wanted, list(keys), "left_semi").select(*stored.columns)
+    values = wanted.select(column).dropna()
+    conditions = [F.col(column) == value for (value,) in values.distinct().limit(MAX_LISTED_VALUES + 1).collect()]
+    if len(conditions) > MAX_LISTED_VALUES:
+        return stored.where(F.col(column).between(*values.agg(F.min(column), F.max(column)).first()))
+    while len(conditions) > 1:
+        conditions = [*conditions[2:], conditions[0] | conditions[1]]
+    return stored.where(conditions[0] if conditions else F.lit(False))
+
+
+def without_keys(stored: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key is null or not in ``unwanted``, which is read twice.
+
+    Only the rows that may have such a key are shuffled, and none if the keys are within the session's broadcast limit.
+    """
+    unwanted = unwanted.select(*[F.col(name).alias(name) for name in keys])
+    matches = [stored[name] == unwanted[name] for name in keys]
+    if _fits_broadcast(unwanted):
+        return stored.join(unwanted, matches, "left_anti")
+    suspects = KeyFilter.of(unwanted, keys)
+    return suspects.excluded(stored).union(suspects.possible(stored).join(unwanted, matches, "left_anti"))
 
 
 def as_of_join(

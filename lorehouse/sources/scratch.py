@@ -17,8 +17,8 @@ _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", d
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,6 +70,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, and the values of ``aggregates`` over all rows, taken in the same pass."""
+    observed, observation = _observe(rows, aggregates)
+    return materialize(observed), observation.get
+
+
+def measure(rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    """The values of ``aggregates`` over ``rows``, in one job without a shuffle. All columns of ``rows`` are read."""
+    observed, observation = _observe(rows, aggregates)
+    observed.write.save(format="noop", mode="append")
+    return observation.get
+
+
+def _observe(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return stored, observation.get
+    return rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]), observation

@@ -12,7 +12,7 @@ from lorehouse.operators import sequences
 from lorehouse.operators.chains import MAX_LINKS_IN_TASK, follow_links
 from lorehouse.operators.components import connected_components
 from lorehouse.operators.constraints import check_constraints
-from lorehouse.operators.joins import as_of_join, lookup
+from lorehouse.operators.joins import as_of_join, lookup, narrow_to, skip_files, without_keys
 from lorehouse.operators.near_matches import drop_isolated, one_edit_links, one_edit_pairs
 from lorehouse.operators.skew import find_hot_keys
 from lorehouse.operators.upsert import assign_ids, ids_from_places
@@ -193,3 +193,11 @@ def test_constraints_name_every_broken_rule(spark):
     broken = [person(1, None), person(2, gender="g" * 21), person(3), person(3) | {"id": 4}]
     with pytest.raises(DataQualityError, match=r"api_id unique \(1x\), gender too_long \(1x\), name not_null \(1x\)$"):
         check_constraints(frame(spark, PEOPLE, broken), PEOPLE)
+
+
+@pytest.mark.parametrize("count", [0, 3, 1_000])
+def test_filters_by_key_lose_no_row(spark, skewed, large_cluster, count):
+    wanted = spark.range(0, 7 * count, 7).selectExpr("int(id) AS id")
+    expected = rows_of(skewed.join(wanted, "id", "left_semi"))
+    assert rows_of(narrow_to(skip_files(skewed, wanted, "id"), wanted, ["id"])) == expected
+    assert rows_of(without_keys(skewed, wanted, ["id"])) == rows_of(skewed.join(wanted, "id", "left_anti"))
