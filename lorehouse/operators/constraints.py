@@ -1,10 +1,10 @@
-"""Required values, length limits and unique columns, which files cannot enforce by themselves."""
+"""Required values, length limits and keys, which files cannot enforce by themselves."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lorehouse.errors import DataQualityError
@@ -35,13 +35,20 @@ def violations(declared: Sequence[Field]) -> Column:
     return F.array_compact(F.array(*missing, *long))
 
 
+def breaks_primary_key(spec: TableSpec) -> Column:
+    """Whether the row's primary key has a null or is shared. Rows that are grouped by it need no further shuffle."""
+    if not spec.primary_key:
+        return F.lit(False)
+    is_shared = F.count("*").over(Window.partitionBy(*spec.primary_key)) > 1
+    return is_shared | _any([f"{name} IS NULL" for name in spec.primary_key])
+
+
 def check_constraints(rows: DataFrame, spec: TableSpec) -> None:
     """Raise :class:`DataQualityError`, naming each broken rule, unless ``rows`` can be the table's content."""
     found = rows.where(breaks_a_rule(spec.fields)).select(F.inline(violations(spec.fields).cast(VIOLATIONS_TYPE)))
-    for item in spec.fields:
-        if item.unique:
-            repeated = rows.groupBy(item.name).count().where("count > 1")
-            found = found.union(repeated.select(F.lit(item.name), F.lit("unique"), "count"))
+    for key in filter(None, [spec.primary_key, *((item.name,) for item in spec.fields if item.unique)]):
+        repeated = rows.groupBy(*key).count().where("count > 1")
+        found = found.union(repeated.select(F.lit("+".join(key)), F.lit("unique"), "count"))
     # At most one row per declared rule.
     broken = sorted(found.groupBy("column_name", "rule").count().collect())
     if broken:

@@ -18,13 +18,19 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns and layout. ``key`` names the columns by which an upsert replaces rows."""
+    """A table's columns and layout.
+
+    ``key`` names the columns by which an upsert replaces rows, and ``primary_key`` those that no two rows may share.
+    With ``sorted_by``, each file holds its own range of that column, so that looking up a few values opens few files.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     format: str = "parquet"
+    primary_key: tuple[str, ...] = ()
+    sorted_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -119,6 +125,7 @@ GENDER_FIGURES = fields(
 GENDER_STATS = TableSpec(
     "dm_gender_stats",
     (Field("gender", "string", required=True, max_length=20), *GENDER_FIGURES, Field("updated_at", TIME)),
+    primary_key=("gender",),
 )
 TOP_CHARACTERS = TableSpec(
     "dm_top_characters",
@@ -130,6 +137,7 @@ TOP_CHARACTERS = TableSpec(
         Field("gender", "string", max_length=20),
         Field("updated_at", TIME),
     ),
+    primary_key=("category", "rank"),
 )
 EYE_COLOR_STATS = TableSpec(
     "dm_eye_color_stats",
@@ -137,6 +145,8 @@ EYE_COLOR_STATS = TableSpec(
         Field("eye_color", "string", required=True, max_length=50),
         *fields(total_count="bigint", percentage=PERCENTAGE, updated_at=TIME),
     ),
+    primary_key=("eye_color",),
 )
 
-WAREHOUSE_TABLES = (PEOPLE, PLANETS, RAW_RECORDS, GENDER_STATS, TOP_CHARACTERS, EYE_COLOR_STATS)
+MARTS = (GENDER_STATS, TOP_CHARACTERS, EYE_COLOR_STATS)
+WAREHOUSE_TABLES = (PEOPLE, PLANETS, RAW_RECORDS, *MARTS)

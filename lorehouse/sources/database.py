@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from lorehouse.errors import ConfigurationError
+from lorehouse.operators.constraints import check_constraints
 from lorehouse.schema import TIME, Field, TableSpec
 from lorehouse.sources.files import Folder
 from lorehouse.sources.scratch import is_local, scratch_folder
@@ -46,9 +47,13 @@ class Database:
                 f"{item.name} {self.column_type(item)}{' NOT NULL' * item.required}{' UNIQUE' * item.unique}"
                 for item in spec.fields
             ]
-            self.execute(f"CREATE TABLE {spec.name} ({', '.join(columns)})")
+            self.execute(f"CREATE TABLE {spec.name} ({', '.join([*columns, *self._primary_key(spec)])})")
         return DatabaseTable(self, spec)
 
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The current rows of a table."""
+        return self.table(spec).read()
+
     def column_type(self, item: Field) -> str:
         """The SQL type of a column."""
         if item.type != "string":
@@ -76,6 +81,13 @@ class Database:
             result.next()
             return [result.getObject(at + 1) for at in range(result.getMetaData().getColumnCount())]
 
+    def _primary_key(self, spec: TableSpec) -> list[str]:
+        """Derby takes texts that differ only in trailing spaces for equal, so there the key includes their lengths."""
+        padded = [item.name for item in spec.fields if item.name in spec.primary_key and item.type == "string"]
+        lengths = {f"{name}_length": f"LENGTH({name})" for name in padded if self.is_derby}
+        columns = [f"{name} INT NOT NULL GENERATED ALWAYS AS ({value})" for name, value in lengths.items()]
+        return [*columns, f"PRIMARY KEY ({', '.join([*spec.primary_key, *lengths])})"] if spec.primary_key else []
+
     def _has_table(self, name: str) -> bool:
         with self._connect() as connection:
             catalog = connection.getMetaData()
@@ -112,7 +124,8 @@ class DatabaseTable:
         return reader.load(dbtable=self.spec.name).selectExpr(*self.spec.casts)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole content with distinct ``rows``."""
+        """Replace the whole content with ``rows``, provided that they meet the table's constraints."""
+        check_constraints(rows, self.spec)
         with self._staged(rows) as staged:
             self.database.execute(f"DELETE FROM {self.spec.name}", self._copy(staged, self.spec.name))
 

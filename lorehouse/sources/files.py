@@ -12,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._to_hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_hadoop(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,6 +30,11 @@ class Folder:
     def make(self, name: str) -> None:
         self._files.mkdirs(self._at(name))
 
+    def subfolders(self, name: str, pattern: str) -> list[str]:
+        """The names in a folder that match a glob pattern."""
+        only = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return [status.getPath().getName() for status in self._files.listStatus(self._at(name), only)]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

@@ -9,23 +9,27 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lorehouse.errors import TableError
+from lorehouse.errors import DataQualityError, TableError
 from lorehouse.functions.times import JSON_TIME_OPTIONS
-from lorehouse.operators.joins import narrow_to
-from lorehouse.operators.keyed import overlay
+from lorehouse.operators.constraints import breaks_primary_key
+from lorehouse.operators.joins import narrow_to, skip_files
 from lorehouse.schema import TableSpec
 from lorehouse.sources.files import Folder
-from lorehouse.sources.scratch import materialize
+from lorehouse.sources.scratch import measure
 
 Marks = Mapping[str, Any]
+Check = Callable[[DataFrame], None]
+
+LAYER = "_layer"
 
 # Upserts are stored beside the table's files until they amount to this share of its rows.
 MAX_PENDING_SHARE = 0.5
@@ -66,9 +70,15 @@ class Version:
 
 
 class Table:
-    """A stored table. While it is absent it reads as empty, and the first write creates it."""
+    """A stored table. While it is absent it reads as empty, and the first write creates it.
+
+    ``announce`` is called after each publication.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, announce: Callable[[Table], None] | None = None
+    ) -> None:
+        self._announce = announce
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, path)
@@ -105,27 +115,34 @@ class Table:
 
         Rows whose key is not among the ``wanted`` may be left out, where that saves shuffling them.
         """
-        version, keys = version or self.version(), list(self.spec.key)
+        version = version or self.version()
+        if wanted is not None:
+            rows = self.layers(version)
+            if self.spec.sorted_by:
+                rows = skip_files(rows, wanted, self.spec.sorted_by)
+            return current_rows(narrow_to(rows, wanted, self.spec.key), self.spec.key)
+        base = self._scan(*version.base)
+        if not version.upserts:
+            return base
+        changed = current_rows(self._stack([[folder] for folder in version.upserts]), self.spec.key)
+        return changed.unionByName(self._not_replaced(base, version.upserts))
 
-        def scan(*folders: str) -> DataFrame:
-            return self._scan(*folders) if wanted is None else narrow_to(self._scan(*folders), wanted, keys)
+    def layers(self, version: Version | None = None) -> DataFrame:
+        """All stored rows, also those that an upsert has replaced, without a shuffle.
 
-        if not version.upserts:
-            return scan(*version.base)
-        untouched = scan(*version.base).join(scan(*version.upserts).select(*keys), keys, "left_anti")
-        return _newest_layer_per_key([scan(folder) for folder in version.upserts], keys).unionByName(untouched)
+        Make them narrow first, keeping the column ``LAYER`` if there is one, and then call :func:`current_rows`.
+        """
+        version = version or self.version()
+        return self._stack([list(version.base), *([folder] for folder in version.upserts)])
 
-    def replace(
-        self, rows: DataFrame, marks: Marks | None = None, check: Callable[[DataFrame], None] | None = None
-    ) -> int:
+    def replace(self, rows: DataFrame, marks: Marks | None = None, check: Check | None = None) -> int:
         """Replace the whole content and return its row count.
 
-        ``check`` sees the written files first, and can raise to keep the old ones.
+        ``check`` sees the written files first, and can raise to keep the old ones. So does a null or doubled
+        primary key.
         """
         version = self.version()
-        written = self._write(rows)
-        if check:
-            check(self._scan(*written))
+        written = self._write(rows, check)
         self._publish(replace(version, base=written, upserts={}), marks)
         return sum(written.values())
 
@@ -136,23 +153,21 @@ class Table:
         self._publish(replace(version, base=version.base | written), marks)
         return sum(written.values())
 
-    def upsert(self, rows: DataFrame, marks: Marks | None = None, row_count: int | None = None) -> None:
-        """Let ``rows`` replace all stored rows that have one of their keys.
+    def upsert(self, rows: DataFrame, marks: Marks | None = None, check: Check | None = None) -> None:
+        """Let ``rows`` replace all stored rows that have one of their keys. ``check`` sees them as written.
 
-        A small upsert writes only its own rows, and reads apply it. The table is rewritten once the upserts are a large
-        share of it, counting these rows if they are materialized and their ``row_count`` is given. So the cost of
-        writing follows the size of the changes.
+        Only these rows are written, and reads apply them. The older rows are rewritten once the upserts are a large
+        share of the table, so the cost of writing follows the size of the changes.
         """
         version = self.version()
-        pending_rows = sum(version.upserts.values()) + (row_count or 0)
+        written = self._write(rows, check)
         if not version.base:
-            changed = replace(version, base=self._write(rows))
-        elif pending_rows > MAX_PENDING_SHARE * sum(version.base.values()):
-            changes = self._conform(materialize(rows) if row_count is None else rows)
-            merged = overlay(self.read(version), changes, self.spec.key)
-            changed = replace(version, base=self._write(merged), upserts={})
+            changed = replace(version, base=written)
+        elif sum((version.upserts | written).values()) > MAX_PENDING_SHARE * sum(version.base.values()):
+            remaining = self._write(self._not_replaced(self.read(version), written))
+            changed = replace(version, base=remaining | written, upserts={})
         else:
-            changed = replace(version, upserts=self._with_room(version.upserts) | self._write(rows))
+            changed = replace(version, upserts=self._with_room(version.upserts) | written)
         self._publish(changed, marks)
 
     def merge_small_folders(self) -> None:
@@ -172,7 +187,8 @@ class Table:
         if self.spec.partition_by:
             raise TableError(f"{self.spec.name} is partitioned, so its rows must be copied in")
         location = Folder(self.spark, path).resolve(".")
-        self._publish(replace(self.version(), base={location: self._scan(location).count()}, upserts={}), None)
+        count = measure(self._scan(location).select(F.lit(1)), count=F.count("*"))["count"]
+        self._publish(replace(self.version(), base={location: count}, upserts={}), None)
 
     def _with_room(self, upserts: dict[str, int]) -> dict[str, int]:
         """If there are too many upserts, merge the last two and each older one that is no larger than all after it."""
@@ -182,21 +198,46 @@ class Table:
         first = len(folders) - 2
         while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
             first -= 1
-        merged = _newest_layer_per_key([self._scan(folder) for folder in folders[first:]], list(self.spec.key))
+        merged = current_rows(self._stack([[folder] for folder in folders[first:]]), self.spec.key)
         return dict(zip(folders[:first], sizes)) | self._write(merged)
 
+    def _stack(self, layers: list[list[str]]) -> DataFrame:
+        scans = [self._scan(*folders) for folders in layers]
+        if len(scans) == 1:
+            return scans[0]
+        return reduce(DataFrame.union, [rows.withColumn(LAYER, F.lit(at)) for at, rows in enumerate(scans)])
+
+    def _not_replaced(self, rows: DataFrame, upserts: Collection[str]) -> DataFrame:
+        """``rows`` without the keys in the folders ``upserts``. Partitions that these lack take no part in the join."""
+        keys, column = list(self.spec.key), self.spec.partition_by
+        replaced = self._scan(*upserts).select(*keys)
+        if column not in keys:
+            return rows.join(replaced, keys, "left_anti")
+        partitions = {name for folder in upserts for name in self._folder.subfolders(folder, f"{column}=*")}
+        values = sorted(unquote(name.partition("=")[2]) for name in partitions)
+        is_touched = F.coalesce(F.col(column).cast("string"), F.lit("")).isin("", *values)
+        return rows.where(~is_touched).unionByName(rows.where(is_touched).join(replaced, keys, "left_anti"))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.spec.casts)
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        folder = f"data/write=w{uuid.uuid4().hex}"
-        observation = Observation()
-        counted = self._conform(rows).observe(observation, F.expr("count(*) AS written"))
-        counted.write.options(**_WRITE_OPTIONS.get(self.spec.format, {})).save(
-            self._folder.resolve(folder), self.spec.format, partitionBy=self.spec.partition_by
+    def _write(self, rows: DataFrame, check: Check | None = None) -> dict[str, int]:
+        """Write ``rows`` to a new folder, and return it with their count unless there are none."""
+        spec, folder, observation = self.spec, f"data/write=w{uuid.uuid4().hex}", Observation()
+        rows = self._conform(rows).withColumn("_bad_key", breaks_primary_key(spec))
+        if spec.sorted_by:
+            rows = rows.orderBy(spec.sorted_by)
+        counted = rows.observe(observation, F.expr("count(*) AS rows"), F.expr("count_if(_bad_key) AS bad_keys"))
+        counted.drop("_bad_key").write.options(**_WRITE_OPTIONS.get(spec.format, {})).save(
+            self._folder.resolve(folder), spec.format, partitionBy=spec.partition_by
         )
-        written = observation.get["written"]
-        return {folder: written} if written else {}
+        counts = observation.get
+        if counts["bad_keys"]:
+            raise DataQualityError(f"{counts['bad_keys']} rows have a null or doubled key; {spec.name} is unchanged")
+        written = {folder: counts["rows"]} if counts["rows"] else {}
+        if check:
+            check(self._scan(*written))
+        return written
 
     def _scan(self, *folders: str) -> DataFrame:
         spec = self.spec
@@ -214,6 +255,8 @@ class Table:
         following = replace(changed, number=changed.number + 1, marks={**changed.marks, **(marks or {})})
         if not self._folder.write_new(_version_file(following.number), json.dumps(asdict(following))):
             raise TableError(f"another job has changed {self._folder.path}; nothing was published")
+        if self._announce:
+            self._announce(self)
 
     def _newest_number(self) -> int:
         """Versions have no gaps, so strides that double and then halve find the last one without a listing."""
@@ -248,12 +291,12 @@ class Store:
         return table.read()
 
 
-def _newest_layer_per_key(layers: list[DataFrame], keys: list[str]) -> DataFrame:
-    if len(layers) == 1:
-        return layers[0]
-    stacked = reduce(DataFrame.union, [rows.withColumn("_layer", F.lit(at)) for at, rows in enumerate(layers)])
-    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
-    return stacked.withColumn("_age", age).where("_age = 1").drop("_age", "_layer")
+def current_rows(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of rows that stem from :meth:`Table.layers`, those that no later upsert has replaced."""
+    if LAYER not in layers.columns:
+        return layers
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(LAYER)))
+    return layers.withColumn("_age", age).where("_age = 1").drop("_age", LAYER)
 
 
 def _version_file(number: int) -> str:

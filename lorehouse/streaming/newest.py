@@ -24,7 +24,10 @@ class Advance:
 
 @dataclass(frozen=True)
 class NewestRows:
-    """A keyed table that holds, of the row with the greatest ``order`` per key, whichever columns it declares."""
+    """A keyed table that holds, of the row with the greatest ``order`` per key, whichever columns it declares.
+
+    Declare it ``sorted_by`` its key, and a delivery opens only the files that can hold its keys.
+    """
 
     table: Table
     order: Sequence[str]
@@ -40,4 +43,4 @@ class NewestRows:
 
     def remember(self, advance: Advance) -> None:
         """Store the change. Do this last: a delivery that comes again afterwards changes nothing."""
-        self.table.upsert(advance.after, row_count=advance.count)
+        self.table.upsert(advance.after)
