@@ -1,5 +1,6 @@
 """Jobs that follow a folder of arriving files with Structured Streaming.
 
 Rows may arrive any number of days late and none may be dropped, which rules out watermarks. So each job keeps what it
-must remember in tables of its own, and a delivery writes only the part of them that it changes.
+must remember in tables of its own, sorted by key. A delivery opens only the files that can hold its keys, and writes
+only what it changes.
 """

@@ -43,7 +43,10 @@ class LandPages(StreamJob):
     name = "land_pages"
     source = API_PAGES
     _ORIGINS = TableSpec(
-        "origins", fields(object_key="string", fetched_at=TIME, fetch_id="bigint", position="int"), key=("object_key",)
+        "origins",
+        fields(object_key="string", fetched_at=TIME, fetch_id="bigint", position="int"),
+        key=("object_key",),
+        sorted_by="object_key",
     )
 
     def __init__(self, lake: Lake, runs: DataFrame, run_time: datetime | None = None) -> None:
@@ -120,7 +123,10 @@ class UpsertPeople(StreamJob):
 
     name = "upsert_people"
     source = PEOPLE_FEED
-    _APPLIED = TableSpec("applied", fields(api_id="bigint", extracted_at=TIME, row_id="bigint"), key=("api_id",))
+    _APPLIED = TableSpec(
+        "applied", fields(api_id="bigint", extracted_at=TIME, row_id="bigint"), key=("api_id",), sorted_by="api_id"
+    )
+    _PEOPLE = replace(PEOPLE, sorted_by="api_id")
 
     def apply(self, rows: DataFrame, receipt: Marks) -> None:
         run_together(
@@ -133,7 +139,7 @@ class UpsertPeople(StreamJob):
         return self.target.read(PEOPLE)
 
     def _load(self, rows: DataFrame, receipt: Marks) -> None:
-        newest, people = NewestRows(self.state.table(self._APPLIED), FRESHNESS), self.target.table(PEOPLE)
+        newest, people = NewestRows(self.state.table(self._APPLIED), FRESHNESS), self.target.table(self._PEOPLE)
         advance = newest.compare(rows)
         if advance.count and not people.carries(receipt):
             upsert(people, advance.after, self.now(), receipt)

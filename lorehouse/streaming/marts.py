@@ -81,7 +81,8 @@ class LiveMart(StreamJob):
 
     def _newest(self) -> NewestRows:
         columns = fields(api_id="bigint", **dict.fromkeys(self.tracked, "string")) + self.order
-        return NewestRows(self.state.table(TableSpec("newest", columns, key=("api_id",))), names(self.order))
+        spec = TableSpec("newest", columns, key=("api_id",), sorted_by="api_id")
+        return NewestRows(self.state.table(spec), names(self.order))
 
 
 class LiveGenderStats(LiveMart):

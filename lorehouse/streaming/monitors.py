@@ -28,6 +28,7 @@ STAGING_BURSTS = TableSpec(
     "monitoring/staging_bursts",
     fields(entity_type="string", api_id="bigint", first_at=TIME, last_at=TIME, row_count="bigint"),
     key=("entity_type", "api_id"),
+    sorted_by="api_id",
 )
 
 

@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import timedelta
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from lorehouse.plans.loading.feed import REFUSED_ROWS
 from lorehouse.schema import API_PAGES, EXTRACT_RUNS, PEOPLE, PEOPLE_FEED, RAW_RECORDS
 from lorehouse.sources.dataset import RUN_TIME, Dataset
 from lorehouse.sources.table import Store, Table
-from lorehouse.streaming import crosscheck, ingest, monitors, queries
+from lorehouse.streaming import crosscheck, ingest, marts, monitors, queries
 from lorehouse.streaming.job import StreamJob
 from tests.catalogue import JUNE, arrow_table, crawl_run, feed_row, frame, page, record
 from tests.comparing import assert_matches_sql, rows_of
@@ -142,6 +143,35 @@ def test_a_late_row_joins_two_bursts(spark, warehouse):
     assert rows_of(result, "first_at", "last_at", "row_count") == [(times[0], times[1], 3)]
 
 
+def spoil_files_without(folder, api_id):
+    """Damage the data, not the statistics, of each file whose range lacks ``api_id``. Returns their share of rows."""
+    spoilt = total = 0
+    for path in Path(folder).rglob("part-*.parquet"):
+        ids = pq.ParquetFile(path).read(["api_id"]).to_pydict().get("api_id", [])
+        total += len(ids)
+        if len(ids) > 1_000 and not min(ids) <= api_id <= max(ids):
+            spoilt += len(ids)
+            with path.open("r+b") as file:
+                file.write(bytes(path.stat().st_size // 2))
+    return spoilt / total
+
+
+@pytest.mark.parametrize("kind", [ingest.UpsertPeople, marts.LiveGenderStats, monitors.StagingBursts])
+def test_a_small_delivery_opens_only_the_state_files_that_can_hold_its_keys(spark, warehouse, large_cluster, kind):
+    time = "TIMESTAMP_NTZ '2026-06-01 00:00:00'"
+    values = {"api_id": "id", "name": "'Aro'", "gender": "'n/a'", "entity_type": "'people'", "loaded_at": time}
+    job = kind(warehouse, RUN_TIME)
+
+    def deliver(number, ids):
+        known = {**values, "row_id": number}
+        rows = ids.selectExpr(*[f"{known.get(name, 'NULL')} AS {name}" for name in job.source.columns])
+        job.apply(job.prepare(rows.selectExpr(*job.source.casts)), {"delivery": number})
+
+    deliver(1, spark.range(1_000_000))
+    assert spoil_files_without(warehouse.root, 7) > 0.6
+    deliver(2, spark.range(7, 10))
+
+
 def test_landing_quarantines_unusable_responses_and_records(spark, lake):
     good = page(1, 1, "a", [record(1), {"name": "No Url"}])
     flaws = [{}, {"fetch_id": 2, "status": 503}, {"fetch_id": 3, "run_id": 2}, {"fetch_id": 4, "body": "{}"}]
