@@ -6,6 +6,8 @@ so a list of ``n`` links takes ``log2(n)`` steps.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,17 +19,20 @@ from lorehouse.sources.scratch import materialize, materialize_measured
 MAX_LINKS_IN_TASK = 50_000
 
 
-def follow_links(links: DataFrame, starts: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK) -> DataFrame:
+def follow_links(
+    links: DataFrame, starts: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK, link_count: float = math.inf
+) -> DataFrame:
     """The nodes that each list reaches from its start, until a link is null, leads nowhere or closes a cycle.
 
     ``links`` has one row per ``list_id`` and ``address``, with a ``node`` id that is unique over all lists, the
     ``next`` address and a ``weight``. ``starts`` has the first ``address`` of each ``list_id``. The result has
     ``list_id``, ``node``, ``position`` from 1 and ``weight_before``, the total weight at earlier positions.
 
-    ``links`` is read several times, so materialize it if it is costly to compute.
+    ``links`` is read several times, so materialize it if it is costly to compute. A known bound on ``link_count``
+    can save looking for large lists.
     """
     large = links.groupBy("list_id").count().where(F.col("count") > max_links_in_task).select("list_id")
-    if large.isEmpty():
+    if link_count <= max_links_in_task or large.isEmpty():
         return _jump_in_arrays(links, starts)
     large = materialize(large)
     short = _jump_in_arrays(lookup(links, large, ["list_id"], "left_anti"), starts)

@@ -99,7 +99,8 @@ def rebuild_people(staged: DataFrame, warehouse: Warehouse) -> int:
     """
     parsed = with_person(staged.where("entity_type = 'people'"), "raw_json")
     reason = person_defect(tolerated=URL_DEFECTS).alias("reason")
-    screened = screen(parsed.select(*staged.columns, *names(PERSON_ATTRIBUTES), reason), "raw_json")
+    judged = parsed.select(*staged.columns, *names(PERSON_ATTRIBUTES), reason)
+    screened = screen(judged.withColumn("raw_json", F.expr("if(reason IS NULL, NULL, raw_json)")))
     latest = latest_per_key(
         screened.accepted, ["api_id"], STAGING_ORDER, first_id=F.min("id"), created_at=F.min("loaded_at")
     )

@@ -10,21 +10,20 @@ from lorehouse.operators.joins import lookup
 from lorehouse.operators.keyed import latest_per_key
 from lorehouse.operators.sequences import following, previous, sequenced
 from lorehouse.plans.ingest.crawls import Crawls
-from lorehouse.plans.ingest.pages import with_record_values
 from lorehouse.plans.ingest.records import normalize_people
 from lorehouse.sources.scratch import materialize
 
 
 def audit_runs(crawls: Crawls) -> DataFrame:
     """Per crawl: whether it is complete, ran into a cycle or broke off, where to resume it and what it missed."""
-    totals = crawls.requests.groupBy("run_id").agg(
+    totals = crawls.requests().groupBy("run_id").agg(
         F.count("fetch_id").alias("saved_pages"), F.sum("failed_fetches").alias("failed_fetches")
     )
-    counted = _outcomes(crawls, crawls.reached_pages()).join(totals, "run_id", "left")
+    counted = crawls.outcomes(crawls.reached_pages()).join(totals, "run_id", "left")
     return counted.fillna(0, ["pages", "records", "saved_pages", "failed_fetches"]).selectExpr(
         "run_id",
         "outcome",
-        "if(outcome = 'broken', url, NULL) AS resume_url",
+        "resume_url",
         "pages",
         "records",
         "announced",
@@ -75,7 +74,7 @@ def count_stages(crawls: Crawls) -> DataFrame:
 
 def _complete_runs(crawls: Crawls, reached: DataFrame) -> DataFrame:
     """Each complete run, with the complete runs of its listing just before and after it."""
-    complete = _outcomes(crawls, reached).where("outcome = 'complete'").select("run_id", "start_url", "started_at")
+    complete = crawls.outcomes(reached).where("outcome = 'complete'").select("run_id", "start_url", "started_at")
     in_order = sequenced(materialize(complete), ["start_url"], ["started_at", "run_id"])
     neighbours = in_order.scan(before=previous("run_id"), after=following("run_id")).rows
     return neighbours.selectExpr("run_id", "started_at", "before.run_id AS run_before", "after.run_id AS run_after")
@@ -83,20 +82,5 @@ def _complete_runs(crawls: Crawls, reached: DataFrame) -> DataFrame:
 
 def _members(crawls: Crawls, reached: DataFrame, runs: DataFrame) -> DataFrame:
     """The records that ``runs`` reached, each with its ``api_id`` and its run's columns."""
-    pages = lookup(reached.select("run_id", "fetch_id"), runs, ["run_id"], "inner")
-    return with_record_values(crawls.records(pages), "url").withColumn("api_id", url_id("url"))
-
-
-def _outcomes(crawls: Crawls, reached: DataFrame) -> DataFrame:
-    """Each run with the totals of its chain, the ``url`` at which the chain stops and the ``outcome``."""
-    chains = reached.groupBy("run_id").agg(
-        F.count("*").alias("pages"),
-        F.sum("records").alias("records"),
-        F.min_by("announced", "page_position").alias("announced"),
-        F.max_by("next", "page_position").alias("last_link"),
-    )
-    ends = crawls.runs.join(chains, "run_id", "left").withColumn("url", F.expr("if(pages > 0, last_link, start_url)"))
-    # The chain would have gone on to a page at that URL, unless it had been there before.
-    saved = crawls.pages().selectExpr("run_id", "url", "true AS has_page")
-    outcome = F.expr("CASE WHEN url IS NULL THEN 'complete' WHEN has_page THEN 'cycle' ELSE 'broken' END")
-    return ends.join(saved, ["run_id", "url"], "left").withColumn("outcome", outcome)
+    pages = lookup(reached.select("run_id", "response"), runs, ["run_id"], "inner")
+    return crawls.records(pages).withColumn("api_id", url_id("url"))

@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from lorehouse.operators.chains import follow_links
 from lorehouse.operators.joins import narrow_to
-from lorehouse.plans.ingest.pages import page_records, with_page
-from lorehouse.sources.scratch import materialize
+from lorehouse.plans.ingest.pages import page_records, with_page, with_record_values
+from lorehouse.sources.scratch import materialize_measured
 
 
 class Crawls:
     """The crawls in ``runs`` together with their saved ``responses``.
 
-    Links are followed on a narrow summary of the responses, so the bodies take no part in it.
+    Each response is parsed once, without a shuffle, and gets a ``response`` number that tells even copies apart. Links
+    are followed on a narrow summary, so the records take no part in it; without ``keep_records`` they are not stored.
     """
 
-    def __init__(self, runs: DataFrame, responses: DataFrame) -> None:
+    def __init__(self, runs: DataFrame, responses: DataFrame, keep_records: bool = True) -> None:
         self.runs = runs
-        self.responses = responses
-        self.requests = materialize(_summarize_requests(responses))
+        parsed = _parse(responses, keep_records)
+        self._parsed, counts = materialize_measured(parsed, responses=F.count_if("opens_response"))
+        self._response_count = counts["responses"]
 
     @classmethod
     def of_entity(cls, entity: str, runs: DataFrame, responses: DataFrame) -> Crawls:
@@ -28,42 +30,70 @@ class Crawls:
         runs = runs.where(F.col("entity_type") == entity)
         return cls(runs, narrow_to(responses, runs, ["run_id"]))
 
+    def requests(self) -> DataFrame:
+        """Per run and URL, how many tries failed and, if any did not, the link and counts of the last good one."""
+        per_url = self._parsed.where("opens_response").groupBy("run_id", F.col("page_url").alias("url"))
+        failed = F.expr("count(DISTINCT if(good IS NULL, fetch_id, NULL)) AS failed_fetches")
+        summary = per_url.agg(F.max("good").alias("last_good"), failed)
+        return summary.select("run_id", "url", "last_good.*", "failed_fetches")
+
     def pages(self) -> DataFrame:
         """The page that counts for each run and URL: the last one fetched."""
-        return self.requests.where("fetch_id IS NOT NULL").drop("failed_fetches")
+        return self.requests().where("fetch_id IS NOT NULL").drop("failed_fetches")
 
     def chain(self) -> DataFrame:
-        """``run_id``, ``fetch_id``, ``page_position`` and ``records_before`` of each page that its run reaches."""
+        """``run_id``, ``response``, ``page_position`` and ``records_before`` of each page that its run reaches."""
         links = self.pages().selectExpr(
-            "run_id AS list_id", "url AS address", "fetch_id AS node", "next", "records AS weight"
+            "run_id AS list_id", "url AS address", "response AS node", "next", "records AS weight"
         )
-        reached = follow_links(links, self.runs.selectExpr("run_id AS list_id", "start_url AS address"))
-        return reached.selectExpr(
-            "list_id AS run_id", "node AS fetch_id", "position AS page_position", "weight_before AS records_before"
+        starts = self.runs.selectExpr("run_id AS list_id", "start_url AS address")
+        return follow_links(links, starts, link_count=self._response_count).selectExpr(
+            "list_id AS run_id", "node AS response", "position AS page_position", "weight_before AS records_before"
         )
 
     def reached_pages(self) -> DataFrame:
         """:meth:`chain` with the columns of :meth:`pages`."""
-        return self.chain().join(self.pages().drop("run_id"), "fetch_id")
+        return self.chain().join(self.pages().drop("run_id"), "response")
+
+    def outcomes(self, reached: DataFrame) -> DataFrame:
+        """Each run with the totals of its ``reached`` pages, the ``url`` at which they stop and the ``outcome``."""
+        chains = reached.groupBy("run_id").agg(
+            F.count("*").alias("pages"),
+            F.sum("records").alias("records"),
+            F.min_by("announced", "page_position").alias("announced"),
+            F.max_by("next", "page_position").alias("last_link"),
+        )
+        ends = self.runs.join(chains, "run_id", "left").withColumn("url", F.expr("if(pages > 0, last_link, start_url)"))
+        # The chain would have gone on to a page at that URL, unless it had been there before.
+        saved = self.pages().selectExpr("run_id", "url", "true AS has_page")
+        outcome = F.expr("CASE WHEN url IS NULL THEN 'complete' WHEN has_page THEN 'cycle' ELSE 'broken' END")
+        ended = ends.join(saved, ["run_id", "url"], "left").withColumn("outcome", outcome)
+        return ended.withColumn("resume_url", F.expr("if(outcome = 'broken', url, NULL)"))
 
-    def records(self, chain: DataFrame | None = None) -> DataFrame:
-        """One row per record on the chain, or on the given part of it, with ``position`` and ``record``."""
-        chain = self.chain() if chain is None else chain
-        bodies = self.responses.where("status = 200").select("fetch_id", "fetched_at", "status", "body")
-        reached = bodies.dropDuplicates(["fetch_id"]).join(chain, "fetch_id")
-        return page_records(with_page(reached), *chain.columns, "fetched_at")
+    def records(self, chosen: DataFrame | None = None) -> DataFrame:
+        """Add ``fetch_id``, ``fetched_at``, ``position``, ``record`` and the record's ``url`` to ``chosen`` rows.
 
+        These name a ``response``, for all its records, or also a ``position``. By default they are the whole chain.
+        """
+        chosen = self.chain() if chosen is None else chosen
+        listed = self._parsed.where("position IS NOT NULL")
+        listed = listed.select("response", "fetch_id", "fetched_at", "position", "url", "record")
+        return listed.join(chosen, [name for name in ("response", "position") if name in chosen.columns])
 
-def _summarize_requests(responses: DataFrame) -> DataFrame:
-    """Per run and URL, how many tries failed and, if any did not, the links and counts of the last good one."""
+
+def _parse(responses: DataFrame, keep_records: bool) -> DataFrame:
+    """A row per record, if they are kept, and at least one per response. ``good`` sums up a response that is a page."""
     summary = F.struct(
         "fetch_id",
+        "response",
         F.expr("nullif(page.next, '') AS next"),
         F.expr("bigint(size(page.results)) AS records"),
         F.expr("if(schema_of_variant(page.count) = 'BIGINT', try_cast(page.count AS bigint), NULL) AS announced"),
     )
-    tries = with_page(responses).select("run_id", "url", "fetch_id", F.when(F.isnotnull("page"), summary).alias("good"))
-    per_url = tries.groupBy("run_id", "url").agg(
-        F.max("good").alias("last_good"), F.expr("count(DISTINCT if(good IS NULL, fetch_id, NULL)) AS failed_fetches")
-    )
-    return per_url.select("run_id", "url", "last_good.*", "failed_fetches")
+    numbered = responses.withColumnRenamed("url", "page_url").withColumn("response", F.monotonically_increasing_id())
+    pages = with_page(numbered).withColumn("good", F.when(F.isnotnull("page"), summary))
+    kept = ["run_id", "page_url", "response", "fetch_id", "fetched_at", "good"]
+    if not keep_records:
+        return pages.select(*kept, F.lit(True).alias("opens_response"))
+    records = with_record_values(page_records(pages, *kept, keep_empty=True), "url")
+    return records.withColumn("opens_response", F.expr("coalesce(position, 1) = 1"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lorehouse.errors import DataQualityError
 from lorehouse.functions.times import moment
 from lorehouse.functions.urls import last_segment, object_key
 from lorehouse.operators.keyed import latest_per_key
@@ -16,7 +18,8 @@ from lorehouse.plans.ingest.pages import with_record_values
 from lorehouse.plans.ingest.quarantine import Screened, quarantine_spec, screen
 from lorehouse.schema import fields
 from lorehouse.sources.lake import Lake
-from lorehouse.sources.scratch import scratch_scope
+from lorehouse.sources.scratch import materialize_measured, scratch_scope
+from lorehouse.sources.table import Marks
 
 log = logging.getLogger(__name__)
 
@@ -34,27 +37,76 @@ def key_records(records: DataFrame, entity: Column) -> Screened:
 
 
 @scratch_scope()
-def extract(runs: DataFrame, responses: DataFrame, lake: Lake, run_time: datetime, entity: str = "people") -> int:
+def extract(
+    runs: DataFrame,
+    responses: DataFrame,
+    lake: Lake,
+    run_time: datetime,
+    entity: str = "people",
+    strict: bool = False,
+    run_name: str | None = None,
+) -> int:
     """Land the records that the entity's crawls reach, and return how many there were.
 
     Of the records that share a key, the one that comes last in the latest crawl is kept. Objects that no crawl has seen
-    stay in the lake. Landing the same pages at the same run time again changes nothing.
+    stay in the lake. Landing the same pages at the same run time again changes nothing, and is skipped if the last
+    landing had the same ``run_name``. With ``strict``, a crawl that did not reach its end fails the job first.
     """
-    records = key_records(Crawls.of_entity(entity, runs, responses).records(), F.lit(entity))
-    if records.rejected_count:
-        lake.table(RECORDS_WITHOUT_URL).upsert(records.rejected)
-    extracted = records.accepted_count + records.rejected_count
-    latest = latest_per_key(records.accepted, ["object_key"], ["run_id", "page_position", "position"])
-    lake.put(latest.withColumn("written_at", moment(run_time)), {_mark(entity): [run_time.isoformat(), extracted]})
-    log.info("extracted %d %s records, %d of them without a url", extracted, entity, records.rejected_count)
-    return extracted
+    last_name, extracted = lake.objects.mark(mark := f"extract/{entity}") or (None, None)
+    if run_name and run_name == last_name:
+        return extracted
+    crawls = Crawls.of_entity(entity, runs, responses)
+    if strict:
+        require_complete(crawls.outcomes(crawls.reached_pages()))
+    landing = plan_landing(crawls, crawls.chain(), entity)
+    landing.write(lake, run_time, {mark: [run_name, landing.extracted]})
+    return landing.extracted
 
 
-def already_extracted(lake: Lake, run_time: datetime, entity: str = "people") -> int | None:
-    """The count that :func:`extract` returned, if its last finished run had this run time."""
-    last_run, count = lake.objects.mark(_mark(entity)) or (None, None)
-    return count if last_run == run_time.isoformat() else None
+def require_complete(outcomes: DataFrame) -> None:
+    """Raise :class:`DataQualityError` unless all of :meth:`Crawls.outcomes` are complete."""
+    first = F.min(F.struct("run_id", "outcome", "url"))
+    count, example = outcomes.where("outcome != 'complete'").agg(F.count("*"), first).first()
+    if count:
+        raise DataQualityError(f"{count} crawls did not reach their end, such as {tuple(example)}; nothing was landed")
 
 
-def _mark(entity: str) -> str:
-    return f"extract/{entity}"
+@dataclass(frozen=True)
+class Landing:
+    """The records ``chosen`` for the lake, by ``run_id``, ``response`` and ``position``, each with its ``object_key``.
+
+    Records without a URL are among them, with no key. ``extracted`` also counts those that lost their key to another.
+    """
+
+    crawls: Crawls
+    chosen: DataFrame
+    extracted: int
+    without_url: int
+
+    def write(self, lake: Lake, run_time: datetime, marks: Marks | None = None) -> None:
+        """Fetch the bodies, which shuffles them once at most, and store them."""
+
+        def bodies(condition: str) -> DataFrame:
+            return self.crawls.records(self.chosen.where(condition)).withColumnRenamed("record", "body")
+
+        if self.without_url:
+            rejected = bodies("object_key IS NULL").where("url IS NULL").withColumn("reason", F.lit("no_url"))
+            lake.table(RECORDS_WITHOUT_URL).upsert(rejected)
+        lake.put(bodies("object_key IS NOT NULL").withColumn("written_at", moment(run_time)), marks)
+        log.info("extracted %d records, %d of them without a url", self.extracted, self.without_url)
+
+
+def plan_landing(crawls: Crawls, chain: DataFrame, entity: str) -> Landing:
+    """Choose the record for each key among the pages of ``chain``, without reading a body."""
+    records = crawls.records(chain.select("run_id", "response", "page_position")).select(
+        object_key(F.lit(entity), last_segment("url")).alias("object_key"),
+        F.when(F.isnull("url"), F.struct("response", "position")).alias("keyless"),
+        *("run_id", "page_position", "response", "position"),
+    )
+    order = ["run_id", "page_position", "position"]
+    chosen, counts = materialize_measured(
+        latest_per_key(records, ["object_key", "keyless"], order, rivals=F.count("*")).drop("keyless", "page_position"),
+        extracted=F.zeroifnull(F.sum("rivals")),
+        without_url=F.count_if(F.isnull("object_key")),
+    )
+    return Landing(crawls, chosen.drop("rivals"), **counts)

@@ -40,24 +40,26 @@ def crawl(runs: DataFrame, store: Store, transport: Transport = http_get, policy
     """Fetch the listing of every run to its end, and return the number of responses saved.
 
     Responses are saved in legs. A crawl ends at its last page, at a page that it has already saved, or at one that
-    keeps failing. Calling this again resumes stopped and broken crawls from the saved responses alone.
+    keeps failing, which is logged. Calling this again resumes stopped and broken crawls from the saved responses alone.
     """
     table = store.table(SAVED_RESPONSES)
-    saved_links = lookup(_links(table.read()), runs.select("run_id"), ["run_id"], "left_semi")
-    wanted = runs.selectExpr("run_id", "start_url AS url").union(saved_links)
+    wanted = _known_urls(runs, table)
     first_id = last_id = table.mark(_LAST_FETCH) or 0
     while saved := _save_leg(wanted, table, last_id, transport, policy):
         leg = table.read().where(F.col("fetch_id") > last_id)
         wanted = _links(leg).join(leg, _REQUEST, "left_anti")
         last_id += saved
+    missing = _without_page(_known_urls(runs, table), table)
+    broken, example = missing.agg(F.count_distinct("run_id"), F.min("url")).first()
+    if broken:
+        log.warning("%d crawls broke off, such as at %s; start again with the same run time to resume", broken, example)
     return last_id - first_id
 
 
 @scratch_scope()
 def _save_leg(wanted: DataFrame, table: Table, last_id: int, transport: Transport, policy: CrawlPolicy) -> int:
     """Crawl on from each wanted URL that has no page yet, and return the number of responses saved."""
-    missing = wanted.distinct().join(table.read().where("is_page"), _REQUEST, "left_anti")
-    frontier, found = materialize_measured(missing, listings=F.count("*"))
+    frontier, found = materialize_measured(_without_page(wanted, table), listings=F.count("*"))
     if not found["listings"]:
         return 0
     responses, fetched = materialize_measured(fetch_listings(frontier, transport, policy), count=F.count("*"))
@@ -68,5 +70,14 @@ def _save_leg(wanted: DataFrame, table: Table, last_id: int, transport: Transpor
     return fetched["count"]
 
 
+def _known_urls(runs: DataFrame, table: Table) -> DataFrame:
+    saved_links = lookup(_links(table.read()), runs.select("run_id"), ["run_id"], "left_semi")
+    return runs.selectExpr("run_id", "start_url AS url").union(saved_links)
+
+
+def _without_page(wanted: DataFrame, table: Table) -> DataFrame:
+    return wanted.distinct().join(table.read().where("is_page"), _REQUEST, "left_anti")
+
+
 def _links(responses: DataFrame) -> DataFrame:
     return responses.where("next_url IS NOT NULL").selectExpr("run_id", "next_url AS url")

@@ -16,10 +16,14 @@ def with_page(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("page", F.expr("if(page.results IS NOT NULL, page, NULL)"))
 
 
-def page_records(pages: DataFrame, *kept: str) -> DataFrame:
-    """One row per element of each ``page``: the ``kept`` columns, ``position`` from 1 and its JSON as ``record``."""
-    elements = element_texts(F.col("body"), "results", F.col("page.results"))
-    listed = pages.where("page IS NOT NULL").select(*kept, F.posexplode(elements).alias("index", "element"))
+def page_records(pages: DataFrame, *kept: str, keep_empty: bool = False) -> DataFrame:
+    """One row per element of each ``page``: the ``kept`` columns, ``position`` from 1 and its JSON as ``record``.
+
+    With ``keep_empty``, a response without elements gives one row in which those two are null.
+    """
+    elements = F.when(F.isnotnull("page"), element_texts(F.col("body"), "results", F.col("page.results")))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    listed = pages.select(*kept, explode(elements).alias("index", "element"))
     record = unescape_supplementary(F.col("element"))
     return listed.select(*kept, F.expr("index + 1 AS position"), record.alias("record"))
 

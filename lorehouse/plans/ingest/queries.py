@@ -20,7 +20,7 @@ def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each crawl reaches through its links, in order."""
-    reached = Crawls(*_crawl_tables(Dataset(spark, data_dir))).reached_pages()
+    reached = Crawls(*_crawl_tables(Dataset(spark, data_dir)), keep_records=False).reached_pages()
     return reached.selectExpr("run_id", "page_position AS position", "url", "fetch_id", "records", "records_before")
 
 
@@ -36,7 +36,7 @@ def extract_people(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_people(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Flatten the lake's person objects to the warehouse's columns, leaving length limits to the load."""
     lake = Dataset(spark, data_dir).lake()
-    screened = transform.transform_people(lake.entity("people"), lake, strict, tolerated=["too_long"])
+    screened = transform.transform_people(lake.layers("people"), lake, strict, tolerated=["too_long"])
     return screened.accepted.select("object_key", "api_id", *names(PERSON_ATTRIBUTES))
 
 
@@ -56,7 +56,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each crawl reached the end, what it missed and where to resume it."""
-    return audit.audit_runs(Crawls(*_crawl_tables(Dataset(spark, data_dir))))
+    return audit.audit_runs(Crawls(*_crawl_tables(Dataset(spark, data_dir)), keep_records=False))
 
 
 def extract_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from lorehouse.plans.ingest.quarantine import Screened, rejected_objects, screen
+from lorehouse.plans.ingest.quarantine import Screened, rejected_objects, screen_objects
 from lorehouse.plans.ingest.records import normalize_people, normalize_planets
-from lorehouse.schema import LAKE_OBJECTS, PERSON_ATTRIBUTES, PLANET_TEXTS, names
+from lorehouse.schema import PERSON_ATTRIBUTES, PLANET_TEXTS, names
 from lorehouse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -17,8 +17,7 @@ log = logging.getLogger(__name__)
 
 def screen_people(objects: DataFrame, tolerated: Collection[str] = ()) -> Screened:
     """Flatten person objects, parting the loadable ones from the rest."""
-    flat = normalize_people(objects, tolerated=tolerated)
-    return screen(flat.select(*LAKE_OBJECTS.columns, "api_id", *names(PERSON_ATTRIBUTES), "reason"), "body")
+    return screen_objects(normalize_people(objects, tolerated=tolerated), "api_id", *names(PERSON_ATTRIBUTES))
 
 
 def transform_people(objects: DataFrame, lake: Lake, strict: bool = False, tolerated: Collection[str] = ()) -> Screened:
@@ -28,8 +27,7 @@ def transform_people(objects: DataFrame, lake: Lake, strict: bool = False, toler
 
 def transform_planets(objects: DataFrame, lake: Lake, strict: bool = False) -> Screened:
     """Flatten all planet objects, by the same rules as people."""
-    flat = normalize_planets(objects)
-    screened = screen(flat.select(*LAKE_OBJECTS.columns, "api_id", *names(PLANET_TEXTS), "reason"), "body")
+    screened = screen_objects(normalize_planets(objects), "api_id", *names(PLANET_TEXTS))
     return _settle(screened, lake, "planets", strict)
 
 

@@ -1,7 +1,8 @@
 """The whole jobs: API pages to the people table, and on to the marts.
 
-A run is named by its run time. Every stage publishes that name together with its output, so calling a job again with
-the same run time resumes it after the last stage that finished.
+A run is named by its run time and the responses that it sees. Every stage publishes that name together with its output,
+so calling a job again with the same run time resumes it after the last stage that finished, unless responses have
+arrived since: those open all stages again.
 """
 
 from __future__ import annotations
@@ -11,21 +12,30 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lorehouse.operators.joins import lookup
 from lorehouse.operators.upsert import Changes, upsert
-from lorehouse.plans.ingest.extract import already_extracted, extract
+from lorehouse.plans.ingest.crawls import Crawls
+from lorehouse.plans.ingest.extract import extract, plan_landing, require_complete
 from lorehouse.plans.ingest.transform import transform_people
 from lorehouse.plans.loading.from_lake import last_listed
 from lorehouse.plans.marts.refresh import refresh_marts
-from lorehouse.schema import API_PAGES, EXTRACT_RUNS, PEOPLE
+from lorehouse.schema import API_PAGES, EXTRACT_RUNS, PEOPLE, TableSpec, fields
 from lorehouse.sources.dataset import Dataset
 from lorehouse.sources.lake import Lake
-from lorehouse.sources.scratch import scratch_scope
+from lorehouse.sources.scratch import materialize, measure, scratch_scope
 from lorehouse.sources.table import Marks
 from lorehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+CRAWL_REPORT = TableSpec(
+    "reports/crawls",
+    fields(run_id="bigint", outcome="string", resume_url="string")
+    + fields(landed="bigint", loaded="bigint", inserted="bigint", people_after="bigint"),
+)
+
 _RUN = "etl/run"
 _COUNTS = "etl/counts"
 
@@ -45,19 +55,18 @@ def run_people_etl(
 ) -> EtlCounts:
     """Land the crawled people in the lake, flatten every person in the lake and upsert them into ``people``.
 
-    Invalid objects are quarantined. With ``strict`` they abort the job instead, before the table changes.
+    A crawl that did not reach its end gives the pages that it has, and invalid objects are quarantined. With ``strict``
+    the first aborts the job before the lake changes, and the second before the table does.
     """
-    people = warehouse.table(PEOPLE)
-    if people.carries({_RUN: run_time.isoformat()}):
+    people, run_name = warehouse.table(PEOPLE), _name_run(responses, run_time, strict)
+    if people.carries({_RUN: run_name}):
         return EtlCounts(**people.mark(_COUNTS))
 
-    extracted = already_extracted(lake, run_time)
-    if extracted is None:
-        extracted = extract(runs, responses, lake, run_time)
-    flat = transform_people(lake.entity("people"), lake, strict)
+    extracted = extract(runs, responses, lake, run_time, strict=strict, run_name=run_name)
+    flat = transform_people(lake.layers("people"), lake, strict)
 
     def finished(changes: Changes) -> Marks:
-        return {_RUN: run_time.isoformat(), _COUNTS: asdict(EtlCounts(extracted, flat.accepted_count, changes.count))}
+        return {_RUN: run_name, _COUNTS: asdict(EtlCounts(extracted, flat.accepted_count, changes.count))}
 
     upsert(people, last_listed(flat.accepted), run_time, finished)
     counts = EtlCounts(**people.mark(_COUNTS))
@@ -65,6 +74,37 @@ def run_people_etl(
     return counts
 
 
+@scratch_scope()
+def ingest_complete_crawls(
+    runs: DataFrame, responses: DataFrame, lake: Lake, warehouse: Warehouse, run_time: datetime, strict: bool = False
+) -> DataFrame:
+    """:func:`run_people_etl`, except that a crawl lands nothing until it has reached its end.
+
+    Call it again with the same run time once the missing pages have arrived. Returns ``CRAWL_REPORT``, which tells for
+    each crawl of people how it ended, how many keys it ``landed``, and how many of those were ``loaded`` and
+    ``inserted``.
+    """
+    crawls, people = Crawls.of_entity("people", runs, responses), warehouse.table(PEOPLE)
+    reached = materialize(crawls.reached_pages())
+    outcomes = materialize(crawls.outcomes(reached))
+    if strict:
+        require_complete(outcomes)
+    if failed := outcomes.where("outcome != 'complete'").count():
+        log.warning("%d crawls failed to reach their end and land nothing; see %s", failed, CRAWL_REPORT.name)
+    complete = outcomes.where("outcome = 'complete'").select("run_id")
+    landing = plan_landing(crawls, lookup(reached, complete, ["run_id"], "left_semi"), "people")
+    landing.write(lake, run_time)
+    incoming = materialize(last_listed(transform_people(lake.layers("people"), lake, strict).accepted))
+    changes = upsert(people, incoming, run_time)
+
+    actions = incoming.select("object_key", "api_id").join(changes.rows.select("api_id", "action"), "api_id")
+    counts = landing.chosen.dropna().join(actions, "object_key", "left").groupBy("run_id").agg(
+        F.count("*").alias("landed"), F.count("action").alias("loaded"), F.expr("count_if(action = 'insert') inserted")
+    )
+    report = outcomes.join(counts, "run_id", "left").fillna(0, counts.columns)
+    return warehouse.refresh(CRAWL_REPORT, report.withColumn("people_after", F.lit(people.read().count())))
+
+
 def run_etl_then_marts(
     spark: SparkSession, source: str, lake_root: str, warehouse_root: str, run_time: datetime, strict: bool = False
 ) -> EtlCounts:
@@ -74,3 +114,9 @@ def run_etl_then_marts(
     counts = run_people_etl(crawls.read(EXTRACT_RUNS), crawls.read(API_PAGES), lake, warehouse, run_time, strict)
     refresh_marts(warehouse, run_time, strict=strict)
     return counts
+
+
+def _name_run(responses: DataFrame, run_time: datetime, strict: bool) -> str:
+    """A strict run has a name of its own, because what a lenient one let pass must still fail it."""
+    seen = measure(responses.select("fetch_id"), count=F.count("*"), last=F.max("fetch_id"))
+    return f"{run_time.isoformat()}, {seen['count']} responses up to {seen['last']}{', strict' * strict}"

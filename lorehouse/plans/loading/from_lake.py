@@ -36,7 +36,7 @@ def load_planets(
 def load_new_people(lake: Lake, warehouse: Warehouse, run_time: datetime, strict: bool = False) -> Changes:
     """:func:`load_recent_objects` from the lake, without opening the files that the last run has read."""
     version = lake.objects.version()
-    unread = lake.entity("people", version.without(warehouse.table(PEOPLE).mark(_LOADED_FOLDERS) or []))
+    unread = lake.layers("people", version.without(warehouse.table(PEOPLE).mark(_LOADED_FOLDERS) or []))
     return load_recent_objects(unread, lake, warehouse, run_time, strict, {_LOADED_FOLDERS: version.folders})
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from lorehouse.errors import TableError
 from lorehouse.functions.urls import key_folder
+from lorehouse.operators.joins import without_keys
 from lorehouse.schema import LAKE_OBJECTS, TIME, Field, TableSpec, fields
 from lorehouse.sources.files import Folder
-from lorehouse.sources.table import Marks, Store, Table, Version
+from lorehouse.sources.table import Check, Marks, Store, Table, Version
 
 _MIN_BYTES_PER_TASK = 16 * 2**20
 _MAX_BYTES_PER_TASK = 512 * 2**20
@@ -26,7 +27,7 @@ _ORIGIN = fields(run_id="bigint", fetch_id="bigint", position="int", fetched_at=
 OBJECTS = TableSpec(
     "objects",
     (*LAKE_OBJECTS.fields, *_ORIGIN, Field("folder", "string")),
-    key=("object_key",),
+    key=("object_key", "folder"),
     partition_by="folder",
     format="json",
 )
@@ -43,9 +44,21 @@ class Lake(Store):
         """The objects whose key starts with ``<name>/``. Other entities' files are not opened."""
         return self.objects.read(version).where(F.col("folder") == name)
 
-    def put(self, objects: DataFrame, marks: Marks | None = None) -> None:
+    def layers(self, name: str, version: Version | None = None) -> DataFrame:
+        """:meth:`entity` with the objects that have been replaced, as :meth:`Table.layers` gives them.
+
+        The transform takes these, and drops the replaced ones after flattening, so that no body is shuffled.
+        """
+        return self.objects.layers(version).where(F.col("folder") == name)
+
+    def put(self, objects: DataFrame, marks: Marks | None = None, check: Check | None = None) -> None:
         """Store objects with distinct keys. They replace objects with the same key, and all others stay."""
-        self.objects.upsert(_as_lines(objects), marks)
+        self.objects.upsert(_as_lines(objects), marks, check)
+
+    def exchange(self, removed: DataFrame, added: DataFrame) -> None:
+        """Rewrite the lake without the ``object_key`` values of ``removed``, and with ``added`` under some of them."""
+        remaining = without_keys(self.objects.read(), removed, ["object_key"])
+        self.objects.replace(remaining.unionByName(_as_lines(added).selectExpr(*OBJECTS.casts)))
 
     def compact(self, objects: DataFrame | None = None) -> int:
         """Make the lake hold ``objects``, by default its own, in as few files as their size calls for.
@@ -64,25 +77,23 @@ class Lake(Store):
         return self.objects.replace(_as_lines(objects).coalesce(tasks), check=check_count)
 
 
-def read_documents(spark: SparkSession, root: str, entity: str = "", per_line: bool = False) -> DataFrame:
-    """Read JSON files that another tool has left under ``root``, or under ``root/entity``, as lake objects.
+def read_json_lines(spark: SparkSession, root: str, entity: str = "") -> DataFrame:
+    """Read the JSON Lines files that another tool has left under ``root``, or under ``root/entity``, as lake objects.
 
-    By default a file is one document, however many lines it has, and its key is its path below ``root``. With
-    ``per_line`` every non-blank line is a document, keyed by the path and a digest of the line. Spark does not see
-    empty files, nor those whose name starts with a dot or an underscore.
+    Every non-blank line is an object, keyed by its file's path below ``root`` and a digest of the line. As is usual for
+    this format, names that start with a dot or an underscore, such as ``_SUCCESS``, are not data. For one document per
+    file, see :mod:`lorehouse.sources.bucket`.
     """
     folder = Folder(spark, root)
-    files = spark.read.text(folder.resolve(entity or "."), wholetext=not per_line, recursiveFileLookup=True)
+    lines = spark.read.text(folder.resolve(entity or "."), recursiveFileLookup=True).where("trim(value) != ''")
     # The path comes percent-encoded, and a plus sign in it is not a space.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    key = F.substr(path, F.lit(len(folder.resolve(".").rstrip("/")) + 2))
-    if per_line:
-        files, key = files.where("trim(value) != ''"), F.concat_ws("#", key, F.sha2("value", 256))
+    key = F.concat_ws("#", F.substr(path, F.lit(len(folder.resolve(".").rstrip("/")) + 2)), F.sha2("value", 256))
     written_at = F.timestamp_add(
         "MICROSECOND", F.unix_micros("_metadata.file_modification_time"), F.lit("1970-01-01").cast(TIME)
     )
-    objects = files.select(key.alias("object_key"), F.col("value").alias("body"), written_at.alias("written_at"))
-    return objects.dropDuplicates(["object_key"]) if per_line else objects
+    objects = lines.select(key.alias("object_key"), F.col("value").alias("body"), written_at.alias("written_at"))
+    return objects.dropDuplicates(["object_key"])
 
 
 def _writing_tasks(size: int, cores: int) -> int:

@@ -14,7 +14,7 @@ from lorehouse.plans.loading.export import export_people, read_export
 from lorehouse.schema import LAKE_OBJECTS, PEOPLE, RAW_RECORDS, TableSpec, fields
 from lorehouse.sources import scratch
 from lorehouse.sources.database import Database, trial_database
-from lorehouse.sources.lake import read_documents
+from lorehouse.sources.lake import read_json_lines
 from lorehouse.sources.table import MAX_PENDING_UPSERTS
 from tests.catalogue import frame, lake_object, person, record
 from tests.comparing import crash_before_publishing, rows_of
@@ -77,17 +77,17 @@ def test_upserts_leave_the_stored_files_alone_until_they_are_half_the_table(spar
         assert rows_of(table.read()) == sorted(expected.items())
         assert table.folders_in_use()[:2] == untouched and len(table.version().upserts) <= MAX_PENDING_UPSERTS
 
-    table.upsert(pairs(spark, 0, 60, "last"), row_count=60)
+    table.upsert(pairs(spark, 0, 60, "last"))
     assert rows_of(table.read()) == sorted((expected | dict.fromkeys(range(60), "last")).items())
-    assert len(table.folders_in_use()) == 1
+    assert not table.version().upserts and set(table.folders_in_use()).isdisjoint(untouched)
 
 
-def test_a_read_skips_unwanted_keys_only_if_the_wanted_ones_can_be_broadcast(spark, warehouse, large_cluster):
+def test_a_read_skips_unwanted_keys_whether_or_not_the_wanted_ones_can_be_broadcast(spark, warehouse, large_cluster):
     table = warehouse.table(PAIRS)
     table.replace(pairs(spark, 0, 50_000, "base"))
     table.upsert(pairs(spark, 1, 2, "changed"))
     wanted = pairs(spark, 0, 2, "")
-    assert table.read(wanted=wanted).count() == 50_000
+    assert rows_of(table.read(wanted=wanted)) == [(0, "base"), (1, "changed")]
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
     assert rows_of(table.read(wanted=wanted)) == [(0, "base"), (1, "changed")]
 
@@ -148,20 +148,14 @@ def test_compaction_merges_files_and_keeps_every_object(spark, lake):
     assert (rows_of(lake.objects.read()), len(lake.objects.read().inputFiles())) == (before, 1)
 
 
-def test_documents_are_read_one_per_file_or_one_per_line(spark, tmp_path):
+def test_documents_are_read_one_per_line(spark, tmp_path):
     root = tmp_path / "odd + 100% näme"
-    files = {
-        "people/1.json": '{\n  "name": "Céa"\n}\n',
-        "people/a b+c.json": "<html>",
-        "planets/all.jsonl": "{}\n\n[]\n{}\n",
-    }
-    for name, content in files.items():
+    for name, content in {"people/1.jsonl": "{}", "planets/a b+c.jsonl": "{}\n\n[]\n{}\n"}.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text(content, "utf-8")
-    assert rows_of(read_documents(spark, str(root)), "object_key", "body") == sorted(files.items())
-    lines = read_documents(spark, str(root), "planets", per_line=True)
+    lines = read_json_lines(spark, str(root), "planets")
     assert rows_of(lines, "body") == [("[]",), ("{}",)]
-    assert all(key.startswith("planets/all.jsonl#") for (key,) in rows_of(lines, "object_key"))
+    assert all(key.startswith("planets/a b+c.jsonl#") for (key,) in rows_of(lines, "object_key"))
 
 
 def test_an_export_replaces_the_last_one_and_a_malformed_line_fails_the_read(spark, lake):
