@@ -7,12 +7,15 @@ that batch, so both tables change at the same instant.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lorehouse.errors import DataQualityError
 from lorehouse.operators.constraints import breaks_a_rule
+from lorehouse.operators.joins import lookup
 from lorehouse.operators.sequences import sequenced, sum_before
 from lorehouse.operators.upsert import upsert
 from lorehouse.plans.loading.feed import last_handed_over, part_batches, set_aside
@@ -21,6 +24,8 @@ from lorehouse.session import run_together
 from lorehouse.sources.scratch import materialize, materialize_measured, scratch_scope
 from lorehouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LEDGER = TableSpec(
     "load_ledger",
     fields(
@@ -38,10 +43,17 @@ _LAST_BATCH = "backlog/last_batch"
 
 
 @scratch_scope()
-def load_backlog(feed: DataFrame, warehouse: Warehouse, run_time: datetime, through_batch: int | None = None) -> int:
-    """Load the batches after the last one dealt with, up to ``through_batch`` if given. Returns how many there were."""
+def load_backlog(
+    feed: DataFrame, warehouse: Warehouse, run_time: datetime, through_batch: int | None = None, strict: bool = False
+) -> int:
+    """Load the batches after the last one dealt with, up to ``through_batch`` if given. Returns how many there were.
+
+    A batch that turns up behind that one would put old data over new. It is set aside and entered in the ledger as
+    ``late`` or, with ``strict``, fails the job.
+    """
     people = warehouse.table(PEOPLE)
     if (done := people.mark(_LAST_BATCH)) is not None:
+        _set_aside_late_batches(feed.where(F.col("batch_id") <= done), warehouse, done, strict)
         feed = feed.where(F.col("batch_id") > done)
     if through_batch is not None:
         feed = feed.where(F.col("batch_id") <= through_batch)
@@ -65,6 +77,21 @@ def read_ledger(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LEDGER).where(F.col("batch_id") <= F.lit(last_batch))
 
 
+def _set_aside_late_batches(earlier: DataFrame, warehouse: Warehouse, done: int, strict: bool) -> None:
+    unknown = earlier.select("batch_id").distinct().join(read_ledger(warehouse), "batch_id", "left_anti")
+    late, found = materialize_measured(unknown, count=F.count("*"), first=F.min("batch_id"))
+    if not found["count"]:
+        return
+    message = f"{found['count']} batches, from {found['first']} on, arrived after batch {done} had been loaded"
+    if strict:
+        raise DataQualityError(message)
+    log.warning("%s; they are set aside", message)
+    rows = materialize(lookup(earlier, late, ["batch_id"], "left_semi"))
+    set_aside(rows, warehouse, F.expr(f"struct('batch_id' AS column_name, 'late' AS rule, {done}L AS observed)"))
+    outcome = {"status": F.lit("late"), "inserted": F.lit(0), "updated": F.lit(0), "people_after": F.lit(None)}
+    warehouse.table(LEDGER).upsert(_check_batches(rows).withColumns(outcome))
+
+
 def _check_batches(feed: DataFrame) -> DataFrame:
     rows = feed.select("batch_id", "row_id", "api_id", breaks_a_rule(PERSON_TEXTS).alias("is_bad")).distinct()
     return rows.groupBy("batch_id").agg(
