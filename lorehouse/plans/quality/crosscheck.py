@@ -5,9 +5,11 @@ from lorehouse.plans.crosscheck import (
     HEIGHT,
     HOMEWORLD_IS_USABLE,
     IS_LOADABLE,
+    IS_TRANSFORMABLE,
     LAST_HANDED_OVER,
     MASS,
     PERSON_LIMITS,
+    RUN_TIME,
     each,
     last_per,
     percentage,
@@ -53,6 +55,16 @@ SELECT object_key,
 FROM {with_person("lake_objects", "body")}
 WHERE starts_with(object_key, 'people/') AND reason IS NOT NULL"""
 
+REPAIRED_OBJECTS_SQL = f"""
+WITH payload AS (
+    SELECT 'people/' || api_id || '.json' AS object_key, id, raw_json FROM {with_person("raw_records", "raw_json")}
+    WHERE entity_type = 'people' AND url_id = api_id AND api_id > 0 AND {IS_TRANSFORMABLE} AND {IS_LOADABLE}
+    {last_per("api_id", "loaded_at, id")}
+)
+SELECT object_key, reason, if(id IS NULL, 'set_aside', 'restored') AS action, id AS staging_id, raw_json AS body,
+       if(id IS NULL, NULL, {RUN_TIME}) AS written_at
+FROM ({REJECTED_OBJECTS_SQL}) LEFT JOIN payload USING (object_key)"""
+
 RECONCILIATION_SQL = rf"""
 WITH landed AS (
     SELECT TRY_CAST(object_key[8:-6] AS BIGINT) AS api_id, * FROM {with_person("lake_objects", "body")}

@@ -1,13 +1,15 @@
-"""The data-quality reports, run on a folder of Parquet tables."""
+"""The data-quality reports and repairs, run on a folder of Parquet tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lorehouse.operators.joins import narrow_to
 from lorehouse.plans.ingest.audit import delisted_records
 from lorehouse.plans.ingest.crawls import Crawls
 from lorehouse.plans.ingest.quarantine import rejected_objects
 from lorehouse.plans.quality import pending, raw, stored
+from lorehouse.plans.quality.repair import repair_people
 from lorehouse.schema import (
     API_PAGES,
     EXTRACT_RUNS,
@@ -19,7 +21,7 @@ from lorehouse.schema import (
     RAW_RECORDS,
     names,
 )
-from lorehouse.sources.dataset import Dataset
+from lorehouse.sources.dataset import RUN_TIME, Dataset
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,15 @@ def rejected_lake_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined.select("object_key", "reason", "written_at")
 
 
+def repair_lake_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore each broken person object from staging, or set it aside. Returns them with what the lake now holds."""
+    data = Dataset(spark, data_dir)
+    lake = data.lake()
+    report = repair_people(lake, data.read(RAW_RECORDS), RUN_TIME)
+    stored = narrow_to(lake.entity("people").select(*LAKE_OBJECTS.columns), report, ["object_key"])
+    return report.join(stored, "object_key", "left")
+
+
 def lake_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people on whom the lake and the warehouse disagree."""
     data = Dataset(spark, data_dir)
