@@ -17,20 +17,24 @@ from lorehouse.plans.history import queries as history_queries
 from lorehouse.plans.history.staging import stage_objects
 from lorehouse.plans.ingest import live
 from lorehouse.plans.ingest import queries as ingest_queries
+from lorehouse.plans.ingest.takeover import import_bucket
 from lorehouse.plans.learning import queries as learning_queries
 from lorehouse.plans.loading import from_lake
 from lorehouse.plans.loading import queries as loading_queries
 from lorehouse.plans.loading.backlog import load_backlog
-from lorehouse.plans.loading.etl import run_people_etl
+from lorehouse.plans.loading.etl import ingest_complete_crawls, run_people_etl
 from lorehouse.plans.loading.relational import copy_to_database
+from lorehouse.plans.loading.stories import load_stories
 from lorehouse.plans.marts import queries as mart_queries
 from lorehouse.plans.marts.refresh import refresh_marts
 from lorehouse.plans.quality import queries as quality_queries
-from lorehouse.schema import API_PAGES, EXTRACT_RUNS, PEOPLE, PEOPLE_FEED
+from lorehouse.plans.quality.repair import repair_people
+from lorehouse.schema import API_PAGES, EXTRACT_RUNS, PEOPLE, PEOPLE_FEED, RAW_RECORDS
 from lorehouse.session import build_session
+from lorehouse.sources.bucket import write_bucket
 from lorehouse.sources.database import Database
 from lorehouse.sources.dataset import Dataset
-from lorehouse.sources.lake import Lake, read_documents
+from lorehouse.sources.lake import Lake, read_json_lines
 from lorehouse.sources.warehouse import Warehouse
 from lorehouse.streaming import ingest, marts, monitors
 from lorehouse.streaming import queries as stream_queries
@@ -71,7 +75,7 @@ STREAMS = {
 
 def _init(spark: SparkSession, given: argparse.Namespace) -> None:
     """Create the warehouse's tables where they are absent."""
-    Warehouse(spark, given.warehouse).create_tables()
+    _warehouse(spark, given).create_tables()
 
 
 def _etl(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -85,39 +89,60 @@ def _etl(spark: SparkSession, given: argparse.Namespace) -> None:
         responses = lake.read(live.SAVED_RESPONSES)
     else:
         runs, responses = map(Dataset(spark, given.crawls).read, (EXTRACT_RUNS, API_PAGES))
-    run_people_etl(runs, responses, lake, Warehouse(spark, given.warehouse), given.run_time, given.strict)
+    job = ingest_complete_crawls if given.complete_only else run_people_etl
+    job(runs, responses, lake, _warehouse(spark, given), given.run_time, given.strict)
 
 
 def _marts(spark: SparkSession, given: argparse.Namespace) -> None:
     """Rebuild the gender, top-characters and eye-colour marts."""
-    refresh_marts(Warehouse(spark, given.warehouse), given.run_time, strict=given.strict)
+    refresh_marts(_warehouse(spark, given), given.run_time, strict=given.strict)
 
 
 def _load_feed(spark: SparkSession, given: argparse.Namespace) -> None:
     """Load the batches of flat person rows that come after the last one in the ledger."""
     feed = spark.read.schema(PEOPLE_FEED.ddl).parquet(given.path)
-    load_backlog(feed, Warehouse(spark, given.warehouse), given.run_time)
+    load_backlog(feed, _warehouse(spark, given), given.run_time, strict=given.strict)
 
 
 def _load_new(spark: SparkSession, given: argparse.Namespace) -> None:
     """Load the person objects written to the lake since the last such load."""
-    from_lake.load_new_people(Lake(spark, given.lake), Warehouse(spark, given.warehouse), given.run_time, given.strict)
+    from_lake.load_new_people(Lake(spark, given.lake), _warehouse(spark, given), given.run_time, given.strict)
 
 
 def _load_planets(spark: SparkSession, given: argparse.Namespace) -> None:
     """Load the lake's planet objects."""
-    lake, warehouse = Lake(spark, given.lake), Warehouse(spark, given.warehouse)
-    from_lake.load_planets(lake.entity("planets"), lake, warehouse, given.run_time, given.strict)
+    lake, warehouse = Lake(spark, given.lake), _warehouse(spark, given)
+    from_lake.load_planets(lake.layers("planets"), lake, warehouse, given.run_time, given.strict)
+
+
+def _load_stories(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Load the lake's stories and the links from people to them."""
+    lake = Lake(spark, given.lake)
+    load_stories(lake.layers("stories"), lake.layers("people"), lake, _warehouse(spark, given))
 
 
 def _stage(spark: SparkSession, given: argparse.Namespace) -> None:
     """Append the lake's records to the staging history."""
-    stage_objects(Lake(spark, given.lake).objects.read(), Warehouse(spark, given.warehouse), given.run_time)
+    stage_objects(Lake(spark, given.lake).objects.read(), _warehouse(spark, given), given.run_time)
 
 
 def _import(spark: SparkSession, given: argparse.Namespace) -> None:
     """Put a folder of JSON files, such as people/17.json, into the lake."""
-    Lake(spark, given.lake).put(read_documents(spark, given.path, per_line=given.per_line))
+    lake = Lake(spark, given.lake)
+    if given.per_line:
+        lake.put(read_json_lines(spark, given.path))
+    else:
+        import_bucket(given.path, lake, given.strict)
+
+
+def _export(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Write the lake to a folder with one file per object, for tools that expect that."""
+    write_bucket(Lake(spark, given.lake).objects.read(), given.folder)
+
+
+def _repair(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Restore the lake's broken person objects from the staging history, or set them aside."""
+    _emit(repair_people(Lake(spark, given.lake), _warehouse(spark, given).read(RAW_RECORDS), given.run_time), given)
 
 
 def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -127,12 +152,12 @@ def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _to_database(spark: SparkSession, given: argparse.Namespace) -> None:
     """Copy people, planets and the marts to the database that the spark.lorehouse.jdbc settings name."""
-    copy_to_database(Warehouse(spark, given.warehouse), Database.from_settings(spark))
+    copy_to_database(_warehouse(spark, given), Database.from_settings(spark))
 
 
 def _sql(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run SQL over the warehouse's tables."""
-    _emit(Warehouse(spark, given.warehouse).sql(given.statement), given)
+    _emit(_warehouse(spark, given).sql(given.statement), given)
 
 
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -142,7 +167,7 @@ def _query(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    warehouse = Warehouse(spark, given.warehouse)
+    warehouse = _warehouse(spark, given)
     job = STREAMS[given.job](warehouse)
     if isinstance(job, marts.LiveMart) and job.source is PEOPLE_FEED:
         job.seed(warehouse.read(PEOPLE))
@@ -155,6 +180,10 @@ def _land_pages(spark: SparkSession, given: argparse.Namespace) -> None:
     ingest.LandPages(Lake(spark, given.lake), runs).start(given.path, given.every).awaitTermination()
 
 
+def _warehouse(spark: SparkSession, given: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, given.warehouse, given.database)
+
+
 def _emit(result: DataFrame, given: argparse.Namespace) -> None:
     if given.output:
         result.write.parquet(given.output)
@@ -167,13 +196,16 @@ _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name that the list command prints"},
     "job": {"choices": STREAMS, "metavar": "job", "help": "one of: %(choices)s"},
     "path": {"help": "the input"},
+    "folder": {"help": "the output"},
     "--lake": {"required": True, "help": "the lake's folder"},
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
+    "--database": {"help": "also offer the warehouse's tables by name in this database of Spark's catalog"},
     "--url": {"action": "append", "help": "the first page of a listing to crawl; may be repeated"},
     "--crawls": {"help": "a folder with extract_runs.parquet and api_pages.parquet"},
     "--runs": {"required": True, "help": "the Parquet table of crawls that the responses belong to"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC, default now; give a stopped run's time to resume it"},
-    "--strict": {"action": "store_true", "help": "fail on bad data instead of setting it aside"},
+    "--strict": {"action": "store_true", "help": "fail on bad data or a broken crawl instead of going on"},
+    "--complete-only": {"action": "store_true", "help": "land nothing of a crawl that did not reach its end"},
     "--per-line": {"action": "store_true", "help": "each line is a document, not each file"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when done"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
@@ -181,13 +213,16 @@ _ARGUMENTS = {
 }
 _COMMANDS = {
     "init": (_init, "--warehouse"),
-    "etl": (_etl, "--url --crawls --lake --warehouse --run-time --strict"),
+    "etl": (_etl, "--url --crawls --lake --warehouse --run-time --strict --complete-only"),
     "marts": (_marts, "--warehouse --run-time --strict"),
-    "load-feed": (_load_feed, "path --warehouse --run-time"),
+    "load-feed": (_load_feed, "path --warehouse --run-time --strict"),
     "load-new": (_load_new, "--lake --warehouse --run-time --strict"),
     "load-planets": (_load_planets, "--lake --warehouse --run-time --strict"),
+    "load-stories": (_load_stories, "--lake --warehouse"),
     "stage": (_stage, "--lake --warehouse --run-time"),
-    "import": (_import, "path --lake --per-line"),
+    "import": (_import, "path --lake --per-line --strict"),
+    "export": (_export, "folder --lake"),
+    "repair": (_repair, "--lake --warehouse --run-time --output --show"),
     "compact": (_compact, "--lake"),
     "to-database": (_to_database, "--warehouse"),
     "sql": (_sql, "statement --warehouse --output --show"),
@@ -203,7 +238,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, accepted) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for argument in accepted.split():
+        for argument in accepted.replace("--warehouse", "--warehouse --database").split():
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.set_defaults(run=run, run_time=utc_now())
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)

@@ -16,7 +16,14 @@ from lorehouse.plans.crosscheck import (
     within,
 )
 from lorehouse.plans.ingest.crosscheck import LAKE_AFTER_EXTRACT_SQL, lake_after_extract
-from lorehouse.plans.marts.crosscheck import EYE_COLOR_STATS_SQL, GENDER_STATS_SQL, TOP_CHARACTERS_SQL, stacked_marts
+from lorehouse.plans.marts.crosscheck import (
+    EYE_COLOR_STATS_SQL,
+    GENDER_STATS_SQL,
+    TOP_CHARACTERS_SQL,
+    gender_stats,
+    rankings,
+    stacked_marts,
+)
 
 _PLANET_LIMITS = {
     "name": 255,
@@ -114,3 +121,43 @@ WAREHOUSE_INVENTORY_SQL = " UNION ALL ".join(
         _inventory("dm_eye_color_stats", f"({EYE_COLOR_STATS_SQL} LIMIT 0)"),
     ]
 )
+
+STORY_LINKS_SQL = f"""
+WITH story AS (
+    SELECT {url_id("url")} AS story_id, * FROM {with_values("lake_objects", "body", ["url", "title", "chapters"])}
+    WHERE starts_with(object_key, 'stories/') AND title IS NOT NULL AND story_id IS NOT NULL
+    {last_per("story_id", "object_key")}
+),
+person AS (
+    FROM {with_person("lake_objects", "body")}
+    WHERE starts_with(object_key, 'people/') AND {IS_TRANSFORMABLE} AND {IS_LOADABLE}
+    {last_per("url_id", "object_key")}
+),
+listed AS (
+    SELECT url_id AS api_id, unnest(items) AS item, generate_subscripts(items, 1) AS place
+    FROM (SELECT url_id, json_extract(doc, '$.stories[*]') AS items FROM person)
+),
+link AS (
+    SELECT api_id, {url_id("json_extract_string(item, '$')")} AS story_id, CAST(min(place) AS INTEGER) AS position
+    FROM listed WHERE json_type(item) = 'VARCHAR' GROUP BY ALL
+)
+SELECT link.*, title, chapters FROM link LEFT JOIN story USING (story_id) WHERE link.story_id IS NOT NULL"""
+
+
+def _everyday_reads(phase: str, people: str) -> str:
+    return f"""(
+WITH source AS (FROM {people})
+SELECT '{phase}' AS phase, *, if(statement = 'people', NULL, {RUN_TIME}) AS updated_at
+FROM (
+    SELECT 'people' AS statement, name, height, mass, gender FROM source
+    UNION ALL BY NAME
+    SELECT 'gender_stats' AS statement, * FROM {gender_stats("source")}
+    UNION ALL BY NAME
+    SELECT 'tallest' AS statement, category, rank, name, value, gender
+    FROM {rankings("source")} WHERE category = 'tallest' AND rank <= 5
+))"""
+
+
+READS_AROUND_LOAD_SQL = " UNION ALL ".join(
+    [_everyday_reads("before", "people"), _everyday_reads("after", f"({PEOPLE_AFTER_BATCHES_SQL})")]
+)

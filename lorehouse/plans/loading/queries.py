@@ -5,21 +5,24 @@ With ``strict``, bad data fails a job instead of being set aside.
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorehouse.plans.ingest.extract import extract
-from lorehouse.plans.loading import backlog, export, from_lake
+from lorehouse.plans.loading import backlog, export, from_lake, stories
 from lorehouse.plans.loading.etl import run_etl_then_marts, run_people_etl
 from lorehouse.plans.loading.feed import last_handed_over, load_feed, loadable_rows
 from lorehouse.plans.loading.inventory import describe_warehouse
-from lorehouse.plans.loading.relational import upsert_into_database
-from lorehouse.plans.marts.serving import stacked_marts
+from lorehouse.plans.loading.relational import copy_to_database, upsert_into_database
+from lorehouse.plans.marts.refresh import refresh_marts
+from lorehouse.plans.marts.serving import everyday_reads, stacked_marts
 from lorehouse.schema import (
     API_PAGES,
     EXTRACT_RUNS,
+    MARTS,
     PEOPLE,
     PEOPLE_FEED,
     PERSON_ATTRIBUTES,
@@ -30,21 +33,23 @@ from lorehouse.schema import (
 from lorehouse.session import run_together
 from lorehouse.sources.database import trial_database
 from lorehouse.sources.dataset import RUN_TIME, Dataset
+from lorehouse.sources.scratch import materialize
+from lorehouse.sources.warehouse import Warehouse
 
 
 def people_etl(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The whole ingest job, from API pages through the lake to the warehouse. Returns the people table."""
     data = Dataset(spark, data_dir)
-    warehouse = data.warehouse(PEOPLE)
-    run_people_etl(data.read(EXTRACT_RUNS), data.read(API_PAGES), data.lake(), warehouse, RUN_TIME, strict)
+    lake, warehouse = run_together(spark, data.lake, partial(data.warehouse, PEOPLE))
+    run_people_etl(data.read(EXTRACT_RUNS), data.read(API_PAGES), lake, warehouse, RUN_TIME, strict)
     return warehouse.read(PEOPLE)
 
 
 def etl_then_marts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The ingest job and then the mart job. Returns the three marts, stacked."""
     data = Dataset(spark, data_dir)
-    warehouse = data.warehouse(PEOPLE)
-    run_etl_then_marts(spark, data_dir, data.lake().root, warehouse.root, RUN_TIME, strict)
+    lake, warehouse = run_together(spark, data.lake, partial(data.warehouse, PEOPLE))
+    run_etl_then_marts(spark, data_dir, lake.root, warehouse.root, RUN_TIME, strict)
     return stacked_marts(warehouse)
 
 
@@ -89,7 +94,7 @@ def planets_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake, warehouse = data.lake("planets"), data.warehouse(PLANETS)
     extract(data.read(EXTRACT_RUNS), data.read(API_PAGES), lake, RUN_TIME, "planets")
-    from_lake.load_planets(lake.entity("planets"), lake, warehouse, RUN_TIME)
+    from_lake.load_planets(lake.layers("planets"), lake, warehouse, RUN_TIME)
     return warehouse.read(PLANETS)
 
 
@@ -109,6 +114,34 @@ def database_people_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def database_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the three marts and publish them to a relational database. Returns them as read back, stacked."""
+    warehouse, database = Dataset(spark, data_dir).warehouse(PEOPLE), trial_database(spark)
+    refresh_marts(warehouse, RUN_TIME)
+    copy_to_database(warehouse, database, MARTS)
+    return stacked_marts(database)
+
+
+def publish_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another SQL session sees of people and the marts by name alone, before and after the feed is loaded."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse(spark, data.warehouse(PEOPLE).root, database=f"lorehouse_{uuid.uuid4().hex}")
+    reader = spark.newSession()
+    refresh_marts(warehouse, RUN_TIME)
+    before = materialize(everyday_reads(reader, warehouse.database).select(F.lit("before").alias("phase"), "*"))
+    load_feed(data.read(PEOPLE_FEED), warehouse, RUN_TIME)
+    refresh_marts(warehouse, RUN_TIME)
+    return before.union(everyday_reads(reader, warehouse.database).select(F.lit("after"), "*"))
+
+
+def load_story_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the lake's stories and who appears in them. Returns each link with its story."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse()
+    stories.load_stories(data.objects("stories"), data.objects("people"), data.empty_lake(), warehouse)
+    return stories.read_story_links(warehouse)
+
+
 def export_people_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export people as JSON Lines, and return each document with the values decoded from it."""
     data = Dataset(spark, data_dir)

@@ -2,15 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from lorehouse.operators.constraints import check_constraints
-from lorehouse.schema import WAREHOUSE_TABLES, TableSpec
-from lorehouse.sources.table import Store
+from lorehouse.schema import MARTS, PEOPLE, PLANETS, WAREHOUSE_TABLES, TableSpec
+from lorehouse.sources.catalog import create_database, point_view
+from lorehouse.sources.files import Folder
+from lorehouse.sources.table import Store, Table
+
+_OFFERED = (PEOPLE, PLANETS, *MARTS)
 
 
 class Warehouse(Store):
-    """The folder that holds the warehouse's tables."""
+    """The folder that holds the warehouse's tables.
+
+    With ``database``, people, planets and the marts are also offered as views in that database of Spark's catalog. Each
+    view moves on with every version that is published through this object, and catches up when the object is made.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
+        super().__init__(spark, root)
+        self.database = database
+        if database:
+            create_database(spark, database, Folder(spark, self.root).resolve("catalog"))
+            for table in filter(Table.exists, map(self.table, _OFFERED)):
+                point_view(table, database)
+
+    def table(self, spec: TableSpec) -> Table:
+        is_offered = self.database and any(spec.name == offered.name for offered in _OFFERED)
+        announce = partial(point_view, database=self.database) if is_offered else None
+        return Table(self.spark, f"{self.root}/{spec.name}", spec, announce)
 
     def create_tables(self) -> None:
         """Create each standard table that is absent. Tables that exist keep their rows."""

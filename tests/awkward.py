@@ -30,7 +30,7 @@ class AwkwardCatalogue(random.Random):
     def tables(self):
         runs, responses = self.crawls()
         feed = [self.feed_row(row_id) for row_id in range(300)]
-        return {
+        tables = {
             "extract_runs": runs,
             "api_pages": responses + self.sample(responses, 30),
             "lake_objects": {row["object_key"]: row for row in (self.lake_object() for _ in range(300))}.values(),
@@ -39,6 +39,15 @@ class AwkwardCatalogue(random.Random):
             "planets": [{"api_id": api_id, **self.planet(), **self.audit(50 - api_id)} for api_id in range(1, 13)],
             "people_feed": feed + self.sample(feed, 20) + [feed[0]] * 150,
         }
+        return tables | {"lake_objects": [*tables["lake_objects"], *self.stories_and_their_cast()]}
+
+    def stories_and_their_cast(self):
+        links = [f"{API}/stories/1/"] * 4 + ["2", "002//", "40", "", "draft", 3, None, ["4"], {"url": "5"}, True]
+        for at in range(40):
+            story = {"url": self.choice(links), "title": self.choice([None, *NAMES]), "chapters": self.choice(links)}
+            yield lake_object(f"stories/{at}.json", self.choice([story] * 20 + MALFORMED))
+            listed = self.choice([self.choices(links, k=5)] * 6 + [None, "", [], "1", '["1"]', {"a": "1"}, 2])
+            yield lake_object(f"people/cast/{at}", {"url": str(self.api_id()), "name": "Aro", "stories": listed})
 
     def api_id(self):
         return 1 if self.random() < 0.33 else self.choice([*range(2, 130), BIG_ID])

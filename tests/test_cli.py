@@ -5,10 +5,12 @@ from functools import partial
 from unittest import mock
 
 import pyarrow.parquet as pq
+import pytest
 
 from lorehouse.cli import QUERIES, main
 from lorehouse.plans.ingest import live
 from lorehouse.schema import EXTRACT_RUNS, PEOPLE, PEOPLE_FEED, PLANETS, RAW_RECORDS
+from lorehouse.sources.web_api import CrawlPolicy
 from lorehouse.streaming.marts import LiveGenderStats
 from tests.catalogue import arrow_table, crawl_run, feed_row, page, person, record, write_tables
 from tests.comparing import rows_of
@@ -35,16 +37,37 @@ def test_a_live_etl_is_resumed_under_its_run_time(lake, warehouse):
     assert (lake.read(EXTRACT_RUNS).count(), lake.read(live.SAVED_RESPONSES).count()) == (1, 1)
 
 
+@pytest.mark.parametrize("option, status, loaded", [(["--strict"], 1, 0), (["--complete-only"], 0, 0), ([], 0, 1)])
+def test_a_restart_loads_the_pages_that_were_down(lake, warehouse, caplog, option, status, loaded):
+    pages = {"first": {"results": [record(1)], "next": "second"}, "second": {"results": [record(2)]}}
+    etl = ["etl", "--url", "first", "--lake", lake.root, "--warehouse", warehouse.root, "--run-time", "2026-07-01"]
+
+    def run(down, options):
+        def transport(url, timeout):
+            return (503, "") if url == down else (200, json.dumps(pages[url]))
+
+        with mock.patch.object(live, "crawl", partial(live.crawl, transport=transport, policy=CrawlPolicy(tries=1))):
+            return main([*etl, *options]), warehouse.read(PEOPLE).count(), lake.objects.read().count()
+
+    assert run("second", option) == (status, loaded, loaded)
+    assert "1 crawls broke off, such as at second" in caplog.text
+    if not option:
+        assert run("second", ["--strict"]) == (1, 1, 1)
+    assert run(None, option) == (0, 2, 2)
+
+
 def test_imported_files_are_loaded_and_staged(tmp_path, lake, warehouse):
     bucket = tmp_path / "bucket"
     for entity in ("people", "planets"):
         (bucket / entity).mkdir(parents=True)
         (bucket / entity / "3.json").write_text(json.dumps(record(3, entity), indent=2))
     assert main(["import", str(bucket), "--lake", lake.root]) == main(["compact", "--lake", lake.root]) == 0
-    for command in ("load-new", "load-planets", "stage"):
+    for command in ("load-new", "load-planets", "load-stories", "stage", "repair"):
         assert main([command, "--lake", lake.root, "--warehouse", warehouse.root]) == 0
     assert [rows_of(warehouse.read(spec), "name") for spec in (PEOPLE, PLANETS)] == [[("people",)], [("planets",)]]
     assert rows_of(warehouse.read(RAW_RECORDS), "entity_type", "api_id") == [("people", 3), ("planets", 3)]
+    assert main(["export", str(tmp_path / "copy"), "--lake", lake.root]) == 0
+    assert (tmp_path / "copy/people/3.json").read_text() == (bucket / "people/3.json").read_text()
 
 
 def test_a_stream_starts_from_the_loaded_people(tmp_path, warehouse):

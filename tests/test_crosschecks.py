@@ -40,6 +40,9 @@ EXPECTED = {
     loading.incremental_lake_load: loading_sql.NEWLY_WRITTEN_PEOPLE_SQL,
     loading.database_people_upsert: loading_sql.PEOPLE_AFTER_ROWS_SQL,
     loading.export_people_json: loading_sql.EXPORTED_PEOPLE_SQL,
+    loading.database_marts: marts_sql.STACKED_MARTS_SQL,
+    loading.load_story_links: loading_sql.STORY_LINKS_SQL,
+    loading.publish_sql_catalog: loading_sql.READS_AROUND_LOAD_SQL,
     marts.refresh_marts: marts_sql.STACKED_MARTS_SQL,
     marts.gender_stats_mart: marts_sql.GENDER_STATS_SQL,
     marts.top_characters_mart: marts_sql.TOP_CHARACTERS_SQL,
@@ -72,6 +75,7 @@ EXPECTED = {
     quality.upsert_preview: quality_sql.UPSERT_PREVIEW_SQL,
     quality.stale_overwrites: quality_sql.STALE_ROWS_SQL,
     quality.rejected_lake_objects: quality_sql.REJECTED_OBJECTS_SQL,
+    quality.repair_lake_objects: quality_sql.REPAIRED_OBJECTS_SQL,
     quality.lake_warehouse_reconcile: quality_sql.RECONCILIATION_SQL,
     quality.raw_schema_drift: quality_sql.SCHEMA_DRIFT_SQL,
     quality.vanished_people: quality_sql.VANISHED_PEOPLE_SQL,

@@ -13,10 +13,12 @@ from lorehouse.errors import DataQualityError
 from lorehouse.plans.history import staging
 from lorehouse.plans.ingest.extract import RECORDS_WITHOUT_URL, extract
 from lorehouse.plans.ingest.quarantine import rejected_objects
-from lorehouse.plans.loading import etl
+from lorehouse.plans.ingest.transform import transform_people
+from lorehouse.plans.loading import etl, stories
 from lorehouse.plans.loading.backlog import load_backlog, read_ledger
 from lorehouse.plans.loading.feed import REFUSED_ROWS, load_feed
 from lorehouse.plans.loading.from_lake import load_new_people
+from lorehouse.plans.quality.repair import REMOVED_OBJECTS, repair_people
 from lorehouse.schema import API_PAGES, EXTRACT_RUNS, GENDER_STATS, LAKE_OBJECTS, PEOPLE, PEOPLE_FEED, RAW_RECORDS
 from tests.catalogue import (
     AUGUST,
@@ -139,6 +141,58 @@ def test_a_backlog_resumes_with_its_ids_and_never_shows_a_half_written_state(spa
     ]
 
 
+def test_a_batch_that_turns_up_late_is_set_aside_and_entered_in_the_ledger(spark, warehouse, people):
+    feed = frame(spark, PEOPLE_FEED, [feed_row(batch, batch, 9, f"Batch {batch}") for batch in (1, 2, 3)])
+    load_backlog(feed.where("batch_id != 2"), warehouse, JULY)
+    with pytest.raises(DataQualityError, match="1 batches, from 2 on, arrived after batch 3"):
+        load_backlog(feed, warehouse, JULY, strict=True)
+    assert load_backlog(feed, warehouse, JULY) == load_backlog(feed, warehouse, JULY, strict=True) == 0
+    assert rows_of(read_ledger(warehouse), "batch_id", "status") == [(1, "committed"), (2, "late"), (3, "committed")]
+    assert rows_of(warehouse.read(REFUSED_ROWS), "name", "violations") == [("Batch 2", [("batch_id", "late", 3)])]
+    assert rows_of(people.read().where("api_id = 9"), "name") == [("Batch 3",)]
+
+
+def test_a_crawl_lands_whole_or_not_at_all_and_a_further_restart_changes_nothing(crawls, lake, warehouse, people):
+    runs, responses = crawls
+
+    def attempt(seen):
+        return rows_of(etl.ingest_complete_crawls(runs, seen, lake, warehouse, JULY))
+
+    assert attempt(responses.where("fetch_id = 1")) == [(1, "broken", "page-2", 0, 0, 0, 3)]
+    assert attempt(responses) == [(1, "complete", None, 3, 2, 1, 4)]
+    landed = rows_of(lake.objects.read())
+    assert attempt(responses) == [(1, "complete", None, 3, 2, 0, 4)]
+    assert (rows_of(people.read(), *AUDITED), rows_of(lake.objects.read())) == (AFTER_ETL, landed)
+
+
+def test_a_repaired_lake_passes_a_strict_transform_and_keeps_the_broken_bodies(spark, lake):
+    broken = {"people/1.json": "", "people/2.json": "<html>"}
+    lake.put(frame(spark, LAKE_OBJECTS, [lake_object(*item) for item in [*broken.items(), ("planets/1.json", "")]]))
+    payload = {"id": 4, "entity_type": "people", "api_id": 1, "raw_json": '{"url": "1", "name": "Aro"}'}
+    staged, before = frame(spark, RAW_RECORDS, [payload]), lake.objects.version()
+    with crash_before_publishing(REMOVED_OBJECTS.name):
+        repair_people(lake, staged, JULY)
+    assert lake.objects.version() == before
+
+    assert rows_of(repair_people(lake, staged, JULY), "action") == [("restored",), ("set_aside",)]
+    assert transform_people(lake.layers("people"), lake, strict=True).accepted_count == 1
+    assert rows_of(lake.objects.read(), "object_key") == [("people/1.json",), ("planets/1.json",)]
+    assert dict(rows_of(lake.read(REMOVED_OBJECTS), "object_key", "body")) == broken
+    mended = lake.objects.version()
+    assert repair_people(lake, staged, AUGUST).isEmpty() and lake.objects.version() == mended
+
+
+def test_a_link_that_a_person_no_longer_lists_is_gone(spark, lake, warehouse):
+    told = [lake_object(f"stories/{at}.json", {"url": at, "title": title}) for at, title in enumerate([None, "A", "B"])]
+    lake.put(frame(spark, LAKE_OBJECTS, told))
+    for listed, expected in ((["1", "9", "01"], [(1, 1, "A"), (9, 2, None)]), (["9"], [(9, 1, None)])):
+        lake.put(frame(spark, LAKE_OBJECTS, [lake_object("people/5.json", record(5, stories=listed))]))
+        stories.load_stories(lake.layers("stories"), lake.layers("people"), lake, warehouse)
+        assert rows_of(stories.read_story_links(warehouse), "story_id", "position", "title") == expected
+    assert rows_of(warehouse.read(stories.STORIES), "title") == [("A",), ("B",)]
+    assert rows_of(lake.read(rejected_objects("stories")), "object_key", "reason") == [("stories/0.json", "no_title")]
+
+
 def test_the_incremental_mark_moves_only_with_a_published_load(spark, lake, warehouse, people):
     def write(api_id, body, day):
         lake.put(frame(spark, LAKE_OBJECTS, [lake_object(f"people/{api_id}.json", body, datetime(2026, 1, day))]))

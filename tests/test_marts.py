@@ -12,10 +12,11 @@ from lorehouse.plans.history.backfill import backfill_gender_stats, read_snapsho
 from lorehouse.plans.loading.relational import copy_to_database
 from lorehouse.plans.marts import core, serving
 from lorehouse.plans.marts.incremental import MaintainedMart, load_and_maintain
-from lorehouse.plans.marts.refresh import MALFORMED_MEASURES, refresh_marts
+from lorehouse.plans.marts.refresh import MALFORMED_MEASURES, Mart, refresh_marts
 from lorehouse.plans.marts.summaries import EyeColorTally, GenderTally, Shortlists
-from lorehouse.schema import EYE_COLOR_STATS, GENDER_STATS, PEOPLE, RAW_RECORDS, TOP_CHARACTERS
+from lorehouse.schema import EYE_COLOR_STATS, GENDER_STATS, MARTS, PEOPLE, RAW_RECORDS, TOP_CHARACTERS
 from lorehouse.sources.database import trial_database
+from lorehouse.sources.warehouse import Warehouse
 from tests.catalogue import AUGUST, JULY, frame, person
 from tests.comparing import crash_before_publishing, rows_of
 
@@ -27,7 +28,7 @@ CAST = [
     person(5, "Eli", height="unknown", gender="unknown"),
     person(6, "Fen", height="200", mass="20", eye_color="brown"),
 ]
-MARTS = (GENDER_STATS, TOP_CHARACTERS, EYE_COLOR_STATS)
+BAD_KEYS = [[{"category": "tallest", "rank": 1}] * 2, [{"category": "tallest"}]]
 
 
 @pytest.fixture
@@ -65,6 +66,40 @@ def test_the_marts_reach_a_database_unchanged(spark, refreshed):
         assert rows_of(database.table(spec).read()) == rows_of(refreshed.read(spec))
 
 
+@pytest.mark.parametrize("rows", BAD_KEYS)
+def test_a_doubled_or_null_key_keeps_the_old_mart_in_files_and_in_the_database(spark, refreshed, rows):
+    database, faulty = trial_database(spark), spark.createDataFrame(rows, TOP_CHARACTERS.ddl)
+    with pytest.raises(DataQualityError, match="null or doubled key"):
+        refresh_marts(refreshed, AUGUST, [Mart(TOP_CHARACTERS, lambda _: faulty, reads_measures=False)])
+    copy_to_database(refreshed, database, MARTS)
+    assert refreshed_at(refreshed) == refreshed_at(database) == [JULY] * 3
+
+    refresh_marts(refreshed, AUGUST)
+    source = mock.Mock(read=lambda spec: faulty if spec is TOP_CHARACTERS else refreshed.read(spec))
+    with pytest.raises(DataQualityError, match="rank (unique|not_null)"):
+        copy_to_database(source, database, MARTS)
+    assert refreshed_at(database) == [AUGUST, JULY, AUGUST]
+    with pytest.raises(Exception, match="duplicate key"):
+        database.execute("INSERT INTO dm_top_characters (category, rank) VALUES ('tallest', 1)")
+
+
+def test_another_session_sees_each_version_by_name(spark, tmp_path):
+    warehouse, reader = Warehouse(spark, str(tmp_path / "it's `odd` 100%"), "sagas"), spark.newSession()
+    warehouse.create_tables()
+    assert serving.everyday_reads(reader, "sagas").isEmpty()
+    people = warehouse.table(PEOPLE)
+    people.replace(frame(spark, PEOPLE, CAST))
+    for name in ("First", "Second"):
+        people.upsert(frame(spark, PEOPLE, [person(6, name, height="300")]))
+        assert rows_of(reader.sql("SELECT * FROM sagas.people")) == rows_of(people.read())
+    with crash_before_publishing(PEOPLE.name):
+        people.replace(frame(spark, PEOPLE, []))
+    refresh_marts(warehouse, JULY)
+    seen = serving.everyday_reads(reader, "sagas")
+    assert rows_of(seen.groupBy("statement").count()) == [("gender_stats", 4), ("people", 6), ("tallest", 5)]
+    assert rows_of(seen.where("rank = 1"), "name") == [("Second",)]
+
+
 def test_a_second_refresh_leaves_no_old_rows(spark, refreshed):
     refreshed.table(PEOPLE).replace(frame(spark, PEOPLE, CAST[:1]))
     refresh_marts(refreshed, JULY)
