@@ -1,17 +1,23 @@
 """Which new incoming people are already stored under another id, by probabilistic record linkage.
 
-A newcomer is compared with the stored people whose name is the same or one edit away, on any homeworld. Those pairs are
-a mixture of the same person and of mere namesakes. Expectation maximization learns, without labels, how often each
-attribute agrees in either kind (Fellegi and Sunter, 1969; Winkler, 1988), and Bayes' rule then scores every pair.
+A newcomer may be one of the stored people whose name is the same or one edit away, on any homeworld. How often two
+strangers agree on a trait follows from the counts of its values. Expectation maximization learns, without labels, how
+often the same person does and how many newcomers are stored already (Fellegi and Sunter, 1969; Winkler, 1988), and
+Bayes' rule then scores every candidate.
+
+Candidates come from one rule, however common the name: the traits form four pairs, and for each of ``BLOCKS`` the first
+namesake who equals the newcomer on those pairs is a candidate. So whenever a namesake differs in two traits at most,
+they or one who is as close on the remaining pairs is found, with no more than twelve candidates per name.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lorehouse.functions.measures import with_measures
@@ -20,52 +26,60 @@ from lorehouse.operators.joins import lookup
 from lorehouse.operators.keyed import latest_per_key
 from lorehouse.operators.near_matches import one_edit_pairs
 from lorehouse.plans.learning.features import log_band
-from lorehouse.sources.scratch import materialize, materialize_measured
+from lorehouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 TRAITS = ("homeworld_id", "height", "mass", "hair_color", "skin_color", "eye_color", "birth_year", "gender")
-COMPARED = ("spelling", *TRAITS)
+_TRAIT_PAIRS = (
+    ("homeworld_id", "gender"),
+    ("birth_year", "hair_color"),
+    ("height", "eye_color"),
+    ("mass", "skin_color"),
+)
+BLOCKS = tuple(sum(pairs, ()) for size in (0, 2, 3, 4) for pairs in combinations(_TRAIT_PAIRS, size))
 
 # Measures agree if they fall into the same band, about a tenth wide.
 _MEASURE_BAND = 0.1
-# Training starts from these agreement rates, and trusts them as much as this many pairs.
-_PRIOR_SAME, _PRIOR_NAMESAKE, _PRIOR_PAIRS = 0.8, 0.15, 5.0
-_TRAIT_SUBSETS = 2 ** len(TRAITS)
+# Training starts from this agreement rate for the same person, and trusts it as much as this many pairs.
+_PRIOR_SAME, _PRIOR_PAIRS = 0.8, 5.0
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """The share of pairs that are the same person, and per compared attribute how often it agrees in either kind."""
+    """How often each trait agrees for the same person and for strangers.
 
-    share_same: float
+    ``share_stored`` is the chance that a newcomer is among the holders of a name one edit away, and of their own name.
+    """
+
+    share_stored: tuple[float, float]
     agreement_if_same: tuple[float, ...]
-    agreement_if_namesake: tuple[float, ...]
+    agreement_by_chance: tuple[float, ...]
 
-    def log_odds(self) -> tuple[float, np.ndarray]:
-        """The log odds of being the same person when nothing agrees, and what each agreement adds to them."""
-        same, namesake = np.array(self.agreement_if_same), np.array(self.agreement_if_namesake)
-        base = _logit(self.share_same) + np.log((1 - same) / (1 - namesake)).sum()
-        return float(base), _logit(same) - _logit(namesake)
+    def log_odds(self) -> tuple[np.ndarray, np.ndarray]:
+        """For a sole namesake: the log odds when no trait agrees, by kind of name, and what each agreement adds."""
+        same, chance = np.array(self.agreement_if_same), np.array(self.agreement_by_chance)
+        base = _logit(np.array(self.share_stored)) + np.log((1 - same) / (1 - chance)).sum()
+        return base, _logit(same) - _logit(chance)
 
     def probability(self) -> Column:
         """The probability that a pair from :func:`compare` is one person. A name says less the more people have it."""
-        base, weights = self.log_odds()
-        evidence = " + ".join(f"agreements[{at}] * {float(weight)!r}D" for at, weight in enumerate(weights))
-        return F.expr(f"1 / (1 + namesakes * exp(-({base!r}D + {evidence})))")
+        (if_misspelt, if_equal), weights = (values.tolist() for values in self.log_odds())
+        evidence = " + ".join(f"agreements[{at}] * {weight!r}D" for at, weight in enumerate(weights))
+        return F.expr(f"1 / (1 + namesakes * exp(-(if(same_name, {if_equal!r}D, {if_misspelt!r}D) + {evidence})))")
 
 
 def match_newcomers(incoming: DataFrame, people: DataFrame) -> tuple[DataFrame, MatchModel]:
     """For each incoming person whose id is not stored, the likeliest stored twin if any; and the model learned."""
-    newcomers = materialize(profiles(incoming.join(people, "api_id", "left_anti")))
-    pairs = materialize(compare(newcomers, profiles(people)))
-    # The pairs for a common name are picked for agreeing, so they are no fair sample to learn from.
-    model = fit_model(pairs.where(F.col("namesakes") <= _TRAIT_SUBSETS))
-    log.info("learned %s for %s", model, COMPARED)
+    newcomers, stored = materialize(profiles(incoming.join(people, "api_id", "left_anti"))), profiles(people)
+    pairs = materialize(compare(newcomers, stored))
+    model = fit_model(pairs, chance_agreement(stored))
+    log.info("learned %s for %s", model, TRAITS)
 
     scored = pairs.withColumn("match_probability", model.probability())
     best = latest_per_key(scored, ["api_id"], ["match_probability", F.bitwise_not("stored_api_id")])
-    agreeing = F.filter(F.lit(["name", *TRAITS]), lambda _, at: F.get("agreements", at) == 1)
+    agreements = F.expr("array_prepend(agreements, int(same_name))")
+    agreeing = F.filter(F.lit(["name", *TRAITS]), lambda _, at: F.get(agreements, at) == 1)
     everyone = newcomers.select("api_id", "name").join(best, "api_id", "left")
     matches = everyone.select(
         "api_id",
@@ -79,58 +93,70 @@ def match_newcomers(incoming: DataFrame, people: DataFrame) -> tuple[DataFrame,
     return matches, model
 
 
-def compare(newcomers: DataFrame, stored: DataFrame, direct_limit: int = _TRAIT_SUBSETS) -> DataFrame:
-    """Pairs of a newcomer and a stored person with a close name, with their 0/1 ``agreements``.
-
-    If up to ``direct_limit`` stored ``namesakes`` have that name, all are compared. A commoner name is searched by
-    subsets of traits instead, which still finds the best match, at a bounded cost per person.
-    """
+def compare(newcomers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each newcomer's candidates, with their 0/1 ``agreements`` and the number of stored ``namesakes`` of that name."""
     wanted = newcomers.select("spelling").distinct()
     known = materialize(stored.groupBy("spelling").agg(F.count("*").alias("namesakes")))
     equal = wanted.join(known, "spelling").selectExpr("spelling AS wanted", "spelling", "namesakes")
     close = one_edit_pairs(wanted, known, [], "spelling").selectExpr("a.spelling AS wanted", "b.*")
-    is_common = F.col("namesakes") > direct_limit
-    links, found = materialize_measured(equal.unionByName(close), common=F.count_if(is_common))
+    links = materialize(equal.unionByName(close))
 
     # A spelling has no more neighbours than there are single edits of it.
     neighbours = links.groupBy("wanted").agg(F.collect_list(F.struct("spelling", "namesakes")).alias("neighbours"))
     probes = lookup(newcomers.selectExpr("spelling AS wanted", "struct(*) AS new"), neighbours, ["wanted"], "inner")
-    probes = probes.select("new", F.inline("neighbours"))
+    probes = materialize(probes.select("new", F.inline("neighbours")))
 
-    def stored_with(names: DataFrame) -> DataFrame:
-        return lookup(stored, names.select("spelling").distinct(), ["spelling"], "left_semi")
-
-    pairs = _with_every_namesake(probes, stored_with(links.where(~is_common)))
-    if found["common"]:
-        pairs = pairs.unionByName(_with_best_namesakes(probes.where(is_common), stored_with(links.where(is_common))))
-    agreements = ", ".join(f"int((new.{name} = old.{name}) IS TRUE)" for name in COMPARED)
+    old = stored.selectExpr("spelling", "api_id", "struct(*) AS old")
+    namesakes = lookup(old, links.select("spelling").distinct(), ["spelling"], "left_semi")
+    first_in_block = materialize(_in_blocks(namesakes, "old").groupBy("block").agg(F.min("api_id").alias("api_id")))
+    asking = _in_blocks(probes, "new").selectExpr("new.api_id AS new_id", "namesakes", "block")
+    picked = materialize(lookup(asking, first_in_block, ["block"], "inner").drop("block").distinct())
+    new = newcomers.selectExpr("api_id AS new_id", "struct(*) AS new")
+    pairs = lookup(picked, old, ["api_id"], "inner").join(new, "new_id")
+    agreements = ", ".join(f"int((new.{name} = old.{name}) IS TRUE)" for name in TRAITS)
     return pairs.selectExpr(
         "new.api_id",
         "old.api_id AS stored_api_id",
         "old.name AS stored_name",
         "namesakes",
+        "new.spelling = old.spelling AS same_name",
         f"array({agreements}) AS agreements",
     )
 
 
-def fit_model(pairs: DataFrame, iterations: int = 200) -> MatchModel:
-    """Fit the mixture to the number of pairs per agreement pattern, of which there are at most ``2^9``."""
-    counted = sorted(pairs.groupBy("agreements").count().collect())
-    patterns = np.array([agreements for agreements, _ in counted], float).reshape(-1, len(COMPARED))
-    counts = np.array([count for _, count in counted], float)
+def chance_agreement(stored: DataFrame) -> tuple[float, ...]:
+    """Per trait, the share of all pairs of stored people that agree on it, worked out from the counts of its values."""
+    traits = F.array(*[F.col(name).cast("string") for name in TRAITS])
+    values = stored.select(F.posexplode(traits).alias("trait", "value"))
+    counts = values.groupBy("trait", "value").agg(F.count("*").cast("double").alias("people"))
+    rate = "(sum(nvl2(value, people * (people - 1), 0)) + 1) / (sum(people) * (sum(people) - 1) + 4)"
+    rates = dict(counts.groupBy("trait").agg(F.expr(rate)).collect())
+    return tuple(rates.get(at, 1 / 4) for at in range(len(TRAITS)))
+
 
-    def rates(weights: np.ndarray, prior: float) -> np.ndarray:
-        return (weights @ patterns + _PRIOR_PAIRS * prior) / (weights.sum() + _PRIOR_PAIRS)
+def fit_model(pairs: DataFrame, by_chance: tuple[float, ...], iterations: int = 200) -> MatchModel:
+    """Fit the model to all ``pairs``, counted by pattern and by the power of two nearest to their namesakes.
 
-    model = MatchModel(0.5, (_PRIOR_SAME,) * len(COMPARED), (_PRIOR_NAMESAKE,) * len(COMPARED))
+    That makes at most ``2^9 * 64`` counts. Every newcomer and name has one candidate that is its ``first``.
+    """
+    is_first = F.row_number().over(Window.partitionBy("api_id", spelling("stored_name")).orderBy("stored_api_id")) == 1
+    features = F.expr("concat(array(int(same_name), int(round(log2(namesakes)))), agreements)")
+    counted = pairs.select(features.alias("features"), is_first.alias("is_first")).groupBy("features")
+    rows = sorted(counted.agg(F.count("*"), F.count_if("is_first")).collect())
+    table = np.array([[*counts, *features] for features, *counts in rows], int).reshape(-1, 4 + len(TRAITS))
+    (counts, names_tried, same_name, doublings), patterns = table[:, :4].T, table[:, 4:]
+    # Without any twins the two kinds could not be told apart, unless one is made to agree clearly more often.
+    least_if_same = (1 + 2 * np.array(by_chance)) / 3
+
+    model = MatchModel((0.5, 0.5), tuple(np.maximum(_PRIOR_SAME, least_if_same)), by_chance)
     for _ in range(iterations):
         base, weights = model.log_odds()
-        same = counts / (1 + np.exp(-(base + patterns @ weights)))
-        if_same, if_namesake = rates(same, _PRIOR_SAME), rates(counts - same, _PRIOR_NAMESAKE)
-        # A trait that agrees never counts against a match. An equal name may, since misspelt namesakes are rare.
-        if_same[1:] = np.maximum(if_same, if_namesake)[1:]
-        share = float((same.sum() + 1) / (counts.sum() + 2))
-        model = MatchModel(share, tuple(if_same.tolist()), tuple(if_namesake.tolist()))
+        same = counts / (1 + np.exp2(doublings) * np.exp(-(base[same_name] + patterns @ weights)))
+        observed = (same @ patterns + _PRIOR_PAIRS * _PRIOR_SAME) / (same.sum() + _PRIOR_PAIRS)
+        if_same = np.maximum(observed, least_if_same)
+        found, tried = np.bincount(same_name, same, 2), np.bincount(same_name, names_tried, 2)
+        share = (np.minimum(found, tried) + 1) / (tried + 2)
+        model = MatchModel(tuple(share.tolist()), tuple(if_same.tolist()), by_chance)
     return model
 
 
@@ -139,31 +165,17 @@ def profiles(people: DataFrame) -> DataFrame:
     bands = {name: log_band(name, _MEASURE_BAND) for name in ("height", "mass")}
     texts = {name: known_or_null(name) for name in TRAITS if name not in ("homeworld_id", *bands)}
     comparable = with_measures(people).withColumns({"spelling": spelling("name"), **bands, **texts})
-    return comparable.select("api_id", "name", *COMPARED)
-
-
-def _with_every_namesake(probes: DataFrame, stored: DataFrame) -> DataFrame:
-    by_name = stored.groupBy("spelling").agg(F.collect_list(F.struct(*stored.columns)).alias("people"))
-    return lookup(probes, by_name, ["spelling"], "inner").select("new", "namesakes", F.explode("people").alias("old"))
-
-
-def _with_best_namesakes(probes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per subset of traits, one namesake who agrees on all of it. Nobody who agrees on just these scores higher."""
-    old = stored.selectExpr("spelling", "api_id", "struct(*) AS old")
-    first = _with_signatures(old, "old").groupBy("signature").agg(F.min("api_id").alias("api_id"))
-    found = lookup(_with_signatures(probes, "new"), materialize(first), ["signature"], "inner")
-    picked = materialize(found.select("new", "namesakes", "api_id").distinct())
-    return lookup(picked, old, ["api_id"], "inner").select("new", "namesakes", "old")
+    return comparable.select("api_id", "name", "spelling", *TRAITS)
 
 
-def _with_signatures(rows: DataFrame, person: str) -> DataFrame:
-    """One row per subset of the person's known traits, with a hash of their values and the row's ``spelling``."""
-    known = " + ".join(f"nvl2({person}.{name}, {1 << at}, 0)" for at, name in enumerate(TRAITS))
-    chosen = ", ".join(f"if(subset & {1 << at} > 0, {person}.{name}, NULL)" for at, name in enumerate(TRAITS))
-    subsets = rows.withColumn("subset", F.expr(f"explode(sequence(0, {_TRAIT_SUBSETS - 1}))"))
-    signature = F.expr(f"xxhash64(spelling, subset, {chosen})")
-    return subsets.where(f"subset & ({known}) = subset").withColumn("signature", signature)
+def _in_blocks(rows: DataFrame, person: str) -> DataFrame:
+    """One row per ``block``: a hash of the row's ``spelling`` and the person's values of that block's traits."""
+    hashes = [
+        F.xxhash64("spelling", F.lit(at), *[F.xxhash64(f"{person}.{name}") for name in traits])
+        for at, traits in enumerate(BLOCKS)
+    ]
+    return rows.withColumn("block", F.explode(F.array(*hashes)))
 
 
-def _logit(probability: float | np.ndarray) -> np.ndarray:
+def _logit(probability: np.ndarray) -> np.ndarray:
     return np.log(probability / (1 - probability))

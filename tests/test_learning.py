@@ -3,6 +3,7 @@
 import random
 import string
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -133,14 +134,20 @@ def test_matching_tells_planted_twins_from_namesakes(spark, tmp_path):
     assert all(matches[1_000 + at] == at for at in range(596, 601))
 
 
-def test_searching_a_common_name_by_subsets_finds_the_best_match(spark):
+@pytest.mark.parametrize("namesakes", [256, 257, 5_000])
+def test_matching_learns_and_stays_linear_however_common_the_name(spark, namesakes):
     chance = random.Random(5)
-    people = [person(at, chance.choice(["Aro", "Arr"]), **random_traits(chance)) for at in range(230)]
-    newcomers, stored = (matching.profiles(frame(spark, PEOPLE, rows)) for rows in (people[:30], people[30:]))
-    model = matching.MatchModel(0.1, tuple(0.5 + at / 20 for at in range(9)), (0.2,) * 9)
-
-    def best_scores(direct_limit):
-        pairs = matching.compare(newcomers, stored, direct_limit)
-        return rows_of(pairs.withColumn("score", model.probability()).groupBy("api_id").max("score"))
-
-    assert best_scores(direct_limit=0) == best_scores(direct_limit=1_000)
+    people = [person(at, **random_traits(chance)) for at in range(namesakes)]
+    twins = {10_000 + at: at for at in chance.sample(range(namesakes), 100)}
+    incoming = [people[at] | {"api_id": api_id, "hair_color": chance.choice("ab")} for api_id, at in twins.items()]
+    incoming += [person(20_000 + at, **random_traits(chance)) for at in range(100)]
+    incoming, people = frame(spark, PEOPLE, incoming), frame(spark, PEOPLE, people)
+
+    with mock.patch.object(matching, "fit_model", wraps=matching.fit_model) as fit:
+        found, model = matching.match_newcomers(incoming, people)
+    matches = dict(rows_of(found.where("is_match"), "api_id", "stored_api_id"))
+    right = len(matches.items() & twins.items())
+    assert right >= 0.97 * len(matches) and right >= 95
+    learned = dict(zip(matching.TRAITS, model.agreement_if_same))
+    assert learned["birth_year"] > 0.95 and learned["hair_color"] < 0.5 and 0.45 < model.share_stored[1] < 0.55
+    assert 200 <= fit.call_args.args[0].count() <= 200 * len(matching.BLOCKS)
