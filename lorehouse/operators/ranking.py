@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,19 +34,8 @@ def ranking_entries(rows: DataFrame, rankings: Sequence[Ranking]) -> DataFrame:
 
 
 def top_k(rows: DataFrame, rankings: Sequence[Ranking], k: int, tie_break: str) -> DataFrame:
-    """The first ``k`` entries of each ranking, with their ``rank``.
-
-    Each task keeps a heap of ``k`` rows per ranking; the input is neither sorted nor shuffled.
-    """
-    leaders = [
-        rows.where(f"{ranking.column} IS NOT NULL")
-        .withColumn("_entry", ranking.entry())
-        .orderBy("_entry.sort_key", tie_break)
-        .limit(k)
-        for ranking in rankings
-    ]
-    stacked = reduce(DataFrame.unionByName, leaders).select("*", "_entry.*")
-    return top_k_per_group(stacked.drop("_entry", *{ranking.column for ranking in rankings}), [], k, tie_break)
+    """The first ``k`` entries of each ranking, with their ``rank``, from one scan of ``rows``."""
+    return top_k_per_group(ranking_entries(rows, rankings), [], k, tie_break)
 
 
 def top_k_per_group(entries: DataFrame, groups: Sequence[str], k: int, tie_break: str) -> DataFrame:

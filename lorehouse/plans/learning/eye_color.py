@@ -54,9 +54,9 @@ def train_eye_color_model(examples: DataFrame) -> DataFrame:
             F.sum("people").alias("everyone"),
         )
 
-    broad = likeliest(F.col("broad"))
+    broad = materialize(likeliest(F.col("broad")))
     in_broad = colors(F.col("broad")).selectExpr("context AS broad", "eye_color", "people AS in_broad")
-    cells = lookup(counts, in_broad, ["broad", "eye_color"])
+    cells = materialize(lookup(counts, in_broad, ["broad", "eye_color"]))
     cells = lookup(cells, broad.withColumnRenamed("context", "broad"), ["broad"])
     smoothed = cells.withColumn("weight", F.expr(f"people + {_SMOOTHING_PEOPLE} * in_broad / everyone"))
     # A colour that nobody in the context has can still win there, but only the one that wins for the skin colour.
@@ -72,11 +72,13 @@ def train_eye_color_model(examples: DataFrame) -> DataFrame:
 def predict_eye_color(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_color`` and ``confidence`` from the narrowest context that the model knows."""
     guesses = model.selectExpr("context", "struct(color AS predicted_color, confidence) AS guess")
-    for context in ("narrow", "broad"):
-        examples = lookup(examples, guesses.toDF(context, f"{context}_guess"), [context])
+    # A broad context has at most one narrow one per height band, so only the join to people can have hot keys.
+    contexts = examples.select("narrow", "broad").distinct()
+    for context in contexts.columns:
+        contexts = contexts.join(guesses.toDF(context, f"{context}_guess"), context, "left")
     fallback = guesses.where(F.col("context") == _EVERYONE).select("guess").scalar()
-    guessed = examples.withColumn("guess", F.coalesce("narrow_guess", "broad_guess", fallback))
-    return guessed.select("api_id", "eye_color", "holdout", "guess.*")
+    best = materialize(contexts.select("narrow", F.coalesce("narrow_guess", "broad_guess", fallback).alias("guess")))
+    return lookup(examples, best, ["narrow"]).select("api_id", "eye_color", "holdout", "guess.*")
 
 
 def holdout_accuracy(predictions: DataFrame) -> float | None:

@@ -12,6 +12,7 @@ from lorehouse.plans.learning.matching import match_newcomers
 from lorehouse.plans.loading.feed import last_handed_over, loadable_rows
 from lorehouse.schema import PEOPLE, PEOPLE_FEED
 from lorehouse.sources.dataset import Dataset
+from lorehouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +53,7 @@ def impute_eye_color(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     examples = eye_color.eye_color_examples(data.read(PEOPLE))
     model = data.warehouse().refresh(eye_color.EYE_COLOR_MODEL, eye_color.train_eye_color_model(examples))
-    predictions = eye_color.predict_eye_color(examples, model)
+    predictions = materialize(eye_color.predict_eye_color(examples, model))
     log.info("accuracy on the holdout: %s", eye_color.holdout_accuracy(predictions))
     return predictions
 

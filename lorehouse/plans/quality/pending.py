@@ -19,9 +19,9 @@ def feed_violations(feed: DataFrame) -> DataFrame:
     row = ["row_id", "batch_id", "api_id"]
     in_row = feed.where(breaks_a_rule(PERSON_TEXTS)).select(*row, F.inline(violations(PERSON_TEXTS))).distinct()
 
-    rows = feed.select(*row).distinct()
+    rows = materialize(feed.select(*row).distinct())
     repeated = rows.groupBy("batch_id", "api_id").agg(F.count("*").alias("observed")).where("observed > 1")
-    in_batch = lookup(rows, repeated, ["batch_id", "api_id"], "inner").selectExpr(
+    in_batch = lookup(rows, materialize(repeated), ["batch_id", "api_id"], "inner").selectExpr(
         *row, "'api_id' AS column_name", "'unique' AS rule", "observed"
     )
     return in_row.unionByName(in_batch).select("row_id", "column_name", "rule", "batch_id", "api_id", "observed")

@@ -1,14 +1,18 @@
 """The shapes of the physical plans that the jobs' cost at scale rests on."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from lorehouse.operators import upsert
+from lorehouse.operators.constraints import breaks_primary_key
 from lorehouse.plans.history import staging, timelines
+from lorehouse.plans.ingest import crawls, extract, quarantine, transform
 from lorehouse.plans.marts import core, rankings
-from lorehouse.schema import LAKE_OBJECTS, PEOPLE, RAW_RECORDS
+from lorehouse.schema import API_PAGES, EXTRACT_RUNS, GENDER_STATS, LAKE_OBJECTS, PEOPLE, RAW_RECORDS
 from lorehouse.sources.dataset import Dataset
-from tests.catalogue import JULY
+from tests.catalogue import JULY, frame, lake_object, person, record
 
 
 @pytest.fixture
@@ -26,6 +30,13 @@ def shuffles(plan):
     return re.findall(r"Exchange (?:hashpartitioning|rangepartitioning|SinglePartition).*", plan)
 
 
+def shuffled_columns(rows):
+    """The column names of each shuffle in the plan, with broadcasts by size turned off."""
+    rows.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows.select("*")._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
 def test_the_gender_mart_reads_three_columns_and_shuffles_only_partial_sums(data):
     plan = plan_of(core.gender_stats(data.read(PEOPLE)))
     assert "ReadSchema: struct<height:string,mass:string,gender:string>" in plan
@@ -37,9 +48,10 @@ def test_unknown_eye_colors_are_dropped_by_the_scan(data):
     assert "Not(EqualTo(eye_color,unknown))" in plan_of(core.eye_color_stats(data.read(PEOPLE)))
 
 
-def test_top_lists_are_cut_before_any_shuffle(data):
-    assert plan_of(core.top_characters(data.read(PEOPLE))).count("TakeOrderedAndProject(limit=5") == 3
-    assert re.search(r"WindowGroupLimit .*, 5, Partial", plan_of(rankings.top_per_homeworld(data.read(PEOPLE))))
+def test_top_lists_come_from_one_scan_and_are_cut_before_any_shuffle(data):
+    for lists in (core.top_characters, rankings.top_per_homeworld):
+        plan = plan_of(lists(data.read(PEOPLE)))
+        assert re.search(r"WindowGroupLimit .*, 5, Partial", plan) and plan.count("FileScan") == 1
 
 
 def test_the_latest_record_is_picked_on_both_sides_of_one_shuffle(data):
@@ -62,3 +74,40 @@ def test_rows_of_a_hot_record_are_only_ever_shuffled_by_slice(data, large_cluste
 def test_reading_one_entity_opens_only_its_folder(data, lake):
     lake.put(data.read(LAKE_OBJECTS))
     assert re.search(r"PartitionFilters: \[.*planets", plan_of(lake.entity("planets")))
+
+
+def test_checking_a_marts_key_adds_no_shuffle(data):
+    mart = core.gender_stats(data.read(PEOPLE))
+    assert len(shuffles(plan_of(mart.withColumn("is_bad", breaks_primary_key(GENDER_STATS))))) == 1
+
+
+def test_the_extract_parses_pages_once_and_shuffles_records_once(data):
+    lake = mock.MagicMock()
+    with (
+        mock.patch.object(crawls, "materialize_measured", wraps=crawls.materialize_measured) as parse,
+        mock.patch.object(extract, "materialize_measured", wraps=extract.materialize_measured) as choose,
+    ):
+        crawled = crawls.Crawls.of_entity("people", data.read(EXTRACT_RUNS), data.read(API_PAGES))
+        extract.plan_landing(crawled, crawled.chain(), "people").write(lake, JULY)
+    steps = [step.call_args.args[0] for step in (parse, choose, lake.put)]
+    assert [len(re.findall(r"FileScan .*api_pages", plan_of(step))) for step in steps] == [1, 0, 0]
+    with_text = [sum(bool(columns & {"body", "record"}) for columns in shuffled_columns(step)) for step in steps]
+    assert with_text == [0, 0, 1]
+
+
+def test_the_transform_shuffles_no_stored_body_after_an_upsert(data):
+    lake = data.lake()
+    lake.put(frame(data.spark, LAKE_OBJECTS, [lake_object("people/1.json", record(1))]))
+    with mock.patch.object(quarantine, "screen", wraps=quarantine.screen) as screen:
+        transform.screen_people(lake.layers("people"))
+    (shuffled,) = shuffled_columns(flat := screen.call_args.args[0])
+    assert "body" not in shuffled and plan_of(flat).count("FileScan json") == 2
+    joined = plan_of(lake.objects.read()).partition("SortMergeJoin")[2]
+    assert re.search(r"PartitionFilters: \[[^\]]* IN \(,people\)", joined)
+
+
+def test_an_upsert_reads_only_the_key_id_and_creation_time_of_stored_rows(data):
+    with mock.patch.object(upsert, "materialize_measured", wraps=upsert.materialize_measured) as match:
+        upsert.upsert(data.warehouse(PEOPLE).table(PEOPLE), frame(data.spark, PEOPLE, [person(1)]), JULY)
+    read = re.findall(r"ReadSchema: (.*)", plan_of(match.call_args.args[0]))
+    assert read == ["struct<id:bigint,api_id:bigint,created_at:timestamp_ntz>"]
