@@ -1,12 +1,15 @@
 """Learning a toxicity lexicon from labelled documents, in whatever languages they are written.
 
 Spark counts in how many toxic and clean documents each word and stem occurs, and picks those that lean towards the
-toxic ones. A logistic regression with weights that cannot be negative and an L1 penalty then keeps the terms that
-explain the labels, and drops those that merely occur beside them.
+toxic ones. A logistic regression with an elastic-net penalty and no negative weights then keeps the terms that explain
+the labels, and drops those that merely occur beside them. Both classes weigh the same, however rare toxic labels are,
+and a text that fits them equally well scores just the threshold.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -16,13 +19,16 @@ from pyspark.sql import functions as F
 
 from lorehouse.llm.tasks import map_texts
 from lorehouse.llm.texts import id_and_text
-from lorehouse.llm.toxicity import EXCEPTIONS, Lexicon, TermFinder, fold, length_factor
+from lorehouse.llm.toxicity import EXCEPTIONS, THRESHOLD, Lexicon, TermFinder, fold, length_factor
 from lorehouse.sources.scratch import materialize
 
-STEM_LENGTHS = range(3, 9)
+STEM_LENGTHS = range(4, 9)
 # A candidate is at least this many times as common among toxic documents as among clean ones.
 LEAST_LIFT = 8
-PENALTY = 0.5
+# More candidates than this that occur in just the same toxic documents are the words of a copied passage.
+MOST_COMPANIONS = 4
+L1_PENALTY = 0.02
+L2_PENALTY = 0.002
 _SWEEPS = 40
 
 
@@ -54,11 +60,15 @@ def learn_lexicon(
     terms = _candidates(examples, n_toxic, n_clean, max_terms)
     features = _features(examples, terms, exceptions).join(sample, "doc_id").toArrow()
     weights, bias = _fit(features.sort_by("doc_id"), len(terms))
+    bias += math.log(THRESHOLD / (1 - THRESHOLD))
     return Lexicon({term: float(weight) for term, weight in zip(terms, weights) if weight > 0}, bias, exceptions)
 
 
 def _candidates(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
-    """The words and stems that tell most about a document being toxic, best first."""
+    """The words and stems that tell most about a document being toxic, best first.
+
+    A stem is left out if a longer term occurs in just the same documents, since nothing is known of its other words.
+    """
     stems = ", ".join(f"if(length(word) >= {length}, left(word, {length}) || '*', word)" for length in STEM_LENGTHS)
     terms = f"array_distinct(flatten(transform(array_distinct(split(text, ' ')), word -> array(word, {stems}))))"
     counts = (
@@ -68,12 +78,15 @@ def _candidates(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int)
         .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
     )
     lift = (F.col("in_toxic") / n_toxic) / ((F.col("in_clean") + 0.5) / n_clean)
-    best = counts.where((F.col("in_toxic") > 1) & (lift >= LEAST_LIFT)).orderBy(-F.col("in_toxic") * F.log(lift), "term")
-    return [row.term for row in best.limit(max_terms).collect()]
+    leaning = counts.where((F.col("in_toxic") > 1) & (lift >= LEAST_LIFT))
+    best = leaning.orderBy(-F.col("in_toxic") * F.log(lift), "term")
+    rows = [tuple(row) for row in best.limit(max_terms).collect()]
+    needless = {(f"{term[:n]}*", *found) for term, *found in rows for n in STEM_LENGTHS if f"{term[:n]}*" != term}
+    return [row[0] for row in rows if row not in needless]
 
 
 def _features(examples: DataFrame, terms: list[str], exceptions: Sequence[str]) -> DataFrame:
-    """Per document, the numbers of the ``terms`` in it and the ``values`` by which their weights would be multiplied."""
+    """Per document, the numbers of the ``terms`` in it and the ``values`` by which their weights are multiplied."""
 
     def prepare() -> Callable[[str], tuple[list[int], list[float]]]:
         finder, numbers = TermFinder(terms, exceptions), {term: number for number, term in enumerate(terms)}
@@ -95,16 +108,21 @@ def _fit(features: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
     documents_of = np.split(terms.value_parent_indices().to_numpy()[by_term], ends)
     values_of = np.split(features["values"].combine_chunks().flatten().to_numpy()[by_term], ends)
     log_odds, weights, bias = np.zeros(len(labels)), np.zeros(n_terms), 0.0
+    importance = (len(labels) / 2 / np.bincount(labels))[labels]
 
     def descend(documents: np.ndarray, values: np.ndarray, penalty: float, lowest_step: float) -> float:
-        likely = (1 + np.tanh(log_odds[documents] / 2)) / 2
-        slope, curvature = (labels[documents] - likely) @ values - penalty, (likely * (1 - likely)) @ values**2
-        step = min(max(slope / (curvature + 1e-9), lowest_step, -1.0), 1.0)
+        likely, weighted = (1 + np.tanh(log_odds[documents] / 2)) / 2, importance[documents] * values
+        slope = (labels[documents] - likely) @ weighted - penalty
+        curvature = (likely * (1 - likely) * values) @ weighted + L2_PENALTY
+        step = min(max(slope / curvature, lowest_step, -1.0), 1.0)
         log_odds[documents] += step * values
         return float(step)
 
+    company = [documents[labels[documents] == 1].tobytes() for documents in documents_of[:n_terms]]
+    companions = Counter(company)
+    telling = [term for term in range(n_terms) if companions[company[term]] <= MOST_COMPANIONS]
     for _ in range(_SWEEPS):
         bias += descend(np.arange(len(labels)), np.ones(len(labels)), 0.0, -1.0)
-        for term in range(n_terms):
-            weights[term] += descend(documents_of[term], values_of[term], PENALTY, -weights[term])
+        for term, weight in zip(telling, weights[telling]):
+            weights[term] += descend(documents_of[term], values_of[term], L1_PENALTY + L2_PENALTY * weight, -weight)
     return weights, bias
