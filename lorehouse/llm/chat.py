@@ -70,10 +70,11 @@ class ChatTemplate:
         markers = np.flatnonzero(input_ids >= self.first_marker_id)
         between = [slice(start + 1, end) for start, end in zip(markers, markers[1:])]
         written = [self._decode(input_ids[segment]) for segment in between]
+        plain = [_unescape(segment) for segment in written]
         masked = [self._decode(input_ids[segment][loss_mask[segment]]) for segment in between]
         return {
             "n_chars": sum(map(len, written)) + sum(len(MARKERS[n]) for n in input_ids[markers] - self.first_marker_id),
-            "turns": [{"role": _unescape(role), "text": _unescape(text)} for role, text in zip(written[::3], written[1::3])],
+            "turns": [{"role": role, "text": text} for role, text in zip(plain[::3], plain[1::3])],
             "loss_text": "".join(map(_unescape, masked)),
         }
 
@@ -108,17 +109,18 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_chars: i
     A conversation is one row, with ``part`` 0. One that outgrows ``part_chars`` characters goes on in further rows,
     cut between turns and ordered by ``part``, so that none has to fit into one task and nothing is truncated.
 
-    Null roles and texts are empty. Turns without a number come last, ties go by role and then by a hash of the text,
-    and repeated rows all stay. Null is a ``conv_id`` like any other. Other columns are ignored; no rows give no rows.
+    Null roles and texts are empty. Turns without a number come last, ties go by role and then by text, and repeated
+    rows all stay. Null is a ``conv_id`` like any other. Other columns are ignored; no rows give no rows.
     """
     turns = turns.select(
         F.col("conv_id").cast("long"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
-    ).withColumns({"unnumbered": F.isnull("turn"), "tie": F.xxhash64("text")})
-    order = ["unnumbered", "turn", "role", "tie"]
+    ).withColumns({"unnumbered": F.isnull("turn"), "opening": F.left("text", F.lit(64)), "tie": F.xxhash64("text")})
+    # The order is sampled to find long conversations, so it holds no whole texts.
+    order = ["unnumbered", "turn", "role", "opening", "tie"]
     length = F.length("role") + F.length("text") + len("".join(MARKERS))
     placed = sequenced(turns, ["conv_id"], order).scan(before=sum_before(length)).rows
     parts = placed.groupBy("conv_id", F.expr(f"before div {part_chars}").alias("part"))
-    parts = parts.agg(F.sort_array(F.collect_list(F.struct(*order, "text"))).alias("turns"))
+    parts = parts.agg(F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text"))).alias("turns"))
 
     shared, schema = turns.sparkSession.sparkContext.broadcast(template), arrow_schema(_FORMATTED)
 
