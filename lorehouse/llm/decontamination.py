@@ -139,7 +139,8 @@ class _SeedIndex:
         equal = (in_docs == in_items) & within_doc & within_item
         items = self.tokens.text_at(item_places)
         starts_overlap = sliding_window_view(equal, _SPAN, axis=1).sum(axis=2) >= self.needed[items][:, None]
-        covered = sliding_window_view(np.pad(starts_overlap, [(0, 0), (_SPAN - 1, _SPAN - 1)]), _SPAN, axis=1).any(axis=2)
+        padded = np.pad(starts_overlap, [(0, 0), (_SPAN - 1, _SPAN - 1)])
+        covered = sliding_window_view(padded, _SPAN, axis=1).any(axis=2)
         hit, step = np.nonzero(equal & covered)
         return items[hit], doc_places[hit] + step - _SPAN
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.llm.joining import KeyFilter, join_groups
+from lorehouse.llm.joining import join_groups
 from lorehouse.llm.texts import id_and_text, single_spaced
+from lorehouse.operators.key_filter import KeyFilter
 from lorehouse.sources.scratch import materialize
 
 OPENING_CHARS = 256
@@ -51,8 +52,8 @@ def _survivors(docs: DataFrame) -> KeyFilter:
     candidates = materialize(content.select("doc_id", length.alias("length"), opening.alias("length_and_opening")))
     for key in ("length", "length_and_opening"):
         shared = candidates.groupBy(key).count().where("count > 1")
-        candidates = KeyFilter.of(shared, key).possible(candidates)
-    return KeyFilter.of(candidates, "doc_id")
+        candidates = KeyFilter.of(shared, [key]).stored().possible(candidates)
+    return KeyFilter.of(candidates, ["doc_id"]).stored()
 
 
 def _digest(text: Column) -> Column:

@@ -2,61 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lorehouse.operators.joins import without_keys
 from lorehouse.sources.scratch import materialize
 
-# A key filter has at most 2 ** FILTER_BITS rows of 64 bits, however many keys it holds.
-FILTER_BITS = 20
 ROWS_PER_SALT = 256
 MAX_SALTS = 4_096
 MAX_HOT_KEYS = 10_000
 
 
-@dataclass(frozen=True)
-class KeyFilter:
-    """A Bloom filter, broadcast as a table of bounded size, that divides rows during their scan.
-
-    It lets through one other key in 300 when it holds a million and one in 18 at ten million. Beyond that it saves
-    less and less, but results never depend on it.
-    """
-
-    words: DataFrame
-    key: str
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: str) -> KeyFilter:
-        """The filter of all values that the column ``key`` has in ``rows``, null included."""
-        word, bits = _word_and_bits(key)
-        return cls(materialize(rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))), key)
-
-    def possible(self, rows: DataFrame) -> DataFrame:
-        """All rows with one of the keys, and a few others."""
-        return self._join(rows, "left_semi")
-
-    def excluded(self, rows: DataFrame) -> DataFrame:
-        """The rows that :meth:`possible` leaves out."""
-        return self._join(rows, "left_anti")
-
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        word, bits = _word_and_bits(self.key)
-        passes = (self.words["_word"] == word) & (self.words["_bits"].bitwiseAND(bits) == bits)
-        return rows.join(F.broadcast(self.words), passes, how)
-
-
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``. Null ids stay.
 
     Only rows that may be unwanted are shuffled.
     """
-    ids = materialize(unwanted.select("doc_id").dropna().distinct())
-    suspects = KeyFilter.of(ids.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "doc_id")
-    cleared = suspects.possible(docs).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
-    return suspects.excluded(docs).union(cleared)
+    return without_keys(docs, materialize(unwanted.select("doc_id").dropna().distinct()), ["doc_id"])
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
@@ -72,11 +34,3 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, ho
     salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), count))
     repeated = groups.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
     return salted.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
-
-
-def _word_and_bits(key: str) -> tuple[Column, Column]:
-    """The word of the filter in which a key lies, and its three bits there."""
-    hashed = F.xxhash64(key)
-    places = [F.shiftrightunsigned(hashed, FILTER_BITS + 6 * probe).bitwiseAND(63).cast("int") for probe in range(3)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    return hashed.bitwiseAND(2**FILTER_BITS - 1), reduce(lambda some, more: some.bitwiseOR(more), bits)

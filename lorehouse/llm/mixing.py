@@ -53,7 +53,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_repea
     totals = histogram.groupBy("group").agg(
         F.sum("documents").alias("group_size"), F.sum(F.col("documents") * F.col("size")).alias("source_size")
     )
-    weights = weights.where("weight > 0").groupBy(F.struct("source").alias("group")).agg(F.sum("weight").alias("weight"))
+    weights = weights.where("weight > 0").withColumn("group", F.struct("source"))
+    weights = weights.groupBy("group").agg(F.sum("weight").alias("weight"))
     sources = materialize(totals.join(weights, "group", "left").withColumn("weight", F.expr("double(nvl(weight, 0))")))
     sources = _with_tilts(_with_targets(sources, share, max_repeats), histogram, max_repeats)
     rated = join_groups(sizes, sources, "group", spread_by="doc_id").withColumn("rate", _rate(max_repeats))
@@ -102,7 +103,8 @@ def _with_tilts(sources: DataFrame, histogram: DataFrame, max_repeats: int) -> D
     rate = _rate(max_repeats)
     expected = F.col("documents") * F.col("size") * rate
     slope = F.when(rate < max_repeats, expected * F.col("size"))
-    low, high = F.when(words < target, tilt).otherwise(F.col("low")), F.when(words > target, tilt).otherwise(F.col("high"))
+    low = F.when(words < target, tilt).otherwise(F.col("low"))
+    high = F.when(words > target, tilt).otherwise(F.col("high"))
     newton = tilt + F.try_divide(F.log(F.try_divide(target, words)) * words, "slope")
     balanced = F.abs(words - target) <= F.greatest(TOLERANCE * target, F.lit(0.5))
     stepped = F.when(balanced, tilt).when((low < newton) & (newton < high), newton).otherwise((low + high) / 2)

@@ -16,13 +16,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.llm.joining import KeyFilter, join_groups, without_documents
+from lorehouse.llm.joining import join_groups, without_documents
 from lorehouse.llm.minhash import Similarity, signatures
 from lorehouse.llm.signature_join import build_index, needed_comparisons, unsettled_lists
 from lorehouse.llm.tasks import Batches, map_batches, small_batches, whole_groups
 from lorehouse.llm.texts import id_and_text
 from lorehouse.llm.words import run_starts
 from lorehouse.operators.components import connected_components
+from lorehouse.operators.key_filter import KeyFilter
 from lorehouse.sources.scratch import materialize
 
 
@@ -78,7 +79,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _confirmed_links(docs: DataFrame, needed: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges ``(a, b)``, at most one per document and comparison, that connect what the true links connect."""
     needed = materialize(needed.distinct())
-    texts = needed.join(KeyFilter.of(needed, "doc_id").possible(docs), "doc_id")
+    texts = needed.join(KeyFilter.of(needed, ["doc_id"]).possible(docs), "doc_id")
     gathered = texts.repartition("comparison").sortWithinPartitions("comparison", "doc_id")
     return map_batches(gathered, partial(_compare, similarity), "a long, b long")
 

@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.llm.joining import KeyFilter, join_groups
+from lorehouse.llm.joining import join_groups
 from lorehouse.llm.texts import or_empty
 from lorehouse.llm.warc import CHUNK_BYTES, chunk_records, head_field, write_archives
+from lorehouse.operators.key_filter import KeyFilter
 from lorehouse.sources.scratch import materialize
 
 # Below this size a reference to a payload would be about as long as the payload.
@@ -36,7 +37,7 @@ def archive_pages(pages: DataFrame, folder: str, fetched_at: datetime, chunk_byt
     first = F.min(F.struct(F.isnull("page_id").alias("is_unnumbered"), "page_id", "record_id"))
     groups = pages.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).groupBy("digest")
     groups = materialize(groups.agg(first.alias("original"), F.count("*").alias("group_size")).where("group_size > 1"))
-    repeated = KeyFilter.of(groups, "digest")
+    repeated = KeyFilter.of(groups, ["digest"])
     matched = join_groups(repeated.possible(pages), groups, "digest", spread_by="page_id", how="left")
     records = _records(repeated.excluded(pages).unionByName(matched, allowMissingColumns=True), fetched_at)
     return write_archives(chunk_records(records, chunk_bytes), folder, in_order=True)
@@ -89,7 +90,7 @@ def _records(pages: DataFrame, fetched_at: datetime) -> DataFrame:
         "WARC-Target-URI": F.col("url"),
     }
     warc_head = _head("WARC/1.1", fields)
-    return pages.select("record_id", warc_head.alias("warc_head"), http_head.alias("http_head"), stored.alias("payload"))
+    return pages.withColumns({"warc_head": warc_head, "http_head": http_head, "payload": stored})
 
 
 def _head(first_line: str, fields: Mapping[str, Column | str]) -> Column:

@@ -113,8 +113,9 @@ def _require_plain_byte_level(description: dict) -> None:
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[option] for token in description["added_tokens"] for option in ("single_word", "lstrip", "rstrip")),
     ]
-    if (model.get("type"), splitter.get("type"), splitter.get("use_regex", True)) != ("BPE", "ByteLevel", True) or any(extras):
-        raise ConfigurationError("tokens can be counted only for byte-level BPE without a normalizer or further options")
+    kind = model.get("type"), splitter.get("type"), splitter.get("use_regex", True)
+    if kind != ("BPE", "ByteLevel", True) or any(extras):
+        raise ConfigurationError("tokens can be counted only for plain byte-level BPE, without a normalizer")
 
 
 def _byte_characters() -> list[str]:
@@ -124,7 +125,7 @@ def _byte_characters() -> list[str]:
 
 
 def _splitting_patterns() -> tuple[re.Pattern, re.Pattern]:
-    """Byte-level BPE's pattern for pieces over the characters of Unicode 3.2, and one that finds any other character."""
+    """Byte-level BPE's pattern for pieces over the characters of Unicode 3.2, and one that finds any later one."""
     settled = [chr(code) for code in range(0x10000) if unicodedata.ucd_3_2_0.category(chr(code)) not in ("Cn", "Cs")]
 
     def characters(holds: Callable[[str], bool]) -> str:

@@ -18,7 +18,6 @@ from itertools import chain, count
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from lorehouse.errors import DataQualityError
 from lorehouse.llm.tasks import Batches, arrow_schema, in_batches, map_batches, small_batches
 from lorehouse.sources.files import Folder
 from lorehouse.sources.scratch import materialize
+from lorehouse.sources.task_files import locate
 
 CHUNK_BYTES = 1 << 20
 ARCHIVE_BYTES = 256 << 20
@@ -99,19 +99,10 @@ def read_archives(manifest: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     return map_batches(paths.repartition(min(max(paths.count(), 1), MAX_READ_TASKS)), read, _READ_CHUNKS)
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop writes it, which is without percent escapes."""
-    if path.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    scheme, _, authority, rest = path.split("/", 3)
-    files, root = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}//{authority}/")
-    return files, f"{root.rstrip('/')}/{rest}"
-
-
 def _write_archive(folder: str, chunks: Iterator[dict], archive_bytes: int) -> dict:
     """Take whole records from ``chunks`` until the file is full."""
     path, records = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0
-    files, name = _locate(path)
+    files, name = locate(path)
     with files.open_output_stream(name, compression=None, buffer_size=CHUNK_BYTES) as archive:
         for first in chunks:
             member = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP_FRAMING)
@@ -139,7 +130,7 @@ def _record_bytes(first: dict, further: Iterator[dict]) -> Iterable[bytes]:
 
 
 def _read_archive(path: str, chunk_bytes: int) -> Iterator[dict]:
-    files, name = _locate(path)
+    files, name = locate(path)
     with io.BufferedReader(files.open_input_stream(name), CHUNK_BYTES) as archive:
         while warc_head := _read_head(archive, MAX_HEAD_BYTES).decode(errors="replace"):
             yield from _read_record(archive, warc_head, chunk_bytes)
