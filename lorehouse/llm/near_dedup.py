@@ -18,13 +18,25 @@ from pyspark.sql import functions as F
 
 from lorehouse.llm.joining import join_groups, without_documents
 from lorehouse.llm.minhash import Similarity, signatures
-from lorehouse.llm.signature_join import build_index, needed_comparisons, unsettled_lists
+from lorehouse.llm.signature_join import (
+    build_index,
+    first_tiles,
+    needed_comparisons,
+    on_long_lists,
+    remaining_tiles,
+    unsettled_lists,
+)
 from lorehouse.llm.tasks import Batches, map_batches, small_batches, whole_groups
 from lorehouse.llm.texts import id_and_text
 from lorehouse.llm.words import run_starts
 from lorehouse.operators.components import connected_components
 from lorehouse.operators.key_filter import KeyFilter
-from lorehouse.sources.scratch import materialize
+from lorehouse.sources.scratch import materialize, materialize_measured
+
+# Up to this many pairs of a document and a comparison are broadcast, which saves the needed texts one shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
+
+_SIGNED = "doc_id long, n_shingles long, digest binary, signature binary"
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -35,8 +47,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Other columns are ignored; no rows give no rows.
     """
     docs = id_and_text(docs)
-    signed = map_batches(docs, partial(_sign, similarity), "doc_id long, n_shingles long, digest binary, signature binary")
-    signed = materialize(signed)
+    signed = materialize(map_batches(docs, partial(_sign, similarity), _SIGNED))
     sets = signed.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("group_size"),
@@ -45,7 +56,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     index = materialize(build_index(sets.where(can_link), signed.count(), similarity))
     classes = _with_component(sets.select("digest", "doc_id", "group_size"), _components(docs, index, similarity))
-    placed = join_groups(signed.drop("signature"), materialize(classes.drop("doc_id")), "digest", spread_by="doc_id")
+    classes = materialize(classes.select("digest", "group_size", "component"))
+    placed = join_groups(signed.drop("signature"), classes, "digest", spread_by="doc_id")
     component = F.when(can_link, F.col("component")).otherwise(F.col("doc_id"))
     return placed.select(
         "doc_id", "n_shingles", component.alias("component_id"), F.equal_null("doc_id", component).alias("kept")
@@ -59,27 +71,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _components(docs: DataFrame, index: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every ``node`` that has a link."""
-    apart = index.withColumn("component", F.col("doc_id"))
-    needed = needed_comparisons(apart, materialize(unsettled_lists(apart)), similarity, all_strays=False)
-    components = materialize(connected_components(_confirmed_links(docs, needed, similarity)))
-
-    connected = _with_component(index, components)
-    long_lists = materialize(unsettled_lists(connected).where("slices > 1"))
-    if long_lists.isEmpty():
+    components = materialize(connected_components(_confirmed_links(docs, first_tiles(index), similarity)))
+    connected = materialize(_with_component(on_long_lists(index), components))
+    lists, found = materialize_measured(unsettled_lists(connected), count=F.count("*"))
+    if not found["count"]:
         return components
-    needed = needed_comparisons(connected, long_lists, similarity, all_strays=True)
-    return connected_components(_confirmed_links(docs, needed, similarity).union(components))
+    return connected_components(_confirmed_links(docs, remaining_tiles(connected, lists), similarity).union(components))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
+    return joined.withColumn("component", F.coalesce("root", "doc_id"))
 
 
-def _confirmed_links(docs: DataFrame, needed: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed_links(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges ``(a, b)``, at most one per document and comparison, that connect what the true links connect."""
-    needed = materialize(needed.distinct())
-    texts = needed.join(KeyFilter.of(needed, ["doc_id"]).possible(docs), "doc_id")
+    needed, found = materialize_measured(needed_comparisons(tiles, similarity), count=F.count("*"))
+    if found["count"] <= MAX_BROADCAST_ROWS:
+        texts = docs.join(F.broadcast(needed), "doc_id")
+    else:
+        texts = KeyFilter.of(needed, ["doc_id"]).possible(docs).join(needed, "doc_id")
     gathered = texts.repartition("comparison").sortWithinPartitions("comparison", "doc_id")
     return map_batches(gathered, partial(_compare, similarity), "a long, b long")
 

@@ -5,13 +5,15 @@ meet in one of their shortest lists, their *prefix*, so the long lists of common
 looked up, through the signature, for documents that met elsewhere (Li, Lu and Lu, 2008). Documents that are known to
 be connected already are skipped.
 
-No pairs leave a task. Similar documents share a *shelf* of bounded size, and a retained pair only says that its two
-documents are needed when their two shelves are compared.
+A list is merged in *tiles* of bounded size, in each of which some *probes* meet a slice of its members. No pairs leave
+a task. Similar documents share a *shelf* of bounded size, and a retained pair only says that its two documents are
+needed and that their two shelves must be compared.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,21 +25,26 @@ from lorehouse.llm.count_min import CountMin, Estimator
 from lorehouse.llm.joining import join_groups
 from lorehouse.llm.minhash import COORDINATES, Similarity
 from lorehouse.llm.tasks import Batches, map_batches, whole_groups
-from lorehouse.llm.words import combine, ranges, run_starts, scramble, stretches
+from lorehouse.llm.words import ranges, scramble, stretches
+from lorehouse.sources.scratch import materialize
 
 DOCUMENTS_PER_BLOCK = 4_096
-# Lists and shelves are cut into slices of about this many shingles. A document counts as LEAST_WEIGHT at least.
-SLICE_WEIGHT = 1 << 18
-LEAST_WEIGHT = 512
-_PAIRS_AT_ONCE = 100_000
+DOCUMENTS_PER_SLICE = 512
+SHINGLES_PER_SHELF = 1 << 18
+# At first, a list of several slices is probed with at most about this many of its members.
+FIRST_PROBES = 32
 
-_INDEX = "doc_id long, n_shingles long, lot long, shelf long, marks binary, prefix array<long>"
+_PAIRS_AT_ONCE = 100_000
+_LOWEST_BIT_OF_EACH_MARK = np.uint64(0x1111_1111_1111_1111)
+_INDEX = "doc_id long, n_shingles long, home long, marks binary, prefix array<struct<list: long, length: long>>"
+_FINDING = pa.schema({"shelf": pa.int64(), "doc_id": pa.int64(), "other_shelf": pa.int64()})
 
 
 def build_index(sets: DataFrame, row_count: int, similarity: Similarity) -> DataFrame:
     """From ``(doc_id, n_shingles, signature)``, one row per document whose ``prefix`` has a list that it may share.
 
     The lengths of the lists come from a count-min sketch, so lists of one document are dropped without being shuffled.
+    ``home`` is a list on which the copies of one text mostly agree.
     """
     block = F.pmod(F.xxhash64("doc_id"), max(math.ceil(row_count / DOCUMENTS_PER_BLOCK), 1))
     blocks = sets.select("doc_id", "n_shingles", "signature", block.alias("block"))
@@ -45,59 +52,87 @@ def build_index(sets: DataFrame, row_count: int, similarity: Similarity) -> Data
     return sketch.apply(blocks, _hash_lists, partial(_index_block, similarity), _INDEX)
 
 
-def unsettled_lists(index: DataFrame) -> DataFrame:
-    """The lists whose documents, by their ``component``, are not all connected yet.
+def first_tiles(index: DataFrame) -> DataFrame:
+    """Tiles that settle every list of one slice, and that compare each longer one with a few of its members."""
+    posted = _shelved(index, F.col("home")).select("*", F.inline("prefix"))
+    slices = _slices(F.col("length") / DOCUMENTS_PER_SLICE)
+    is_probed = (slices == 1) | (_slice_of(slices * (DOCUMENTS_PER_SLICE // FIRST_PROBES)) == 0)
+    layout = {"component": F.col("doc_id"), "rows": F.lit(1), "columns": slices, "own_row": F.when(is_probed, 0)}
+    return _tiles(posted.withColumns(layout))
 
-    Documents outside a list's ``main`` component are its strays. ``slices`` and ``stray_slices`` are powers of two.
-    """
-    weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT))
-    parts = _postings(index).groupBy("list", "component").agg(F.count("*").alias("size"), F.sum(weight).alias("weight"))
+
+def on_long_lists(index: DataFrame) -> DataFrame:
+    """The index without the lists that :func:`first_tiles` settles."""
+    long_lists = F.filter("prefix", lambda posting: posting["length"] > DOCUMENTS_PER_SLICE)
+    return index.withColumn("prefix", long_lists).where(F.size("prefix") > 0)
+
+
+def unsettled_lists(index: DataFrame) -> DataFrame:
+    """The lists that span more than one ``component``, with the number of ``strays`` outside the ``main`` one."""
+    parts = index.select("component", F.inline("prefix")).groupBy("list", "component").count()
     lists = parts.groupBy("list").agg(
-        F.count("*").alias("components"),
-        F.sum("size").alias("group_size"),
-        F.max_by("component", "weight").alias("main"),
-        _slices(F.sum("weight")).alias("slices"),
-        _slices(F.sum("weight") - F.max("weight")).alias("stray_slices"),
+        F.sum("count").alias("group_size"),
+        F.max_by("component", "count").alias("main"),
+        (F.sum("count") - F.max("count")).alias("strays"),
     )
-    return lists.where("components > 1").drop("components")
+    return lists.where("strays > 0")
 
 
-def needed_comparisons(index: DataFrame, lists: DataFrame, similarity: Similarity, all_strays: bool) -> DataFrame:
-    """Count collisions within ``lists``, and return which ``doc_id`` each ``comparison`` of two shelves needs.
+def remaining_tiles(index: DataFrame, lists: DataFrame) -> DataFrame:
+    """Tiles in which all strays of the :func:`unsettled_lists` meet all their members.
 
-    Each slice of a list's strays meets each slice of its documents in a tile of its own. Without ``all_strays`` only
-    the first slice of strays does: that is the whole work for a short list, and linear work for a long one.
+    Documents with a ``root``, the least id that they are known to be connected to, are shelved by it.
     """
-    posted = join_groups(_postings(index).select("list", "doc_id", "component", "lot"), lists, "list", "doc_id")
-    probed = F.col("stray_slices") if all_strays else F.lit(1)
-    stray_slice = F.col("lot") % F.col("stray_slices")
-    posted = posted.withColumns(
-        {
-            "own_row": F.when((F.col("component") != F.col("main")) & (stray_slice < probed), stray_slice),
-            "own_column": F.col("lot") % F.col("slices"),
-        }
-    )
-    # A document lies in the whole column of its slice, and a probed stray also in the whole row of its stray slice.
-    is_probe = F.equal_null("row", "own_row")
-    columns = F.when(is_probe, F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array("own_column"))
-    placed = posted.withColumn("row", F.explode(F.sequence(F.lit(0), probed - 1))).withColumn("column", F.explode(columns))
-    tiles = placed.select(
-        "doc_id",
-        F.xxhash64("list", "row", "column").alias("tile"),
-        is_probe.alias("is_probe"),
-        (F.col("column") == F.col("own_column")).alias("is_member"),
-        F.isnotnull("own_row").alias("is_probed"),
-    ).join(index.drop("prefix", "lot"), "doc_id")
-    tiles = tiles.repartition("tile").sortWithinPartitions("tile")
-    return map_batches(tiles, partial(_count_collisions, similarity), "comparison long, doc_id long")
+    posted = _shelved(index, F.coalesce("root", "home")).select("*", F.inline("prefix")).drop("prefix")
+    rows = _slices(F.col("strays") / DOCUMENTS_PER_SLICE)
+    layout = {
+        "rows": rows,
+        "columns": _slices(F.col("group_size") / DOCUMENTS_PER_SLICE),
+        "own_row": F.when(F.col("component") != F.col("main"), _slice_of(rows)),
+    }
+    return _tiles(join_groups(posted, lists, "list", spread_by="doc_id").withColumns(layout))
+
+
+def needed_comparisons(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Count the collisions in ``tiles``, and return which ``doc_id`` each ``comparison`` of two shelves needs."""
+    gathered = tiles.repartition("tile").sortWithinPartitions("tile")
+    found = map_batches(gathered, partial(_count_collisions, similarity), "shelf long, doc_id long, other_shelf long")
+    found = materialize(found.distinct())
+    needed = found.select("shelf", "doc_id").dropna().join(found.select("shelf", "other_shelf").dropna(), "shelf")
+    comparison = F.xxhash64(F.least("shelf", "other_shelf"), F.greatest("shelf", "other_shelf"))
+    return needed.select(comparison.alias("comparison"), "doc_id")
+
+
+def _shelved(index: DataFrame, family: Column) -> DataFrame:
+    """Add the ``shelf``: one per ``family``, or several if it has too many documents or shingles."""
+    index = index.withColumn("family", family)
+    fullness = F.greatest(F.count("*") / DOCUMENTS_PER_SLICE, F.sum("n_shingles") / SHINGLES_PER_SHELF)
+    sizes = index.groupBy("family").agg(F.count("*").alias("group_size"), _slices(fullness).alias("shelves"))
+    sized = join_groups(index, materialize(sizes.where("shelves > 1")), "family", spread_by="doc_id", how="left")
+    return sized.withColumn("shelf", F.xxhash64("family", _slice_of(F.col("shelves")))).drop("group_size")
+
 
+def _slices(fullness: Column) -> Column:
+    """A power of two, so that the first slice of a list lies on the first shelves of its families."""
+    return F.pow(2, F.ceil(F.log2(F.greatest(fullness, F.lit(1))))).cast("long")
 
-def _postings(index: DataFrame) -> DataFrame:
-    return index.withColumn("list", F.explode("prefix"))
 
+def _slice_of(slices: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), slices)
 
-def _slices(weight: Column) -> Column:
-    return F.pow(2, F.ceil(F.log2(F.greatest(weight / SLICE_WEIGHT, F.lit(1))))).cast("long")
+
+def _tiles(posted: DataFrame) -> DataFrame:
+    """Lay each list out in ``rows`` by ``columns`` tiles: a member fills its column, a probe also its ``own_row``."""
+    is_probe, own_column = F.equal_null("row", "own_row"), _slice_of(F.col("columns"))
+    columns = F.when(is_probe, F.sequence(F.lit(0), F.col("columns") - 1)).otherwise(F.array(own_column))
+    placed = posted.withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+    return placed.withColumn("column", F.explode(columns)).select(
+        F.xxhash64("list", "row", "column").alias("tile"),
+        is_probe.alias("is_probe"),
+        (F.col("column") == own_column).alias("is_member"),
+        F.isnotnull("own_row").alias("is_probed"),
+        *("doc_id", "component", "n_shingles", "shelf", "marks"),
+    )
 
 
 def _lists(block: pa.Table) -> np.ndarray:
@@ -114,51 +149,58 @@ def _index_block(similarity: Similarity, block: pa.Table, estimate: Estimator) -
     lists, rows = _lists(block), np.arange(len(block))
     lengths = estimate(scramble(lists.ravel())).reshape(lists.shape)
     shortest = np.argsort(lengths, axis=1, kind="stable")[:, : COORDINATES - similarity.match_threshold + 1]
-    prefix_lengths = lengths[rows[:, None], shortest]
+    prefix, prefix_lengths = lists[rows[:, None], shortest].view(np.int64), lengths[rows[:, None], shortest]
     is_shared = prefix_lengths > 1
+    postings = pa.StructArray.from_arrays([prefix[is_shared], prefix_lengths[is_shared]], ["list", "length"])
     offsets = np.concatenate(([0], np.cumsum(is_shared.sum(axis=1)))).astype(np.int32)
-    prefixes = pa.ListArray.from_arrays(offsets, lists[rows[:, None], shortest][is_shared].view(np.int64))
 
-    # The copies of a text mostly agree on the first list that is about as long as their group. Any list would do.
+    # The first list that is about as long as the document's group of copies. Any other would give the same links.
     typical = prefix_lengths[:, -1:]
     home = np.argmax((2 * lengths > typical) & (lengths < 2 * typical), axis=1)
-    weights = lengths[rows, home] * np.maximum(block["n_shingles"].to_numpy(), LEAST_WEIGHT)
-    slices = np.exp2(np.ceil(np.log2(np.maximum(weights / SLICE_WEIGHT, 1)))).astype(np.uint64)
-    lots = scramble(block["doc_id"].to_numpy().view(np.uint64)) >> np.uint64(1)
+    # Four bits of each coordinate. Unequal values may look equal in them, so collisions are never counted too low.
+    marks = lists.astype(np.uint8) & 15
     indexed = {
         "doc_id": block["doc_id"],
         "n_shingles": block["n_shingles"],
-        "lot": lots.view(np.int64),
-        "shelf": scramble(combine(lists[rows, home], slices + lots % slices)).view(np.int64),
-        # One byte per coordinate. Unequal values may look equal in it, so collisions are never counted too low.
-        "marks": [row.tobytes() for row in lists.astype(np.uint8)],
-        "prefix": prefixes,
+        "home": lists[rows, home].view(np.int64),
+        "marks": [row.tobytes() for row in marks[:, ::2] << 4 | marks[:, 1::2]],
+        "prefix": pa.ListArray.from_arrays(offsets, postings),
     }
     return pa.table(indexed).filter(is_shared.any(axis=1))
 
 
 def _count_collisions(similarity: Similarity, batches: Batches) -> Batches:
+    """Each document of a retained pair with its ``shelf``, and each such shelf with the pair's ``other_shelf``."""
     threshold = similarity.match_threshold
     for batch in whole_groups(batches, "tile"):
-        marks = np.frombuffer(b"".join(batch["marks"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        doc_id, component, size, is_probe, is_member, is_probed = (
-            batch[name].to_numpy(zero_copy_only=False)
-            for name in ("doc_id", "component", "n_shingles", "is_probe", "is_member", "is_probed")
-        )
-        shelves, shelf = np.unique(batch["shelf"].to_numpy().view(np.uint64), return_inverse=True)
-        _, tile_starts, tile, tile_sizes = np.unique_all(batch["tile"].to_numpy())
-        probes = np.flatnonzero(is_probe)
-        needed = [np.empty(0, np.int64)]
-        for stretch in stretches(tile_sizes[tile[probes]], _PAIRS_AT_ONCE):
-            own = tile[probes[stretch]]
-            left, right = np.repeat(probes[stretch], tile_sizes[own]), ranges(tile_starts[own], tile_sizes[own])
-            is_open = is_member[right] & (component[left] != component[right])
-            is_open &= ~is_probed[right] | (doc_id[left] < doc_id[right])
-            is_open &= 100 * np.minimum(size[left], size[right]) >= similarity.percent * np.maximum(size[left], size[right])
-            left, right = left[is_open], right[is_open]
-            collisions = np.bitwise_count((marks[left] == marks[right]).view(np.uint64)).sum(axis=1)
-            left, right = left[collisions >= threshold], right[collisions >= threshold]
-            needed.append(np.unique([left * len(shelves) + shelf[right], right * len(shelves) + shelf[left]]))
-        row, other = np.divmod(np.unique(np.concatenate(needed)), len(shelves))
-        comparison = combine(shelves[np.minimum(shelf[row], other)], shelves[np.maximum(shelf[row], other)])
-        yield pa.record_batch({"comparison": comparison.view(np.int64), "doc_id": doc_id[row]})
+        marks = np.frombuffer(b"".join(batch["marks"].to_pylist()), np.uint64).reshape(len(batch), -1)
+        shelves, shelf = np.unique(batch["shelf"].to_numpy(), return_inverse=True)
+        is_needed, meetings = np.zeros(len(batch), bool), np.empty(0, np.int64)
+        for left, right in _open_pairs(batch, similarity):
+            differing = marks[left] ^ marks[right]
+            differing |= differing >> np.uint64(1)
+            differing |= differing >> np.uint64(2)
+            retained = COORDINATES - np.bitwise_count(differing & _LOWEST_BIT_OF_EACH_MARK).sum(axis=1) >= threshold
+            pairs = np.stack([left[retained], right[retained]])
+            is_needed[pairs] = True
+            meetings = np.union1d(meetings, shelf[pairs] * len(shelves) + shelf[pairs[::-1]])
+        needed, (one, other) = batch.filter(is_needed), np.divmod(meetings, len(shelves))
+        yield pa.record_batch([needed["shelf"], needed["doc_id"], pa.nulls(len(needed))], schema=_FINDING)
+        yield pa.record_batch([shelves[one], pa.nulls(len(meetings)), shelves[other]], schema=_FINDING)
+
+
+def _open_pairs(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each probe and member of one tile, once, unless they are connected already or too unequal in size."""
+    doc_id, component, size, is_probe, is_member, is_probed = (
+        batch[name].to_numpy(zero_copy_only=False)
+        for name in ("doc_id", "component", "n_shingles", "is_probe", "is_member", "is_probed")
+    )
+    _, tile_starts, tile, tile_sizes = np.unique_all(batch["tile"].to_numpy())
+    probes = np.flatnonzero(is_probe)
+    for stretch in stretches(tile_sizes[tile[probes]], _PAIRS_AT_ONCE):
+        own = tile[probes[stretch]]
+        left, right = np.repeat(probes[stretch], tile_sizes[own]), ranges(tile_starts[own], tile_sizes[own])
+        is_open = is_member[right] & (component[left] != component[right])
+        is_open &= ~is_probed[right] | (doc_id[left] < doc_id[right])
+        is_open &= 100 * np.minimum(size[left], size[right]) >= similarity.percent * np.maximum(size[left], size[right])
+        yield left[is_open], right[is_open]
