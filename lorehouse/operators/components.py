@@ -9,15 +9,20 @@ from lorehouse.operators.joins import lookup
 from lorehouse.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """Map each ``node`` to its ``root``, the least node connected to it by the undirected edges ``(a, b)``.
 
     The number of edges never grows, long chains shrink geometrically, and neighbourhoods are aggregated rather than
-    gathered, so a hub costs no more than other nodes. A node whose only edge is to itself gets no row.
+    gathered, so a hub costs no more than other nodes. A node whose only edge is to itself gets no row. Give the most
+    ``tasks`` that should write a step's edges if the session's shuffles are sized for far larger rows.
     """
-    edges = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
+
+    def store(rows: DataFrame) -> DataFrame:
+        return materialize(rows.coalesce(tasks) if tasks else rows)
+
+    edges = store(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store(_small_star(store(_large_star(edges))))
     roots = edges.selectExpr("other AS node", "other AS root").distinct()
     return edges.selectExpr("node", "other AS root").union(roots)
 
