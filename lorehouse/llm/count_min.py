@@ -1,41 +1,35 @@
 """A count-min sketch (Cormode and Muthukrishnan, 2005) that grows with the corpus and is never in one place.
 
-Rows are dealt into numbered blocks. Each block sketches its own items and cuts the counters that are not zero into
-stripes. A stripe's task adds up the pieces of all blocks and tells each block which of its counters now exceed one.
-An item costs about three bytes of shuffle, and an item that fills a third of the corpus is sent once per block.
+Rows are dealt into numbered blocks. Each block sketches its own items, in sparse form, and a :class:`MergeTree` adds
+these sketches up stripe by stripe and tells each block what became of its counters. An item costs a few bytes of
+shuffle, and an item that fills a third of the corpus is sent once per block.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lorehouse.llm.packing import pack, pack_ascending, unpack, unpack_ascending
-from lorehouse.llm.words import run_starts, scramble
+from lorehouse.llm.merge_tree import PIECES, MergeTree, read_answers
+from lorehouse.llm.words import scramble
 from lorehouse.sources.shipping import ship_library
 
 # With these, 1.4 % of the items that occur once are estimated to occur more often.
 DEPTH = 2
 COUNTERS_PER_ITEM = 8
-STRIPE_COUNTERS = 1 << 24
-
-_PIECES = "stripe long, block long, cells binary, counts binary"
-_PIECE = pa.schema({"stripe": pa.int64(), "block": pa.int64(), "cells": pa.binary(), "counts": pa.binary()})
 
 Estimator = Callable[[np.ndarray], np.ndarray]
 
 
-@dataclass(frozen=True)
 class CountMin:
     """The shape of a sketch for about ``items`` items, whose counters stop at ``ceiling``."""
 
-    items: int
-    ceiling: int = 1 << 30
+    def __init__(self, items: int, ceiling: int = 1 << 60) -> None:
+        self._width = max(items, 1) * COUNTERS_PER_ITEM
+        self._tree = MergeTree.of(np.add, DEPTH * items, DEPTH * self._width, ceiling)
 
     def apply(
         self,
@@ -46,59 +40,25 @@ class CountMin:
     ) -> DataFrame:
         """Make two passes over each ``block`` of ``rows``, and return what the second one gives.
 
-        ``items_of`` turns a block into 64-bit hashes. ``use`` gets the block and a function that estimates how often
-        those items occur in all blocks together: the same in every block, and up to ``ceiling`` never too low.
+        ``items_of`` turns a block into 64-bit hashes. ``use`` gets the block and a function that, given just those
+        items in any order, estimates how often each occurs in all blocks together: the same in every block, and up to
+        the ceiling never too low.
         """
         ship_library(rows.sparkSession)
-        pieces = rows.groupBy("block").applyInArrow(lambda block: self._sketch(block, items_of(block)), _PIECES)
-        answers = pieces.groupBy("stripe").applyInArrow(lambda stripe: self._merge(stripe), _PIECES)
-        both = rows.groupBy("block").cogroup(answers.groupBy("block"))
+        pieces = rows.groupBy("block").applyInArrow(lambda block: self._sketch(block, items_of(block)), PIECES)
+        both = rows.groupBy("block").cogroup(self._tree.answers(pieces).groupBy("block"))
         return both.applyInArrow(lambda block, merged: use(block, lambda items: self._estimate(items, merged)), schema)
 
-    @property
-    def _width(self) -> int:
-        return max(math.ceil(self.items), 1) * COUNTERS_PER_ITEM
-
-    def _cells(self, items: np.ndarray, row: int) -> np.ndarray:
-        """The counter of each item in one row of the sketch. The rows' counters are numbered consecutively."""
-        return (scramble(items + np.uint64(row)) % np.uint64(self._width)).view(np.int64) + row * self._width
+    def _counters(self, items: np.ndarray) -> np.ndarray:
+        """Each item's counter in each row of the sketch. The rows' counters are numbered consecutively."""
+        rows = np.arange(DEPTH, dtype=np.uint64)[:, None]
+        return (scramble(items + rows) % self._width + rows * self._width).view(np.int64)
 
     def _sketch(self, block: pa.Table, items: np.ndarray) -> pa.Table:
-        cells, counts = np.unique(np.concatenate([self._cells(items, row) for row in range(DEPTH)]), return_counts=True)
-        stripes, cells = np.divmod(cells, STRIPE_COUNTERS)
-        starts = np.flatnonzero(run_starts(stripes))
-        counts = np.minimum(counts, self.ceiling)
-        pieces = zip(stripes[starts], np.split(cells, starts[1:]), np.split(counts, starts[1:]))
-        number = block["block"][0].as_py()
-        return pa.Table.from_pylist([_piece(stripe, number, *counters) for stripe, *counters in pieces], _PIECE)
-
-    def _merge(self, stripe: pa.Table) -> pa.Table:
-        pieces = stripe.to_pylist()
-        merged = np.zeros(min(STRIPE_COUNTERS, DEPTH * self._width), np.uint32)
-        for piece in pieces:
-            cells = unpack_ascending(piece["cells"])
-            merged[cells] = np.minimum(merged[cells] + unpack(piece["counts"]), self.ceiling)
-        answers = []
-        for piece in pieces:
-            cells = unpack_ascending(piece["cells"])
-            if len(cells := cells[merged[cells] > 1]):
-                answers.append(_piece(piece["stripe"], piece["block"], cells, merged[cells]))
-        return pa.Table.from_pylist(answers, _PIECE)
+        counters, counts = np.unique(self._counters(items), return_counts=True)
+        return self._tree.pieces(block["block"][0].as_py(), counters, np.minimum(counts, self._tree.ceiling))
 
     def _estimate(self, items: np.ndarray, answers: pa.Table) -> np.ndarray:
-        pieces = answers.sort_by("stripe").to_pylist()
-        if not pieces:
-            return np.ones(len(items), np.int64)
-        cells = np.concatenate([unpack_ascending(one["cells"]) + one["stripe"] * STRIPE_COUNTERS for one in pieces])
-        counts = np.concatenate([unpack(one["counts"]) for one in pieces])
-        least = np.full(len(items), self.ceiling)
-        for row in range(DEPTH):
-            undecided = np.flatnonzero(least > 1)
-            wanted = self._cells(items[undecided], row)
-            found = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
-            least[undecided] = np.minimum(least[undecided], np.where(cells[found] == wanted, counts[found], 1))
-        return least
-
-
-def _piece(stripe: int, block: int, cells: np.ndarray, counts: np.ndarray) -> dict:
-    return {"stripe": stripe, "block": block, "cells": pack_ascending(cells), "counts": pack(counts)}
+        _, counter_of, counts = np.unique(self._counters(items), return_inverse=True, return_counts=True)
+        merged = np.minimum(counts, self._tree.ceiling) + read_answers(answers)[0]
+        return merged[counter_of].min(axis=0)

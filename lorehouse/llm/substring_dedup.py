@@ -3,7 +3,7 @@
 Documents are shuffled once, into blocks of a few megabytes, and each block is then read three times:
 
 1. A count-min sketch counts every window of words. It never counts too low, so no repeated window is lost.
-2. The windows that it estimates to be repeated are grouped exactly, by a fingerprint of 128 bits. A block sends only
+2. The windows that it estimates to be repeated are grouped exactly, by a fingerprint of 126 bits. A block sends only
    its own first occurrence of each, so a window that fills a third of the corpus makes no large group.
 3. The words under all but the first occurrence of a window are cut out.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorehouse.llm.count_min import CountMin, Estimator
-from lorehouse.llm.packing import pack_ascending, unpack_ascending
+from lorehouse.llm.merge_tree import PIECES, MergeTree, read_answers, sorting_order
 from lorehouse.llm.tasks import arrow_schema
 from lorehouse.llm.texts import id_and_text
 from lorehouse.llm.words import Words, run_starts, window_hashes
@@ -31,8 +31,7 @@ WINDOWS_PER_BUCKET = 2_000_000
 _BYTES_PER_WORD = 6
 _BYTES_PER_ROW = 64
 
-_CLAIMS = "bucket long, block long, fingerprints binary, doc_ids binary, places binary, repeats binary"
-_REPEATS = "block long, repeats binary"
+_KEY_BITS = 62
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
@@ -52,13 +51,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), math.ceil(size / BLOCK_BYTES)))
     windows = math.ceil(size / _BYTES_PER_WORD)
 
-    claim = partial(_claim_windows, window, math.ceil(windows / WINDOWS_PER_BUCKET), arrow_schema(_CLAIMS))
-    claims = CountMin(windows, ceiling=2).apply(blocks, partial(_hash_windows, window), claim, _CLAIMS)
-    settle = partial(_settle_claims, arrow_schema(_REPEATS))
-    repeats = claims.groupBy("bucket").applyInArrow(lambda bucket: settle(bucket), _REPEATS)
+    tree = MergeTree.of(np.maximum, windows, 1 << _KEY_BITS)
+    claim = partial(_claim_windows, window, tree)
+    claims = CountMin(windows, ceiling=2).apply(blocks, partial(_hash_windows, window), claim, PIECES)
     cut = partial(_cut_block, window, arrow_schema(_RESULT))
-    both = blocks.groupBy("block").cogroup(repeats.groupBy("block"))
-    return both.applyInArrow(lambda block, found: cut(block, found), _RESULT)
+    both = blocks.groupBy("block").cogroup(tree.answers(claims).groupBy("block"))
+    return both.applyInArrow(lambda block, answers: cut(block, answers), _RESULT)
 
 
 def _in_order(block: pa.Table) -> pa.Table:
@@ -71,64 +69,31 @@ def _hash_windows(window: int, block: pa.Table) -> np.ndarray:
     return window_hashes(words.hashes(), window)[words.window_starts(window)]
 
 
-def _claim_windows(window: int, buckets: int, schema: pa.Schema, block: pa.Table, estimate: Estimator) -> pa.Table:
-    """Per bucket, the block's first occurrence of each suspected window, and the places of its further ones."""
+def _claim_windows(window: int, tree: MergeTree, block: pa.Table, estimate: Estimator) -> pa.Table:
+    """Claim each suspected window for its first occurrence in the block, the more strongly the smaller the id.
+
+    The notes are the places of these occurrences, followed by the places of all further ones.
+    """
     block = _in_order(block)
     words = Words.of(block["text"])
     places = words.window_starts(window)
-    high = window_hashes(words.hashes(), window)[places]
-    suspected = estimate(high) > 1
-    places, high = places[suspected], high[suspected]
-    low = window_hashes(words.hashes(seed=1), window)[places]
-    doc_ids = block["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[words.text_at(places)]
-    is_first = _are_first(high, low)
-
-    bucket_of = (high % np.uint64(buckets)).astype(np.int64)
-    by_bucket = np.argsort(bucket_of, kind="stable")
-    claims = []
-    for members in np.split(by_bucket, np.flatnonzero(run_starts(bucket_of[by_bucket])))[1:]:
-        firsts = members[is_first[members]]
-        claims.append(
-            {
-                "bucket": bucket_of[members[0]],
-                "block": block["block"][0].as_py(),
-                "fingerprints": np.column_stack([high[firsts], low[firsts]]).tobytes(),
-                "doc_ids": pack_ascending(doc_ids[firsts]),
-                "places": pack_ascending(places[firsts]),
-                "repeats": pack_ascending(places[members[~is_first[members]]]),
-            }
-        )
-    return pa.Table.from_pylist(claims, schema)
-
-
-def _settle_claims(schema: pa.Schema, bucket: pa.Table) -> pa.Table:
-    """Give each window to the least ``doc_id`` that claims it, and tell each block where its repeats start."""
-    claims = bucket.sort_by("block").to_pylist()
-    doc_ids = [unpack_ascending(claim["doc_ids"]) for claim in claims]
-    by_id = np.argsort(np.concatenate(doc_ids), kind="stable")
-    fingerprints = np.frombuffer(b"".join(claim["fingerprints"] for claim in claims), np.uint64).reshape(-1, 2)
-    is_repeat = np.empty(len(by_id), bool)
-    is_repeat[by_id] = ~_are_first(*fingerprints[by_id].T)
-
-    answers = []
-    for claim, lost in zip(claims, np.split(is_repeat, np.cumsum([len(ids) for ids in doc_ids]))):
-        repeats = np.concatenate([unpack_ascending(claim["places"])[lost], unpack_ascending(claim["repeats"])])
-        if len(repeats):
-            answers.append({"block": claim["block"], "repeats": pack_ascending(np.sort(repeats))})
-    return pa.Table.from_pylist(answers, schema)
-
+    hashes = window_hashes(words.hashes(), window)[places]
+    suspected = estimate(hashes) > 1
+    places, keys = places[suspected], (hashes[suspected] >> 64 - _KEY_BITS).view(np.int64)
+    tails = window_hashes(words.hashes(seed=1), window)[places].view(np.int64)
 
-def _are_first(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """Whether no equal fingerprint stands before each one."""
-    order = np.lexsort((low, high))
-    is_first = np.empty(len(order), bool)
-    is_first[order] = run_starts(high[order], low[order])
-    return is_first
+    order = sorting_order(keys, tails)
+    is_first = run_starts(keys[order], tails[order])
+    firsts, further = order[is_first], np.sort(order[~is_first])
+    strengths = ~block["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[words.text_at(places)[firsts]]
+    notes = places[np.concatenate([firsts, further])]
+    return tree.pieces(block["block"][0].as_py(), keys[firsts], strengths, tails[firsts], notes)
 
 
-def _cut_block(window: int, schema: pa.Schema, block: pa.Table, found: pa.Table) -> pa.Table:
+def _cut_block(window: int, schema: pa.Schema, block: pa.Table, answers: pa.Table) -> pa.Table:
     block = _in_order(block)
-    repeats = np.sort(np.concatenate([np.empty(0, np.int64), *map(unpack_ascending, found["repeats"].to_pylist())]))
+    outclaimed_by, places = read_answers(answers)
+    repeats = np.sort(np.delete(places, np.flatnonzero(outclaimed_by == 0)))
     results, offset = [], 0
     for doc_id, text in zip(block["doc_id"].to_pylist(), block["text"].cast(pa.large_binary()).to_pylist()):
         n_words = len(text.split())

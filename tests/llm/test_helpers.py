@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lorehouse.llm import joining
 from lorehouse.llm.count_min import CountMin
+from lorehouse.llm.merge_tree import sorting_order
 from lorehouse.llm.packing import pack_ascending, unpack_ascending
 from lorehouse.llm.tasks import whole_groups
 from lorehouse.llm.words import Words, scramble, window_hashes
@@ -33,6 +34,10 @@ def test_packing_loses_nothing(values):
     assert unpack_ascending(pack_ascending(np.array(values, np.int64))).tolist() == values
 
 
+def test_keys_that_differ_only_in_their_tails_are_kept_apart():
+    assert sorting_order(np.array([5, 5, 1, 5]), np.array([2, 1, 9, 2])).tolist() == [2, 1, 0, 3]
+
+
 def test_groups_are_not_divided_between_batches():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1], [1, 2, 3], [3, 4])]
     assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == [[1, 1, 1, 1, 2], [3, 3], [4]]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lorehouse.llm import crosscheck, queries, substring_dedup
+from lorehouse.llm import crosscheck, merge_tree, queries, substring_dedup
 from lorehouse.llm.substring_dedup import remove_repeated_passages
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, words_of
@@ -19,10 +19,11 @@ def kept_by_brute_force(texts, window):
         yield [word for at, word in enumerate(words) if at not in removed], len(words), len(removed)
 
 
-@pytest.mark.parametrize("window", [1, 3, 20])
-def test_many_blocks_and_buckets_give_what_one_scan_gives(spark, prose, monkeypatch, window):
+@pytest.mark.parametrize("window, fan_out", [(1, 100), (3, 6), (20, 3)])
+def test_many_blocks_and_up_to_three_levels_give_what_one_scan_gives(spark, prose, monkeypatch, window, fan_out):
     monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 20_000)
-    monkeypatch.setattr(substring_dedup, "WINDOWS_PER_BUCKET", 10_000)
+    monkeypatch.setattr(merge_tree, "KEYS_PER_STRIPE", 4_000)
+    monkeypatch.setattr(merge_tree, "MAX_FAN_OUT", fan_out)
     licence, quote = prose.text(60), prose.words(20)
     texts = [f"{prose.text(30)}\n{licence} {prose.text(5)}" for _ in range(60)]
     texts += [" ".join(prose.choices("ab", k=200)) for _ in range(40)]
