@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from lorehouse.llm import crosscheck, queries
+from lorehouse.llm.__main__ import main
 from lorehouse.llm.tables import COLUMNS
 from lorehouse.sources.scratch import materialize
 from tests.comparing import rows_of
@@ -43,6 +44,12 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path,
     assert all(text == texts[doc_id] for doc_id, _, text in mixed) and {copy for _, copy, _ in mixed} == {1, 2, 3}
 
 
+def test_the_command_line_writes_a_report(spark, tmp_path):
+    data_dir = write_tables(spark, tmp_path, documents=[(1, "a  b"), (2, "a b")])
+    main(["exact_dedup", data_dir, f"{tmp_path}/report"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report"), "doc_id", "kept") == [(1, True), (2, False)]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, write_tables(spark, tmp_path))
     assert mixed.collect() == [] and mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy"]
