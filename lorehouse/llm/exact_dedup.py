@@ -29,7 +29,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     suspects = survivors.possible(docs).select("doc_id", single_spaced("text").alias("text"))
     suspects = suspects.withColumn("digest", _digest(F.col("text")))
     groups = suspects.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = join_groups(suspects, materialize(groups), "digest", spread_by="doc_id").drop("digest")
+    # An inner join would make Spark test every document's digest for null, before the filter.
+    grouped = join_groups(suspects, materialize(groups), "digest", spread_by="doc_id", how="left").drop("digest")
     alone = survivors.excluded(docs).withColumns(
         {"text": single_spaced("text"), "keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
     )

@@ -35,6 +35,8 @@ from lorehouse.sources.scratch import materialize, materialize_measured
 
 # Up to this many pairs of a document and a comparison are broadcast, which saves the needed texts one shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
+# Shuffles are sized for texts. The narrow tables between the steps would be mostly tiny files in as many parts.
+DOCUMENTS_PER_TASK = 20_000
 
 _SIGNED = "doc_id long, n_shingles long, digest binary, signature binary"
 
@@ -47,16 +49,18 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Other columns are ignored; no rows give no rows.
     """
     docs = id_and_text(docs)
-    signed = materialize(map_batches(docs, partial(_sign, similarity), _SIGNED))
+    signed, found = materialize_measured(map_batches(docs, partial(_sign, similarity), _SIGNED), count=F.count("*"))
+    tasks = max(found["count"] // DOCUMENTS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
     sets = signed.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("group_size"),
         *[F.any_value(name).alias(name) for name in ("n_shingles", "signature")],
     )
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    index = materialize(build_index(sets.where(can_link), signed.count(), similarity))
-    classes = _with_component(sets.select("digest", "doc_id", "group_size"), _components(docs, index, similarity))
-    classes = materialize(classes.select("digest", "group_size", "component"))
+    index = materialize(build_index(sets.where(can_link), found["count"], similarity).coalesce(tasks))
+    components = _components(docs, index, similarity, tasks)
+    classes = _with_component(sets.select("digest", "doc_id", "group_size"), components)
+    classes = materialize(classes.select("digest", "group_size", "component").coalesce(tasks))
     placed = join_groups(signed.drop("signature"), classes, "digest", spread_by="doc_id")
     component = F.when(can_link, F.col("component")).otherwise(F.col("doc_id"))
     return placed.select(
@@ -69,24 +73,27 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without_documents(docs, near_duplicates(docs, similarity).where("NOT kept"))
 
 
-def _components(docs: DataFrame, index: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(docs: DataFrame, index: DataFrame, similarity: Similarity, tasks: int) -> DataFrame:
     """The ``root`` of every ``node`` that has a link."""
-    components = materialize(connected_components(_confirmed_links(docs, first_tiles(index), similarity)))
-    connected = materialize(_with_component(on_long_lists(index), components))
-    lists, found = materialize_measured(unsettled_lists(connected), count=F.count("*"))
+    links = _confirmed_links(docs, first_tiles(index, tasks), similarity, tasks)
+    components = materialize(connected_components(links, tasks).coalesce(tasks))
+    connected = materialize(_with_component(on_long_lists(index), components).coalesce(tasks))
+    lists, found = materialize_measured(unsettled_lists(connected).coalesce(tasks), count=F.count("*"))
     if not found["count"]:
         return components
-    return connected_components(_confirmed_links(docs, remaining_tiles(connected, lists), similarity).union(components))
+    links = _confirmed_links(docs, remaining_tiles(connected, lists, tasks), similarity, tasks)
+    return connected_components(links.union(components), tasks)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("root", "doc_id"))
+    return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _confirmed_links(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed_links(docs: DataFrame, tiles: DataFrame, similarity: Similarity, tasks: int) -> DataFrame:
     """Edges ``(a, b)``, at most one per document and comparison, that connect what the true links connect."""
-    needed, found = materialize_measured(needed_comparisons(tiles, similarity), count=F.count("*"))
+    needed = needed_comparisons(tiles, similarity, tasks).coalesce(tasks)
+    needed, found = materialize_measured(needed, count=F.count("*"))
     if found["count"] <= MAX_BROADCAST_ROWS:
         texts = docs.join(F.broadcast(needed), "doc_id")
     else:

@@ -7,7 +7,7 @@ be connected already are skipped.
 
 A list is merged in *tiles* of bounded size, in each of which some *probes* meet a slice of its members. No pairs leave
 a task. Similar documents share a *shelf* of bounded size, and a retained pair only says that its two documents are
-needed and that their two shelves must be compared.
+needed and that their two shelves must be compared. ``tasks`` bounds the number of files of each intermediate table.
 """
 
 from __future__ import annotations
@@ -52,9 +52,9 @@ def build_index(sets: DataFrame, row_count: int, similarity: Similarity) -> Data
     return sketch.apply(blocks, _hash_lists, partial(_index_block, similarity), _INDEX)
 
 
-def first_tiles(index: DataFrame) -> DataFrame:
+def first_tiles(index: DataFrame, tasks: int) -> DataFrame:
     """Tiles that settle every list of one slice, and that compare each longer one with a few of its members."""
-    posted = _shelved(index, F.col("home")).select("*", F.inline("prefix"))
+    posted = _shelved(index, F.col("home"), tasks).select("*", F.inline("prefix"))
     slices = _slices(F.col("length") / DOCUMENTS_PER_SLICE)
     is_probed = (slices == 1) | (_slice_of(slices * (DOCUMENTS_PER_SLICE // FIRST_PROBES)) == 0)
     layout = {"component": F.col("doc_id"), "rows": F.lit(1), "columns": slices, "own_row": F.when(is_probed, 0)}
@@ -78,12 +78,16 @@ def unsettled_lists(index: DataFrame) -> DataFrame:
     return lists.where("strays > 0")
 
 
-def remaining_tiles(index: DataFrame, lists: DataFrame) -> DataFrame:
+def remaining_tiles(index: DataFrame, lists: DataFrame, tasks: int) -> DataFrame:
     """Tiles in which all strays of the :func:`unsettled_lists` meet all their members.
 
-    Documents with a ``root``, the least id that they are known to be connected to, are shelved by it.
+    A document is shelved by the main component of its longest list, with that or with its other strays.
     """
-    posted = _shelved(index, F.coalesce("root", "home")).select("*", F.inline("prefix")).drop("prefix")
+    listed = join_groups(index.select("doc_id", F.inline("prefix")), lists, "list", spread_by="doc_id")
+    nearest = listed.groupBy("doc_id").agg(F.max_by("main", F.struct("group_size", "main")).alias("nearest"))
+    index = materialize(index.join(nearest, "doc_id").coalesce(tasks))
+    family = F.xxhash64("nearest", F.col("component") == F.col("nearest"))
+    posted = _shelved(index, family, tasks).select("*", F.inline("prefix")).drop("prefix")
     rows = _slices(F.col("strays") / DOCUMENTS_PER_SLICE)
     layout = {
         "rows": rows,
@@ -93,22 +97,23 @@ def remaining_tiles(index: DataFrame, lists: DataFrame) -> DataFrame:
     return _tiles(join_groups(posted, lists, "list", spread_by="doc_id").withColumns(layout))
 
 
-def needed_comparisons(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+def needed_comparisons(tiles: DataFrame, similarity: Similarity, tasks: int) -> DataFrame:
     """Count the collisions in ``tiles``, and return which ``doc_id`` each ``comparison`` of two shelves needs."""
     gathered = tiles.repartition("tile").sortWithinPartitions("tile")
     found = map_batches(gathered, partial(_count_collisions, similarity), "shelf long, doc_id long, other_shelf long")
-    found = materialize(found.distinct())
+    found = materialize(found.distinct().coalesce(tasks))
     needed = found.select("shelf", "doc_id").dropna().join(found.select("shelf", "other_shelf").dropna(), "shelf")
     comparison = F.xxhash64(F.least("shelf", "other_shelf"), F.greatest("shelf", "other_shelf"))
     return needed.select(comparison.alias("comparison"), "doc_id")
 
 
-def _shelved(index: DataFrame, family: Column) -> DataFrame:
+def _shelved(index: DataFrame, family: Column, tasks: int) -> DataFrame:
     """Add the ``shelf``: one per ``family``, or several if it has too many documents or shingles."""
     index = index.withColumn("family", family)
     fullness = F.greatest(F.count("*") / DOCUMENTS_PER_SLICE, F.sum("n_shingles") / SHINGLES_PER_SHELF)
     sizes = index.groupBy("family").agg(F.count("*").alias("group_size"), _slices(fullness).alias("shelves"))
-    sized = join_groups(index, materialize(sizes.where("shelves > 1")), "family", spread_by="doc_id", how="left")
+    crowded = materialize(sizes.where("shelves > 1").coalesce(tasks))
+    sized = join_groups(index, crowded, "family", spread_by="doc_id", how="left")
     return sized.withColumn("shelf", F.xxhash64("family", _slice_of(F.col("shelves")))).drop("group_size")
 
 
