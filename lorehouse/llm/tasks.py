@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lorehouse.llm.texts import id_and_text
+from lorehouse.llm.texts import id_and_text, or_empty
 from lorehouse.llm.words import run_starts, stretches
 from lorehouse.sources.shipping import ship_library
 
@@ -43,6 +44,22 @@ def map_texts(docs: DataFrame, prepare: Callable[[], Callable[[str], tuple]], co
     return map_batches(id_and_text(docs), apply, f"doc_id long, {columns}")
 
 
+def filter_texts(docs: DataFrame, prepare: Callable[[], Callable[[pa.Array], np.ndarray]]) -> DataFrame:
+    """The rows of ``docs`` whose text, null as empty, passes a test. It takes one scan, and only texts reach Python.
+
+    ``prepare`` runs once in each task and returns the test, which gives one boolean for each text of a small batch.
+    """
+
+    def passes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        test = prepare()
+        for texts in columns:
+            batches = small_batches([pa.record_batch({"text": texts})])
+            yield pa.array(np.concatenate([test(batch["text"]) for batch in batches]))
+
+    ship_library(docs.sparkSession)
+    return docs.where(F.arrow_udf(passes, "boolean")(or_empty("text")))
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a Spark column list. It needs the session, so call it outside tasks."""
     return to_arrow_schema(StructType.fromDDL(columns))
