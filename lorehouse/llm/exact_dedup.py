@@ -2,7 +2,7 @@
 
 Texts are equal if they are identical once each run of white space is one blank; a null text is empty. Documents are
 grouped by length, the groups that survive by a hash of their opening, and only those that survive again are read a
-second time, hashed in full and shuffled. A document that is alone in its group at any step has no copy.
+second time and hashed in full. A document that is alone in its group at any step has no copy.
 """
 
 from __future__ import annotations
@@ -11,37 +11,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorehouse.llm.joining import join_groups
-from lorehouse.llm.texts import id_and_text, single_spaced
+from lorehouse.llm.texts import single_spaced
 from lorehouse.operators.key_filter import KeyFilter
 from lorehouse.sources.scratch import materialize
 
 OPENING_CHARS = 256
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per input row: ``doc_id``, its single-spaced ``text``, ``keep_id``, ``group_size`` and ``kept``.
+def exact_duplicates(docs: DataFrame, **reported: Column) -> DataFrame:
+    """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and any ``reported`` columns.
+
+    ``reported`` are expressions over the columns of ``docs``. They are worked out in the scan, so no text is shuffled.
 
     ``keep_id`` is the least id with an equal text; it is null only if all those ids are. Rows that repeat an id and a
     text each count in ``group_size`` and get the same verdict. Other columns are ignored; no rows give no rows.
     """
-    docs = id_and_text(docs)
     survivors = _survivors(docs)
-    suspects = survivors.possible(docs).select("doc_id", single_spaced("text").alias("text"))
-    suspects = suspects.withColumn("digest", _digest(F.col("text")))
+    narrow = ["doc_id", F.struct("doc_id", *[value.alias(name) for name, value in reported.items()]).alias("row")]
+    suspects = materialize(survivors.possible(docs).select(*narrow, _digest().alias("digest")))
     groups = suspects.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    # An inner join would make Spark test every document's digest for null, before the filter.
-    grouped = join_groups(suspects, materialize(groups), "digest", spread_by="doc_id", how="left").drop("digest")
-    alone = survivors.excluded(docs).withColumns(
-        {"text": single_spaced("text"), "keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
-    )
-    return alone.unionByName(grouped).withColumn("kept", F.equal_null("doc_id", "keep_id"))
+    grouped = join_groups(suspects, materialize(groups), "digest", spread_by="doc_id").drop("digest")
+    alone = survivors.excluded(docs).select(*narrow, F.col("doc_id").alias("keep_id"), F.expr("1L AS group_size"))
+    verdict = ["doc_id", "keep_id", "group_size", F.equal_null("doc_id", "keep_id").alias("kept")]
+    return alone.unionByName(grouped).select(*verdict, *[F.col("row")[name].alias(name) for name in reported])
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Exactly one row of each text, with all its columns unchanged: that with the least ``doc_id``, nulls last."""
     survivors = _survivors(docs)
     first = F.min_by(F.struct("*"), F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")))
-    winners = survivors.possible(docs).groupBy(_digest(single_spaced("text"))).agg(first.alias("row"))
+    winners = survivors.possible(docs).groupBy(_digest()).agg(first.alias("row"))
     return survivors.excluded(docs).union(winners.select("row.*"))
 
 
@@ -57,5 +56,5 @@ def _survivors(docs: DataFrame) -> KeyFilter:
     return KeyFilter.of(candidates, ["doc_id"]).stored()
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
+def _digest() -> Column:
+    return F.unhex(F.sha2(single_spaced("text"), 256))

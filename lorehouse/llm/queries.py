@@ -54,8 +54,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the first document with the same text apart from spacing, and how many share it."""
-    marked = exact_duplicates(read_table(spark, data_dir, "documents"))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", F.sha2("text", 256).alias("text_sha256"))
+    return exact_duplicates(read_table(spark, data_dir, "documents"), text_sha256=F.sha2(single_spaced("text"), 256))
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 from lorehouse.llm import crosscheck, exact_dedup, queries
 from lorehouse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from lorehouse.llm.texts import single_spaced
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents
 
@@ -18,8 +19,8 @@ def test_groups_with_odd_texts_and_a_hot_one(spark, prose, large_cluster):
     for doc_id, text in enumerate(texts):
         groups[re.sub(r"[ \t-\r]+", " ", text or "")].append(doc_id)
     docs = documents(spark, texts)
-    assert rows_of(exact_duplicates(docs)) == sorted(
-        (doc_id, text, ids[0], len(ids), doc_id == ids[0]) for text, ids in groups.items() for doc_id in ids
+    assert rows_of(exact_duplicates(docs, digest=single_spaced("text"))) == sorted(
+        (doc_id, ids[0], len(ids), doc_id == ids[0], text) for text, ids in groups.items() for doc_id in ids
     )
     kept, firsts = drop_exact_duplicates(docs), {ids[0] for ids in groups.values()}
     assert kept.columns == docs.columns and rows_of(kept) == [row for row in rows_of(docs) if row[0] in firsts]
@@ -33,9 +34,12 @@ def test_only_texts_of_equal_length_and_opening_are_hashed_in_full(spark, prose)
 
 def test_repeated_rows_and_missing_ids(spark):
     docs = documents(spark, ["a", "a", "a", "b"], [5, 5, None, None])
-    assert rows_of(exact_duplicates(docs)) == [(None, "a", 5, 3, False), (None, "b", None, 1, True)] + [
-        (5, "a", 5, 3, True)
-    ] * 2
+    marked = exact_duplicates(docs, text=single_spaced("text"))
+    assert rows_of(marked, "doc_id", "text", "keep_id", "group_size", "kept") == [
+        (None, "a", 5, 3, False),
+        (None, "b", None, 1, True),
+        *[(5, "a", 5, 3, True)] * 2,
+    ]
     assert rows_of(drop_exact_duplicates(docs), "doc_id", "text") == [(None, "b"), (5, "a")]
 
 
