@@ -13,13 +13,14 @@ import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lorehouse.llm.joining import without_documents
-from lorehouse.llm.tasks import map_texts
+from lorehouse.llm.tasks import filter_texts, map_texts
 
 THRESHOLD = 0.7
 # Harmless phrases that contain a common insult.
@@ -89,23 +90,29 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     The score depends on the text alone. A null or empty text gets that of any text without terms. Other columns are
     ignored; no rows give no rows.
     """
+    return map_texts(docs, partial(_scorer, lexicon), "score double, terms array<string>")
 
-    def prepare() -> Callable[[str], tuple[float, list[str]]]:
-        finder = TermFinder(lexicon.weights, lexicon.exceptions)
 
-        def score(text: str) -> tuple[float, list[str]]:
-            found = finder.count(folded := fold(text))
-            weight = sum(lexicon.weights[term] * count for term, count in found.items())
-            return (1 + math.tanh((lexicon.bias + weight * length_factor(folded)) / 2)) / 2, sorted(found)
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows that score under ``threshold``, whatever their ids, with all columns unchanged and no shuffle."""
 
-        return score
+    def prepare() -> Callable[[pa.Array], np.ndarray]:
+        score = _scorer(lexicon)
+        return lambda texts: np.array([score(text)[0] for text in texts.to_pylist()]) < threshold
 
-    return map_texts(docs, prepare, "score double, terms array<string>")
+    return filter_texts(docs, prepare)
 
 
-def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs``, with all columns unchanged, less the ids under which a text scores ``threshold`` or more."""
-    return without_documents(docs, score_toxicity(docs, lexicon).where(F.col("score") >= threshold))
+def _scorer(lexicon: Lexicon) -> Callable[[str], tuple[float, list[str]]]:
+    """The function that gives a text's score and the terms in it."""
+    finder = TermFinder(lexicon.weights, lexicon.exceptions)
+
+    def score(text: str) -> tuple[float, list[str]]:
+        found = finder.count(folded := fold(text))
+        weight = sum(lexicon.weights[term] * count for term, count in found.items())
+        return (1 + math.tanh((lexicon.bias + weight * length_factor(folded)) / 2)) / 2, sorted(found)
+
+    return score
 
 
 def _undisguised(word: re.Match) -> str:

@@ -49,6 +49,10 @@ def documents(spark, texts, ids=None):
     return frame(spark, "doc_id long, text string", zip(ids or range(len(texts)), texts))
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def stored_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -4,9 +4,10 @@ import pytest
 
 from lorehouse.llm import queries
 from lorehouse.llm.lexicon_learning import learn_lexicon
-from lorehouse.llm.toxicity import THRESHOLD, Lexicon, TermFinder, fold, score_toxicity
+from lorehouse.llm.toxicity import THRESHOLD, Lexicon, TermFinder, drop_toxic, fold, score_toxicity
+from lorehouse.sources.scratch import materialize
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, frame, stored_rows
+from tests.llm.corpus import ODD_TEXTS, documents, frame, plan_of, stored_rows
 
 
 def labels(spark, rows):
@@ -35,6 +36,13 @@ def test_scores_fall_with_length_and_odd_texts_are_clean(spark, prose):
     assert len(set(scores[4:])) == 1
 
 
+def test_rows_are_dropped_by_their_own_text_in_one_scan(spark, large_cluster):
+    docs = materialize(documents(spark, ["toad", "toad", "fine", *ODD_TEXTS], [None, 1, 1, None, *range(2, 99)]))
+    kept = drop_toxic(docs, Lexicon({"toad": 4}))
+    assert kept.dtypes == docs.dtypes and rows_of(kept) == [row for row in rows_of(docs) if row[1] != "toad"]
+    assert plan_of(kept).count("FileScan") == 1 and "Exchange" not in plan_of(kept)
+
+
 def test_the_lexicon_keeps_the_terms_that_explain_the_labels(spark, prose):
     bystander = prose.text(30)
     toxic = [f"{prose.text(40)} grub{prose.text(1)} {bystander * (at < 10)} toad" for at in range(60)]
