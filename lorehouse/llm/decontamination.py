@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorehouse.llm.joining import without_documents
-from lorehouse.llm.tasks import Batches, map_batches, small_batches
+from lorehouse.llm.tasks import Batches, filter_texts, map_batches, small_batches
 from lorehouse.llm.texts import id_and_text
 from lorehouse.llm.words import Words, ranges, run_starts, scramble, stretches
-from lorehouse.sources.scratch import materialize
+from lorehouse.sources.scratch import materialize, materialize_measured
 
 MATCHES = 13
 SUBSTITUTIONS = 4
@@ -50,16 +50,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``last_token`` say where they lie, from 0. Null texts overlap nothing, and items with equal texts go by their least
     id. Repeated documents give repeated rows. Other columns are ignored; an empty table on either side gives no rows.
     """
-    items = benchmark.where("text != ''").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
-    items = materialize(items)
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / BENCHMARK_BLOCK_BYTES)
-    found = []
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("text"), blocks) == number).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_SeedIndex(block))
-        found.append(materialize(map_batches(id_and_text(docs), partial(_scan, index), _OVERLAPS)))
-        index.destroy()
-    return reduce(DataFrame.union, found)
+    return _overlaps(docs, _blocks(benchmark))
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -78,8 +69,37 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows that :func:`mark_contaminated` finds clean, with all their columns unchanged."""
-    return without_documents(docs, benchmark_overlaps(docs, benchmark))
+    """The rows whose text overlaps no item, whatever their ids, with all their columns unchanged.
+
+    A benchmark of one block is applied during a single scan. With several, the rows to drop are found first.
+    """
+    blocks = _blocks(benchmark)
+    if len(blocks) == 1:
+        index = _broadcast_index(blocks[0])
+        return filter_texts(docs, lambda: partial(_are_clean, index.value))
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.struct("*").alias("row"))
+    return without_documents(keyed, _overlaps(keyed.select("doc_id", "row.text"), blocks)).select("row.*")
+
+
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The distinct items, in at least one block, each with about ``BENCHMARK_BLOCK_BYTES`` of text at most."""
+    items = benchmark.where("text != ''").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
+    items, found = materialize_measured(items, size=F.sum(F.octet_length("text")))
+    count = math.ceil((found["size"] or 1) / BENCHMARK_BLOCK_BYTES)
+    return [items.where(F.pmod(F.xxhash64("text"), count) == number) for number in range(count)]
+
+
+def _broadcast_index(block: DataFrame) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(_SeedIndex(block.toArrow()))
+
+
+def _overlaps(docs: DataFrame, blocks: list[DataFrame]) -> DataFrame:
+    """Scan the corpus for one block after the other, so that a worker never holds more than one index."""
+    found = []
+    for index in map(_broadcast_index, blocks):
+        found.append(materialize(map_batches(id_and_text(docs), partial(_scan, index), _OVERLAPS)))
+        index.destroy()
+    return reduce(DataFrame.union, found)
 
 
 class _Tokens:
@@ -123,7 +143,15 @@ class _SeedIndex:
         self.has_lead = np.zeros(2**bits, bool)
         self.has_lead[np.concatenate(list(self.seeds.values())) >> self.shift] = True
 
-    def hits(self, docs: _Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def matches(self, docs: _Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The item, and the place in the documents, of every equal token in an overlap: each pair once, sorted."""
+        matched, stride = np.empty(0, np.int64), max(len(docs.hashes), 1)
+        for hits in self._hits(docs):
+            items, places = self._verify(docs, *hits)
+            matched = np.union1d(matched, items * stride + places)
+        return np.divmod(matched, stride)
+
+    def _hits(self, docs: _Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places in the documents and places in the benchmark with equal seeds, a bounded number at a time."""
         for mask in MASKS:
             seeds = docs.seeds(mask)
@@ -133,8 +161,8 @@ class _SeedIndex:
             for some in stretches(counts, _HITS_AT_ONCE):
                 yield np.repeat(places[some], counts[some]), self.places[mask][ranges(firsts[some], counts[some])]
 
-    def verified(self, docs: _Tokens, doc_places: np.ndarray, item_places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The item, and the place in the documents, of every equal token in an overlap around these hits."""
+    def _verify(self, docs: _Tokens, doc_places: np.ndarray, item_places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The :meth:`matches` around these hits, with repeats."""
         (in_docs, within_doc), (in_items, within_item) = docs.around(doc_places), self.tokens.around(item_places)
         equal = (in_docs == in_items) & within_doc & within_item
         items = self.tokens.text_at(item_places)
@@ -145,20 +173,22 @@ class _SeedIndex:
         return items[hit], doc_places[hit] + step - _SPAN
 
 
+def _are_clean(index: _SeedIndex, texts: pa.Array) -> np.ndarray:
+    docs = _Tokens(texts)
+    _, places = index.matches(docs)
+    return np.bincount(docs.text_at(places), minlength=len(texts)) == 0
+
+
 def _scan(broadcast: Broadcast, batches: Batches) -> Batches:
     index: _SeedIndex = broadcast.value
     for batch in small_batches(batches):
         docs = _Tokens(batch["text"])
-        matched = np.empty(0, np.int64)
-        for hits in index.hits(docs):
-            items, places = index.verified(docs, *hits)
-            matched = np.union1d(matched, items * len(docs.hashes) + places)
-        if not len(matched):
+        items, places = index.matches(docs)
+        if not len(places):
             continue
-        items, places = np.divmod(matched, len(docs.hashes))
         texts = docs.text_at(places)
         starts = np.flatnonzero(run_starts(items, texts))
-        ends = np.append(starts[1:], len(matched))
+        ends = np.append(starts[1:], len(places))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(texts[starts]),

@@ -3,10 +3,13 @@
 import re
 from itertools import combinations, product
 
+import pytest
+
 from lorehouse.llm import decontamination, queries
 from lorehouse.llm.decontamination import MASKS, MATCHES, SUBSTITUTIONS, benchmark_overlaps, mark_contaminated
+from lorehouse.sources.scratch import materialize
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, frame, stored_rows
+from tests.llm.corpus import ODD_TEXTS, documents, frame, plan_of, stored_rows
 
 
 def benchmark(spark, texts):
@@ -54,6 +57,16 @@ def test_disguised_passages_are_found_and_short_quotes_left_alone(spark, prose):
     assert rows_of(benchmark_overlaps(docs, items).where("doc_id = 0")) == [(0, 3, 30, 20_000, 20_029)]
 
 
+@pytest.mark.parametrize("block_bytes", [200, 2_000], ids=["several blocks", "one block"])
+def test_rows_are_dropped_by_their_own_text(spark, prose, large_cluster, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)
+    items = [prose.text(20) for _ in range(3)]
+    docs = materialize(documents(spark, [*items, prose.text(20), *ODD_TEXTS], [None, 1, 2, 2, None, *range(3, 99)]))
+    kept = decontamination.drop_contaminated(docs, benchmark(spark, items))
+    assert kept.dtypes == docs.dtypes and rows_of(kept) == [row for row in rows_of(docs) if row[1] not in items]
+    assert ("Exchange" in plan_of(kept)) == (block_bytes == 200)
+
+
 def test_empty_tables(spark):
     unchecked = mark_contaminated(documents(spark, ["a b c d e f"]), benchmark(spark, []))
     assert rows_of(unchecked) == [(0, False, 0, None, 0)]
