@@ -23,11 +23,11 @@ from tokenizers import Tokenizer
 from lorehouse.llm.tasks import Batches, arrow_schema, in_batches, map_batches
 from lorehouse.llm.texts import or_empty
 from lorehouse.llm.vocabulary import read_tokenizer
-from lorehouse.operators.sequences import sequenced, sum_before
+from lorehouse.operators.sequences import sequenced, sum_before, total
 
 MARKERS = ("<turn>", "<text>", "</turn>")
 
-_FORMATTED = "conv_id long, part long, text string, input_ids array<int>, loss_mask array<boolean>"
+_FORMATTED = "conv_id long, part long, is_whole boolean, text string, input_ids array<int>, loss_mask array<boolean>"
 _READ_BACK = "conv_id long, part long, n_chars long, turns array<struct<role: string, text: string>>, loss_text string"
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
@@ -104,10 +104,10 @@ class ChatTemplate:
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate, part_chars: int = 1_000_000) -> DataFrame:
-    """Turn rows ``(conv_id, turn, role, text)`` into rows ``(conv_id, part, text, input_ids, loss_mask)``.
+    """Turn rows ``(conv_id, turn, role, text)`` into rows ``(conv_id, part, is_whole, text, input_ids, loss_mask)``.
 
-    A conversation is one row, with ``part`` 0. One that outgrows ``part_chars`` characters goes on in further rows,
-    cut between turns and ordered by ``part``, so that none has to fit into one task and nothing is truncated.
+    A conversation is one row that ``is_whole``. One that outgrows ``part_chars`` characters takes several rows, cut
+    between turns and ordered by ``part`` from 0, so that none has to fit into one task and nothing is truncated.
 
     Null roles and texts are empty. Turns without a number come last, ties go by role and then by text, and repeated
     rows all stay. Null is a ``conv_id`` like any other. Other columns are ignored; no rows give no rows.
@@ -118,9 +118,11 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_chars: i
     # The order is sampled to find long conversations, so it holds no whole texts.
     order = ["unnumbered", "turn", "role", "opening", "tie"]
     length = F.length("role") + F.length("text") + len("".join(MARKERS))
-    placed = sequenced(turns, ["conv_id"], order).scan(before=sum_before(length)).rows
-    parts = placed.groupBy("conv_id", F.expr(f"before div {part_chars}").alias("part"))
-    parts = parts.agg(F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text"))).alias("turns"))
+    placed = sequenced(turns, ["conv_id"], order).scan(before=sum_before(length), all_turns=total(F.lit(1))).rows
+    parts = placed.groupBy("conv_id", F.expr(f"before div {part_chars}").alias("part")).agg(
+        (F.count("*") == F.max("all_turns")).alias("is_whole"),
+        F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text"))).alias("turns"),
+    )
 
     shared, schema = turns.sparkSession.sparkContext.broadcast(template), arrow_schema(_FORMATTED)
 
@@ -149,9 +151,9 @@ def read_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFram
 
 
 def _parts(batches: Batches, *columns: str) -> Iterator[tuple]:
-    """Each row's key as a dictionary, followed by its ``columns`` as Arrow values."""
+    """Each row's other values as a dictionary, followed by its ``columns`` as Arrow values."""
     for batch in batches:
-        yield from zip(batch.select(["conv_id", "part"]).to_pylist(), *[batch[name] for name in columns])
+        yield from zip(batch.drop_columns(list(columns)).to_pylist(), *[batch[name] for name in columns])
 
 
 def _unescape(text: str) -> str:

@@ -20,16 +20,9 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFr
     """One row per conversation, decoded from the ids and masks of ``formatted``.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line break. ``loss_chars`` and ``loss_sha256``
-    cover the text under the mask. SHA-256 is sequential, so a conversation's parts stream through it one at a time.
+    cover the text under the mask. SHA-256 is sequential, so the parts of a divided conversation are decoded where they
+    lie and then stream through it one at a time. Whole conversations are not shuffled.
     """
-    parts = read_conversations(formatted, template).selectExpr(
-        "conv_id",
-        "part",
-        "n_chars",
-        "loss_text",
-        "size(turns) AS n_turns",
-        r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '') AS text",
-    )
     schema = arrow_schema(_DIGESTS)
 
     def digest(batches: Batches) -> Batches:
@@ -37,7 +30,20 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFr
         digests = (_digest(conv_id, own) for conv_id, own in groupby(rows, itemgetter("conv_id")))
         return in_batches(digests, schema, lambda _: _ROW_BYTES)
 
-    return map_batches(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digest, _DIGESTS)
+    whole, divided = (_transcripts(formatted.where(which), template) for which in ("is_whole", "NOT is_whole"))
+    in_order = divided.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_batches(whole, digest, _DIGESTS).union(map_batches(in_order, digest, _DIGESTS))
+
+
+def _transcripts(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    return read_conversations(formatted, template).selectExpr(
+        "conv_id",
+        "part",
+        "n_chars",
+        "loss_text",
+        "size(turns) AS n_turns",
+        r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '') AS text",
+    )
 
 
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:

@@ -58,6 +58,7 @@ def test_a_conversation_with_a_third_of_the_rows_is_formatted_in_parts(spark, pr
     prose.shuffle(rows)
     formatted = format_conversations(frame(spark, COLUMNS["conversations"], rows), template, part_chars=1_000)
     assert formatted.where("conv_id = 300").count() >= 10
+    assert formatted.where("is_whole = (conv_id = 300)").isEmpty()
     assert rows_of(conversation_digests(formatted, template).drop("formatted_chars")) == [
         digests_of(conv_id, turns) for conv_id, turns in chats.items()
     ]
