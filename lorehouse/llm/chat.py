@@ -18,8 +18,8 @@ from functools import cached_property
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from lorehouse.llm.encoders import Encoder, open_encoder
 from lorehouse.llm.tasks import Batches, arrow_schema, in_batches, map_batches
 from lorehouse.llm.texts import or_empty
 from lorehouse.llm.vocabulary import read_tokenizer
@@ -34,9 +34,9 @@ _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A tokenizer, as JSON, and what the loss covers: the content of ``trained_roles``, and maybe their end marker."""
+    """A tokenizer file's text, and what the loss covers: what ``trained_roles`` say, and maybe their end marker."""
 
-    tokenizer_json: str
+    tokenizer: str
     trained_roles: Sequence[str] = ("assistant",)
     train_on_turn_end: bool = False
 
@@ -44,10 +44,10 @@ class ChatTemplate:
     def from_file(cls, tokenizer_file: str, **options) -> ChatTemplate:
         return cls(read_tokenizer(tokenizer_file), **options)
 
-    @cached_property
+    @property
     def first_marker_id(self) -> int:
         """The ids of the ``MARKERS`` count up from here."""
-        return max(self._tokenizer.get_vocab().values()) + 1
+        return self._encoder.id_limit
 
     def assemble(self, turns: Sequence[dict]) -> dict:
         """The written ``text``, ``input_ids`` and ``loss_mask`` of some turns."""
@@ -57,7 +57,7 @@ class ChatTemplate:
             role, content = self._escape(turn["role"]), self._escape(turn["text"])
             is_trained = turn["role"] in self.trained_roles
             written += [MARKERS[0], role, MARKERS[1], content, MARKERS[2]]
-            segments += [start_id, self._encode(role), text_id, self._encode(content), end_id]
+            segments += [start_id, self._encoder.encode(role), text_id, self._encoder.encode(content), end_id]
             trained += [False, False, False, is_trained, is_trained and self.train_on_turn_end]
         bounds = np.cumsum([0, *map(len, segments)])
         input_ids, loss_mask = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], bool)
@@ -79,28 +79,20 @@ class ChatTemplate:
         }
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def _encoder(self) -> Encoder:
+        return open_encoder(self.tokenizer)
 
     @cached_property
     def _before_backslash(self) -> re.Pattern:
         """Matches a backslash, and the first character of a control string."""
-        specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values() if token.special]
-        controls = [control for control in (*MARKERS, *specials) if len(control) > 1 and "\\" not in control]
+        controls = [one for one in (*MARKERS, *self._encoder.specials) if len(one) > 1 and "\\" not in one]
         return re.compile("|".join([r"\\", *(f"{re.escape(one[0])}(?={re.escape(one[1:])})" for one in controls)]))
 
     def _escape(self, text: str) -> str:
         return self._before_backslash.sub(r"\g<0>\\", text)
 
-    def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
     def _decode(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return self._encoder.decode(ids.tolist())
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate, part_chars: int = 1_000_000) -> DataFrame:

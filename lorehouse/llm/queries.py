@@ -29,6 +29,8 @@ from lorehouse.sources.dataset import RUN_TIME
 from lorehouse.sources.scratch import materialize, scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+# The same vocabulary in the format that encodes faster.
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 TOKEN_LIMIT = 512
 SOURCE_WEIGHTS = (1, 2, 3)
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -99,7 +101,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Per conversation, digests of its turns and of its trained text, as read back from its stored ids and masks."""
-    template = ChatTemplate.from_file(tokenizer_path(TOKENIZER))
+    template = ChatTemplate.from_file(tokenizer_path(CHAT_TOKENIZER))
     return conversation_digests(materialize(format_conversations(turns, template)), template)
 
 

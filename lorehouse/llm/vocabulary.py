@@ -19,7 +19,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def read_tokenizer(path: str) -> str:
-    """The JSON of a tokenizer in the format of the ``tokenizers`` library."""
+    """The text of a tokenizer's file, which must be small enough to broadcast."""
     if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ConfigurationError(f"{path} is too large to be a tokenizer")
     return Path(path).read_text(encoding="utf-8")

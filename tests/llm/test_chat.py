@@ -11,6 +11,7 @@ from lorehouse.llm import queries
 from lorehouse.llm.chat import MARKERS, ChatTemplate, format_conversations, read_conversations
 from lorehouse.llm.chat_audit import conversation_digests
 from lorehouse.llm.tables import COLUMNS, read_table
+from lorehouse.llm.vocabulary import tokenizer_path
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, stored_rows
 
@@ -18,9 +19,9 @@ PIECES = [*MARKERS, "<|endoftext|>", "\\", "<", "turn>", "<\\", " ", "\n", "é
 FORGERIES = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
-@pytest.fixture(scope="module")
-def template(tokenizer_file):
-    return ChatTemplate.from_file(tokenizer_file)
+@pytest.fixture(scope="module", params=[queries.TOKENIZER, queries.CHAT_TOKENIZER])
+def template(request):
+    return ChatTemplate.from_file(tokenizer_path(request.param))
 
 
 def digests_of(conv_id, turns):
@@ -44,6 +45,20 @@ def test_no_content_forges_a_marker_and_all_comes_back(template, turns):
     assert [id_ for id_ in formatted["input_ids"] if id_ >= 50_256] == [50_257, 50_258, 50_259] * len(turns)
 
 
+def test_both_formats_of_a_vocabulary_give_the_same_ids(prose):
+    long = "".join(word + prose.choice([" ", "  ", "\n ", "'s "]) for word in prose.words(40_000))
+    turns = [{"role": "assistant", "text": text or ""} for text in [long, *ODD_TEXTS, *PIECES]]
+    templates = (ChatTemplate.from_file(tokenizer_path(name)) for name in (queries.TOKENIZER, queries.CHAT_TOKENIZER))
+    from_json, from_ranks = (template.assemble(turns)["input_ids"].tolist() for template in templates)
+    assert from_json == from_ranks
+
+
+def test_a_turn_of_over_a_million_blanks_comes_back(template):
+    turns = [{"role": "user", "text": " " * 1_200_000 + "end"}]
+    formatted = template.assemble(turns)
+    assert template.take_apart(formatted["input_ids"], formatted["loss_mask"])["turns"] == turns
+
+
 def test_the_end_of_a_turn_can_be_trained(tokenizer_file):
     template = ChatTemplate.from_file(tokenizer_file, trained_roles=["bot"], train_on_turn_end=True)
     formatted = template.assemble([{"role": "user", "text": "hi"}, {"role": "bot", "text": "yes"}])
