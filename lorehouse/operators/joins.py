@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lorehouse.operators.key_filter import KeyFilter
 from lorehouse.operators.sequences import nearest_after, nearest_before, sequenced
-from lorehouse.operators.skew import find_hot_keys
+from lorehouse.operators.skew import find_hot_keys, fits_broadcast
 
 MAX_LISTED_VALUES = 200
 
@@ -20,7 +20,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     A dimension within the session's broadcast limit is broadcast. Beyond it, the facts of hot keys are spread over
     many tasks by a salt, and only those keys' dimension rows are repeated.
     """
-    hot = None if _fits_broadcast(dimension) else find_hot_keys(facts, keys)
+    hot = None if fits_broadcast(dimension) else find_hot_keys(facts, keys)
     if hot is None:
         return facts.join(dimension, list(keys), how)
     salts = F.when(hot.is_hot, hot.most_slices).otherwise(1).cast("bigint")
@@ -37,9 +37,9 @@ def narrow_to(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     matters before a left join, where Spark cannot broadcast the small left side and would shuffle the whole table.
     """
     wanted = wanted.select(*keys)
-    if _fits_broadcast(stored):
+    if fits_broadcast(stored):
         return stored
-    if _fits_broadcast(wanted):
+    if fits_broadcast(wanted):
         return stored.join(wanted, list(keys), "left_semi").select(*stored.columns)
     return KeyFilter.of(wanted, keys).possible(stored)
 
@@ -49,7 +49,7 @@ def skip_files(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
     Up to ``MAX_LISTED_VALUES`` values are asked for one by one, and more than that by their range.
     """
-    if _fits_broadcast(stored):
+    if fits_broadcast(stored):
         return stored
     values = wanted.select(column).dropna()
     conditions = [F.col(column) == value for (value,) in values.distinct().limit(MAX_LISTED_VALUES + 1).collect()]
@@ -67,7 +67,7 @@ def without_keys(stored: DataFrame, unwanted: DataFrame, keys: Sequence[str]) ->
     """
     unwanted = unwanted.select(*[F.col(name).alias(name) for name in keys])
     matches = [stored[name] == unwanted[name] for name in keys]
-    if _fits_broadcast(unwanted):
+    if fits_broadcast(unwanted):
         return stored.join(unwanted, matches, "left_anti")
     suspects = KeyFilter.of(unwanted, keys)
     return suspects.excluded(stored).union(suspects.possible(stored).join(unwanted, matches, "left_anti"))
@@ -103,9 +103,3 @@ def as_of_join(
     nearest = nearest_after("_version") if forward else nearest_before("_version")
     matched = sequenced(merged, keys, ["_time", "_side", "_tie"]).scan(match=nearest).rows
     return matched.where("_side = 0").select(*keys, "_probe.*", "match")
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer will broadcast ``rows``, going by the size of the files behind them."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

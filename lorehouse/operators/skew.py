@@ -75,6 +75,17 @@ def find_hot_keys(
     return HotKeys(is_hot, point, points.dtypes[0][1], cuts, max(cuts_per_key.values()) + 1)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer will broadcast ``rows``, going by the size of the files behind them."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before costly work on each row. A large one has splits enough as it lies."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if fits_broadcast(rows) else rows
+
+
 def _pick_cuts(sample: DataFrame) -> DataFrame:
     """One row with the keys and JSON of the cuts: the end of each stretch of the sorted sample within one key."""
     ordered = sample.selectExpr(

@@ -17,6 +17,7 @@ from lorehouse.plans.ingest.crawls import Crawls
 from lorehouse.plans.ingest.pages import with_record_values
 from lorehouse.plans.ingest.quarantine import Screened, quarantine_spec, screen
 from lorehouse.schema import fields
+from lorehouse.session import meanwhile
 from lorehouse.sources.lake import Lake
 from lorehouse.sources.scratch import materialize_measured, scratch_scope
 from lorehouse.sources.table import Marks
@@ -84,15 +85,19 @@ class Landing:
     without_url: int
 
     def write(self, lake: Lake, run_time: datetime, marks: Marks | None = None) -> None:
-        """Fetch the bodies, which shuffles them once at most, and store them."""
+        """Fetch the bodies, which shuffles them once at most, and store them. The quarantine is published first."""
 
         def bodies(condition: str) -> DataFrame:
             return self.crawls.records(self.chosen.where(condition)).withColumnRenamed("record", "body")
 
-        if self.without_url:
-            rejected = bodies("object_key IS NULL").where("url IS NULL").withColumn("reason", F.lit("no_url"))
-            lake.table(RECORDS_WITHOUT_URL).upsert(rejected)
-        lake.put(bodies("object_key IS NOT NULL").withColumn("written_at", moment(run_time)), marks)
+        def set_aside() -> None:
+            if self.without_url:
+                rejected = bodies("object_key IS NULL").where("url IS NULL").withColumn("reason", F.lit("no_url"))
+                lake.table(RECORDS_WITHOUT_URL).upsert(rejected)
+
+        with meanwhile(lake.spark, set_aside) as quarantined:
+            objects = bodies("object_key IS NOT NULL").withColumn("written_at", moment(run_time))
+            lake.put(objects, marks, check=lambda _: quarantined.result())
         log.info("extracted %d records, %d of them without a url", self.extracted, self.without_url)
 
 

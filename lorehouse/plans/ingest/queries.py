@@ -9,7 +9,7 @@ from lorehouse.functions.json_text import with_object
 from lorehouse.plans.ingest import audit, pages, transform
 from lorehouse.plans.ingest.crawls import Crawls
 from lorehouse.plans.ingest.extract import extract
-from lorehouse.schema import API_PAGES, EXTRACT_RUNS, LAKE_OBJECTS, PERSON_ATTRIBUTES, names
+from lorehouse.schema import API_PAGES, LAKE_OBJECTS, PERSON_ATTRIBUTES, names
 from lorehouse.sources.dataset import RUN_TIME, Dataset
 
 
@@ -20,7 +20,7 @@ def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each crawl reaches through its links, in order."""
-    reached = Crawls(*_crawl_tables(Dataset(spark, data_dir)), keep_records=False).reached_pages()
+    reached = Crawls(*Dataset(spark, data_dir).crawl_tables(), keep_records=False).reached_pages()
     return reached.selectExpr("run_id", "page_position AS position", "url", "fetch_id", "records", "records_before")
 
 
@@ -28,7 +28,7 @@ def extract_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every crawled person in the lake and list all its objects, the landed ones with their run and name."""
     data = Dataset(spark, data_dir)
     lake = data.lake()
-    extract(*_crawl_tables(data), lake, RUN_TIME)
+    extract(*data.crawl_tables(), lake, RUN_TIME)
     objects = with_object(lake.objects.read(), "landed", F.expr("if(run_id IS NULL, NULL, body)"), "name string")
     return objects.select("object_key", "run_id", "landed.name", "body")
 
@@ -51,18 +51,14 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many person records of each crawl are extracted, survive the transform and can be loaded."""
-    return audit.count_stages(Crawls.of_entity("people", *_crawl_tables(Dataset(spark, data_dir))))
+    return audit.count_stages(Crawls.of_entity("people", *Dataset(spark, data_dir).crawl_tables()))
 
 
 def extract_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each crawl reached the end, what it missed and where to resume it."""
-    return audit.audit_runs(Crawls(*_crawl_tables(Dataset(spark, data_dir)), keep_records=False))
+    return audit.audit_runs(Crawls(*Dataset(spark, data_dir).crawl_tables(), keep_records=False))
 
 
 def extract_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that came or went between complete crawls of a listing; an upsert never learns of removals."""
-    return audit.diff_runs(Crawls(*_crawl_tables(Dataset(spark, data_dir))))
-
-
-def _crawl_tables(data: Dataset) -> tuple[DataFrame, DataFrame]:
-    return data.read(EXTRACT_RUNS), data.read(API_PAGES)
+    return audit.diff_runs(Crawls(*Dataset(spark, data_dir).crawl_tables()))

@@ -22,16 +22,17 @@ def screen_people(objects: DataFrame, tolerated: Collection[str] = ()) -> Screen
 
 def transform_people(objects: DataFrame, lake: Lake, strict: bool = False, tolerated: Collection[str] = ()) -> Screened:
     """Flatten all person objects. Rejected ones replace the lake's last quarantine, or fail a ``strict`` run."""
-    return _settle(screen_people(objects, tolerated), lake, "people", strict)
+    return settle_rejected(screen_people(objects, tolerated), lake, "people", strict)
 
 
 def transform_planets(objects: DataFrame, lake: Lake, strict: bool = False) -> Screened:
     """Flatten all planet objects, by the same rules as people."""
     screened = screen_objects(normalize_planets(objects), "api_id", *names(PLANET_TEXTS))
-    return _settle(screened, lake, "planets", strict)
+    return settle_rejected(screened, lake, "planets", strict)
 
 
-def _settle(screened: Screened, lake: Lake, entity: str, strict: bool) -> Screened:
+def settle_rejected(screened: Screened, lake: Lake, entity: str, strict: bool) -> Screened:
+    """Let the rejected objects replace the entity's last quarantine, or fail a ``strict`` run."""
     if strict:
         screened.require_all(f"objects under {entity}/")
     lake.table(rejected_objects(entity)).replace(screened.rejected)

@@ -18,10 +18,11 @@ from lorehouse.operators.joins import lookup
 from lorehouse.operators.upsert import Changes, upsert
 from lorehouse.plans.ingest.crawls import Crawls
 from lorehouse.plans.ingest.extract import extract, plan_landing, require_complete
-from lorehouse.plans.ingest.transform import transform_people
+from lorehouse.plans.ingest.transform import screen_people, settle_rejected, transform_people
 from lorehouse.plans.loading.from_lake import last_listed
 from lorehouse.plans.marts.refresh import refresh_marts
-from lorehouse.schema import API_PAGES, EXTRACT_RUNS, PEOPLE, TableSpec, fields
+from lorehouse.schema import PEOPLE, TableSpec, fields
+from lorehouse.session import meanwhile
 from lorehouse.sources.dataset import Dataset
 from lorehouse.sources.lake import Lake
 from lorehouse.sources.scratch import materialize, measure, scratch_scope
@@ -63,12 +64,15 @@ def run_people_etl(
         return EtlCounts(**people.mark(_COUNTS))
 
     extracted = extract(runs, responses, lake, run_time, strict=strict, run_name=run_name)
-    flat = transform_people(lake.layers("people"), lake, strict)
+    flat = screen_people(lake.layers("people"))
+    with meanwhile(lake.spark, lambda: settle_rejected(flat, lake, "people", strict)) as settled:
 
-    def finished(changes: Changes) -> Marks:
-        return {_RUN: run_name, _COUNTS: asdict(EtlCounts(extracted, flat.accepted_count, changes.count))}
+        def finished(changes: Changes) -> Marks:
+            """Waits for the quarantine, so that people are never published without it."""
+            transformed = settled.result().accepted_count
+            return {_RUN: run_name, _COUNTS: asdict(EtlCounts(extracted, transformed, changes.count))}
 
-    upsert(people, last_listed(flat.accepted), run_time, finished)
+        upsert(people, last_listed(flat.accepted), run_time, finished)
     counts = EtlCounts(**people.mark(_COUNTS))
     log.info("people are up to date: %s", counts)
     return counts
@@ -109,9 +113,8 @@ def run_etl_then_marts(
     spark: SparkSession, source: str, lake_root: str, warehouse_root: str, run_time: datetime, strict: bool = False
 ) -> EtlCounts:
     """Bring ``people`` up to date from the crawls saved under ``source``; once that is published, rebuild the marts."""
-    crawls, warehouse = Dataset(spark, source), Warehouse(spark, warehouse_root)
-    lake = Lake(spark, lake_root)
-    counts = run_people_etl(crawls.read(EXTRACT_RUNS), crawls.read(API_PAGES), lake, warehouse, run_time, strict)
+    data, lake, warehouse = Dataset(spark, source), Lake(spark, lake_root), Warehouse(spark, warehouse_root)
+    counts = run_people_etl(*data.crawl_tables(), lake, warehouse, run_time, strict)
     refresh_marts(warehouse, run_time, strict=strict)
     return counts
 

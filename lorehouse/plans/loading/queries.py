@@ -19,17 +19,7 @@ from lorehouse.plans.loading.inventory import describe_warehouse
 from lorehouse.plans.loading.relational import copy_to_database, upsert_into_database
 from lorehouse.plans.marts.refresh import refresh_marts
 from lorehouse.plans.marts.serving import everyday_reads, stacked_marts
-from lorehouse.schema import (
-    API_PAGES,
-    EXTRACT_RUNS,
-    MARTS,
-    PEOPLE,
-    PEOPLE_FEED,
-    PERSON_ATTRIBUTES,
-    PLANETS,
-    RAW_RECORDS,
-    names,
-)
+from lorehouse.schema import MARTS, PEOPLE, PEOPLE_FEED, PERSON_ATTRIBUTES, PLANETS, RAW_RECORDS, names
 from lorehouse.session import run_together
 from lorehouse.sources.database import trial_database
 from lorehouse.sources.dataset import RUN_TIME, Dataset
@@ -41,7 +31,7 @@ def people_etl(spark: SparkSession, data_dir: str, strict: bool = False) -> Data
     """The whole ingest job, from API pages through the lake to the warehouse. Returns the people table."""
     data = Dataset(spark, data_dir)
     lake, warehouse = run_together(spark, data.lake, partial(data.warehouse, PEOPLE))
-    run_people_etl(data.read(EXTRACT_RUNS), data.read(API_PAGES), lake, warehouse, RUN_TIME, strict)
+    run_people_etl(*data.crawl_tables(), lake, warehouse, RUN_TIME, strict)
     return warehouse.read(PEOPLE)
 
 
@@ -93,7 +83,7 @@ def planets_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest job for planets: land the crawled ones in the lake and upsert the lake. Returns the planets table."""
     data = Dataset(spark, data_dir)
     lake, warehouse = data.lake("planets"), data.warehouse(PLANETS)
-    extract(data.read(EXTRACT_RUNS), data.read(API_PAGES), lake, RUN_TIME, "planets")
+    extract(*data.crawl_tables(), lake, RUN_TIME, "planets")
     from_lake.load_planets(lake.layers("planets"), lake, warehouse, RUN_TIME)
     return warehouse.read(PLANETS)
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -35,7 +36,19 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     Every job runs to its end even if another fails; the first failure is raised afterwards.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        futures = [pool.submit(contextvars.copy_context().run, inherit(job)) for job in jobs]
+        futures = [_start(spark, pool, job) for job in jobs]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, job: Callable[[], Any]) -> Iterator[Future]:
+    """Run ``job`` beside a block, which can wait for it before a step that needs it. Its failure fails the block."""
+    with ThreadPoolExecutor(1) as pool:
+        yield (future := _start(spark, pool, job))
+    future.result()
+
+
+def _start(spark: SparkSession, pool: ThreadPoolExecutor, job: Callable[[], Any]) -> Future:
+    """The job keeps the caller's scratch scope and Spark's job properties."""
+    return pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job))

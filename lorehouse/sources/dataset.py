@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lorehouse.schema import LAKE_OBJECTS, TableSpec
+from lorehouse.operators.skew import spread_if_small
+from lorehouse.schema import API_PAGES, EXTRACT_RUNS, LAKE_OBJECTS, TableSpec
 from lorehouse.sources.lake import Lake
 from lorehouse.sources.scratch import scratch_folder
 from lorehouse.sources.warehouse import Warehouse
@@ -26,6 +27,10 @@ class Dataset:
         """One of the tables, with its declared schema."""
         return self.spark.read.schema(spec.ddl).parquet(self._path(spec))
 
+    def crawl_tables(self) -> tuple[DataFrame, DataFrame]:
+        """The crawls and their saved responses. A small file of responses has too few splits to be parsed quickly."""
+        return self.read(EXTRACT_RUNS), spread_if_small(self.read(API_PAGES))
+
     def objects(self, entity: str) -> DataFrame:
         """The lake objects whose key starts with ``<entity>/``."""
         objects = self.read(LAKE_OBJECTS)

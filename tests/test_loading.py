@@ -96,7 +96,7 @@ def test_a_restart_between_the_jobs_runs_only_the_marts(spark, tmp_path, lake, w
     arguments = (spark, source, lake.root, warehouse.root, JULY)
     with crash_before_publishing(GENDER_STATS.name):
         etl.run_etl_then_marts(*arguments)
-    with mock.patch.multiple(etl, extract=None, transform_people=None):
+    with mock.patch.multiple(etl, extract=None, screen_people=None):
         etl.run_etl_then_marts(*arguments)
     assert rows_of(warehouse.read(GENDER_STATS), "gender", "total_count") == [("male", 1)]
 

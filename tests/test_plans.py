@@ -95,6 +95,12 @@ def test_the_extract_parses_pages_once_and_shuffles_records_once(data):
     assert with_text == [0, 0, 1]
 
 
+def test_only_a_small_file_of_responses_is_dealt_out_to_all_cores(data):
+    assert "RoundRobinPartitioning" in plan_of(data.crawl_tables()[1])
+    data.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    assert "Exchange" not in plan_of(data.crawl_tables()[1])
+
+
 def test_the_transform_shuffles_no_stored_body_after_an_upsert(data):
     lake = data.lake()
     lake.put(frame(data.spark, LAKE_OBJECTS, [lake_object("people/1.json", record(1))]))
