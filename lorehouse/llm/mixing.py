@@ -22,7 +22,10 @@ from lorehouse.sources.scratch import materialize, materialize_measured
 # A source is balanced when its expected words miss the target by at most this share of it, or by half a word.
 TOLERANCE = 1e-6
 # Rates are added up as whole multiples of this part of a copy, so that the order of addition does not matter.
-_PARTS = 1 << 20
+_PART_BITS = 20
+_PARTS = 1 << _PART_BITS
+# A source's running total of rates may start at any of these parts of a copy.
+_OFFSETS = range(0, _PARTS, _PARTS // 32)
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -133,5 +136,23 @@ def _with_copies(rated: DataFrame) -> DataFrame:
     order = {"shortness": -F.col("size"), "lot": F.xxhash64("doc_id")}
     rows = materialize(rated.withColumns({**order, "parts": F.round(F.col("rate") * _PARTS).cast("long")}))
     rows = sequenced(rows, ["source"], [*order, "doc_id"]).scan(before=sum_before("parts")).rows
-    copies = F.expr(f"(before + parts + {_PARTS // 2}) div {_PARTS} - (before + {_PARTS // 2}) div {_PARTS}")
-    return rows.select(*rated.columns, copies.cast("int").alias("copies"))
+    rows = materialize(rows.drop(*order)).withColumn("group", F.struct("source"))
+    rows = join_groups(rows, materialize(_best_offsets(rows)), "group", spread_by="doc_id")
+    return rows.select(*rated.columns, _copies(F.col("offset")).cast("int").alias("copies"))
+
+
+def _best_offsets(rows: DataFrame) -> DataFrame:
+    """For each source, the least of the offsets at which its words come nearest to the target."""
+
+    def outcome(offset: Column) -> Column:
+        miss = F.abs(F.sum(F.col("size") * _copies(offset)) - F.max("target"))
+        return F.struct(miss.alias("miss"), offset.alias("offset"))
+
+    best = F.least(*[outcome(F.lit(offset)) for offset in _OFFSETS])
+    return rows.groupBy("group").agg(F.count("*").alias("group_size"), best["offset"].alias("offset"))
+
+
+def _copies(offset: Column) -> Column:
+    """How many whole numbers the running total passes at a document."""
+    start = F.col("before") + offset
+    return F.shiftright(start + F.col("parts"), _PART_BITS) - F.shiftright(start, _PART_BITS)

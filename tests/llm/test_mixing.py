@@ -59,6 +59,12 @@ def test_the_sample_is_balanced(spark, sample_dir):
     assert all(plan.taken == plan.copies * plan.size for plan in planned)
 
 
+def test_a_source_of_few_documents_is_rounded_towards_its_target(spark):
+    docs = corpus(spark, [(1, "a", "w " * 100), (2, "a", "w " * 60)])
+    plan = plan_mix(document_sizes(docs), frame(spark, "source string, weight double", [("a", 1.0)]), share=0.53)
+    assert rows_of(plan, "doc_id", "copies") == [(1, 1), (2, 0)]
+
+
 def test_own_weights_repeated_rows_and_missing_ids(spark):
     docs = corpus(spark, [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z"), (2, "unweighted", "x"), (3, "b", "x")])
     weights = frame(spark, "source string, weight double", [("a", 1.0), ("b", None), ("absent", 5.0)])
