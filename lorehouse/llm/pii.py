@@ -4,16 +4,21 @@ For each kind, a regular expression proposes spans, leftmost first and without o
 the kind has one, confirms a proposal or drops it; no shorter span is tried in its place. Words near the span then raise
 or lower its score. Kinds with a distinctive form or a checksum stay above ``MIN_SCORE`` in any context, while the
 ambiguous ones need a supporting word to reach it.
+
+The loose patterns for cards and phones run on into any digits that follow, such as an expiry date, and then fail. The
+``grouped_`` kinds catch these numbers by their usual grouping.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from lorehouse.llm.tasks import map_texts
@@ -24,6 +29,10 @@ SUPPORT = 0.3
 DOUBT = 0.2
 # Words that announce a number or address which is no person's.
 DOUBTING_WORDS = frozenset("build dummy invoice isbn order placeholder sample serial sku tracking version".split())
+# Words that announce a network address, a payment card and a phone number.
+ADDRESS_WORDS = "address client host ip login server"
+CARD_WORDS = "amex card credit cvv debit expires mastercard visa"
+PHONE_WORDS = "call cell fax mobile phone tel telephone"
 
 _SPANS = "spans array<struct<kind: string, start: long, end: long, score: double>>, redacted string"
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -44,7 +53,8 @@ class Recognizer:
     """How to find one ``kind`` of personal data.
 
     ``clue`` is a quick pattern that every match contains. ``run`` is the class of characters that ``pattern`` opens
-    with any number of; naming it keeps the search linear on a long run of them.
+    with any number of; naming it keeps the search linear on a long run of them. A kind that ``is_fallback`` reports
+    only what the recognizers before it have not covered.
     """
 
     kind: str
@@ -54,6 +64,7 @@ class Recognizer:
     score: float
     supporting_words: str
     run: str | None = None
+    is_fallback: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
         for match in self._proposals(text):
@@ -97,6 +108,15 @@ def is_ip_address(text: str) -> bool:
     return all(len(part := padded.lstrip("0")) <= 3 and int(part or 0) <= 255 for padded in text.split("."))
 
 
+def is_ipv6_address(text: str) -> bool:
+    """A valid address with at least three groups, which tells it from slices and scoped names in code."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return False
+    return sum(map(bool, text.split(":"))) >= 3
+
+
 def is_phone_number(text: str) -> bool:
     return 9 <= len(_NOT_DIGIT.sub("", text)) <= 15
 
@@ -123,7 +143,7 @@ RECOGNIZERS = (
         clue=r"\.[0-9]",
         is_valid=is_ip_address,
         score=0.7,
-        supporting_words="address client host ip login server",
+        supporting_words=ADDRESS_WORDS,
         run="[0-9]",
     ),
     Recognizer(
@@ -132,7 +152,7 @@ RECOGNIZERS = (
         clue="[0-9]",
         is_valid=is_card_number,
         score=0.7,
-        supporting_words="amex card credit cvv debit expires mastercard visa",
+        supporting_words=CARD_WORDS,
     ),
     Recognizer(
         "phone",
@@ -140,7 +160,7 @@ RECOGNIZERS = (
         clue=r"\+",
         is_valid=is_phone_number,
         score=0.7,
-        supporting_words="call cell fax mobile phone tel telephone",
+        supporting_words=PHONE_WORDS,
     ),
     Recognizer(
         "iban",
@@ -164,7 +184,33 @@ RECOGNIZERS = (
         clue="[.-][0-9]{4}",
         is_valid=is_phone_number,
         score=0.4,
-        supporting_words="call cell fax mobile phone tel telephone",
+        supporting_words=PHONE_WORDS,
+    ),
+    Recognizer(
+        "ipv6",
+        r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!:*\w)",
+        clue=":[0-9A-Fa-f]{0,4}:",
+        is_valid=is_ipv6_address,
+        score=0.7,
+        supporting_words=ADDRESS_WORDS,
+    ),
+    Recognizer(
+        "grouped_card",
+        r"(?<![\w.])[2-6][0-9]{3}(?:[0-9]{11,12}|([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))(?!\w)",
+        clue="[0-9]{4}",
+        is_valid=is_card_number,
+        score=0.6,
+        supporting_words=CARD_WORDS,
+        is_fallback=True,
+    ),
+    Recognizer(
+        "grouped_phone",
+        r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![0-9])",
+        clue=r"\+",
+        is_valid=is_phone_number,
+        score=0.6,
+        supporting_words=PHONE_WORDS,
+        is_fallback=True,
     ),
 )
 
@@ -182,7 +228,10 @@ def find_personal_data(
 
 
 def _examine(recognizers: Sequence[Recognizer], min_score: float, text: str) -> tuple[list[Span], str]:
-    spans = [span for recognizer in recognizers for span in recognizer.spans(text) if span.score >= min_score]
+    spans: list[Span] = []
+    for recognizer in recognizers:
+        found = [span for span in recognizer.spans(text) if span.score >= min_score]
+        spans += _uncovered(found, spans, len(text)) if found and recognizer.is_fallback else found
     spans.sort(key=lambda span: span.start)
     pieces, done = [], 0
     for span in spans:
@@ -190,3 +239,11 @@ def _examine(recognizers: Sequence[Recognizer], min_score: float, text: str) ->
             pieces += [text[done : span.start], f"[{span.kind.upper()}]"]
         done = max(done, span.end)
     return spans, "".join(pieces) + text[done:]
+
+
+def _uncovered(found: list[Span], known: list[Span], length: int) -> list[Span]:
+    """Those of ``found`` that have a character outside the ``known`` spans."""
+    is_covered = np.zeros(length, bool)
+    for span in known:
+        is_covered[span.start : span.end] = True
+    return [span for span in found if not is_covered[span.start : span.end].all()]

@@ -37,7 +37,7 @@ def plain_spans(text):
 
 
 def spans_in(text):
-    return [span for recognizer in RECOGNIZERS for span in recognizer.spans(text)]
+    return [span for recognizer in RECOGNIZERS if not recognizer.is_fallback for span in recognizer.spans(text)]
 
 
 @settings(deadline=None, max_examples=2_000)
@@ -61,6 +61,9 @@ def test_the_linear_search_finds_what_the_plain_one_finds_in_any_context(text):
         ("call (212) 555-0199", [("local_phone", 0.7)]),
         ("call +1 (212) 555-0199", [("phone", 1.0)]),
         ("a@b.c_d@e.f", [("email", 0.8)] * 2),
+        ("host [2001:db8::8a2e:370:7334]:443", [("ipv6", 1.0)]),
+        ("2001:0db8:0:0:0:0:0:1.", [("ipv6", 0.7)]),
+        ("at 12:30:45, values[1::2], Face::add or 00:1a:2b:3c:4d:5e", []),
     ],
 )
 def test_checksums_confirm_and_context_scores(text, expected):
@@ -73,6 +76,20 @@ def test_spans_count_code_points_and_overlapping_ones_are_redacted_together(spar
     assert rows_of(find_personal_data(docs)) == [(None, spans, "🌙 [EMAIL], 078-05-1120 or [PHONE].")] * 2
 
 
+def test_numbers_beside_other_digits_are_redacted_and_none_is_reported_twice(spark):
+    cases = [
+        ("4111 1111 1111 1111 12/25", ["grouped_card"], "[GROUPED_CARD] 12/25"),
+        ("no. 7 378282246310005 1234", ["grouped_card"], "no. 7 [GROUPED_CARD] 1234"),
+        ("4111-1111-1111-1111 3782 822463 10005", ["grouped_card"] * 2, "[GROUPED_CARD] [GROUPED_CARD]"),
+        ("+1 (212) 555-0199 192.0.2.10", ["grouped_phone", "ip"], "[GROUPED_PHONE] [IP]"),
+        ("+44 20 7946 0958 or 4111 1111 1111 1111", ["phone", "card"], "[PHONE] or [CARD]"),
+        ("4111 1111 1111 1112 12/25", [], "4111 1111 1111 1112 12/25"),
+    ]
+    found = find_personal_data(documents(spark, [text for text, *_ in cases]))
+    expected = [(at, kinds, redacted) for at, (_, kinds, redacted) in enumerate(cases)]
+    assert rows_of(found.select("doc_id", "spans.kind", "redacted")) == expected
+
+
 def test_odd_texts_and_long_runs_hold_nothing(spark):
     texts = [*ODD_TEXTS, "a" * 500_000 + " @", "1" * 500_000 + ".2.3.4", "9" * 500_000 + " .5", "+1" + "." * 500_000]
     untouched = [(at, [], text or "") for at, text in enumerate(texts)]
