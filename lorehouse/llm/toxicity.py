@@ -30,7 +30,8 @@ EXCEPTIONS = ("clown fish", "dumb waiter", "garbage collection", "idiot proof",
 _HOMOGLYPHS = str.maketrans("авекмнорстухѕіјԁαβεζηικμνορτυχ", "abekmhopctyxsijdabezhikmnoptux")
 # Digits and signs that stand for letters. A 1 can be an i or an l, so folding treats those two letters as one.
 _SUBSTITUTIONS = str.maketrans("0134578@$!", "oieastbasi")
-_INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
+# Characters of no width, among them the marks that belong to no letter, such as strike-through.
+_INVISIBLE = re.compile("[\u00ad\u0300-\u036f\u200b-\u200d\u2060\ufeff]")
 _FOREIGN = re.compile("[\u0370-\u052f]+")
 _SUSPECT = re.compile(r"[0-9@$]|!\w")
 _DISGUISED_WORD = re.compile(r"(?<![\w@$])[^\W0-9]*+(?:[0-9@$]|(?<=\w)!(?=\w))(?:[\w@$]|!(?=\w))*+")

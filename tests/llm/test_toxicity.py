@@ -19,6 +19,11 @@ def test_disguises_fold_to_the_plain_spelling(disguise):
     assert fold(disguise) == fold("silly toad")
 
 
+def test_stray_marks_split_no_word_and_accents_stay():
+    assert fold("SİLLY t\u0336o\u0336a\u0336d\u0336") == fold("silly toad")
+    assert fold("cafe\u0301") == "café"
+
+
 def test_numbers_are_not_read_as_words():
     assert fold("7045 or $70.45!") == "7045 or 70 45"
 
