@@ -13,9 +13,10 @@ from lorehouse.llm.exact_dedup import drop_exact_duplicates
 from lorehouse.llm.mixing import repeat_documents
 from lorehouse.llm.near_dedup import drop_near_duplicates
 from lorehouse.llm.queries import learn_toxic_terms, plan_source_mix
+from lorehouse.llm.stages import run_stages
 from lorehouse.llm.tables import read_table
 from lorehouse.llm.toxicity import drop_toxic
-from lorehouse.sources.scratch import scratch_folder, scratch_scope
+from lorehouse.sources.scratch import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +53,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "pipeline")
-    for name, stage in STAGES:
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again.
+
+    The results stay in ``output``, and a job that is started again with the same one skips the finished stages. Without
+    it they go to the shared folder and last as long as the application.
+    """
+    return run_stages(spark, STAGES, sf_dir, output or scratch_folder(spark, "pipeline"))

@@ -1,10 +1,14 @@
 """The corpus pipeline on made-up documents with a planted case for every stage."""
 
+import json
+
 import pytest
 
 import corpus_pipeline
+from lorehouse.errors import ConfigurationError
 from lorehouse.llm import crosscheck, queries
 from lorehouse.llm.__main__ import main
+from lorehouse.llm.stages import run_stages
 from lorehouse.llm.tables import COLUMNS
 from lorehouse.sources.scratch import materialize
 from tests.comparing import rows_of
@@ -44,6 +48,24 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path,
     assert all(text == texts[doc_id] for doc_id, _, text in mixed) and {copy for _, copy, _ in mixed} == {1, 2, 3}
 
 
+def test_a_stopped_job_goes_on_behind_its_last_finished_stage(spark, tmp_path):
+    def stages(**conditions):
+        return [(name, lambda _, docs, __, keep=keep: docs.where(keep)) for name, keep in conditions.items()]
+
+    data_dir = write_tables(spark, tmp_path / "tables", documents=[(doc_id, "text") for doc_id in range(10)])
+    output, failing = str(tmp_path / "corpus"), "assert_true(doc_id < 9, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run_stages(spark, stages(high="doc_id > 5", odd=failing), data_dir, output)
+    resumed = run_stages(spark, stages(high=failing, odd="doc_id % 2 = 1"), data_dir, output)
+    assert rows_of(resumed, "doc_id") == [(7,), (9,)]
+    assert json.loads((tmp_path / "corpus" / "high.json").read_text())["rows"] == 4
+
+    with pytest.raises(ConfigurationError, match="the stage odd"):
+        run_stages(spark, stages(odd="true"), data_dir, output)
+    with pytest.raises(ConfigurationError, match="the stage high"):
+        run_stages(spark, stages(high="true"), write_tables(spark, tmp_path / "others"), output)
+
+
 def test_the_command_line_writes_a_report(spark, tmp_path):
     data_dir = write_tables(spark, tmp_path, documents=[(1, "a  b"), (2, "a b")])
     main(["exact_dedup", data_dir, f"{tmp_path}/report"])
