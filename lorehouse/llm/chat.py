@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,8 +28,9 @@ from lorehouse.operators.sequences import sequenced, sum_before, total
 
 MARKERS = ("<turn>", "<text>", "</turn>")
 
-_FORMATTED = "conv_id long, part long, is_whole boolean, text string, input_ids array<int>, loss_mask array<boolean>"
-_READ_BACK = "conv_id long, part long, n_chars long, turns array<struct<role: string, text: string>>, loss_text string"
+_PART = "conv_id long, part long, is_whole boolean"
+_FORMATTED = f"{_PART}, text string, input_ids array<int>, loss_mask array<boolean>"
+_READ_BACK = f"{_PART}, n_chars long, turns array<struct<role: string, text: string>>, loss_text string"
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
@@ -68,15 +70,18 @@ class ChatTemplate:
     def take_apart(self, input_ids: np.ndarray, loss_mask: np.ndarray) -> dict:
         """The ``turns`` that some ids spell, the ``loss_text`` under the mask, and the written form's ``n_chars``."""
         markers = np.flatnonzero(input_ids >= self.first_marker_id)
-        between = [slice(start + 1, end) for start, end in zip(markers, markers[1:])]
-        written = [self._decode(input_ids[segment]) for segment in between]
-        plain = [_unescape(segment) for segment in written]
-        masked = [self._decode(input_ids[segment][loss_mask[segment]]) for segment in between]
-        return {
-            "n_chars": sum(map(len, written)) + sum(len(MARKERS[n]) for n in input_ids[markers] - self.first_marker_id),
-            "turns": [{"role": role, "text": text} for role, text in zip(plain[::3], plain[1::3])],
-            "loss_text": "".join(map(_unescape, masked)),
-        }
+        trained_before = np.cumsum(loss_mask)
+        n_chars, plain, trained = sum(len(MARKERS[n]) for n in input_ids[markers] - self.first_marker_id), [], []
+        for opening, closing in pairwise(markers.tolist()):
+            ids = input_ids[opening + 1 : closing]
+            n_chars += len(written := self._decode(ids))
+            plain.append(_unescape(written))
+            if (n_trained := trained_before[closing - 1] - trained_before[opening]) == len(ids):
+                trained.append(plain[-1])
+            elif n_trained:
+                trained.append(_unescape(self._decode(ids[loss_mask[opening + 1 : closing]])))
+        turns = [{"role": role, "text": text} for role, text in zip(plain[::3], plain[1::3])]
+        return {"n_chars": n_chars, "turns": turns, "loss_text": "".join(trained)}
 
     @cached_property
     def _encoder(self) -> Encoder:
@@ -126,9 +131,10 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_chars: i
 
 
 def read_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
-    """What a model will see, from ids and masks alone: ``conv_id``, ``part``, ``n_chars``, ``turns``, ``loss_text``.
+    """What a model will see of each part, from its ids and mask alone: ``n_chars``, ``turns`` and ``loss_text``.
 
-    With a tokenizer that loses nothing, such as byte-level BPE, the turns are exactly those that were formatted.
+    ``conv_id``, ``part`` and ``is_whole`` are passed on. With a tokenizer that loses nothing, such as byte-level BPE,
+    the turns are exactly those that were formatted.
     """
     shared, schema = formatted.sparkSession.sparkContext.broadcast(template), arrow_schema(_READ_BACK)
 
@@ -139,7 +145,8 @@ def read_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFram
         )
         return in_batches(rows, schema, lambda row: row["n_chars"])
 
-    return map_batches(formatted.select("conv_id", "part", "input_ids", "loss_mask"), take_apart, _READ_BACK)
+    encoded = formatted.select("conv_id", "part", "is_whole", "input_ids", "loss_mask")
+    return map_batches(encoded, take_apart, _READ_BACK)
 
 
 def _parts(batches: Batches, *columns: str) -> Iterator[tuple]:

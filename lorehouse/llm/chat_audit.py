@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 
 from lorehouse.llm.chat import ChatTemplate, read_conversations
 from lorehouse.llm.tasks import Batches, arrow_schema, in_batches, map_batches, small_batches
+from lorehouse.sources.scratch import materialize
 
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _ROW_BYTES = 200
 
 
 def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
-    """One row per conversation, decoded from the ids and masks of ``formatted``.
+    """One row per conversation, decoded from the ids and masks of ``formatted`` in a single pass over it.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line break. ``loss_chars`` and ``loss_sha256``
     cover the text under the mask. SHA-256 is sequential, so the parts of a divided conversation are decoded where they
@@ -30,19 +31,24 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFr
         digests = (_digest(conv_id, own) for conv_id, own in groupby(rows, itemgetter("conv_id")))
         return in_batches(digests, schema, lambda _: _ROW_BYTES)
 
-    whole, divided = (_transcripts(formatted.where(which), template) for which in ("is_whole", "NOT is_whole"))
-    in_order = divided.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(whole, digest, _DIGESTS).union(map_batches(in_order, digest, _DIGESTS))
+    parts = materialize(_transcripts(formatted, template))
+    whole = parts.where("is_whole").selectExpr(
+        "conv_id", "n_turns", "text AS turns_sha256", "loss_chars", "loss_text AS loss_sha256", "formatted_chars"
+    )
+    in_order = parts.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.unionByName(map_batches(in_order, digest, _DIGESTS))
 
 
 def _transcripts(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each part's counts, with its ``text`` and ``loss_text``. A whole conversation keeps only their digests."""
+    transcript = r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')"
     return read_conversations(formatted, template).selectExpr(
-        "conv_id",
-        "part",
-        "n_chars",
-        "loss_text",
-        "size(turns) AS n_turns",
-        r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '') AS text",
+        *("conv_id", "part", "is_whole"),
+        "bigint(size(turns)) AS n_turns",
+        "bigint(length(loss_text)) AS loss_chars",
+        "n_chars AS formatted_chars",
+        f"if(is_whole, sha2({transcript}, 256), {transcript}) AS text",
+        "if(is_whole, sha2(loss_text, 256), loss_text) AS loss_text",
     )
 
 
@@ -52,7 +58,5 @@ def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
     for part in parts:
         turns.update(part["text"].encode())
         loss.update(part["loss_text"].encode())
-        totals["n_turns"] += part["n_turns"]
-        totals["loss_chars"] += len(part["loss_text"])
-        totals["formatted_chars"] += part["n_chars"]
+        totals = {name: total + part[name] for name, total in totals.items()}
     return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}

@@ -26,7 +26,7 @@ from lorehouse.llm.toxicity import THRESHOLD, Lexicon, score_toxicity
 from lorehouse.llm.vocabulary import tokenizer_path
 from lorehouse.llm.warc import read_archives
 from lorehouse.sources.dataset import RUN_TIME
-from lorehouse.sources.scratch import materialize, scratch_folder
+from lorehouse.sources.scratch import scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 # The same vocabulary in the format that encodes faster.
@@ -100,9 +100,9 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Per conversation, digests of its turns and of its trained text, as read back from its stored ids and masks."""
+    """Per conversation, digests of its turns and of its trained text, as read back from its ids and masks."""
     template = ChatTemplate.from_file(tokenizer_path(CHAT_TOKENIZER))
-    return conversation_digests(materialize(format_conversations(turns, template)), template)
+    return conversation_digests(format_conversations(turns, template), template)
 
 
 def plan_source_mix(docs: DataFrame) -> DataFrame:

@@ -66,6 +66,12 @@ def test_the_end_of_a_turn_can_be_trained(tokenizer_file):
     assert formatted["loss_mask"].tolist() == [False] * 8 + [True] * 2
 
 
+def test_a_mask_over_part_of_a_turn_is_read_as_it_is(template):
+    formatted = template.assemble([{"role": "user", "text": "hi"}, {"role": "assistant", "text": "one two three"}])
+    formatted["loss_mask"][-3] = False
+    assert template.take_apart(formatted["input_ids"], formatted["loss_mask"])["loss_text"] == "one three"
+
+
 def test_a_conversation_with_a_third_of_the_rows_is_formatted_in_parts(spark, prose, template, large_cluster):
     chats = {conv_id: [("user", prose.text(3)), ("assistant", prose.text(5))] for conv_id in range(300)}
     chats[300] = [(prose.choice(["user", "assistant"]), text) for text in [*prose.words(300), *ODD_TEXTS]]
