@@ -4,6 +4,10 @@ Each document gets a rate, its expected number of copies. Of all rates that give
 words and stay within the repeat limit, those nearest to "everything once" in relative entropy are
 ``min(limit, exp(tilt * size))``, with one tilt per source. The tilts minimise the problem's convex dual. So a source is
 thinned or repeated mostly through its long documents, which changes the fewest documents.
+
+The documents of one source and size share a rate, and form a *cell*. Rates are rounded to a whole quota of copies per
+cell, which its documents divide by lot. One number per cell then tells each document its copies, so the texts are
+repeated where they lie.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lorehouse.llm.joining import join_groups
 from lorehouse.llm.texts import word_count
+from lorehouse.operators.joins import lookup
 from lorehouse.operators.sequences import row_number, sequenced, sum_before
 from lorehouse.sources.scratch import materialize, materialize_measured
 
@@ -51,8 +56,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_repea
     ``copies`` is the rate rounded down or up, the same on every run, such that a source misses its target by at most
     half its longest document plus ``TOLERANCE``.
     """
-    sizes = sizes.withColumn("group", F.struct("source"))
-    histogram = materialize(sizes.groupBy("group", "size").agg(F.count("*").alias("documents")))
+    cells = sizes.groupBy(F.struct("source").alias("group"), "size")
+    histogram = materialize(cells.agg(F.count("*").alias("documents")))
     totals = histogram.groupBy("group").agg(
         F.sum("documents").alias("group_size"), F.sum(F.col("documents") * F.col("size")).alias("source_size")
     )
@@ -60,19 +65,22 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_repea
     weights = weights.groupBy("group").agg(F.sum("weight").alias("weight"))
     sources = materialize(totals.join(weights, "group", "left").withColumn("weight", F.expr("double(nvl(weight, 0))")))
     sources = _with_tilts(_with_targets(sources, share, max_repeats), histogram, max_repeats)
-    rated = join_groups(sizes, sources, "group", spread_by="doc_id").withColumn("rate", _rate(max_repeats))
-    return _with_copies(rated.select("doc_id", "source", "size", "source_size", "target", "rate"))
+    rated = histogram.join(sources, "group").withColumn("rate", _rate(max_repeats))
+    return _with_copies(sizes, _quotas(rated.select(*histogram.columns, "source_size", "target", "rate")))
 
 
 def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as ``plan`` says, numbered from 1 in the column ``copy``.
+    """The mixed corpus: each row of ``docs`` as often as their ``plan`` says, numbered from 1 in the column ``copy``.
 
-    A column of that name is replaced. Rows that share an id all get the most copies planned for it.
+    A column of that name is replaced. Rows that share id, source and size all get the most copies planned for one of
+    them. No text is shuffled as long as one row per cell is within the session's broadcast limit.
     """
-    taken = plan.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    rows = docs.drop("copy").select(F.struct("*").alias("row"))
-    joined = rows.join(taken, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
-    return joined.select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    last_drawn = F.max(F.struct("copies", _lot().alias("lot")))
+    draws = materialize(plan.where("copies > 0").groupBy(_cell()).agg(last_drawn.alias("last_drawn")))
+    rows = docs.drop("copy").select(F.struct("*").alias("row"), "doc_id", "source", word_count("text").alias("size"))
+    drawn = lookup(rows.select("row", "doc_id", _cell()), draws, ["cell"], "inner")
+    copies = F.col("last_drawn.copies") - (_lot() > F.col("last_drawn.lot")).cast("int")
+    return drawn.where(copies > 0).select("row.*", F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
 
 
 def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
@@ -131,28 +139,45 @@ def _exact_sum(value: Column) -> Column:
     return F.sum(value.cast("decimal(38, 8)")).cast("double")
 
 
-def _with_copies(rated: DataFrame) -> DataFrame:
-    """Round the running total of a source's rates, longest document first, so that rounding errors cancel out."""
-    order = {"shortness": -F.col("size"), "lot": F.xxhash64("doc_id")}
-    rows = materialize(rated.withColumns({**order, "parts": F.round(F.col("rate") * _PARTS).cast("long")}))
-    rows = sequenced(rows, ["source"], [*order, "doc_id"]).scan(before=sum_before("parts")).rows
-    rows = materialize(rows.drop(*order)).withColumn("group", F.struct("source"))
-    rows = join_groups(rows, materialize(_best_offsets(rows)), "group", spread_by="doc_id")
-    return rows.select(*rated.columns, _copies(F.col("offset")).cast("int").alias("copies"))
+def _quotas(rated: DataFrame) -> DataFrame:
+    """Round the running total of a source's rates, longest documents first, so that rounding errors cancel out."""
+    parts = F.col("documents") * F.round(F.col("rate") * _PARTS).cast("long")
+    cells = materialize(rated.withColumns({"shortness": -F.col("size"), "parts": parts}))
+    cells = materialize(sequenced(cells, ["group"], ["shortness"]).scan(before=sum_before("parts")).rows)
+    rounded = cells.join(_best_offsets(cells), "group").withColumn("source", F.col("group.source"))
+    shared = [F.col("documents").alias("group_size"), _quota(F.col("offset")).alias("quota")]
+    return materialize(rounded.select(_cell(), "source_size", "target", "rate", *shared))
 
 
-def _best_offsets(rows: DataFrame) -> DataFrame:
+def _best_offsets(cells: DataFrame) -> DataFrame:
     """For each source, the least of the offsets at which its words come nearest to the target."""
 
     def outcome(offset: Column) -> Column:
-        miss = F.abs(F.sum(F.col("size") * _copies(offset)) - F.max("target"))
+        miss = F.abs(F.sum(F.col("size") * _quota(offset)) - F.max("target"))
         return F.struct(miss.alias("miss"), offset.alias("offset"))
 
     best = F.least(*[outcome(F.lit(offset)) for offset in _OFFSETS])
-    return rows.groupBy("group").agg(F.count("*").alias("group_size"), best["offset"].alias("offset"))
+    return cells.groupBy("group").agg(best["offset"].alias("offset"))
 
 
-def _copies(offset: Column) -> Column:
-    """How many whole numbers the running total passes at a document."""
+def _quota(offset: Column) -> Column:
+    """How many whole numbers the running total passes at a cell."""
     start = F.col("before") + offset
     return F.shiftright(start + F.col("parts"), _PART_BITS) - F.shiftright(start, _PART_BITS)
+
+
+def _with_copies(sizes: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Divide each cell's quota evenly. The copies that are left over go to the lowest lots."""
+    placed = sequenced(sizes.withColumn("lot", _lot()), ["source", "size"], ["lot"]).scan(place=row_number()).rows
+    rows = join_groups(placed.select("*", _cell()), quotas, "cell", spread_by="place")
+    copies = "int((quota - place + group_size) div group_size) AS copies"
+    return rows.selectExpr("doc_id", "source", "size", "source_size", "target", "rate", copies)
+
+
+def _cell() -> Column:
+    """A struct, so that a null source joins like any other."""
+    return F.struct("source", "size").alias("cell")
+
+
+def _lot() -> Column:
+    return F.xxhash64("doc_id")

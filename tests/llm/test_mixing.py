@@ -8,8 +8,9 @@ import pytest
 
 from lorehouse.llm import queries
 from lorehouse.llm.mixing import document_sizes, plan_mix, repeat_documents
-from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, frame, stored_rows, words_of
+from lorehouse.sources.scratch import materialize
+from tests.comparing import as_on_a_large_cluster, rows_of
+from tests.llm.corpus import ODD_TEXTS, frame, plan_of, stored_rows, words_of
 
 
 def corpus(spark, rows):
@@ -65,6 +66,17 @@ def test_a_source_of_few_documents_is_rounded_towards_its_target(spark):
     assert rows_of(plan, "doc_id", "copies") == [(1, 1), (2, 0)]
 
 
+def test_copies_follow_the_plan_with_or_without_a_shuffle(spark, prose):
+    pairs = [("hot", "w w w")] * 700 + [(prose.choice(["a", "b", None]), "w " * prose.randrange(9)) for _ in range(900)]
+    docs = materialize(corpus(spark, [(doc_id, *pair) for doc_id, pair in enumerate(pairs)]))
+    plan = materialize(queries.plan_source_mix(docs))
+    expected = [(doc_id, at + 1) for doc_id, copies in rows_of(plan, "doc_id", "copies") for at in range(copies)]
+    mixed = repeat_documents(docs, plan)
+    assert rows_of(mixed, "doc_id", "copy") == expected and "hashpartitioning" not in plan_of(mixed)
+    with as_on_a_large_cluster(spark):
+        assert rows_of(repeat_documents(docs, queries.plan_source_mix(docs)), "doc_id", "copy") == expected
+
+
 def test_own_weights_repeated_rows_and_missing_ids(spark):
     docs = corpus(spark, [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z"), (2, "unweighted", "x"), (3, "b", "x")])
     weights = frame(spark, "source string, weight double", [("a", 1.0), ("b", None), ("absent", 5.0)])
