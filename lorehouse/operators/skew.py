@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorehouse.functions.times import JSON_TIME_OPTIONS
@@ -61,8 +61,7 @@ def find_hot_keys(
     total = rows.count() if row_count is None else row_count
     if total <= MAX_UNDIVIDED_ROWS:
         return None
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    slices = min(max(math.ceil(total / ROWS_PER_SLICE), SLICES_PER_CORE * cores), MAX_SLICES)
+    slices = _slice_count(rows.sparkSession, total)
 
     key = f"xxhash64({', '.join(keys)})" if keys else "0L"
     point = F.struct(F.expr(f"{key} AS _key"), *order)
@@ -86,6 +85,13 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if fits_broadcast(rows) else rows
 
 
+def _slice_count(spark: SparkSession, row_count: int) -> int:
+    """Enough slices to keep all cores busy, and for none to outgrow an average partition of the session's shuffles."""
+    for_cores = SLICES_PER_CORE * spark.sparkContext.defaultParallelism
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(math.ceil(row_count / ROWS_PER_SLICE), for_cores, partitions), MAX_SLICES)
+
+
 def _pick_cuts(sample: DataFrame) -> DataFrame:
     """One row with the keys and JSON of the cuts: the end of each stretch of the sorted sample within one key."""
     ordered = sample.selectExpr(

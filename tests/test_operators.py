@@ -70,6 +70,14 @@ def test_hot_keys_are_cut_into_small_slices_and_others_not_at_all(skewed):
     assert rows_of(sizes.where("slice IS NOT NULL").select("key").distinct()) == [(None,), (0,)]
 
 
+def test_a_session_with_wider_shuffles_gets_smaller_slices(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 200)
+    rows = wide.range(SKEWED_ROWS)
+    slices = find_hot_keys(rows, [], ["id"]).with_slice_number(rows, "slice").groupBy("slice").count()
+    assert slices.agg(F.max("count")).first()[0] < 2 * SKEWED_ROWS / 200
+
+
 def test_ids_do_not_depend_on_partitioning(spark):
     keys = spark.range(SKEWED_ROWS).selectExpr("id * 7 AS api_id")
     expected = [(at * 7, at + 101) for at in range(SKEWED_ROWS)]
