@@ -4,12 +4,14 @@ Spark counts in how many toxic and clean documents each word and stem occurs, an
 toxic ones. A logistic regression with an elastic-net penalty and no negative weights then keeps the terms that explain
 the labels, and drops those that merely occur beside them. Both classes weigh the same, however rare toxic labels are,
 and a text that fits them equally well scores just the threshold.
+
+Exact and near copies with the same label form a group that counts as one document, in the counts and in the fit. The
+words of all its members are seen.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -17,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lorehouse.llm.near_dedup import near_duplicates
 from lorehouse.llm.tasks import map_texts
 from lorehouse.llm.texts import id_and_text
 from lorehouse.llm.toxicity import EXCEPTIONS, THRESHOLD, Lexicon, TermFinder, fold, length_factor
@@ -36,14 +39,13 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     documents_per_class: int = 20_000,
-    max_terms: int = 2_000,
     exceptions: Sequence[str] = EXCEPTIONS,
 ) -> Lexicon:
     """Learn from ``docs`` and ``labels (doc_id, toxic)``, where ``toxic`` is 0 or 1 and anything else is no label.
 
-    The fit sees a repeatable sample of at most ``documents_per_class`` toxic and as many clean documents, and at most
-    ``max_terms`` candidates; only their counts are collected. An id with both labels is toxic. Without examples of
-    both classes the lexicon is empty and finds nothing toxic.
+    The fit sees a repeatable sample of at most ``documents_per_class`` toxic and as many clean documents, and every
+    candidate in them; only the candidates and their counts are collected. An id with both labels is toxic. Without
+    examples of both classes the lexicon is empty and finds nothing toxic.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     clean, toxic = (
@@ -53,36 +55,65 @@ def learn_lexicon(
     sample = F.broadcast(materialize(clean.union(toxic)))
     folded = map_texts(id_and_text(docs).join(sample, "doc_id"), lambda: lambda text: (fold(text),), "text string")
     examples = materialize(folded.join(sample, "doc_id"))
-    n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
-    if not n_toxic or not n_clean:
+    if not all(examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()):
         return Lexicon({}, exceptions=exceptions)
 
-    terms = _candidates(examples, n_toxic, n_clean, max_terms)
-    features = _features(examples, terms, exceptions).join(sample, "doc_id").toArrow()
+    groups = F.broadcast(materialize(_groups(examples, sample)))
+    terms = _candidates(examples, groups)
+    features = _features(examples, terms, exceptions).join(groups, "doc_id").toArrow()
     weights, bias = _fit(features.sort_by("doc_id"), len(terms))
     bias += math.log(THRESHOLD / (1 - THRESHOLD))
     return Lexicon({term: float(weight) for term, weight in zip(terms, weights) if weight > 0}, bias, exceptions)
 
 
-def _candidates(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
-    """The words and stems that tell most about a document being toxic, best first.
+def _groups(examples: DataFrame, sample: DataFrame) -> DataFrame:
+    """Per ``doc_id``: whether it is ``toxic``, its ``group`` of copies, and the group's ``members`` with that label."""
+    copies = near_duplicates(examples).groupBy("doc_id")
+    labelled = copies.agg(F.min("component_id").alias("group"), F.count("*").alias("rows")).join(sample, "doc_id")
+    sizes = labelled.groupBy("group", "toxic").agg(F.sum("rows").alias("members"))
+    return labelled.join(F.broadcast(sizes), ["group", "toxic"]).drop("rows")
+
 
-    A stem is left out if a longer term occurs in just the same documents, since nothing is known of its other words.
+def _candidates(examples: DataFrame, groups: DataFrame) -> list[str]:
+    """All words and stems that lean towards the toxic groups, best first, without the words of copied passages.
+
+    A term must occur in several toxic groups. It may lean by groups or by texts, so that neither copies nor their
+    grouping keep it from the fit. A stem is left out if a longer term occurs in just the same groups, since nothing
+    is known of its other words.
     """
+    classes = groups.select("group", "toxic", "members").distinct().groupBy("toxic")
+    clean, toxic = sorted(classes.agg(F.count("*").alias("groups"), F.sum("members").alias("texts")).collect())
+    lift = (F.col("in_toxic") / toxic.groups) / ((F.col("in_clean") + 0.5) / clean.groups)
+    text_lift = (F.col("toxic_texts") / toxic.texts) / ((F.col("clean_texts") + 0.5) / clean.texts)
+    leans = (F.col("in_toxic") > 1) & (F.greatest(lift, text_lift) >= LEAST_LIFT)
+    leaning = materialize(_term_counts(examples, groups).where(leans))
+
+    stems = ", ".join(f"left(term, {length}) || '*'" for length in STEM_LENGTHS)
+    needless = leaning.selectExpr(f"explode(array_remove(array({stems}), term)) AS term", "in_toxic", "in_clean")
+    needed = leaning.join(needless, needless.columns, "left_anti")
+    passages = needed.groupBy("in_toxic", "company").count().where(F.col("count") > MOST_COMPANIONS)
+    telling = needed.join(passages, ["in_toxic", "company"], "left_anti")
+    return [term for _, term in sorted(telling.select(-F.col("in_toxic") * F.log(lift), "term").collect())]
+
+
+def _term_counts(examples: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per word or stem: its toxic and clean groups and texts counted, and a hash of the toxic groups."""
     stems = ", ".join(f"if(length(word) >= {length}, left(word, {length}) || '*', word)" for length in STEM_LENGTHS)
     terms = f"array_distinct(flatten(transform(array_distinct(split(text, ' ')), word -> array(word, {stems}))))"
-    counts = (
-        examples.where("text != ''")
-        .selectExpr("toxic", f"explode({terms}) AS term")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
+    texts = examples.where("text != ''").drop("toxic").join(groups, "doc_id")
+    # Only copies can repeat a term within a group, so the other texts' terms are counted before any shuffle.
+    alone, copied = (
+        texts.where(size).selectExpr("group", "toxic", f"explode({terms}) AS term", "1L AS texts")
+        for size in ("members = 1", "members > 1")
+    )
+    copied = copied.groupBy("group", "toxic", "term").agg(F.sum("texts"))
+    return alone.union(copied).groupBy("term").agg(
+        F.expr("count_if(toxic = 1) AS in_toxic"),
+        F.expr("count_if(toxic = 0) AS in_clean"),
+        F.expr("sum(toxic * texts) AS toxic_texts"),
+        F.expr("sum((1 - toxic) * texts) AS clean_texts"),
+        F.expr("bit_xor(if(toxic = 1, xxhash64(group), 0)) AS company"),
     )
-    lift = (F.col("in_toxic") / n_toxic) / ((F.col("in_clean") + 0.5) / n_clean)
-    leaning = counts.where((F.col("in_toxic") > 1) & (lift >= LEAST_LIFT))
-    best = leaning.orderBy(-F.col("in_toxic") * F.log(lift), "term")
-    rows = [tuple(row) for row in best.limit(max_terms).collect()]
-    needless = {(f"{term[:n]}*", *found) for term, *found in rows for n in STEM_LENGTHS if f"{term[:n]}*" != term}
-    return [row[0] for row in rows if row not in needless]
 
 
 def _features(examples: DataFrame, terms: list[str], exceptions: Sequence[str]) -> DataFrame:
@@ -108,7 +139,8 @@ def _fit(features: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
     documents_of = np.split(terms.value_parent_indices().to_numpy()[by_term], ends)
     values_of = np.split(features["values"].combine_chunks().flatten().to_numpy()[by_term], ends)
     log_odds, weights, bias = np.zeros(len(labels)), np.zeros(n_terms), 0.0
-    importance = (len(labels) / 2 / np.bincount(labels))[labels]
+    shares = 1 / features["members"].to_numpy()
+    importance = shares * (shares.sum() / 2 / np.bincount(labels, shares))[labels]
 
     def descend(documents: np.ndarray, values: np.ndarray, penalty: float, lowest_step: float) -> float:
         likely, weighted = (1 + np.tanh(log_odds[documents] / 2)) / 2, importance[documents] * values
@@ -118,11 +150,8 @@ def _fit(features: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
         log_odds[documents] += step * values
         return float(step)
 
-    company = [documents[labels[documents] == 1].tobytes() for documents in documents_of[:n_terms]]
-    companions = Counter(company)
-    telling = [term for term in range(n_terms) if companions[company[term]] <= MOST_COMPANIONS]
     for _ in range(_SWEEPS):
         bias += descend(np.arange(len(labels)), np.ones(len(labels)), 0.0, -1.0)
-        for term, weight in zip(telling, weights[telling]):
+        for term, weight in enumerate(weights):
             weights[term] += descend(documents_of[term], values_of[term], L1_PENALTY + L2_PENALTY * weight, -weight)
     return weights, bias

@@ -59,6 +59,27 @@ def test_the_lexicon_keeps_the_terms_that_explain_the_labels(spark, prose):
     assert [score >= THRESHOLD for _, score, _ in rows_of(scored)] == [True, False]
 
 
+@pytest.mark.parametrize("edits", [0, 10], ids=["exact copies", "near copies"])
+def test_a_long_text_with_a_third_of_the_labels_crowds_out_no_insult(spark, prose, edits):
+    insults, long = ["toad", "grub", "weasel"], prose.words(2_500)
+    toxic = [f"{prose.text(40)} {insult}" for insult in insults * 10]
+    toxic += [f"{prose.edited(long, edits)} toad" for _ in range(100)]
+    docs = documents(spark, [*toxic, *(prose.text(40) for _ in range(170))])
+    lexicon = learn_lexicon(docs, labels(spark, [(at, int(at < len(toxic))) for at in range(300)]))
+    unseen = [*(f"{prose.text(40)} {insult}" for insult in insults), " ".join(long[:200]), prose.text(40)]
+    scored = score_toxicity(documents(spark, unseen), lexicon)
+    assert [score >= THRESHOLD for _, score, _ in rows_of(scored)] == [True, True, True, False, False]
+
+
+def test_every_insult_is_learned_however_many_there_are(spark, prose):
+    insults = prose.words(2_200)
+    toxic = [f"{opening} {insult}" for insult in insults for opening in ("you", "what a", "such a")]
+    clean = [f"you what such a {at}" for at in range(10_000)]
+    marks = [(at, int(at < len(toxic))) for at in range(len(toxic) + len(clean))]
+    lexicon = learn_lexicon(documents(spark, [*toxic, *clean]), labels(spark, marks))
+    assert all(terms for _, _, terms in rows_of(score_toxicity(documents(spark, insults), lexicon)))
+
+
 def test_without_both_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["toad", "toad"], [1, 1])
     lexicon = learn_lexicon(docs, labels(spark, [(1, 1)]))
