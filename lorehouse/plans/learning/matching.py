@@ -5,9 +5,10 @@ strangers agree on a trait follows from the counts of its values. Expectation ma
 often the same person does and how many newcomers are stored already (Fellegi and Sunter, 1969; Winkler, 1988), and
 Bayes' rule then scores every candidate.
 
-Candidates come from one rule, however common the name: the traits form four pairs, and for each of ``BLOCKS`` the first
-namesake who equals the newcomer on those pairs is a candidate. So whenever a namesake differs in two traits at most,
-they or one who is as close on the remaining pairs is found, with no more than twelve candidates per name.
+One rule serves every name, however common. The traits form four pairs, and for each of ``BLOCKS`` the first namesake
+who equals the newcomer on those pairs is a candidate. These give a first model, and each newcomer a score to beat. An
+exact search then joins on every set of traits whose agreement would reach that score. The model is fitted again with
+the twins found that way, and a last search gives what comparing all pairs under it would give.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from lorehouse.functions.measures import with_measures
 from lorehouse.functions.text import known_or_null, spelling
 from lorehouse.operators.joins import lookup
+from lorehouse.operators.key_filter import KeyFilter
 from lorehouse.operators.keyed import latest_per_key
 from lorehouse.operators.near_matches import one_edit_pairs
 from lorehouse.plans.learning.features import log_band
@@ -43,6 +45,8 @@ BLOCKS = tuple(sum(pairs, ()) for size in (0, 2, 3, 4) for pairs in combinations
 _MEASURE_BAND = 0.1
 # Training starts from this agreement rate for the same person, and trusts it as much as this many pairs.
 _PRIOR_SAME, _PRIOR_PAIRS = 0.8, 5.0
+# The search also tries sets of traits that fall short by this much, so that rounding hides no tie.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -62,22 +66,97 @@ class MatchModel:
         base = _logit(np.array(self.share_stored)) + np.log((1 - same) / (1 - chance)).sum()
         return base, _logit(same) - _logit(chance)
 
+    def score(self) -> Column:
+        """The log odds that a pair from :class:`Namesakes` is one person."""
+        _, weights = self.log_odds()
+        evidence = " + ".join(f"agreements[{at}] * {weight!r}D" for at, weight in enumerate(weights.tolist()))
+        return self.name_score() + F.expr(evidence)
+
+    def name_score(self) -> Column:
+        """The :meth:`score` when no trait agrees. A name says less the more people have it."""
+        if_misspelt, if_equal = self.log_odds()[0].tolist()
+        return F.expr(f"if(same_name, {if_equal!r}D, {if_misspelt!r}D) - ln(namesakes)")
+
     def probability(self) -> Column:
-        """The probability that a pair from :func:`compare` is one person. A name says less the more people have it."""
-        (if_misspelt, if_equal), weights = (values.tolist() for values in self.log_odds())
-        evidence = " + ".join(f"agreements[{at}] * {weight!r}D" for at, weight in enumerate(weights))
-        return F.expr(f"1 / (1 + namesakes * exp(-(if(same_name, {if_equal!r}D, {if_misspelt!r}D) + {evidence})))")
+        """The :meth:`score` as a probability."""
+        return 1 / (1 + F.exp(-self.score()))
+
+
+class Namesakes:
+    """Pairs the :func:`profiles` of newcomers with those of stored people whose name is the same or one edit away.
+
+    A pair has its 0/1 ``agreements`` and the number of stored ``namesakes`` of that name.
+    """
+
+    def __init__(self, newcomers: DataFrame, stored: DataFrame) -> None:
+        wanted = newcomers.select("spelling").distinct()
+        known = materialize(stored.groupBy("spelling").agg(F.count("*").alias("namesakes")))
+        equal = wanted.join(known, "spelling").selectExpr("spelling AS wanted", "spelling", "namesakes")
+        close = one_edit_pairs(wanted, known, [], "spelling").selectExpr("a.spelling AS wanted", "b.*")
+        links = materialize(equal.unionByName(close))
+
+        # A spelling has no more neighbours than there are single edits of it.
+        neighbours = links.groupBy("wanted").agg(F.collect_list(F.struct("spelling", "namesakes")).alias("neighbours"))
+        self._new = newcomers.selectExpr("api_id AS new_id", "struct(*) AS new")
+        probes = lookup(self._new.withColumn("wanted", F.col("new.spelling")), neighbours, ["wanted"], "inner")
+        self._probes = materialize(probes.select("new_id", "new", F.inline("neighbours")))
+
+        # Of people with equal profiles, only the first can be anyone's best match.
+        named = lookup(stored, links.select("spelling").distinct(), ["spelling"], "left_semi")
+        merged = latest_per_key(named, ["spelling", *TRAITS], [F.bitwise_not("api_id")])
+        self._old = materialize(merged.selectExpr("spelling", "api_id", "struct(*) AS old"))
+
+    def first_pairs(self) -> DataFrame:
+        """For each newcomer and name, the first namesake in each of the ``BLOCKS``."""
+        return self._pairs(_in_blocks(self._probes, "new"), _in_blocks(self._old, "old"))
+
+    def best_pairs(self, model: MatchModel, seen: DataFrame) -> DataFrame:
+        """Each newcomer's best pair of all, ties to the least stored id. ``seen`` includes the :meth:`first_pairs`.
+
+        Every agreement raises the score, so the best namesake is the first of those who agree on the traits that they
+        agree on. Only the sets of traits that reach the best score among the pairs ``seen`` have to be tried.
+        """
+        so_far = seen.groupBy(F.col("api_id").alias("new_id")).agg(F.max(model.score()).alias("so_far"))
+        probes = self._probes.where("namesakes > 1").join(so_far, "new_id")
+        bits = np.arange(2 ** len(TRAITS))[:, None] >> np.arange(len(TRAITS)) & 1
+        subsets = F.posexplode(F.lit(bits @ model.log_odds()[1])).alias("subset", "evidence")
+        tried = probes.select("*", F.expr("new.spelling = spelling AS same_name"), subsets)
+        promising = tried.where(model.name_score() + F.col("evidence") >= F.col("so_far") - _ROUNDING)
+        asking = materialize(_on_subset(promising, "new").select("new_id", "namesakes", "spelling", "subset", "block"))
+
+        asked = materialize(asking.groupBy("spelling").agg(F.collect_set("subset").alias("subsets")))
+        old = lookup(self._old, asked, ["spelling"], "inner").withColumn("subset", F.explode("subsets"))
+        found = self._pairs(asking, KeyFilter.of(asking, ["block"]).possible(_on_subset(old, "old")))
+        return latest_per_key(seen.unionByName(found), ["api_id"], [model.score(), F.bitwise_not("stored_api_id")])
+
+    def _pairs(self, asking: DataFrame, offered: DataFrame) -> DataFrame:
+        """Pair each newcomer with the first stored person in each ``block`` that they ask for."""
+        keys = ["spelling", "block"]
+        first_in_block = materialize(offered.groupBy(*keys).agg(F.min("api_id").alias("api_id")))
+        picked = lookup(asking.select("new_id", "namesakes", *keys), first_in_block, keys, "inner")
+        picked = materialize(picked.drop(*keys).distinct())
+        pairs = lookup(picked, self._old, ["api_id"], "inner").join(self._new, "new_id")
+        agreements = ", ".join(f"int((new.{name} = old.{name}) IS TRUE)" for name in TRAITS)
+        return pairs.selectExpr(
+            "new.api_id",
+            "old.api_id AS stored_api_id",
+            "old.name AS stored_name",
+            "namesakes",
+            "new.spelling = old.spelling AS same_name",
+            f"array({agreements}) AS agreements",
+        )
 
 
 def match_newcomers(incoming: DataFrame, people: DataFrame) -> tuple[DataFrame, MatchModel]:
     """For each incoming person whose id is not stored, the likeliest stored twin if any; and the model learned."""
     newcomers, stored = materialize(profiles(incoming.join(people, "api_id", "left_anti"))), profiles(people)
-    pairs = materialize(compare(newcomers, stored))
-    model = fit_model(pairs, chance_agreement(stored))
+    namesakes, by_chance = Namesakes(newcomers, stored), chance_agreement(stored)
+    pairs = materialize(namesakes.first_pairs())
+    pairs = materialize(pairs.unionByName(namesakes.best_pairs(fit_model(pairs, by_chance), pairs)).distinct())
+    model = fit_model(pairs, by_chance)
     log.info("learned %s for %s", model, TRAITS)
 
-    scored = pairs.withColumn("match_probability", model.probability())
-    best = latest_per_key(scored, ["api_id"], ["match_probability", F.bitwise_not("stored_api_id")])
+    best = namesakes.best_pairs(model, pairs).withColumn("match_probability", model.probability())
     agreements = F.expr("array_prepend(agreements, int(same_name))")
     agreeing = F.filter(F.lit(["name", *TRAITS]), lambda _, at: F.get(agreements, at) == 1)
     everyone = newcomers.select("api_id", "name").join(best, "api_id", "left")
@@ -93,37 +172,6 @@ def match_newcomers(incoming: DataFrame, people: DataFrame) -> tuple[DataFrame,
     return matches, model
 
 
-def compare(newcomers: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each newcomer's candidates, with their 0/1 ``agreements`` and the number of stored ``namesakes`` of that name."""
-    wanted = newcomers.select("spelling").distinct()
-    known = materialize(stored.groupBy("spelling").agg(F.count("*").alias("namesakes")))
-    equal = wanted.join(known, "spelling").selectExpr("spelling AS wanted", "spelling", "namesakes")
-    close = one_edit_pairs(wanted, known, [], "spelling").selectExpr("a.spelling AS wanted", "b.*")
-    links = materialize(equal.unionByName(close))
-
-    # A spelling has no more neighbours than there are single edits of it.
-    neighbours = links.groupBy("wanted").agg(F.collect_list(F.struct("spelling", "namesakes")).alias("neighbours"))
-    probes = lookup(newcomers.selectExpr("spelling AS wanted", "struct(*) AS new"), neighbours, ["wanted"], "inner")
-    probes = materialize(probes.select("new", F.inline("neighbours")))
-
-    old = stored.selectExpr("spelling", "api_id", "struct(*) AS old")
-    namesakes = lookup(old, links.select("spelling").distinct(), ["spelling"], "left_semi")
-    first_in_block = materialize(_in_blocks(namesakes, "old").groupBy("block").agg(F.min("api_id").alias("api_id")))
-    asking = _in_blocks(probes, "new").selectExpr("new.api_id AS new_id", "namesakes", "block")
-    picked = materialize(lookup(asking, first_in_block, ["block"], "inner").drop("block").distinct())
-    new = newcomers.selectExpr("api_id AS new_id", "struct(*) AS new")
-    pairs = lookup(picked, old, ["api_id"], "inner").join(new, "new_id")
-    agreements = ", ".join(f"int((new.{name} = old.{name}) IS TRUE)" for name in TRAITS)
-    return pairs.selectExpr(
-        "new.api_id",
-        "old.api_id AS stored_api_id",
-        "old.name AS stored_name",
-        "namesakes",
-        "new.spelling = old.spelling AS same_name",
-        f"array({agreements}) AS agreements",
-    )
-
-
 def chance_agreement(stored: DataFrame) -> tuple[float, ...]:
     """Per trait, the share of all pairs of stored people that agree on it, worked out from the counts of its values."""
     traits = F.array(*[F.col(name).cast("string") for name in TRAITS])
@@ -177,5 +225,13 @@ def _in_blocks(rows: DataFrame, person: str) -> DataFrame:
     return rows.withColumn("block", F.explode(F.array(*hashes)))
 
 
+def _on_subset(rows: DataFrame, person: str) -> DataFrame:
+    """The rows whose person has a value for each trait in the bits of ``subset``, with a hash of them as ``block``."""
+    unknown = " + ".join(f"if({person}.{name} IS NULL, {1 << at}, 0)" for at, name in enumerate(TRAITS))
+    values = ", ".join(f"if(getbit(subset, {at}) = 1, {person}.{name}, NULL)" for at, name in enumerate(TRAITS))
+    block = F.expr(f"xxhash64(spelling, subset, {values})")
+    return rows.where(f"(subset & ({unknown})) = 0").withColumn("block", block)
+
+
 def _logit(probability: np.ndarray) -> np.ndarray:
     return np.log(probability / (1 - probability))

@@ -151,3 +151,40 @@ def test_matching_learns_and_stays_linear_however_common_the_name(spark, namesak
     learned = dict(zip(matching.TRAITS, model.agreement_if_same))
     assert learned["birth_year"] > 0.95 and learned["hair_color"] < 0.5 and 0.45 < model.share_stored[1] < 0.55
     assert 200 <= fit.call_args.args[0].count() <= 200 * len(matching.BLOCKS)
+
+
+def best_matches_by_brute_force(incoming, people, model):
+    """Compares all pairs whose names, which are of one length, differ in at most one letter."""
+    stored, (base, weights), best = matching.profiles(people).collect(), model.log_odds(), {}
+    holders = Counter(old.spelling for old in stored)
+
+    def score(new, old):
+        agreeing = [new[name] is not None and new[name] == old[name] for name in matching.TRAITS]
+        return base[int(new.spelling == old.spelling)] - np.log(holders[old.spelling]) + weights[agreeing].sum()
+
+    for new in matching.profiles(incoming).collect():
+        close = [old for old in stored if sum(a != b for a, b in zip(new.spelling, old.spelling)) <= 1]
+        best[new.api_id] = min((-score(new, old), old.api_id) for old in close)[1]
+    return best
+
+
+@pytest.mark.parametrize("hot", [False, True], ids=["two namesakes", "hundreds of namesakes"])
+def test_the_best_match_is_that_of_comparing_all_pairs(spark, large_cluster, hot):
+    chance = random.Random(6)
+    rare = ["".join(chance.choices(string.ascii_lowercase, k=10)) for _ in range(300)]
+    names = chance.choices(["Aro", "Arr"], k=600) if hot else rare * 2
+    people = [person(at, name, **random_traits(chance)) for at, name in enumerate(names)]
+    people += [people[at] | {"api_id": 1_000 + at} for at in range(500, 510)]
+    twins, incoming = {10_000 + at: at for at in range(500, 600)}, []
+    for api_id, at in twins.items():
+        changed = chance.sample(["height", "mass", "birth_year"], 2 + at % 2)
+        other = chance.choice([random_traits(chance), dict.fromkeys(changed, "unknown")])
+        incoming.append(people[at] | {"api_id": api_id} | {name: other[name] for name in changed})
+    incoming += [person(20_000 + at, names[at], **random_traits(chance)) for at in range(50)]
+    incoming, people = frame(spark, PEOPLE, [*incoming, person(30_000, names[0])]), frame(spark, PEOPLE, people)
+
+    found, model = matching.match_newcomers(incoming, people)
+    best = dict(rows_of(found, "api_id", "stored_api_id"))
+    expected = best_matches_by_brute_force(incoming, people, model)
+    assert best == expected, f"{len(expected.items() - best.items())} of {len(expected)} are not the best"
+    assert len(best.items() & twins.items()) >= 90
