@@ -1,8 +1,11 @@
 """Finding benchmark passages in training documents, also where some of their words were changed.
 
 Texts are compared as tokens: runs of letters and digits in lower case, so case, punctuation and spacing do not matter.
+In scripts that are written without spaces, each character with its marks is a token.
+
 A document *overlaps* a benchmark item where, side by side, ``MATCHES`` tokens are equal with at most ``SUBSTITUTIONS``
-unequal ones among them. A shorter item must occur whole; one of under ``SHORTEST_ITEM`` tokens proves nothing.
+unequal ones among them. A shorter item must occur whole. One of under ``SHORTEST_ITEM`` tokens proves nothing within a
+line, so it must equal a whole line, a run of whole lines or the whole document.
 
 Spaced seeds (Ma, Tromp and Li, 2002) find the places worth comparing. Each mask hashes the tokens under its ones and
 ignores those under its zeros. The benchmark's hashes are joined with each document's inside the scan, so the corpus is
@@ -14,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +44,7 @@ BENCHMARK_BLOCK_BYTES = 8 << 20
 _SPAN = MATCHES + SUBSTITUTIONS
 _FACTORS = scramble(np.arange(1, _SPAN, dtype=np.uint64)) | np.uint64(1)
 _HITS_AT_ONCE = 50_000
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Javanese}\p{Balinese}\p{Yi}]\pM*)"
 _OVERLAPS = "doc_id long, item_id long, matched_tokens long, first_token long, last_token long"
 
 
@@ -103,15 +108,20 @@ def _overlaps(docs: DataFrame, blocks: list[DataFrame]) -> DataFrame:
 
 
 class _Tokens:
-    """The hashed tokens of several texts, end to end."""
+    """The hashed tokens of several texts, end to end, and the ``breaks`` at which lines begin or end."""
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray) -> None:
-        words = Words.of(texts)
+        if isinstance(texts, pa.ChunkedArray):
+            texts = texts.combine_chunks()
+        lines = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\r", "\n"), "\n")
+        words = Words.of(lines.flatten())
         plain = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD"))
         # Upper case loses the difference between these letters.
         plain = pc.replace_substring(pc.replace_substring(plain, "ß", "ss"), "ς", "σ")
-        words = words.respelt(pc.split_pattern(pc.replace_substring_regex(plain, r"[^\pL\pN\pM]+", " "), " "))
-        self.hashes, self.offsets = words.hashes(), words.offsets
+        plain = pc.replace_substring_regex(plain, r"[^\pL\pN\pM]+", " ")
+        words = words.respelt(pc.split_pattern(pc.replace_substring_regex(plain, _UNSPACED, r" \1 "), " "))
+        self.hashes, self.breaks = words.hashes(), words.offsets
+        self.offsets = self.breaks[lines.offsets.to_numpy()]
 
     def text_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, places, side="right") - 1
@@ -121,6 +131,15 @@ class _Tokens:
         count = max(len(self.hashes) - len(mask) + 1, 0)
         return sum(self.hashes[at : at + count] * _FACTORS[at] for at, bit in enumerate(mask) if bit == "1")
 
+    def digests(self, places: np.ndarray, length: int) -> np.ndarray:
+        """The hash of the ``length`` tokens from each place."""
+        return sum(self.hashes[places + at] * _FACTORS[at] for at in range(length))
+
+    def whole_lines(self, length: int) -> np.ndarray:
+        """The places from which ``length`` tokens fill one or more lines of one text."""
+        places = np.intersect1d(self.breaks, self.breaks - length)
+        return places[self.text_at(places) == self.text_at(places + length - 1)]
+
     def around(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each place, the tokens that an overlap through it can reach, and which of them are in the same text."""
         reach = places[:, None] + np.arange(-_SPAN, _SPAN)
@@ -129,12 +148,18 @@ class _Tokens:
 
 
 class _SeedIndex:
-    """The sorted seeds of one block of the benchmark."""
+    """The sorted seeds of one block of the benchmark, and the sorted digests of its short items by length."""
 
     def __init__(self, items: pa.Table) -> None:
         self.item_ids = items["item_id"].combine_chunks()
         self.tokens = _Tokens(items["text"])
-        self.needed = np.clip(np.diff(self.tokens.offsets), SHORTEST_ITEM, MATCHES)
+        lengths = np.diff(self.tokens.offsets)
+        self.needed = np.clip(lengths, SHORTEST_ITEM, MATCHES)
+        self.short = {}
+        for length in np.intersect1d(lengths, range(1, SHORTEST_ITEM)):
+            short = np.flatnonzero(lengths == length)
+            digests = self.tokens.digests(self.tokens.offsets[short], length)
+            self.short[length] = np.sort(digests), short[np.argsort(digests)]
         self.places = {mask: np.argsort(self.tokens.seeds(mask)).astype(np.int32) for mask in MASKS}
         self.seeds = {mask: self.tokens.seeds(mask)[self.places[mask]] for mask in MASKS}
         # A table of the seeds' leading bits spares most lookups the binary search.
@@ -146,11 +171,21 @@ class _SeedIndex:
     def matches(self, docs: _Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The item, and the place in the documents, of every equal token in an overlap: each pair once, sorted."""
         matched, stride = np.empty(0, np.int64), max(len(docs.hashes), 1)
-        for hits in self._hits(docs):
-            items, places = self._verify(docs, *hits)
+        verified = (self._verify(docs, *hits) for hits in self._hits(docs))
+        for items, places in chain(verified, self._short_matches(docs)):
             matched = np.union1d(matched, items * stride + places)
         return np.divmod(matched, stride)
 
+    def _short_matches(self, docs: _Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The :meth:`matches` of the short items that equal whole lines."""
+        for length, (digests, items) in self.short.items():
+            places = docs.whole_lines(length)
+            found = docs.digests(places, length)
+            firsts = np.searchsorted(digests, found)
+            counts = np.searchsorted(digests, found, side="right") - firsts
+            covered = np.repeat(places, counts)[:, None] + np.arange(length)
+            yield np.repeat(items[ranges(firsts, counts)], length), covered.ravel()
+
     def _hits(self, docs: _Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places in the documents and places in the benchmark with equal seeds, a bounded number at a time."""
         for mask in MASKS:

@@ -22,7 +22,7 @@ def overlap_by_brute_force(doc, item):
         equal = [0 <= shift + at < len(doc) and doc[shift + at] == token for at, token in enumerate(item)]
         if any(sum(equal[at : at + span]) >= needed for at in range(len(item))):
             return True
-    return False
+    return doc == item
 
 
 def test_some_mask_fits_however_the_substitutions_fall():
@@ -53,10 +53,34 @@ def test_disguised_passages_are_found_and_short_quotes_left_alone(spark, prose):
         (0, True, 1, 3, 30),
         *[(1, True, 1, 3, 30)] * 2,
         (2, True, 1, 3, 24),
+        # These two documents consist of the item "one".
+        (10, True, 1, 2, 1),
+        (11, True, 1, 2, 1),
     ]
     assert rows_of(benchmark_overlaps(docs, items).where("doc_id = 0")) == [(0, 3, 30, 20_000, 20_029)]
 
 
+def test_a_short_item_is_found_where_it_fills_whole_lines(spark):
+    # The questions are made up for the test.
+    items = benchmark(spark, ["Who built the mill?", "who built the mill", "?!"])
+    leaks = ["WHO built the mill", "Quiz\r\n\r\n- Who built the mill?\r\nNobody", "Quiz\nWho built\nthe mill?"]
+    clean = ["Ask who built the mill", "who built the mill first", "who built", "the mill", "?!", *ODD_TEXTS]
+    docs = documents(spark, [*leaks, *clean])
+    expected = [(doc, item, 4, first, first + 3) for doc, first in enumerate([0, 1, 1]) for item in (0, 1)]
+    assert rows_of(benchmark_overlaps(docs, items)) == expected
+    assert rows_of(decontamination.drop_contaminated(docs, items)) == rows_of(docs.where("doc_id > 2"))
+
+
+@pytest.mark.parametrize("first", ["一", "ก"], ids=["Han", "Thai"])
+def test_passages_without_spaces_are_found_by_their_characters(spark, first):
+    # The texts are made up for the test, from consecutive letters.
+    letters = "".join(chr(ord(first) + at) for at in range(30))
+    item, other = letters[:20], letters[20:]
+    texts = [other + item + other, other + item[:9] + other[0] + item[10:], other + item[:12] + other]
+    found = benchmark_overlaps(documents(spark, texts), benchmark(spark, [item]))
+    assert rows_of(found) == [(0, 0, 20, 10, 29), (1, 0, 19, 10, 29)]
+
+
 @pytest.mark.parametrize("block_bytes", [200, 2_000], ids=["several blocks", "one block"])
 def test_rows_are_dropped_by_their_own_text(spark, prose, large_cluster, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)
