@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
 
@@ -111,14 +111,15 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_chars: i
     """
     turns = turns.select(
         F.col("conv_id").cast("long"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
-    ).withColumns({"unnumbered": F.isnull("turn"), "opening": F.left("text", F.lit(64)), "tie": F.xxhash64("text")})
-    # The order is sampled to find long conversations, so it holds no whole texts.
-    order = ["unnumbered", "turn", "role", "opening", "tie"]
+    ).withColumns({"unnumbered": F.isnull("turn"), "opening": F.left("text", F.lit(64))})
+    # Slices are chosen from a sample, which holds no whole texts. Equal openings share a slice and are sorted in it.
+    sliced = sequenced(turns, ["conv_id"], ["unnumbered", "turn", "role", "opening"])
+    order = ["unnumbered", "turn", "role", "text"]
     length = F.length("role") + F.length("text") + len("".join(MARKERS))
-    placed = sequenced(turns, ["conv_id"], order).scan(before=sum_before(length), all_turns=total(F.lit(1))).rows
+    placed = replace(sliced, order=order).scan(before=sum_before(length), all_turns=total(F.lit(1))).rows
     parts = placed.groupBy("conv_id", F.expr(f"before div {part_chars}").alias("part")).agg(
         (F.count("*") == F.max("all_turns")).alias("is_whole"),
-        F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text"))).alias("turns"),
+        F.sort_array(F.collect_list(F.struct(*order))).alias("turns"),
     )
 
     shared, schema = turns.sparkSession.sparkContext.broadcast(template), arrow_schema(_FORMATTED)

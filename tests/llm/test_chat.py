@@ -85,6 +85,15 @@ def test_a_conversation_with_a_third_of_the_rows_is_formatted_in_parts(spark, pr
     ]
 
 
+def test_tied_turns_with_one_opening_keep_their_order_across_parts(spark, prose, tokenizer_file, large_cluster):
+    # The turns are made up for the test.
+    template, openings = ChatTemplate.from_file(tokenizer_file), [prose.text(12) for _ in range(3)]
+    rows = [(1, at % 2, "assistant", f"{prose.choice(openings)} {prose.text(2)}") for at in range(200)]
+    formatted = format_conversations(frame(spark, COLUMNS["conversations"], rows), template, part_chars=500)
+    expected = digests_of(1, [row[2:] for row in sorted(rows)])
+    assert rows_of(conversation_digests(formatted, template).drop("formatted_chars")) == [expected]
+
+
 def test_nulls_ties_repeated_rows_and_no_rows(spark, template):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, None, None), (None, 1, "user", "b")]
     formatted = format_conversations(frame(spark, COLUMNS["conversations"], rows), template)
